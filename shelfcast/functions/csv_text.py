@@ -1,37 +1,56 @@
-"""Splitting of CSV text that is held in a column.
+"""CSV text that is held in a column. Quotes are doubled inside quoted fields; a backslash is ordinary.
 
-``from_csv`` takes one record of a known width and repairs bad quoting silently. These expressions
-cover what it cannot: whole files, unknown widths and a strict check of quotes. All repetition in
-the patterns is possessive, so that fields of any length match without recursion.
+``from_csv`` takes one record of a known width and repairs bad quoting silently. The patterns here
+cover what it cannot: whole files, unknown widths and a strict check of a record's shape. Their
+repetition is possessive, so that fields of any length match without recursion.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.functions.values import quoted
+
+# Options of Spark's CSV code for this dialect. Without the second one it drops NUL inside quotes.
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_FIELD = rf"(?:{_QUOTED}(?=,)|[^,]*+)"
-_STRICT_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_STRICT_FIELD = rf'(?>{_QUOTED}|[^",]*+)'
+_LENIENT_FIELD = rf"(?>{_QUOTED}(?![^,])|[^,]*+)"
 _FIELD_IN_FILE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z)({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = "﻿"
 
 
 def split_records(content: Column) -> Column:
     """The records of a file with LF or CRLF endings. Blank lines are skipped; quoted breaks stay."""
-    return F.regexp_extract_all(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD))
+    return F.regexp_extract_all(F.ltrim(content, F.lit("\N{BYTE ORDER MARK}")), F.lit(_RECORD))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+def has_width(record: Column, width: int, strict: bool) -> Column:
+    """Whether a record has exactly this many fields. If ``strict``, it may have no stray quotes either."""
+    field = _STRICT_FIELD if strict else _LENIENT_FIELD
+    return record.rlike(rf"\A{field}(?:,{field}){{{width - 1}}}+\z")
+
+
+def field_texts(record: Column, names: Iterable[str]) -> Column:
+    """A struct of a record's fields as text, unquoted and untrimmed."""
+    schema = ", ".join(f"{quoted(name)} string" for name in names)
+    return F.from_csv(record, schema, DIALECT)
 
 
 def split_fields(record: Column) -> Column:
-    """The unquoted fields of a record. Quotes are doubled inside quotes; a backslash is ordinary."""
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(record.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(record, ","))
+    """The fields of a record of any width, still quoted as written."""
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_LENIENT_FIELD}),"))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def is_properly_quoted(record: Column) -> Column:
-    """True if every quote in the record encloses a whole field or is doubled inside one."""
-    return ~record.contains('"') | record.rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")
+def unquote(field: Column) -> Column:
+    """The text of a field from ``split_fields``."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

@@ -26,9 +26,15 @@ def _spelled(text: Column, pattern: str, padding: str) -> Column:
     return text.rlike(rf"\A{padding}*+{pattern}{padding}*+\z")
 
 
+def is_given(text: Column) -> Column:
+    """True for text that is not a spelling of a missing value."""
+    # Unlike isin, this generates little code, which keeps wide parsing stages small enough to compile.
+    return ~F.array_contains(F.split(F.lit(",".join(MISSING_TOKENS)), ","), text)
+
+
 def null_if_missing(text: Column) -> Column:
     """Null for the spellings of a missing value; any other text is unchanged."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(is_given(text), text)
 
 
 def parse_integer(text: Column, padding: str = SPACES) -> Column:
@@ -60,3 +66,8 @@ def parse_as(text: Column, data_type: str, padding: str = SPACES) -> Column:
         case "string":
             return text
     raise ValueError(f"Cannot parse text as {data_type!r}; use bigint, double, date or string")
+
+
+def parse_field(text: Column, data_type: str) -> Column:
+    """Convert a CSV field, where the spellings of a missing value give null for text as well."""
+    return null_if_missing(text) if data_type == "string" else parse_as(text, data_type)

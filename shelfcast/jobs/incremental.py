@@ -6,13 +6,13 @@ simply be sent again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_label, month_start
 from shelfcast.functions.values import name_at, round_units
 from shelfcast.operators.daily import Rollup
-from shelfcast.operators.features import LAG_FEATURES, history_features
+from shelfcast.operators.features import LAG_FEATURES, LOOKBACK_ROWS, history_features
 from shelfcast.operators.forecast_log import latest_forecasts, usable_forecasts
 from shelfcast.operators.sales import daily_units
 from shelfcast.operators.sketches import distinct_sketches, estimate_distinct
@@ -24,9 +24,13 @@ from shelfcast.operators.summaries import (
     summary_aggregates,
 )
 from shelfcast.retail import DATE, ITEM, MEAN_INPUTS, PROMOTION, UNITS
+from shelfcast.sources.scratch import staged
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import publish_table, published_table
 
+# An item that sells at least every other day has its whole lookback within this many days.
+RECENT_DAYS = 2 * LOOKBACK_ROWS
+
 
 def monthly_table(spark: SparkSession, folder: str) -> StoredTable:
     """A table of dated rows, of which a batch rewrites only the months that it touches."""
@@ -82,13 +86,27 @@ class LagFeatureTable:
         change_log = f"{self._folder}/changes/{batch}"
         if self._table.has_batch(batch):
             return published_table(self._spark, change_log)
-        changes = publish_table(self._changes(daily_units(inventory, ITEM)), change_log)
+        changes = publish_table(self._changes(staged(daily_units(inventory, ITEM), "added-units")), change_log)
         self._table.upsert(batch, changes.drop("change_type"), [*ITEM, DATE])
         return changes
 
+    def _context(self, added: DataFrame, first_change: Column) -> DataFrame:
+        """The stored rows that the changed items need: those from the first change on, and a lookback.
+
+        Most items have their lookback in the recent past. Older rows are fetched only for the
+        others, so the work follows the size of a batch and not the length of history.
+        """
+        stored, items = self.read(), added.select(*ITEM).distinct()
+        is_recent = F.col(DATE) >= F.date_sub(first_change, RECENT_DAYS)
+        lookbacks = stored.where(is_recent & (F.col(DATE) < first_change)).groupBy(*ITEM).count()
+        sparse_items = items.join(lookbacks.where(F.col("count") >= LOOKBACK_ROWS), list(ITEM), "left_anti")
+        older = stored.where(~is_recent).join(staged(sparse_items, "sparse-items"), list(ITEM), "left_semi")
+        return stored.where(is_recent).join(items, list(ITEM), "left_semi").unionByName(older)
+
     def _changes(self, added: DataFrame) -> DataFrame:
         values = [UNITS, *LAG_FEATURES]
-        stored = self.read().join(added.select(*ITEM).distinct(), list(ITEM), "left_semi")
+        first_change = F.lit(added.agg(F.min(DATE)).first()[0]).cast("date")
+        stored = self._context(added, first_change)
         old = stored.select(*ITEM, DATE, UNITS, *[F.col(name).alias(f"old_{name}") for name in values])
         # A union puts old and new values side by side in the one shuffle that the window needs anyway.
         days = (
@@ -99,7 +117,7 @@ class LagFeatureTable:
         )
         differs = F.greatest(*[~F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in values])
         change_type = F.when(F.col(f"old_{UNITS}").isNull(), "inserted").otherwise("updated")
-        changed = history_features(days, UNITS, DATE, ITEM).where(differs)
+        changed = history_features(days, UNITS, DATE, ITEM).where((F.col(DATE) >= first_change) & differs)
         return changed.select(*ITEM, DATE, change_type.alias("change_type"), *values)
 
     def read(self) -> DataFrame:

@@ -19,8 +19,8 @@ def distinct_requests(deliveries: DataFrame) -> DataFrame:
 
 def valid_requests(deliveries: DataFrame) -> DataFrame:
     """The parsed features of every request that can be scored, each once."""
-    checked = validate_features(deliveries, REQUEST_TYPES)
-    return distinct_requests(checked.where(F.col("status") == "ok"))
+    checked = validate_features(distinct_requests(deliveries), REQUEST_TYPES)
+    return checked.where(F.col("status") == "ok").select("request_id", *FEATURES)
 
 
 def check_requests(deliveries: DataFrame, output_folder: str) -> DataFrame:
@@ -28,9 +28,9 @@ def check_requests(deliveries: DataFrame, output_folder: str) -> DataFrame:
 
     ``status=ok`` is the typed table. The others are the quarantine, where ``raw`` holds the texts.
     """
-    checked = validate_features(deliveries.select("request_id", *FEATURES, F.struct(*FEATURES).alias("raw")), REQUEST_TYPES)
-    checked = checked.withColumn("raw", F.when(F.col("status") != "ok", F.col("raw")))
-    return publish_table(checked.distinct(), output_folder, split_by="status")
+    checked = validate_features(distinct_requests(deliveries).withColumn("raw", F.struct(*FEATURES)), REQUEST_TYPES)
+    quarantined = F.when(F.col("status") != "ok", F.col("raw"))
+    return publish_table(checked.withColumn("raw", quarantined), output_folder, split_by="status")
 
 
 def score_batch(model_folder: str, requests: DataFrame, output_folder: str) -> DataFrame:

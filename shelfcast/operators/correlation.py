@@ -33,7 +33,8 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
     coefficient = pearson(F.col("x"), F.col("y"))
     on_diagonal = F.col("first") == F.col("second")
     triangle = pairs.groupBy("first", "second").agg(
-        F.count("*").alias("n_pairs"), F.when(on_diagonal, F.signum(coefficient)).otherwise(coefficient).alias("correlation")
+        F.count("*").alias("n_pairs"),
+        F.when(on_diagonal, F.signum(coefficient)).otherwise(coefficient).alias("correlation"),
     )
     cells = literal_table(
         df.sparkSession,

@@ -61,5 +61,6 @@ def one_hot_flags(df: DataFrame, column: str, indicators: DataFrame, output: str
     flags = F.when(position.isNull(), F.array_repeat(zero, width)).otherwise(
         F.array_insert(F.array_repeat(zero, width - 1), position, zero + 1)
     )
-    matched = df.join(indicators.withColumnRenamed("category", "_category"), named(column) == F.col("_category"), "left")
+    lookup = indicators.withColumnRenamed("category", "_category")
+    matched = df.join(lookup, named(column) == F.col("_category"), "left")
     return matched.select(*map(named, df.columns), flags.alias(output), "indicator")

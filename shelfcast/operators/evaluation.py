@@ -30,8 +30,12 @@ def error_metrics(df: DataFrame, actual: str, forecast: str, by: Sequence[Column
 
 def series_long(df: DataFrame, columns: Mapping[str, str], date: str, keys: Sequence[str] = ()) -> DataFrame:
     """Melt side-by-side columns into ``series_name`` and ``value``. ``columns`` gives each one's name."""
-    values = [F.col(column).cast("double").alias(name) for column, name in columns.items()]
-    return df.unpivot([*keys, date], values, "series_name", "value")
+    points = [
+        F.struct(F.lit(name).alias("series_name"), F.col(column).cast("double").alias("value"))
+        for column, name in columns.items()
+    ]
+    # Unlike unpivot, a generator keeps the partitioning, so grouping by series needs no new shuffle.
+    return df.select(*keys, date, F.inline(F.array(points)))
 
 
 def model_metrics(

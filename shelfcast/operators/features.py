@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_parts
+from shelfcast.functions.values import quoted
 from shelfcast.operators.series import in_date_order
 
 LAGS = (1, 7, 30)
@@ -46,7 +47,7 @@ def history_features(daily: DataFrame, target: str, date: str, keys: Sequence[st
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null or NaN in any column, or in any of ``columns``."""
-    return df.dropna(subset=None if columns is None else list(columns))
+    return df.dropna(subset=[quoted(name) for name in (df.columns if columns is None else columns)])
 
 
 def feature_table(daily: DataFrame, target: str, date: str, keys: Sequence[str] = ()) -> DataFrame:

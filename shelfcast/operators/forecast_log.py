@@ -37,9 +37,13 @@ def run_comparisons(log: DataFrame, actuals: DataFrame) -> DataFrame:
 
     A run whose ARIMA failed on any day falls back to the forest alone.
     """
-    days = log.where(F.col("model") == "forest").groupBy(*RUN, DATE).agg(F.max(_usable()).alias("forest_forecast"))
-    sarima = log.where(F.col("model") == "sarima").select(*RUN, DATE, _usable().alias("sarima_forecast"), "status")
-    both = forecast_fallback(days, sarima.distinct(), DATE, RUN)
+    forest, sarima = (log.where(F.col("model") == model).groupBy(*RUN, DATE) for model in ("forest", "sarima"))
+    both = forecast_fallback(
+        forest.agg(F.max(_usable()).alias("forest_forecast")),
+        sarima.agg(F.max(_usable()).alias("sarima_forecast"), F.max("status").alias("status")),
+        DATE,
+        RUN,
+    )
     return align_series(both, [actuals], DATE, STORE).select(
         DATE,
         F.col(UNITS).alias("actual_sales"),

@@ -8,21 +8,28 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
+from shelfcast.functions.metrics import pearson
 from shelfcast.functions.values import named
 from shelfcast.operators.features import feature_names
 from shelfcast.operators.summaries import numeric_values
 from shelfcast.sources.tables import literal_table
 
 # Every task sends a histogram for every open tree node, so a task should hold many rows.
-ROWS_PER_TASK = 250_000
+ROWS_PER_TASK = 125_000
 MIN_TASKS = 8
+HISTOGRAM_MEGABYTES = 64
+
+# From fewer rows MLlib could draw an empty sample, whose tree would predict 0.
+MIN_BOOTSTRAP_ROWS = 20
 
 # Bin edges are chosen from this many evenly spaced quantiles of a feature.
 _QUANTILE_STEPS = 4_000
 
+_EXACT_TYPES = (IntegralType, DateType, StringType)
 _LABEL, _VECTOR, _PREDICTION = "_forest_label", "_forest_inputs", "_forest_prediction"
 
 
@@ -52,6 +59,32 @@ def bin_edges(quantiles: np.ndarray, bins: int) -> list[float]:
     return [-math.inf, *np.unique(edges if len(edges) else values).tolist(), math.inf]
 
 
+def _profile_features(rows: DataFrame, features: Sequence[str]) -> list[Row]:
+    """Per feature in order: the row count, its quantiles and the ``strength`` of its tie to the label."""
+    # One text literal reaches the JVM in one call, where a list would take one call per entry.
+    steps = F.split(F.lit(",".join(map(str, np.linspace(0, 1, _QUANTILE_STEPS + 1)))), ",").cast("array<double>")
+    strength = F.coalesce(F.round(F.abs(pearson(F.col("value"), F.col(_LABEL))), 6), F.lit(0.0))
+    return sorted(
+        numeric_values(rows, features, [_LABEL])
+        .groupBy("column_index")
+        .agg(
+            F.count("*").alias("n"), F.percentile_approx("value", steps).alias("quantiles"), strength.alias("strength")
+        )
+        .collect()
+    )
+
+
+def _lay_out(rows: DataFrame, binned: Sequence[str], tasks: int) -> DataFrame:
+    """Partition and sort training rows by their content, given the bin columns from strongest to weakest.
+
+    MLlib draws bootstrap samples by partition and position, so this makes the forest independent of
+    how the rows were stored. Floats are left out because means vary in their last bits between runs.
+    Sorted neighbours also reach the same tree nodes, whose histograms then stay in the CPU cache.
+    """
+    identity = [named(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    return rows.repartition(tasks, *identity, *binned).select(*binned, _LABEL).sortWithinPartitions(*binned, _LABEL)
+
+
 def forest_fit(
     train: DataFrame, features: Sequence[str], target: str, settings: ForestSettings = ForestSettings()
 ) -> PipelineModel | None:
@@ -60,20 +93,15 @@ def forest_fit(
     The model is a pipeline that takes its features by name, so it carries their order with it.
     ``train`` is read twice and should be a stored or checkpointed table.
     """
-    rows = train.select(*features, F.col(target).cast("double").alias(_LABEL))
-    # One text literal reaches the JVM in one call, where a list would take one call per entry.
-    steps = F.split(F.lit(",".join(map(str, np.linspace(0, 1, _QUANTILE_STEPS + 1)))), ",").cast("array<double>")
-    spreads = (
-        numeric_values(rows, features)
-        .groupBy("column_index")
-        .agg(F.count("*").alias("n"), F.percentile_approx("value", steps).alias("quantiles"))
-        .collect()
-    )
-    if not spreads:
+    rows = train.withColumn(_LABEL, F.col(target).cast("double"))
+    profiles = _profile_features(rows, features)
+    if not profiles:
         return None
+    n_rows = profiles[0].n
+    tasks = max(MIN_TASKS, math.ceil(n_rows / ROWS_PER_TASK))
 
     binned = [f"_forest_bin_{index}" for index in range(len(features))]
-    edges = [bin_edges(np.array(spread.quantiles), settings.bins) for spread in sorted(spreads)]
+    edges = [bin_edges(np.array(profile.quantiles), settings.bins) for profile in profiles]
     binning = Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=binned, handleInvalid="keep")
     assembly = VectorAssembler(inputCols=binned, outputCol=_VECTOR, handleInvalid="keep")
     regressor = RandomForestRegressor(
@@ -85,15 +113,15 @@ def forest_fit(
         maxBins=settings.bins,
         seed=settings.seed,
         featureSubsetStrategy="all",
-        cacheNodeIds=True,
+        bootstrap=n_rows >= MIN_BOOTSTRAP_ROWS,
+        maxMemoryInMB=HISTOGRAM_MEGABYTES,
+        # Caching each row's nodes saves sending the trees to the tasks, but takes memory per row and tree.
+        cacheNodeIds=tasks == MIN_TASKS,
         checkpointInterval=-1,
     )
 
-    # MLlib draws bootstrap samples by partition and position. Laying rows out by their content
-    # gives the same forest for the same rows, however they were stored.
-    tasks = max(MIN_TASKS, math.ceil(spreads[0].n / ROWS_PER_TASK))
-    laid_out = binning.transform(rows).select(_LABEL, *binned).repartition(tasks, _LABEL, *binned)
-    vectors = assembly.transform(laid_out.sortWithinPartitions(_LABEL, *binned))
+    by_strength = [binned[profile.column_index] for profile in sorted(profiles, key=lambda profile: -profile.strength)]
+    vectors = assembly.transform(_lay_out(binning.transform(rows), by_strength, tasks))
     # Without their metadata the bins count as ordered numbers and not as categories.
     return PipelineModel([binning, assembly, regressor.fit(vectors.withMetadata(_VECTOR, {}))])
 

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which a null key is a group like any other, as it is in ``groupBy``."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    # Plain equality gives a narrower join key, so it is used wherever a null cannot occur.
+    condition = [
+        F.col(key).eqNullSafe(F.col(other)) if left.schema[key].nullable else F.col(key) == F.col(other)
+        for key, other in renamed.items()
+    ]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -52,6 +52,14 @@ def _pack(daily: DataFrame, target: str, date: str, keys: Sequence[str], on_gap:
     return packed.where(F.col("n_days") > 0)
 
 
+def _with_coefficients(series: DataFrame, params: Mapping[str, float] | DataFrame, keys: Sequence[str]) -> DataFrame:
+    if isinstance(params, DataFrame):
+        if keys:
+            return series.join(params.select(*keys, *COEFFICIENTS), list(keys), "left")
+        params = params.first() or dict.fromkeys(COEFFICIENTS)
+    return series.withColumns({name: F.lit(params[name]).cast("double") for name in COEFFICIENTS})
+
+
 def _blocks(values: pd.Series, size: int) -> Iterator[np.ndarray]:
     """Positions of the series to fit, with those of similar length together to save padding."""
     positions = np.array(sorted(np.flatnonzero(values.notna()), key=lambda position: len(values.iat[position])))
@@ -59,9 +67,9 @@ def _blocks(values: pd.Series, size: int) -> Iterator[np.ndarray]:
         yield positions[start : start + size]
 
 
-def _model_column(settings: SarimaSettings, horizon: int, coefficients: Column | None) -> Column:
+def _model_column(settings: SarimaSettings, horizon: int, is_given: bool) -> Column:
     """Per packed series, its estimates followed by its forecasts; null if any result is not finite."""
-    orders, method, is_given = settings.orders, settings.method, coefficients is not None
+    orders, method = settings.orders, settings.method
 
     @F.pandas_udf("array<double>")
     def model_series(values: pd.Series, given: pd.Series) -> pd.Series:
@@ -82,7 +90,7 @@ def _model_column(settings: SarimaSettings, horizon: int, coefficients: Column |
 
     values = F.when(F.col("status") == "ok", F.col("_values"))
     # The mark keeps Catalyst from fitting a second time for a filter on the results.
-    return model_series.asNondeterministic()(values, coefficients if is_given else F.lit(0.0))
+    return model_series.asNondeterministic()(values, F.array(*COEFFICIENTS) if is_given else F.lit(0.0))
 
 
 def sarima_models(
@@ -100,17 +108,10 @@ def sarima_models(
     table from ``sarima_fit``; a series that has no coefficients there counts as failed.
     """
     series = _pack(daily, target, date, keys, settings.on_gap)
-    coefficients = None
-    if isinstance(params, DataFrame) and keys:
-        series = series.join(params.select(*keys, F.array(*COEFFICIENTS).alias("_given")), list(keys), "left")
-        coefficients = F.coalesce("_given", F.lit([np.nan] * len(COEFFICIENTS)))
-    elif isinstance(params, DataFrame):
-        coefficients = F.array([params.select(name).scalar() for name in COEFFICIENTS])
-    elif params is not None:
-        coefficients = F.lit([float(params[name]) for name in COEFFICIENTS])
-
+    if params is not None:
+        series = _with_coefficients(series, params, keys)
     model, status = F.col("_model"), F.col("status")
-    return series.withColumn("_model", _model_column(settings, horizon, coefficients)).select(
+    return series.withColumn("_model", _model_column(settings, horizon, params is not None)).select(
         *keys,
         "n_days",
         "last_date",

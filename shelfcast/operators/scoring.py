@@ -27,13 +27,12 @@ RANGE_TOLERANCE = 1e-6
 def decode_forms(posts: DataFrame, body: str, form_names: Mapping[str, str]) -> DataFrame:
     """Replace a URL-encoded body with one text column per form field; the first of repeated names wins."""
     pairs = with_columns_once(posts, {"_pairs": F.split(body, "&")})
-    pairs = with_columns_once(pairs, {"_names": F.transform("_pairs", pair_name)})
-    chosen = {
-        column: F.get("_pairs", (F.array_position("_names", name) - 1).cast("int"))
+    decoded = {"_names": F.transform("_pairs", pair_name), "_values": F.transform("_pairs", pair_value)}
+    values = {
+        column: F.get("_values", (F.array_position("_names", name) - 1).cast("int"))
         for column, name in form_names.items()
     }
-    values = {column: pair_value(F.col(column)) for column in form_names}
-    return with_columns_once(pairs, chosen).withColumns(values).drop(body, "_pairs", "_names")
+    return with_columns_once(pairs, decoded).withColumns(values).drop(body, "_pairs", *decoded)
 
 
 def coerce_features(requests: DataFrame, types: Mapping[str, str]) -> DataFrame:

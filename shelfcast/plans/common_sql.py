@@ -120,7 +120,9 @@ _LINE_VALUES = ", ".join(
     f"CASE WHEN f[{no}] NOT IN {MISSING} THEN {parsed(f'f[{no}]', data_type)} END AS {name}"
     for no, (name, data_type) in enumerate(INVENTORY_FIELDS.items(), 1)
 )
-_LINE_FAILURES = each(f"CASE WHEN f[{{no}}] NOT IN {MISSING} AND {{name}} IS NULL THEN '{{name}}' END", INVENTORY_FIELDS)
+_LINE_FAILURES = each(
+    f"CASE WHEN f[{{no}}] NOT IN {MISSING} AND {{name}} IS NULL THEN '{{name}}' END", INVENTORY_FIELDS
+)
 PARSED_LINES = f"""
 SELECT *, CASE WHEN well_shaped THEN concat_ws(',', {_LINE_FAILURES}) ELSE '' END AS bad_fields
 FROM (SELECT *, {_LINE_VALUES} FROM (

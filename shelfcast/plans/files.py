@@ -9,10 +9,10 @@ from shelfcast.operators.forecast_log import RUN, run_comparisons
 from shelfcast.operators.inference import label_types
 from shelfcast.operators.sales import daily_units
 from shelfcast.retail import DATE, MANIFEST_FIELDS, STORE
-from shelfcast.sources.archive import restore_lines
+from shelfcast.sources.archive import restore_documents, restore_lines
 from shelfcast.sources.charts import figure_points
 from shelfcast.sources.csv_documents import document_types, parse_documents
-from shelfcast.sources.csv_files import csv_reload, csv_sink
+from shelfcast.sources.csv_files import csv_reload, csv_scan, csv_sink
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import load_table, publish_table
 from shelfcast.sources.versions import publishing
@@ -38,6 +38,13 @@ def manifest_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_documents(files, "content", MANIFEST_FIELDS, ["file_id"])
 
 
+def manifest_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the archived passenger lists and read them as unknown files, inferring names and types."""
+    folder = f"{scratch_folder(spark, 'manifests')}/files"
+    restore_documents(spread(load_table(spark, data_dir, "manifest_files")), folder)
+    return csv_scan(spark, folder)
+
+
 def manifest_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each passenger list has on its own, which show where the lists disagree."""
     return label_types(document_types(spread(load_table(spark, data_dir, "manifest_files")), "content", ["file_id"]))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import named
-from shelfcast.operators.daily import daily_mean, daily_sum_by_level, daily_table
+from shelfcast.operators.daily import daily_mean, daily_mode, daily_sum_by_level, daily_table
 from shelfcast.operators.encoding import indicator_table, one_hot, one_hot_flags
 from shelfcast.operators.features import feature_table, history_features, next_day_features
 from shelfcast.operators.sales import daily_inputs, daily_units, model_features
@@ -14,13 +14,17 @@ from shelfcast.sources.scratch import checkpointed, scratch_folder
 from shelfcast.sources.tables import load_table, publish_table
 
 
+def total_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain's daily units, mean prices and usual weather and promotion, filled forward."""
+    return daily_table(load_table(spark, data_dir, "store_inventory"), UNITS, MEAN_INPUTS, [WEATHER, PROMOTION], DATE)
+
+
 def total_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's daily model features with the day's weather encoded.
 
     The written table has one named column per weather indicator; the result lists them as ``weather_flags``.
     """
-    inventory = load_table(spark, data_dir, "store_inventory")
-    daily = checkpointed(daily_table(inventory, UNITS, MEAN_INPUTS, [PROMOTION, WEATHER], DATE))
+    daily = checkpointed(total_daily_table(spark, data_dir))
     encoded = one_hot(daily, WEATHER)
     indicators = [named(name) for name in encoded.columns if name not in daily.columns]
     features = feature_table(encoded, UNITS, DATE).select(DATE, UNITS, *FEATURES, *indicators)
@@ -47,6 +51,11 @@ def daily_units_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_sum_by_level(load_table(spark, data_dir, "store_inventory"), UNITS, DATE, levels)
 
 
+def product_daily_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The promotion flag that most reports give for each product and day: its promotion calendar."""
+    return daily_mode(load_table(spark, data_dir, "store_inventory"), [PROMOTION], DATE, ["product_id"])
+
+
 def item_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's last known own and competitor price per day, with the date that each is from."""
     source_dates = {"price": "price_date", "competitor_pricing": "competitor_date"}

@@ -13,8 +13,10 @@ from shelfcast.plans.common_sql import (
     with_lags,
 )
 
+TOTAL_DAILY_TABLE = f"SELECT * EXCLUDE (chain) FROM ({filled_days('chain', CHAIN_ROWS)})"
+
 TOTAL_FEATURE_TABLE = f"""
-WITH days AS (SELECT sale_date, weather_condition AS weather FROM ({filled_days("chain", CHAIN_ROWS)})),
+WITH days AS (SELECT sale_date, weather_condition AS weather FROM ({TOTAL_DAILY_TABLE})),
 listed AS (SELECT *, (SELECT list_sort(list_distinct(list(weather)))[2:] FROM days) AS categories FROM days)
 SELECT f.*, list_transform(categories, lambda c: (c IS NOT DISTINCT FROM weather)::BIGINT) AS weather_flags
 FROM ({CHAIN_FEATURES}) f JOIN listed USING (sale_date)"""
@@ -31,6 +33,8 @@ FROM (
     UNION ALL SELECT 'product', product_id, * FROM store_inventory)
 WHERE series_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL"""
 
+PRODUCT_DAILY_PROMOTIONS = f"SELECT product_id, sale_date, holiday_promotion FROM ({daily_rollup('product_id')})"
+
 ITEM_FORWARD_FILL = f"""
 WITH days AS ({daily_rollup(ITEM)})
 SELECT d.store_id, d.product_id, d.sale_date, p.price, p.sale_date AS price_date,

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import finite
+from shelfcast.execution import spread
+from shelfcast.functions.values import all_known, finite
 from shelfcast.jobs.incremental import RunningDistinctCounts
 from shelfcast.jobs.profile import SURVIVAL_CHARTS, profile_csv_folder, profile_tables, scatter_charts
 from shelfcast.operators.correlation import correlation_matrix
 from shelfcast.operators.frequencies import discrete_histogram, two_way_counts, value_counts
 from shelfcast.operators.preview import head_rows, sample_per_group
-from shelfcast.operators.profile import STATISTICS, describe_numeric, distinct_counts, table_info
+from shelfcast.operators.profile import STATISTICS, describe_numeric, distinct_counts, null_counts, table_info
 from shelfcast.operators.sketches import frequent_values
 from shelfcast.retail import ITEM, MANIFEST_FIELDS, MEASURES, STORE, UNITS, WEATHER
 from shelfcast.sources.archive import restore_documents
@@ -59,7 +60,8 @@ def inventory_head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of each store's model inputs, which show thin, constant or outlying data."""
-    inputs = load_table(spark, data_dir, "store_inventory").where("store_id IS NOT NULL").select(*STORE, *MEASURES)
+    rows = load_table(spark, data_dir, "store_inventory").where(all_known(STORE))
+    inputs = rows.select(*STORE, *[finite(F.col(name)).alias(name) for name in MEASURES])
     profiles = describe_numeric(inputs, STORE).join(distinct_counts(inputs, STORE), [*STORE, "column_name"])
     return profiles.select(*STORE, "column_name", "n", "n_missing", "n_distinct", *STATISTICS)
 
@@ -70,6 +72,11 @@ def multi_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_tables(tables, scratch_folder(spark, "table-profiles"))
 
 
+def passenger_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing values of every passenger column."""
+    return null_counts(load_table(spark, data_dir, "passengers"))
+
+
 def passenger_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each value of the passengers' category columns occurs, ranked within its column."""
     return value_counts(load_table(spark, data_dir, "passengers"), ["survived", "pclass", "port", "cabin", "ticket"])
@@ -105,6 +112,6 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_job_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived passenger lists, run the profiling job on them and give its column profile."""
     folder = scratch_folder(spark, "profile-job")
-    restore_documents(load_table(spark, data_dir, "manifest_files"), f"{folder}/files")
+    restore_documents(spread(load_table(spark, data_dir, "manifest_files")), f"{folder}/files")
     report = profile_csv_folder(spark, f"{folder}/files", f"{folder}/report", SURVIVAL_CHARTS, list(MANIFEST_FIELDS))
     return report["columns"]

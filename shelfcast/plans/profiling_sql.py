@@ -53,6 +53,9 @@ FROM (
     FROM ({_BUSINESS_CELLS}))
 GROUP BY ALL"""
 
+PASSENGER_NULL_COUNTS = f"""
+SELECT column_name, count(*) - count(cell) AS n_missing FROM ({_CELLS.format(name="passengers")}) GROUP BY ALL"""
+
 PASSENGER_VALUE_COUNTS = union(
     """SELECT '{name}' AS column_name, {name}::VARCHAR AS value_text, count(*) AS n,
         row_number() OVER (ORDER BY count(*) DESC, {name}::VARCHAR) AS place

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.sales import daily_units
 from shelfcast.operators.sarima import SarimaSettings, forecast_rows, sarima_fit, sarima_forecast, sarima_models
 from shelfcast.retail import DATE, ITEM, STORE, UNITS
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import checkpointed, scratch_folder
 from shelfcast.sources.tables import load_table, publish_table, write_table
 from shelfcast.sources.versions import publishing
 
@@ -25,6 +25,13 @@ def sarima_store_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(fits, scratch_folder(spark, "store-coefficients")).drop("log_likelihood")
 
 
+def sarima_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 30-day forecast for every store with a long, gap-free series, from its own published coefficients."""
+    daily = checkpointed(daily_units(load_table(spark, data_dir, "store_inventory"), STORE))
+    coefficients = publish_table(sarima_fit(daily, UNITS, DATE, STORE), scratch_folder(spark, "store-coefficients"))
+    return sarima_forecast(daily, UNITS, DATE, STORE, params=coefficients)
+
+
 def sarima_likelihood_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's coefficients by exact Gaussian likelihood, enforcing neither stationarity nor invertibility."""
     daily = daily_units(load_table(spark, data_dir, "store_inventory"), STORE)

@@ -30,7 +30,7 @@ def _form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's parsed features and status, published as a typed table and a quarantine."""
-    deliveries = spread(load_table(spark, data_dir, "score_requests"))
+    deliveries = load_table(spark, data_dir, "score_requests")
     return check_requests(deliveries, scratch_folder(spark, "checked-requests")).drop("raw")
 
 
@@ -47,7 +47,7 @@ def request_form_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_training_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, how many valid requests lie outside what the chain's forest was trained on."""
-    requests = staged(valid_requests(spread(load_table(spark, data_dir, "score_requests"))), "valid-requests")
+    requests = staged(valid_requests(load_table(spark, data_dir, "score_requests")), "valid-requests")
     return training_range_report(requests, model_features(load_table(spark, data_dir, "store_inventory")), FEATURES)
 
 
@@ -57,6 +57,12 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_batch(_deployed_model_folder(spark, data_dir), requests, scratch_folder(spark, "answers"))
 
 
+def form_post_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy the chain's forest and answer every logged form post with whole units or an error."""
+    model_folder = _deployed_model_folder(spark, data_dir)
+    return score_batch(model_folder, _form_requests(spark, data_dir), scratch_folder(spark, "form-answers"))
+
+
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy the chain's forest and replay the requests through the scoring stream, with restarts."""
     scorer = RequestScorer(spark, scratch_folder(spark, "scoring-stream"), _deployed_model_folder(spark, data_dir))
@@ -80,4 +86,4 @@ def rescore_after_refit(spark: SparkSession, data_dir: str) -> DataFrame:
         return None if trained is None else model_load(spark, f"{folder}/{name}")
 
     old, new = map_concurrently(spark, deploy_and_load, training)
-    return compare_answers(old, new, spread(load_table(spark, data_dir, "score_requests")))
+    return compare_answers(old, new, load_table(spark, data_dir, "score_requests"))

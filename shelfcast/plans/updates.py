@@ -15,6 +15,10 @@ from shelfcast.streaming.inventory import ClosedDays, CsvDailyTotals, ForecastSc
 LOAD_STARTS = (date(2021, 2, 1), date(2021, 3, 1))
 
 
+def _inventory_loads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return split_at(load_table(spark, data_dir, "store_inventory"), "received_at", LOAD_STARTS)
+
+
 def _inventory_arrivals(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return arrival_batches(load_table(spark, data_dir, "store_inventory"), "received_at")
 
@@ -22,7 +26,7 @@ def _inventory_arrivals(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def daily_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily roll-up per store after the three inventory loads."""
     table = DailyTable(spark, scratch_folder(spark, "daily-table"), STORE)
-    for batch, rows in enumerate(split_at(load_table(spark, data_dir, "store_inventory"), "received_at", LOAD_STARTS), 1):
+    for batch, rows in enumerate(_inventory_loads(spark, data_dir), 1):
         table.apply(batch, rows)
     return table.read()
 
@@ -46,7 +50,7 @@ def latest_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory's profile as it stood after each arrival month, from stored summaries alone."""
     profile = RunningProfile(spark, scratch_folder(spark, "running-profile"), MEASURES, "received_at")
-    for batch, rows in enumerate(split_at(load_table(spark, data_dir, "store_inventory"), "received_at", LOAD_STARTS)):
+    for batch, rows in enumerate(_inventory_loads(spark, data_dir), 1):
         profile.apply(batch, rows)
     return profile.read()
 

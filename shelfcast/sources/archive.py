@@ -19,4 +19,5 @@ def restore_documents(files: DataFrame, folder: str) -> None:
     body = F.regexp_replace("content", r"\n\z", "")
     has_crlf = F.substring_index("content", "\n", 1).endswith("\r")
     text = F.when(has_crlf & ~F.col("content").endswith("\r\n"), F.concat(body, F.lit("\r"))).otherwise(body)
-    files.where(F.col("content") != "").select("file_id", text.alias("content")).write.partitionBy("file_id").text(folder)
+    documents = files.where(F.col("content") != "").select("file_id", text.alias("content"))
+    documents.write.partitionBy("file_id").text(folder)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.execution import with_columns_once
-from shelfcast.functions.csv_text import split_fields, split_records
-from shelfcast.functions.parsing import null_if_missing, parse_as
+from shelfcast.functions.csv_text import field_texts, has_width, split_fields, split_records, unquote
+from shelfcast.functions.parsing import null_if_missing, parse_field
 from shelfcast.operators.inference import narrowest_type, type_rank
 
 
@@ -17,12 +17,10 @@ def parse_documents(files: DataFrame, content: str, fields: Mapping[str, str], k
     Missing and unreadable values give null. Null, empty and header-only files give no rows.
     """
     records = files.select(*keys, F.posexplode(split_records(F.col(content))).alias("_record_no", "_record"))
-    records = with_columns_once(records.where(F.col("_record_no") > 0), {"_parts": split_fields(F.col("_record"))})
-    values = [
-        parse_as(null_if_missing(F.col("_parts")[index]), data_type).alias(name)
-        for index, (name, data_type) in enumerate(fields.items())
-    ]
-    return records.where(F.size("_parts") == len(fields)).select(*keys, *values)
+    record = F.col("_record")
+    records = records.where((F.col("_record_no") > 0) & has_width(record, len(fields), strict=False))
+    texts = with_columns_once(records, {"_texts": field_texts(record, fields)})
+    return texts.select(*keys, *[parse_field(F.col("_texts")[name], kind).alias(name) for name, kind in fields.items()])
 
 
 def document_types(files: DataFrame, content: str, keys: Sequence[str]) -> DataFrame:
@@ -36,11 +34,12 @@ def document_types(files: DataFrame, content: str, keys: Sequence[str]) -> DataF
     records = with_columns_once(records, {"_parts": split_fields(F.col("_record"))})
     # The header stays among the cells, so that a file without records still lists its columns.
     cells = records.where(F.size("_parts") == F.size("_header")).select(
-        *keys, "_header", "_record_no", F.posexplode("_parts").alias("_index", "_text")
+        *keys, "_header", "_record_no", F.posexplode("_parts").alias("_index", "_field")
     )
-    is_data, text, index = F.col("_record_no") > 0, null_if_missing(F.col("_text")), F.col("_index")
+    cells = with_columns_once(cells, {"_text": null_if_missing(unquote(F.col("_field")))})
+    is_data, text, index = F.col("_record_no") > 0, F.col("_text"), F.col("_index")
     return cells.groupBy(
-        *keys, (index + 1).cast("bigint").alias("column_no"), F.col("_header")[index].alias("column_name")
+        *keys, (index + 1).cast("bigint").alias("column_no"), unquote(F.col("_header")[index]).alias("column_name")
     ).agg(
         narrowest_type(F.when(is_data, type_rank(text))).alias("data_type"),
         F.count_if(is_data).alias("n_records"),

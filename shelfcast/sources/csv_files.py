@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelfcast.functions.csv_text import DIALECT
 from shelfcast.functions.parsing import null_if_missing
 from shelfcast.functions.values import named, present
 from shelfcast.operators.inference import convert_columns, infer_types
 
 POSITION = "_position"
-_MALFORMED = "_malformed"
 
-# Quotes are doubled inside quoted fields, and white space belongs to the field.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITTEN_FORM = {**DIALECT, "header": True, "lineSep": "\n"}
 
 # A file whose fields may span lines is read by one task, so written files are kept to this size.
 RECORDS_PER_FILE = 1_000_000
@@ -29,20 +28,16 @@ def csv_text_scan(
     are left out. The extra column ``POSITION`` sorts rows by partition folder, file and record.
     With ``multi_line=False`` no field may span lines, and large files are split over tasks.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    reader = spark.read.options(**DIALECT, header=True, multiLine=multi_line)
     columns = list(reader.csv(path).columns if columns is None else columns)
-    declared = StructType([StructField(name, StringType()) for name in [*columns, _MALFORMED]])
+    declared = StructType([StructField(name, StringType()) for name in columns])
     # With column pruning the reader would not notice a record of the wrong width.
-    raw = reader.options(columnNameOfCorruptRecord=_MALFORMED, columnPruning=False).csv(path, schema=declared)
+    raw = reader.options(mode="DROPMALFORMED", columnPruning=False).csv(path, schema=declared)
     folders = [named(name) for name in raw.columns if name not in declared.names]
     position = F.struct(
         *folders, "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("record")
     )
-    return (
-        raw.withColumn(POSITION, position)
-        .where(F.col(_MALFORMED).isNull())
-        .select(*[null_if_missing(named(name)).alias(name) for name in columns], POSITION)
-    )
+    return raw.select(*[null_if_missing(named(name)).alias(name) for name in columns], position.alias(POSITION))
 
 
 def csv_scan(
@@ -60,10 +55,10 @@ def csv_scan(
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write a new CSV folder with a header in each file. Null, NaN and empty text give empty fields."""
     values = df.select([present(field).alias(field.name) for field in df.schema])
-    values.write.options(**_DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    values.write.options(**_WRITTEN_FORM, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
 def csv_reload(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``csv_sink`` wrote without loss: text such as ``NA`` stays text, and damage raises."""
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    return spark.read.options(**_DIALECT, lineSep="\n", multiLine=has_text, mode="FAILFAST").csv(path, schema=schema)
+    return spark.read.options(**_WRITTEN_FORM, multiLine=has_text, mode="FAILFAST").csv(path, schema=schema)

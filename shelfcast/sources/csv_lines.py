@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.execution import with_columns_once
-from shelfcast.functions.csv_text import is_properly_quoted, split_fields
-from shelfcast.functions.parsing import null_if_missing, parse_as
+from shelfcast.functions.csv_text import field_texts, has_width
+from shelfcast.functions.parsing import is_given, parse_field
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -31,20 +31,14 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str], header_start: str)
     ``shape`` for a wrong width or bad quoting, and otherwise ``date`` or ``number``.
     ``bad_fields`` lists the unreadable fields of a well-shaped line.
     """
-    line, parts = F.col("line_text"), F.col("_parts")
+    line, texts = F.col("line_text"), F.col("_texts")
     records = lines.where((line != "") & ~line.startswith(header_start))
-    records = with_columns_once(records, {"_parts": F.when(is_properly_quoted(line), split_fields(line))})
-    texts = {name: null_if_missing(F.get(parts, index)) for index, name in enumerate(fields)}
-    records = with_columns_once(records, {f"_{name}": text for name, text in texts.items()})
-    records = with_columns_once(records, {name: parse_as(F.col(f"_{name}"), kind) for name, kind in fields.items()})
+    well_shaped = has_width(line, len(fields), strict=True)
+    records = with_columns_once(records, {"_texts": F.when(well_shaped, field_texts(line, fields))})
+    records = with_columns_once(records, {name: parse_field(texts[name], kind) for name, kind in fields.items()})
 
-    failures = {name: F.when(F.col(f"_{name}").isNotNull() & F.col(name).isNull(), name) for name in fields}
-    bad_fields = F.concat_ws(",", *failures.values())
+    failures = {name: F.when(F.isnull(name) & is_given(texts[name]), name) for name in fields}
     bad_dates = F.concat_ws(",", *[failures[name] for name, kind in fields.items() if kind == "date"])
-    misshapen = parts.isNull() | (F.size(parts) != len(fields))
-    return records.select(
-        *lines.columns,
-        *fields,
-        F.when(misshapen, "shape").when(bad_dates != "", "date").when(bad_fields != "", "number").alias("reason"),
-        F.when(misshapen, "").otherwise(bad_fields).alias("bad_fields"),
-    )
+    records = with_columns_once(records, {"bad_fields": F.concat_ws(",", *failures.values())})
+    reason = F.when(texts.isNull(), "shape").when(bad_dates != "", "date").when(F.col("bad_fields") != "", "number")
+    return records.select(*lines.columns, *fields, reason.alias("reason"), "bad_fields")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.values import named
+from shelfcast.functions.values import named, quoted
 from shelfcast.sources.versions import published, publishing
 
 
@@ -18,14 +18,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def schema_of(fields: Mapping[str, str]) -> str:
     """The DDL schema of an ordered mapping from column name to type."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in fields.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in fields.items())
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of metadata, passed through Arrow so that reading them starts no Python worker."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def write_table(df: DataFrame, path: str, split_by: str | None = None) -> DataFrame:

@@ -55,10 +55,12 @@ class HourlyRequestCounts(MergingStream):
         self.hours = StoredTable(spark, f"{folder}/hours")
         self.seen = StoredTable(spark, f"{folder}/seen", F.col("hour_start").cast("date"))
 
+    def source(self, inbox: str) -> DataFrame:
+        checked = validate_features(super().source(inbox), REQUEST_TYPES)
+        return checked.select("request_id", hour_start(F.col("received_at")).alias("hour_start"), "status")
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        checked = validate_features(rows, REQUEST_TYPES).withColumn("hour_start", hour_start(F.col("received_at")))
-        requests = checked.groupBy("request_id", "hour_start", "status").agg(F.count("*").alias("n_deliveries"))
-        with cached(requests):
+        with cached(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_deliveries"))) as requests:
             marked = self._mark_new(requests)
             is_new = F.col("is_new")
             counts = marked.groupBy("hour_start").agg(
