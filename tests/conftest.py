@@ -3,6 +3,7 @@ import os
 import pytest
 
 from shelfcast.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +26,13 @@ def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    path = tmp_path_factory.mktemp("odd-tables")
+    write_odd_tables(path)
+    return str(path)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

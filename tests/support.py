@@ -3,9 +3,13 @@
 import math
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+from pyspark.sql import functions as F
 
+from shelfcast.sources import storage
+from shelfcast.sources.scratch import checkpointed
 from shelfcast.sources.tables import literal_table
 
 FIRST_DAY = date(2021, 1, 1)
@@ -34,7 +38,7 @@ def series(spark, values_by_key):
 
 def evaluate(spark, expression, values, data_type="string"):
     """The expression's result for each value, given as the column ``v``."""
-    rows = table(spark, f"i int, v {data_type}", enumerate(values)).repartition(1)
+    rows = table(spark, f"i int, v {data_type}", enumerate(values))
     return [row[0] for row in rows.orderBy("i").select(expression).collect()]
 
 
@@ -42,6 +46,24 @@ def column(df, name, order_by):
     return [row[name] for row in df.orderBy(order_by).collect()]
 
 
+def scattered(df, n):
+    """The rows dealt out to ``n`` batches, so that days and repeated rows are split among them."""
+    dealt = checkpointed(df.withColumn("_batch", F.monotonically_increasing_id() % n))
+    return [dealt.where(F.col("_batch") == batch).drop("_batch") for batch in range(n)]
+
+
+def stop_before_commit(folder_name=""):
+    """Within this context, a job stops after writing its files to the named folder but before committing."""
+    create_text = storage.create_text
+
+    def create_or_stop(spark, folder, name, text):
+        if folder.endswith(f"{folder_name}/commits"):
+            raise InterruptedError("stopped before the commit")
+        create_text(spark, folder, name, text)
+
+    return patch.object(storage, "create_text", create_or_stop)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
     return exact, [value is None for value in row], [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

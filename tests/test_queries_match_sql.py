@@ -11,6 +11,8 @@ from shelfcast.plans import (
     preparation_sql,
     profiling,
     profiling_sql,
+    seasonal,
+    seasonal_sql,
     serving,
     serving_sql,
     updates,
@@ -23,6 +25,7 @@ MODULES = {
     files: files_sql,
     preparation: preparation_sql,
     accuracy: accuracy_sql,
+    seasonal: seasonal_sql,
     serving: serving_sql,
     updates: updates_sql,
 }
@@ -37,3 +40,8 @@ CASES = [
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_on_sample_tables(spark, medium_tables, query, sql):
     assert_matches_sql(query(spark, medium_tables), sql, medium_tables)
+
+
+@pytest.mark.parametrize(("query", "sql"), CASES)
+def test_on_odd_tables(spark, odd_tables, query, sql):
+    assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
