@@ -5,13 +5,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from shelfcast.jobs.forecast import backtest_stores, forecast_from_csv, forecast_next_day
-from shelfcast.jobs.ingest import ingest_inventory
+from shelfcast.jobs.forecast import backtest_stores, forecast_from_csv, forecast_next_day, forecast_total
+from shelfcast.jobs.ingest import ingest_inventory, read_export
 from shelfcast.jobs.profile import Charts, profile_csv_folder
 from shelfcast.jobs.score import score_batch
 from shelfcast.operators.forest import ForestSettings
 from shelfcast.session import build_session
-from shelfcast.sources.versions import published
+from shelfcast.sources.versions import published, superseded
 from shelfcast.streaming.inventory import ClosedDays, CsvDailyTotals, ForecastScores, ItemLagState
 from shelfcast.streaming.requests import HourlyRequestCounts, RequestScorer
 
@@ -32,7 +32,7 @@ def _forest(args: argparse.Namespace) -> ForestSettings:
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile a folder of CSV files."""
     charts = Charts(*args.charts, {name: int(rows) for name, rows in args.scatter}) if args.charts else None
-    columns = profile_csv_folder(spark, args.input, args.output, charts)["columns"]
+    columns = profile_csv_folder(spark, args.input, args.output, charts, multi_line=not args.split)["columns"]
     columns.orderBy("column_no").show(columns.count(), truncate=False)
 
 
@@ -43,8 +43,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Backtest both models on inventory CSV files and deploy the forest."""
-    forecast_from_csv(spark, args.input, args.output, _forest(args)).metrics.show()
+    """Backtest both models on the chain's daily units and deploy the forest."""
+    if args.format == "feed":
+        outputs = forecast_from_csv(spark, args.input, args.output, _forest(args))
+    else:
+        inventory = read_export(spark, args.input) if args.format == "export" else spark.read.parquet(args.input)
+        outputs = forecast_total(inventory, args.output, _forest(args))
+    outputs.metrics.show()
 
 
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,6 +87,12 @@ def _current(spark: SparkSession, args: argparse.Namespace) -> None:
     print(published(spark, args.output))
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the paths that a result or stored table no longer uses."""
+    for path in superseded(spark, args.output):
+        print(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     folders, forest, model, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     folders.add_argument("input", help="folder to read")
@@ -104,8 +115,14 @@ def _parser() -> argparse.ArgumentParser:
     profile.add_argument(
         "--scatter", nargs=2, action="append", default=[], metavar=("COLUMN", "ROWS"), help="plot against OUTCOME"
     )
+    profile.add_argument("--split", action="store_true", help="split large files over tasks; no field may span lines")
     add("ingest", _ingest, folders)
-    add("forecast", _forecast, folders, forest)
+    add("forecast", _forecast, folders, forest).add_argument(
+        "--format",
+        choices=["feed", "export", "parquet"],
+        default="feed",
+        help="inventory CSV feeds (default), a clean CSV export that is read by its headings, or Parquet",
+    )
     add("backtest", _backtest, folders, forest)
     add("nightly", _nightly, folders, forest)
     add("score", _score, folders, model)
@@ -113,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     add("track", _track, folders, stream).add_argument("--log", required=True, help="Parquet table of issued forecasts")
     add("follow", _follow, folders, stream).add_argument("--table", required=True, choices=STREAMS)
     add("current", _current).add_argument("output", help="a batch job's output folder")
+    add("superseded", _superseded).add_argument("output", help="a folder that holds versions and commits")
     return parser
 
 

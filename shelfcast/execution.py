@@ -42,7 +42,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def spread_by(df: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Partition by ``keys`` for work that is heavy per byte, such as model fitting.
+    """Partition by ``keys`` for work that is heavy per byte, such as fitting models or creating files.
 
     The partition count is explicit because adaptive execution merges partitions by size alone.
     """

@@ -1,4 +1,4 @@
-"""Strict conversion of text to numbers and dates. Unreadable text gives null, never an error.
+"""Strict conversion of text to numbers and dates. Unreadable text gives null.
 
 Spark's own casts are too forgiving for validation: they read ``12d``, ``nan`` and ``2021-3`` as
 values. Each conversion therefore checks the spelling before it casts.
@@ -71,3 +71,9 @@ def parse_as(text: Column, data_type: str, padding: str = SPACES) -> Column:
 def parse_field(text: Column, data_type: str) -> Column:
     """Convert a CSV field, where the spellings of a missing value give null for text as well."""
     return null_if_missing(text) if data_type == "string" else parse_as(text, data_type)
+
+
+def require(text: Column, value: Column, field: str) -> Column:
+    """The ``value`` parsed from ``text``, for input that must be clean: unreadable text fails the job."""
+    complaint = F.concat(F.lit(f"Unreadable {field}: "), text)
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))

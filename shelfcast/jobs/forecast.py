@@ -27,12 +27,11 @@ from shelfcast.sources.versions import publishing
 
 
 class ForecastOutputs(NamedTuple):
-    """What ``forecast_from_csv`` published, read back from its files."""
+    """What a forecasting job published, read back from its files."""
 
     comparison: DataFrame
     metrics: DataFrame
     chart_series: DataFrame
-    quarantine: DataFrame
 
 
 def backtest_total(daily: DataFrame, forest: ForestSettings = ForestSettings()) -> DataFrame:
@@ -44,36 +43,46 @@ def backtest_total(daily: DataFrame, forest: ForestSettings = ForestSettings())
     return comparison.where(F.col("forest_n_train") > 0)
 
 
-def forecast_from_csv(
-    spark: SparkSession, csv_folder: str, output_folder: str, forest: ForestSettings = ForestSettings()
+def _write_forecast(inventory: DataFrame, path: str, forest: ForestSettings) -> ForecastOutputs:
+    daily = checkpointed(daily_inputs(inventory))
+
+    def report() -> ForecastOutputs:
+        results = checkpointed(backtest_total(daily, forest)).withColumnRenamed(UNITS, "actual_sales")
+        charted = results.withColumn("sarima_failed", F.col("sarima_status") != "ok")
+        return ForecastOutputs(
+            write_comparison_csv(results.select(DATE, *SERIES_HEADINGS), f"{path}/comparison"),
+            write_table(model_metrics(results, "actual_sales", MODELS, DATE), f"{path}/metrics"),
+            write_chart_series(charted, f"{path}/chart_series"),
+        )
+
+    def refit() -> None:
+        model = forest_refit(feature_table(daily, UNITS, DATE), UNITS, DATE, settings=forest)
+        if model is not None:
+            write_model(model, path)
+
+    outputs, _ = run_concurrently(inventory.sparkSession, [report, refit])
+    return outputs
+
+
+def forecast_total(
+    inventory: DataFrame, output_folder: str, forest: ForestSettings = ForestSettings()
 ) -> ForecastOutputs:
-    """The whole forecasting job for the chain's total units, starting from inventory CSV files.
+    """The whole forecasting job for the chain's total units.
 
-    It publishes ``inventory`` with its quarantine, the backtest's ``comparison``, ``metrics`` and
-    ``chart_series``, and a ``model`` refitted on all days. They appear together or not at all, and
-    the scoring jobs can take the output folder as their model folder.
+    It publishes the backtest's ``comparison``, ``metrics`` and ``chart_series``, and a ``model``
+    refitted on all days. They appear together or not at all, and the scoring jobs can take the
+    output folder as their model folder.
     """
+    with publishing(inventory.sparkSession, output_folder) as path:
+        return _write_forecast(inventory, path, forest)
+
+
+def forecast_from_csv(
+    spark: SparkSession, csv_folder: str, output_folder: str, forest: ForestSettings = ForestSettings()
+) -> ForecastOutputs:
+    """``forecast_total`` from inventory CSV files. It also publishes their typed rows and quarantine."""
     with publishing(spark, output_folder) as path:
-        intake = write_inventory(spark, csv_folder, f"{path}/inventory")
-        daily = checkpointed(daily_inputs(intake.accepted))
-
-        def report() -> ForecastOutputs:
-            results = checkpointed(backtest_total(daily, forest)).withColumnRenamed(UNITS, "actual_sales")
-            charted = results.withColumn("sarima_failed", F.col("sarima_status") != "ok")
-            return ForecastOutputs(
-                write_comparison_csv(results.select(DATE, *SERIES_HEADINGS), f"{path}/comparison"),
-                write_table(model_metrics(results, "actual_sales", MODELS, DATE), f"{path}/metrics"),
-                write_chart_series(charted, f"{path}/chart_series"),
-                intake.rejected,
-            )
-
-        def refit() -> None:
-            model = forest_refit(feature_table(daily, UNITS, DATE), UNITS, DATE, settings=forest)
-            if model is not None:
-                write_model(model, path)
-
-        outputs, _ = run_concurrently(spark, [report, refit])
-    return outputs
+        return _write_forecast(write_inventory(spark, csv_folder, f"{path}/inventory").accepted, path, forest)
 
 
 def backtest_stores(inventory: DataFrame, output_folder: str, forest: ForestSettings = ForestSettings()) -> DataFrame:

@@ -23,10 +23,10 @@ from shelfcast.operators.summaries import (
     sample_std,
     summary_aggregates,
 )
-from shelfcast.retail import DATE, ITEM, MEAN_INPUTS, PROMOTION, UNITS
+from shelfcast.retail import DATE, INVENTORY_FIELDS, ITEM, MEAN_INPUTS, PROMOTION, UNITS
 from shelfcast.sources.scratch import staged
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.sources.tables import publish_table, published_table
+from shelfcast.sources.tables import literal_table, publish_table, published_table, schema_of
 
 # An item that sells at least every other day has its whole lookback within this many days.
 RECENT_DAYS = 2 * LOOKBACK_ROWS
@@ -44,13 +44,16 @@ class DailyTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = ()):
+        self._spark = spark
         self._table = monthly_table(spark, folder)
         self._rollup = Rollup(UNITS, MEAN_INPUTS, [PROMOTION], DATE, keys)
 
     def apply(self, batch: int, inventory: DataFrame) -> None:
         """Insert the batch's new days and update those that its late rows touch."""
-        tallies = self._rollup.tally(inventory).withColumn("last_batch", F.lit(batch).cast("bigint"))
-        self._table.merge(batch, tallies, self._combine)
+        self._table.merge(batch, self._tally(batch, inventory), self._combine)
+
+    def _tally(self, batch: int, inventory: DataFrame) -> DataFrame:
+        return self._rollup.tally(inventory).withColumn("last_batch", F.lit(batch).cast("bigint"))
 
     def _combine(self, stored: DataFrame | None, tallies: DataFrame) -> DataFrame:
         rollup = self._rollup
@@ -65,7 +68,10 @@ class DailyTable:
 
     def read(self) -> DataFrame:
         """One row per series and day, with the highest batch that had a row for it as ``last_batch``."""
-        return self._table.read().drop("tallies")
+        if self._table.exists():
+            return self._table.read().drop("tallies")
+        no_rows = literal_table(self._spark, [], schema_of(INVENTORY_FIELDS))
+        return self._combine(None, self._tally(0, no_rows)).drop("tallies")
 
 
 class LagFeatureTable:

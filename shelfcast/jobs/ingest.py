@@ -5,7 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.retail import INVENTORY_FIELDS, INVENTORY_HEADER_START
+from shelfcast.functions.parsing import parse_as, require
+from shelfcast.functions.values import named
+from shelfcast.retail import EXPORT_HEADINGS, INVENTORY_FIELDS, INVENTORY_HEADER_START, MEAN_INPUTS
+from shelfcast.sources.csv_files import csv_text_scan
 from shelfcast.sources.csv_lines import parse_lines, read_lines
 from shelfcast.sources.tables import write_table
 from shelfcast.sources.versions import publishing
@@ -47,3 +50,17 @@ def ingest_inventory(spark: SparkSession, csv_folder: str, output_folder: str) -
     """Publish the typed rows and the quarantine of a CSV folder together. A rerun replaces both."""
     with publishing(spark, output_folder) as path:
         return write_inventory(spark, csv_folder, path)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The forecasting columns of a clean CSV export, found by their headings among any others.
+
+    All files must share one header and hold one record per line. An unreadable value fails the job.
+    """
+    text = csv_text_scan(spark, path, multi_line=False)
+    types = INVENTORY_FIELDS | dict.fromkeys(MEAN_INPUTS, "double")
+    values = [
+        require(named(heading), parse_as(named(heading), types[name]), heading).alias(name)
+        for name, heading in EXPORT_HEADINGS.items()
+    ]
+    return text.select(values)

@@ -59,13 +59,14 @@ def profile_csv_folder(
     report_folder: str,
     charts: Charts | None = None,
     columns: Sequence[str] | None = None,
+    multi_line: bool = True,
 ) -> dict[str, DataFrame]:
     """Pool a folder's CSV files, infer their column types, and publish the report's tables together.
 
     The report holds ``columns`` and ``correlations``. With ``charts`` it also holds ``value_counts``,
-    ``two_way_counts``, ``histogram`` and ``scatter_points``. The files are parsed only once.
+    ``two_way_counts``, ``histogram`` and ``scatter_points``. The files are parsed once, by ``csv_text_scan``.
     """
-    text = staged(csv_text_scan(spark, csv_folder, columns), "csv-text")
+    text = staged(csv_text_scan(spark, csv_folder, columns, multi_line), "csv-text")
     ordered = staged(convert_columns(text, infer_types(text.drop(POSITION))), "csv-typed")
     table = ordered.drop(POSITION)
     sections = {"columns": lambda: _column_profile(table), "correlations": lambda: correlation_matrix(table)}

@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_KEPT_BITS = 30
+
 
 class Trees(NamedTuple):
     """A row goes ``left`` if its ``feature`` is below ``threshold``. A leaf is its own left and right."""
@@ -21,6 +23,12 @@ class Trees(NamedTuple):
     depth: int
 
 
+def without_noise(values: np.ndarray) -> np.ndarray:
+    """Values kept to about nine digits, so that no tree splits on the rounding errors of a mean."""
+    fraction, exponent = np.frexp(values)
+    return np.ldexp(np.rint(np.ldexp(fraction, _KEPT_BITS)), exponent - _KEPT_BITS)
+
+
 def predict(trees: Trees, inputs: np.ndarray) -> np.ndarray:
     """The mean over the trees for each row of ``inputs``."""
     nodes = np.tile(trees.roots, (len(inputs), 1))
@@ -74,7 +82,7 @@ def grow_forest(inputs: np.ndarray, labels: np.ndarray, n_trees: int, depth: int
     counts = rng.multinomial(len(labels), np.full(len(labels), 1 / len(labels)), size=n_trees)
     # A draw is a row in one tree's sample. Its node is numbered within the current level.
     node, row = np.nonzero(counts)
-    weight, label, values = counts[node, row].astype(float), labels[row], inputs[row].T.copy()
+    weight, label, values = counts[node, row].astype(float), labels[row], without_noise(inputs)[row].T.copy()
     ranks = np.argsort(np.argsort(inputs.T))
     orders = [np.argsort(node * len(labels) + rank[row]) for rank in ranks]
 

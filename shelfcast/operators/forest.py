@@ -1,6 +1,7 @@
 """One random forest for a whole table, trained by MLlib across the cluster."""
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,14 +15,22 @@ from pyspark.sql.types import DateType, IntegralType, StringType
 
 from shelfcast.functions.metrics import pearson
 from shelfcast.functions.values import named
+from shelfcast.numerics.trees import without_noise
 from shelfcast.operators.features import feature_names
 from shelfcast.operators.summaries import numeric_values
 from shelfcast.sources.tables import literal_table
 
 # Every task sends a histogram for every open tree node, so a task should hold many rows.
-ROWS_PER_TASK = 125_000
 MIN_TASKS = 8
-HISTOGRAM_MEGABYTES = 64
+MIN_ROWS_PER_TASK = 100_000
+MAX_ROWS_PER_TASK = 1_000_000
+
+# On a small table, training time goes into histograms and into sending the trees to the tasks, so it
+# pays to grow few nodes per pass and to cache each row's nodes. On a large one, passes and memory
+# per row are what counts.
+_SMALL_TABLE_ROWS = 1_000_000
+_SMALL_TABLE_TUNING = {"maxMemoryInMB": 32, "cacheNodeIds": True}
+_LARGE_TABLE_TUNING = {"maxMemoryInMB": 256, "cacheNodeIds": False}
 
 # From fewer rows MLlib could draw an empty sample, whose tree would predict 0.
 MIN_BOOTSTRAP_ROWS = 20
@@ -50,13 +59,14 @@ def bin_edges(quantiles: np.ndarray, bins: int) -> list[float]:
     the others in with them. Here half of the bins follow the rows and half follow the distances
     between values, so a long tail is resolved without making training slower.
     """
-    values, counts = np.unique(quantiles, return_counts=True)
+    values, counts = np.unique(without_noise(quantiles), return_counts=True)
     edges = values[:-1] / 2 + values[1:] / 2
     if len(values) > bins:
         by_rows, by_distance = np.cumsum(counts[:-1]), np.cumsum(np.sqrt(np.diff(values)))
         progress = (by_rows / by_rows[-1] + by_distance / by_distance[-1]) / 2
         edges = edges[np.searchsorted(progress, np.arange(1, bins) / bins)]
-    return [-math.inf, *np.unique(edges if len(edges) else values).tolist(), math.inf]
+    # A constant feature still needs an inner border, which goes where it divides nothing.
+    return [-math.inf, *(np.unique(edges).tolist() or [sys.float_info.max]), math.inf]
 
 
 def _profile_features(rows: DataFrame, features: Sequence[str]) -> list[Row]:
@@ -74,13 +84,15 @@ def _profile_features(rows: DataFrame, features: Sequence[str]) -> list[Row]:
     )
 
 
-def _lay_out(rows: DataFrame, binned: Sequence[str], tasks: int) -> DataFrame:
+def _lay_out(rows: DataFrame, binned: Sequence[str], n_rows: int) -> DataFrame:
     """Partition and sort training rows by their content, given the bin columns from strongest to weakest.
 
     MLlib draws bootstrap samples by partition and position, so this makes the forest independent of
     how the rows were stored. Floats are left out because means vary in their last bits between runs.
     Sorted neighbours also reach the same tree nodes, whose histograms then stay in the CPU cache.
     """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(MIN_TASKS, min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     identity = [named(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
     return rows.repartition(tasks, *identity, *binned).select(*binned, _LABEL).sortWithinPartitions(*binned, _LABEL)
 
@@ -98,7 +110,6 @@ def forest_fit(
     if not profiles:
         return None
     n_rows = profiles[0].n
-    tasks = max(MIN_TASKS, math.ceil(n_rows / ROWS_PER_TASK))
 
     binned = [f"_forest_bin_{index}" for index in range(len(features))]
     edges = [bin_edges(np.array(profile.quantiles), settings.bins) for profile in profiles]
@@ -114,14 +125,11 @@ def forest_fit(
         seed=settings.seed,
         featureSubsetStrategy="all",
         bootstrap=n_rows >= MIN_BOOTSTRAP_ROWS,
-        maxMemoryInMB=HISTOGRAM_MEGABYTES,
-        # Caching each row's nodes saves sending the trees to the tasks, but takes memory per row and tree.
-        cacheNodeIds=tasks == MIN_TASKS,
-        checkpointInterval=-1,
+        **(_SMALL_TABLE_TUNING if n_rows <= _SMALL_TABLE_ROWS else _LARGE_TABLE_TUNING),
     )
 
     by_strength = [binned[profile.column_index] for profile in sorted(profiles, key=lambda profile: -profile.strength)]
-    vectors = assembly.transform(_lay_out(binning.transform(rows), by_strength, tasks))
+    vectors = assembly.transform(_lay_out(binning.transform(rows), by_strength, n_rows))
     # Without their metadata the bins count as ordered numbers and not as categories.
     return PipelineModel([binning, assembly, regressor.fit(vectors.withMetadata(_VECTOR, {}))])
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from shelfcast.execution import spread_by
 from shelfcast.functions.values import finite, name_at, named, present
 from shelfcast.operators.ranking import number_rows
 from shelfcast.sources.scratch import checkpointed
@@ -55,7 +54,7 @@ def discrete_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     spans = counts.groupBy("column_index").agg(F.min("bin_centre").alias("low"), F.max("bin_centre").alias("high"))
     blocks = spans.withColumn("start", F.explode(F.sequence("low", "high", F.lit(BINS_PER_BLOCK))))
     end = F.col("start") + F.least(F.col("high") - F.col("start"), F.lit(BINS_PER_BLOCK - 1))
-    bins = spread_by(blocks, ["column_index", "start"]).select(
+    bins = blocks.repartition(df.sparkSession.sparkContext.defaultParallelism).select(
         "column_index", F.explode(F.sequence("start", end)).alias("bin_centre"), F.lit(0).alias("n")
     )
     filled = counts.unionByName(bins).groupBy("column_index", "bin_centre").agg(F.sum("n").alias("n"))

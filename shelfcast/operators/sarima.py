@@ -13,7 +13,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.execution import spread_by
 from shelfcast.functions.values import finite
 from shelfcast.numerics.arima import COEFFICIENTS, Orders, SeriesBlock
 from shelfcast.operators.series import series_status, zero_fill
@@ -21,8 +20,8 @@ from shelfcast.operators.series import series_status, zero_fill
 HORIZON_DAYS = 30
 ESTIMATES = (*COEFFICIENTS, "sigma2", "log_likelihood")
 
-# Series per block. The likelihood evaluates many trial points per series at once.
-_BLOCK_SIZES = {"least_squares": 128, "likelihood": 8}
+# Daily values per block of series. The likelihood evaluates many trial points per series at once.
+_BLOCK_SIZES = {"least_squares": 60_000, "likelihood": 4_000}
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,7 @@ class SarimaSettings:
 
 
 def _pack(daily: DataFrame, target: str, date: str, keys: Sequence[str], on_gap: str) -> DataFrame:
-    days = spread_by(daily.select(*keys, date, target), keys)
+    days = daily.select(*keys, date, target)
     if on_gap == "zero":
         days = zero_fill(days, target, date, keys)
     points = F.sort_array(F.collect_list(F.struct(date, F.col(target).cast("double").alias("value"))))
@@ -62,9 +61,11 @@ def _with_coefficients(series: DataFrame, params: Mapping[str, float] | DataFram
 
 def _blocks(values: pd.Series, size: int) -> Iterator[np.ndarray]:
     """Positions of the series to fit, with those of similar length together to save padding."""
-    positions = np.array(sorted(np.flatnonzero(values.notna()), key=lambda position: len(values.iat[position])))
-    for start in range(0, len(positions), size):
-        yield positions[start : start + size]
+    lengths = np.array([0 if series is None else len(series) for series in values])
+    remaining = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    while len(remaining):
+        block, remaining = np.split(remaining, [max(1, size // lengths[remaining[0]])])
+        yield block
 
 
 def _model_column(settings: SarimaSettings, horizon: int, is_given: bool) -> Column:

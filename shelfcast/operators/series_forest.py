@@ -78,9 +78,10 @@ def recursive_forecast(
     """
     spark = daily.sparkSession
     order = [] if model is None else feature_order(model)
-    trees = None if model is None else spark.sparkContext.broadcast(export_trees(spark, model))
+    # A plain tuple can be unpickled on executors that do not have this package.
+    arrays = spark.sparkContext.broadcast(() if model is None else tuple(export_trees(spark, model)))
 
-    recent = holdout_split(spread_by(daily.where(F.lit(model is not None)), keys), date, keys, LOOKBACK_ROWS)
+    recent = holdout_split(daily.where(F.lit(model is not None)), date, keys, LOOKBACK_ROWS)
     points = F.sort_array(F.collect_list(F.struct(date, F.col(target).cast("double").alias("value"))))
     ends = recent.where("is_test").groupBy(*keys).agg(F.max(date).alias("_end"), points["value"].alias("_units"))
     future = F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda step: F.date_add("_end", step))
@@ -96,7 +97,7 @@ def recursive_forecast(
                 inputs = dict(zip(calendar_names, days[:, step].T, strict=True))
                 inputs |= {f"lag_{lag}": units[:, -lag] for lag in LAGS}
                 inputs[TRAILING_MEAN] = units[:, -TRAILING_ROWS:].mean(axis=1)
-                prediction = predict(trees.value, np.column_stack([inputs[name] for name in order]))
+                prediction = predict(Trees(*arrays.value), np.column_stack([inputs[name] for name in order]))
                 units = np.column_stack([units, prediction])
             yield pd.Series(list(units))
 

@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import name_at, present
+from shelfcast.execution import with_columns_once
+from shelfcast.functions.values import name_at, named, present
 from shelfcast.operators.frequencies import text_values
 
 # 2^14 registers give distinct counts with a standard error of 0.8%, in about 8 kB.
@@ -18,15 +19,21 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 def distinct_sketches(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Per group and column, ``n_present`` and a mergeable ``sketch`` of its distinct present values."""
-
-    def summary(name: str) -> Column:
-        # Hashing first admits every type, and empty text, which the sketch would otherwise ignore.
-        value = present(df.schema[name])
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
-        return F.struct(F.lit(name).alias("column_name"), F.count(value).alias("n_present"), sketch.alias("sketch"))
-
-    summaries = df.groupBy(*keys).agg(F.array([summary(name) for name in columns]).alias("_summaries"))
-    return summaries.select(*keys, F.inline("_summaries"))
+    # Hashing first admits every type, and empty text, which the sketch would otherwise ignore.
+    hashes = {
+        f"_hash_{index}": F.when(present(df.schema[name]).isNotNull(), F.xxhash64(named(name)))
+        for index, name in enumerate(columns)
+    }
+    summaries = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(hashed).alias("n_present"),
+            F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS).alias("sketch"),
+        )
+        for name, hashed in zip(columns, hashes, strict=True)
+    ]
+    sketched = with_columns_once(df, hashes).groupBy(*keys).agg(F.array(summaries).alias("_summaries"))
+    return sketched.select(*keys, F.inline("_summaries"))
 
 
 def estimate_distinct(sketches: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

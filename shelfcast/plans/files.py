@@ -41,7 +41,7 @@ def manifest_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived passenger lists and read them as unknown files, inferring names and types."""
     folder = f"{scratch_folder(spark, 'manifests')}/files"
-    restore_documents(spread(load_table(spark, data_dir, "manifest_files")), folder)
+    restore_documents(load_table(spark, data_dir, "manifest_files"), folder)
     return csv_scan(spark, folder)
 
 

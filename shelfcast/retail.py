@@ -74,6 +74,13 @@ INVENTORY_FIELDS = {
     "holiday_promotion": "bigint",
 }
 
+# What a spreadsheet export calls the columns that forecasting needs.
+EXPORT_HEADINGS = {
+    DATE: DATE_HEADING,
+    UNITS: "Units Sold",
+    **{name: FORM_NAMES[name] for name in (*MEAN_INPUTS, PROMOTION)},
+}
+
 # Fields of a passenger list in file order.
 MANIFEST_FIELDS = {
     "passenger_id": "bigint",

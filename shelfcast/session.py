@@ -19,14 +19,3 @@ SETTINGS = {
 def build_session(name: str = "shelfcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and cluster sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def local_session(cores: int, memory: str = "6g") -> SparkSession:
-    """A session on this machine, with one shuffle partition per core."""
-    return build_session(
-        settings={
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-        }
-    )

@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.execution import spread_by
+
+# A task numbers its files with three digits, so their names sort correctly for up to a thousand.
+IDS_PER_SUBFOLDER = 50
+
 
 def restore_lines(lines: DataFrame, folder: str) -> None:
     """Add ``line_text`` to a folder as text files, below one subfolder per ``file_name``.
@@ -14,10 +19,12 @@ def restore_lines(lines: DataFrame, folder: str) -> None:
 
 
 def restore_documents(files: DataFrame, folder: str) -> None:
-    """Write each non-empty ``content`` to a new folder as a file, below a subfolder for its ``file_id``."""
+    """Write each non-empty ``content`` as a file below a new folder. Subfolder and name sort by ``file_id``."""
     # The text writer ends every row with a line feed, which takes the place of the file's last one.
     body = F.regexp_replace("content", r"\n\z", "")
     has_crlf = F.substring_index("content", "\n", 1).endswith("\r")
     text = F.when(has_crlf & ~F.col("content").endswith("\r\n"), F.concat(body, F.lit("\r"))).otherwise(body)
-    documents = files.where(F.col("content") != "").select("file_id", text.alias("content"))
-    documents.write.partitionBy("file_id").text(folder)
+    grouped = files.where(F.col("content") != "").withColumn("id_group", F.floor(F.col("file_id") / IDS_PER_SUBFOLDER))
+    ordered = spread_by(grouped, ["id_group"]).sortWithinPartitions("id_group", "file_id")
+    writer = ordered.select("id_group", text.alias("content")).write.option("maxRecordsPerFile", 1)
+    writer.partitionBy("id_group").text(folder)

@@ -28,11 +28,13 @@ def csv_text_scan(
     are left out. The extra column ``POSITION`` sorts rows by partition folder, file and record.
     With ``multi_line=False`` no field may span lines, and large files are split over tasks.
     """
-    reader = spark.read.options(**DIALECT, header=True, multiLine=multi_line)
-    columns = list(reader.csv(path).columns if columns is None else columns)
+    options = {**DIALECT, "header": True, "multiLine": multi_line}
+    if columns is None:
+        # A recursive lookup gives the header alone, without the names of partition folders.
+        columns = spark.read.options(**options, recursiveFileLookup=True).csv(path).columns
     declared = StructType([StructField(name, StringType()) for name in columns])
     # With column pruning the reader would not notice a record of the wrong width.
-    raw = reader.options(mode="DROPMALFORMED", columnPruning=False).csv(path, schema=declared)
+    raw = spark.read.options(**options, mode="DROPMALFORMED", columnPruning=False).csv(path, schema=declared)
     folders = [named(name) for name in raw.columns if name not in declared.names]
     position = F.struct(
         *folders, "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("record")

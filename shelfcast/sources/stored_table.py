@@ -1,14 +1,13 @@
 """A Parquet table that takes batches of changes, each exactly once."""
 
 from collections.abc import Callable, Collection, Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.execution import cached
 from shelfcast.sources import storage
+from shelfcast.sources.scratch import checkpointed
 from shelfcast.sources.versions import History, new_version
 
 # A period that appends have cut into this many folders is rewritten as one.
@@ -61,12 +60,12 @@ class StoredTable:
         if str(batch) in history:
             return
         record = history.latest() if history else {"periods": {}}
-        with cached(rows) if self._has_periods else nullcontext():
-            touched = self.periods_of(rows)
-            merged = combine(self._scan(record, touched) if history else None, rows)
-            written = self._write(merged)
+        if self._has_periods:
+            rows = checkpointed(rows)
+        touched = self.periods_of(rows)
+        merged = combine(self._scan(record, touched) if history else None, rows)
         kept = {period: paths for period, paths in record["periods"].items() if period not in touched}
-        self._commit(history, batch, merged.schema, kept, written)
+        self._commit(history, batch, merged.schema, kept, self._write(merged))
 
     def upsert(self, batch: int | str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing stored rows with the same non-null keys. Keys must fix the period."""

@@ -79,3 +79,20 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
 def published(spark: SparkSession, folder: str) -> str:
     """The path of the folder's current content."""
     return f"{folder}/{History(spark, folder).latest()['path']}"
+
+
+def superseded(spark: SparkSession, folder: str) -> list[str]:
+    """The paths that the folder's current content does not use, for a retention job to expire.
+
+    They include the files of a write that is still running, and older ones that a reader may have open.
+    """
+    record = History(spark, folder).latest()
+    used = {record["path"]} if "path" in record else {path for paths in record["periods"].values() for path in paths}
+    partly_used = {path.rpartition("/")[0] for path in used}
+    paths = []
+    for version in (f"versions/{name}" for name in storage.matching_names(spark, f"{folder}/versions/*")):
+        if version in partly_used:
+            paths += [f"{version}/{name}" for name in storage.matching_names(spark, f"{folder}/{version}/*=*")]
+        else:
+            paths.append(version)
+    return [f"{folder}/{path}" for path in paths if path not in used]

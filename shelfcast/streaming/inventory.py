@@ -14,6 +14,7 @@ from shelfcast.operators.sales import daily_units
 from shelfcast.retail import DATE, INVENTORY_FIELDS, ITEM, STORE, UNITS
 from shelfcast.sources.archive import restore_lines
 from shelfcast.sources.csv_lines import read_lines
+from shelfcast.sources.scratch import checkpointed
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import schema_of
 from shelfcast.streaming.runner import MergingStream
@@ -130,13 +131,13 @@ class ForecastScores(MergingStream):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         day, run = [*STORE, DATE], ["run_id", "model"]
-        changed_days = daily_units(rows, STORE)
+        changed_days = checkpointed(daily_units(rows, STORE))
         self.actuals.add(batch, changed_days, day)
         changed_runs = self._forecasts.join(changed_days, day, "left_semi").select(*run).distinct()
-        with cached(self._forecasts.join(changed_runs, run, "left_semi")) as forecasts:
-            actuals = self.actuals.read(self.actuals.periods_of(forecasts))
-            scores = error_metrics(scored_forecasts(forecasts, actuals), UNITS, "forecast", run)
-            self.scores.upsert(batch, scores.select(*run, "n", "rmse", "mape"), run)
+        forecasts = checkpointed(self._forecasts.join(changed_runs, run, "left_semi"))
+        actuals = self.actuals.read(self.actuals.periods_of(forecasts))
+        scores = error_metrics(scored_forecasts(forecasts, actuals), UNITS, "forecast", run)
+        self.scores.upsert(batch, scores.select(*run, "n", "rmse", "mape"), run)
 
     def read(self) -> DataFrame:
         return self.scores.read()

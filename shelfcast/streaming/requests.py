@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.execution import cached
 from shelfcast.functions.dates import hour_start
 from shelfcast.operators.scoring import STATUSES, score_requests, validate_features
 from shelfcast.retail import FEATURES, REQUEST_TYPES
 from shelfcast.sources.models import model_load
+from shelfcast.sources.scratch import checkpointed
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import schema_of
 from shelfcast.streaming.runner import FolderStream, MergingStream
@@ -60,23 +60,22 @@ class HourlyRequestCounts(MergingStream):
         return checked.select("request_id", hour_start(F.col("received_at")).alias("hour_start"), "status")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_deliveries"))) as requests:
-            marked = self._mark_new(requests)
-            is_new = F.col("is_new")
-            counts = marked.groupBy("hour_start").agg(
-                F.sum("n_deliveries").alias("n_deliveries"),
-                F.count_if(is_new).alias("n_requests"),
-                *[F.count_if(is_new & (F.col("status") == name)).alias(f"n_{name}") for name in STATUSES],
-            )
-            # Counts are committed before ids, so that a batch repeated in between finds the same new ids.
-            self.hours.add(batch, counts, ["hour_start"])
-            self.seen.append(batch, marked.where(is_new).select("request_id", "hour_start"))
+        requests = checkpointed(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_deliveries")))
+        marked, is_new = self._mark_new(requests), F.col("is_new")
+        counts = marked.groupBy("hour_start").agg(
+            F.sum("n_deliveries").alias("n_deliveries"),
+            F.count_if(is_new).alias("n_requests"),
+            *[F.count_if(is_new & (F.col("status") == name)).alias(f"n_{name}") for name in STATUSES],
+        )
+        # Counts are committed before ids, so that a batch repeated in between finds the same new ids.
+        self.hours.add(batch, counts, ["hour_start"])
+        self.seen.append(batch, marked.where(is_new).select("request_id", "hour_start"))
 
     def _mark_new(self, requests: DataFrame) -> DataFrame:
         if not self.seen.exists():
             return requests.withColumn("is_new", F.lit(True))
         known = self.seen.read(self.seen.periods_of(requests)).select("request_id", F.lit(False).alias("is_new"))
-        return requests.join(known, "request_id", "left").fillna(True, ["is_new"])
+        return checkpointed(requests.join(known, "request_id", "left").fillna(True, ["is_new"]))
 
     def read(self) -> DataFrame:
         return self.hours.read()

@@ -87,6 +87,12 @@ def test_bins_resolve_a_long_tail_and_keep_few_values_apart():
     assert bin_edges(np.array([0, 0, 0, 1, 4.0]), 32) == [-math.inf, 0.5, 2.5, math.inf]
 
 
+def test_rounding_errors_do_not_make_a_feature_vary():
+    noisy = np.array([0.3, 0.1 + 0.2] * 10)
+    assert len(set(np.digitize(noisy, bin_edges(noisy, 32)))) == 1
+    assert len(grow_forest(noisy[:, None], np.arange(20.0), 3, 10, 0).value) == 3
+
+
 def test_the_forest_learns_a_planted_signal(spark, planted, model):
     errors = forest_predict(model, planted.where("i >= 300")).select(F.abs(F.col("y") - F.col("prediction")))
     assert max(row[0] for row in errors.collect()) < 6

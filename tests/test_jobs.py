@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shelfcast.cli import main
 from shelfcast.jobs.forecast import forecast_from_csv, forecast_next_day
+from shelfcast.jobs.ingest import read_export
 from shelfcast.operators.forest import ForestSettings, feature_order
 from shelfcast.retail import FEATURES
 from shelfcast.sources.charts import series_json_scan
@@ -84,11 +86,27 @@ def test_the_forecast_job_goes_on_with_the_forest_if_a_day_is_missing(spark, fol
 
 def test_the_forecast_job_deploys_nothing_from_too_few_days(spark, folder):
     outputs = forecast_from_csv(spark, write_feed(folder, range(30)), f"{folder}/out", SMALL)
-    assert [table.count() for table in outputs] == [0, 0, 0, 1]
+    assert [table.count() for table in outputs] == [0, 0, 0]
+    assert published_table(spark, f"{folder}/out", "inventory/outcome=rejected").count() == 1
     with pytest.raises(ModelUnavailableError):
         model_load(spark, f"{folder}/out")
 
 
+def test_an_export_is_read_by_its_headings_and_must_be_clean(spark, tmp_path):
+    header = "Region,Units Sold,Date,Demand Forecast,Price,Discount,Holiday/Promotion,Competitor Pricing"
+    export = tmp_path / "export.csv"
+    export.write_text("\n".join([header, *[f"North,{50 + i % 7},{day(i)},50,9.5,2.5,NA,9" for i in range(3)]]))
+    assert_rows(read_export(spark, str(export)), [(day(i), 50 + i, 9.5, 2.5, 9.0, 50.0, None) for i in range(3)])
+
+    export.write_text("\n".join([header, *[f"North,{50 + i % 7},{day(i)},50,9.5,2.5,0,9" for i in range(90)]]))
+    main(["forecast", str(export), f"{tmp_path}/out", "--format", "export", *SMALL_OPTIONS])
+    assert column(published_table(spark, f"{tmp_path}/out", "metrics"), "n", "model") == [30, 30]
+
+    export.write_text(f"{header}\nNorth,1,2021-02-30,1,1,1,1,1")
+    with pytest.raises(PySparkException, match="Unreadable Date: 2021-02-30"):
+        read_export(spark, str(export)).collect()
+
+
 def test_the_store_backtest_scores_each_model_that_ran(spark, odd_tables, folder):
     main(["backtest", f"{odd_tables}/store_inventory.parquet", folder, *SMALL_OPTIONS])
     metrics = published_table(spark, folder, "metrics").where("store_id IN (1, 5)").select("store_id", "model", "n")

@@ -14,6 +14,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from shelfcast.plans import files
+from shelfcast.retail import MANIFEST_FIELDS
+from shelfcast.sources.archive import restore_documents
 from shelfcast.sources.charts import figure_points, series_json_scan, series_json_sink
 from shelfcast.sources.csv_documents import document_types, parse_documents
 from shelfcast.sources.csv_files import POSITION, csv_reload, csv_scan, csv_sink, csv_text_scan
@@ -105,9 +107,17 @@ def test_an_unclosed_quote_spoils_only_its_own_line(spark, folder):
 
 def test_restored_passenger_lists_read_like_the_archive(spark, medium_tables):
     scanned = files.manifest_csv_scan(spark, medium_tables)
+    assert scanned.columns == list(MANIFEST_FIELDS)
     assert_rows(scanned, files.manifest_csv_read(spark, medium_tables).to(scanned.schema))
 
 
+def test_restored_documents_are_read_in_the_order_of_their_ids(spark, folder):
+    ids = [-70, -1, *range(8, 13), 99, 100, 5000]
+    documents = table(spark, "file_id bigint, content string", [(i, f"x\n{i}") for i in reversed(ids)])
+    restore_documents(documents, f"{folder}/files")
+    assert column(csv_text_scan(spark, f"{folder}/files"), "x", POSITION) == list(map(str, ids))
+
+
 def test_chart_series_survive_a_round_trip_in_date_order(spark, folder):
     points = [("a", day(1), 0.1 + 0.2), ("a", day(0), None), ("only nulls", day(0), None)]
     series_json_sink(table(spark, "series_name string, t date, value double", points), f"{folder}/chart", "t")

@@ -12,7 +12,7 @@ from shelfcast.sources import stored_table
 from shelfcast.sources.batches import arrival_batches, split_at
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import load_table, publish_table, published_table
-from shelfcast.sources.versions import ConcurrentWriteError, NothingPublishedError, published, publishing
+from shelfcast.sources.versions import ConcurrentWriteError, NothingPublishedError, published, publishing, superseded
 from tests.support import assert_matches_sql, assert_rows, day, scattered, stop_before_commit, table
 
 
@@ -38,6 +38,7 @@ def test_publishing_replaces_the_content_unless_it_fails(spark, folder):
     with pytest.raises(PySparkException):
         publish_table(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), folder)
     assert_rows(published_table(spark, folder), [(0,), (1,)])
+    assert {*map(str, Path(folder).glob("versions/*"))} - {*superseded(spark, folder)} == {published(spark, folder)}
 
 
 def test_a_second_writer_is_noticed(spark, folder):
@@ -53,6 +54,7 @@ def test_an_upsert_rewrites_only_the_periods_it_touches(spark, monthly, folder):
     assert_rows(before, days(spark, {0: 1, 40: 2, 41: 3}))
     assert_rows(monthly.read({"2021-01"}), days(spark, {0: 1}))
     assert len(list(Path(folder).glob("versions/*/*=2021-01"))) == 1
+    assert_rows(spark.read.parquet(*superseded(spark, folder)), days(spark, {40: 2, 41: 3}))
 
 
 def test_a_batch_is_applied_once_whatever_its_name(spark, monthly):

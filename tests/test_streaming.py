@@ -65,3 +65,9 @@ def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, odd_table
     finally:
         query.stop()
     assert_matches_sql(stream.read(), updates_sql.STREAM_ITEM_LAG_STATE, odd_tables)
+
+
+def test_csv_totals_are_empty_before_the_first_file(spark, odd_tables, folder):
+    no_lines = load_table(spark, odd_tables, "inventory_lines").limit(0)
+    expected = f"{updates_sql.STREAM_CSV_DAILY_TOTALS} LIMIT 0"
+    assert_matches_sql(CsvDailyTotals(spark, folder).replay([no_lines]), expected, odd_tables)
