@@ -45,6 +45,7 @@ def scatter_charts(table: DataFrame, charts: Charts, order_by: Sequence[str]) ->
 
 
 def _column_profile(table: DataFrame) -> DataFrame:
+    """Types, counts and statistics side by side. Each of the joined tables has one row per column."""
     rows = [(number, name, TYPE_LABELS[data_type]) for number, (name, data_type) in enumerate(table.dtypes, 1)]
     profile = literal_table(table.sparkSession, rows, "column_no bigint, column_name string, data_type string")
     counts = column_overview(table).select("column_name", "n_missing", "n_distinct")

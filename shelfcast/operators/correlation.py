@@ -41,6 +41,7 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
         [(a, b, min(i, j), max(i, j)) for i, a in enumerate(columns) for j, b in enumerate(columns)],
         "column_a string, column_b string, first int, second int",
     )
+    # The triangle has one row per pair of columns, whatever the size of the table.
     matrix = cells.join(F.broadcast(triangle), ["first", "second"], "left").fillna(0, ["n_pairs"])
     return matrix.select("column_a", "column_b", "n_pairs", "correlation")
 

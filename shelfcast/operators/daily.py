@@ -68,7 +68,10 @@ class Rollup:
     def settle(self, tallies: DataFrame, *extra: Column) -> DataFrame:
         """One row per day with ``n_rows``, the sum, the means, the modes and any ``extra`` aggregates."""
         # Partitioning by series lets the windows that usually follow run without another shuffle.
-        votes = _count_votes(tallies.repartition(*(self.keys or [self.date])), self.modes, self.day)
+        # Free text can have as many values as rows, so with a text mode a series is split by day.
+        has_text = any(dict(tallies.dtypes)[name] == "string" for name in self.modes)
+        partitioning = self.day if has_text or not self.keys else self.keys
+        votes = _count_votes(tallies.repartition(*partitioning), self.modes, self.day)
         return votes.groupBy(*self.day).agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum(self.target).alias(self.target),

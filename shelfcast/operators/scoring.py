@@ -47,12 +47,13 @@ def validate_features(requests: DataFrame, types: Mapping[str, str]) -> DataFram
 
     ``status`` is ``invalid`` if any given text is unreadable, ``missing`` if any is absent, else ``ok``.
     """
-    given = F.struct(*[F.col(name).isNotNull().alias(name) for name in types])
-    parsed = coerce_features(requests.withColumn("_given", given), types)
-    is_invalid = F.greatest(F.lit(False), *[F.col("_given")[name] & F.col(name).isNull() for name in types])
-    bad_fields = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in types])
-    status = F.when(is_invalid, "invalid").when(bad_fields != "", "missing").otherwise("ok")
-    return parsed.withColumns({"status": status, "bad_fields": bad_fields}).drop("_given")
+    null_fields = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in types])
+    parsed = coerce_features(requests.withColumn("_absent", null_fields), types)
+    # Parsing leaves more fields null than were absent exactly when some text is unreadable.
+    bad_fields = F.col("_bad_fields")
+    status = F.when(bad_fields != F.col("_absent"), "invalid").when(bad_fields != "", "missing").otherwise("ok")
+    checked = with_columns_once(parsed, {"_bad_fields": null_fields})
+    return checked.withColumns({"status": status, "bad_fields": bad_fields}).drop("_absent", "_bad_fields")
 
 
 def score_requests(model: PipelineModel, requests: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -84,7 +85,7 @@ def training_range_report(requests: DataFrame, training: DataFrame, features: Se
     """Per feature: its training range, the parsed requests outside it, and their exact median.
 
     A forest cannot extrapolate, so answers to such requests are not to be trusted. ``requests`` is
-    read several times and should be stored.
+    read several times and should be stored. What is broadcast has one row per feature.
     """
     value = F.col("value")
     ranges = checkpointed(

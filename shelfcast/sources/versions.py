@@ -78,7 +78,7 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def published(spark: SparkSession, folder: str) -> str:
     """The path of the folder's current content."""
-    return f"{folder}/{History(spark, folder).latest()['path']}"
+    return f"{folder.rstrip('/')}/{History(spark, folder).latest()['path']}"
 
 
 def superseded(spark: SparkSession, folder: str) -> list[str]:
@@ -95,4 +95,4 @@ def superseded(spark: SparkSession, folder: str) -> list[str]:
             paths += [f"{version}/{name}" for name in storage.matching_names(spark, f"{folder}/{version}/*=*")]
         else:
             paths.append(version)
-    return [f"{folder}/{path}" for path in paths if path not in used]
+    return [f"{folder.rstrip('/')}/{path}" for path in paths if path not in used]

@@ -172,3 +172,74 @@ def test_both_forests_answer_every_valid_request(spark, small_tables, sql_frame)
     assert rows.unit_change.equals(rows.new_units - rows.old_units)
     assert rows.unit_change.any()
     assert (rows.rank().corr().demand_forecast[["old_units", "new_units"]] > 0.5).all()
+
+
+CHAIN_DAYS = preparation_sql.TOTAL_FEATURE_TABLE
+STORE_DAYS = preparation_sql.STORE_FEATURE_TABLE
+ITEM_SETS = preparation_sql.ITEM_TRAIN_TEST_SETS
+STORE_HOLDOUT = f"FROM ({STORE_SETS}) WHERE is_test"
+STORE_TRAINING = f"FROM ({STORE_SETS}) WHERE NOT is_test"
+LONG_STORES = f"""SELECT store_id, max(sale_date) AS last_date, unnest(range(1, 31)) AS step
+    FROM ({preparation_sql.STORE_DAILY_TABLE}) GROUP BY store_id HAVING count(*) >= 30"""
+
+# Per query: its prediction column, its training rows, and the other columns that it must give.
+ODD_CASES = {
+    forests.forest_deploy: ("reloaded_prediction", CHAIN_DAYS, f"SELECT sale_date, units_sold FROM ({CHAIN_DAYS})"),
+    forests.store_backtest: (
+        "forest_forecast",
+        STORE_TRAINING,
+        f"""SELECT store_id, sale_date, units_sold AS actual_sales,
+            CASE WHEN store_id IN (5, -8) THEN 'gaps' ELSE 'ok' END AS sarima_status {STORE_HOLDOUT}""",
+    ),
+    forests.forest_pooled_item_holdout: (
+        "prediction",
+        f"FROM ({ITEM_SETS}) WHERE NOT is_test",
+        f"SELECT store_id, product_id, sale_date, units_sold, lag_1 FROM ({ITEM_SETS}) WHERE is_test",
+    ),
+    forests.forest_per_store_holdout: (
+        "prediction",
+        STORE_TRAINING,
+        f"SELECT store_id, sale_date, n_train, units_sold, lag_1 {STORE_HOLDOUT} AND n_train > 0",
+    ),
+    forests.forest_rolling_origin: (
+        "prediction",
+        STORE_DAYS,
+        f"""SELECT fold, store_id, sale_date, units_sold, lag_1,
+            count(*) OVER (ORDER BY fold RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS n_train
+        FROM (SELECT *, (dense_rank() OVER (ORDER BY sale_date DESC) + 29) // 30 AS fold FROM ({STORE_DAYS}))
+        QUALIFY fold <= 3 AND n_train > 0""",
+    ),
+    forests.forest_input_ablation: (
+        "prediction",
+        STORE_TRAINING,
+        f"""SELECT unnest(['all', 'no_demand_forecast', 'history_only']) AS variant,
+            store_id, sale_date, units_sold, lag_1 {STORE_HOLDOUT}""",
+    ),
+    forests.forest_recursive_forecast: (
+        "prediction",
+        STORE_DAYS,
+        f"SELECT store_id, step, last_date + step::INTEGER AS sale_date FROM ({LONG_STORES})",
+    ),
+    forests.next_day_store_forecast: (
+        "prediction",
+        STORE_DAYS,
+        f"SELECT store_id, sale_date, rolling_mean_7 FROM ({preparation_sql.NEXT_DAY_REQUESTS})",
+    ),
+    serving.rescore_after_refit: (
+        "old_units",
+        f"FROM ({CHAIN_DAYS}) ORDER BY sale_date DESC OFFSET 30",
+        f"SELECT request_id FROM ({serving_sql.REQUEST_VALIDATION}) WHERE status = 'ok'",
+    ),
+}
+
+
+@pytest.mark.parametrize("query", ODD_CASES)
+def test_odd_tables_give_the_right_rows_with_predictions_in_the_training_range(spark, odd_tables, query):
+    prediction, training, expected = ODD_CASES[query]
+    types, expected_rows = run_sql(expected, odd_tables)
+    _, [(lowest, highest)] = run_sql(f"SELECT min(units_sold), max(units_sold) FROM ({training})", odd_tables)
+    result = query(spark, odd_tables).select(prediction, *dict(types))
+    rows = result.collect()
+    assert result.dtypes[1:] == types
+    assert_rows([row[1:] for row in rows], expected_rows)
+    assert lowest <= min(row[0] for row in rows) <= max(row[0] for row in rows) <= highest
