@@ -60,11 +60,8 @@ class DailyTable:
         if stored is not None:
             tallies = tallies.unionByName(stored.select(*rollup.day, "last_batch", F.inline("tallies")))
         last_batch = F.max("last_batch").alias("last_batch")
-        merged = tallies.groupBy(*rollup.day, *rollup.modes).agg(
-            *[F.sum(name).alias(name) for name in rollup.additive], last_batch
-        )
         kept = F.collect_list(F.struct(*rollup.modes, *rollup.additive)).alias("tallies")
-        return rollup.settle(merged, last_batch, kept)
+        return rollup.settle(rollup.add_up(tallies, last_batch), last_batch, kept)
 
     def read(self) -> DataFrame:
         """One row per series and day, with the highest batch that had a row for it as ``last_batch``."""

@@ -39,6 +39,7 @@ def write_inventory(spark: SparkSession, csv_folder: str, path: str) -> Intake:
     is_rejected = F.col("reason").isNotNull()
     parsed = parse_inventory(read_lines(spark.read, csv_folder)).withColumns(
         {
+            "source_file": F.when(is_rejected, F.col("source_file")),
             "line_text": F.when(is_rejected, F.col("line_text")),
             "outcome": F.when(is_rejected, "rejected").otherwise("accepted"),
         }

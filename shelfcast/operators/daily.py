@@ -65,13 +65,20 @@ class Rollup:
             *[part.alias(name) for part, name in zip(parts, self.additive, strict=True)]
         )
 
-    def settle(self, tallies: DataFrame, *extra: Column) -> DataFrame:
-        """One row per day with ``n_rows``, the sum, the means, the modes and any ``extra`` aggregates."""
+    def _partitioned(self, tallies: DataFrame) -> DataFrame:
         # Partitioning by series lets the windows that usually follow run without another shuffle.
         # Free text can have as many values as rows, so with a text mode a series is split by day.
         has_text = any(dict(tallies.dtypes)[name] == "string" for name in self.modes)
-        partitioning = self.day if has_text or not self.keys else self.keys
-        votes = _count_votes(tallies.repartition(*partitioning), self.modes, self.day)
+        return tallies.repartition(*(self.day if has_text or not self.keys else self.keys))
+
+    def add_up(self, tallies: DataFrame, *extra: Column) -> DataFrame:
+        """Combine the tallies of several batches into one set, with any ``extra`` aggregates."""
+        sums = [F.sum(name).alias(name) for name in self.additive]
+        return self._partitioned(tallies).groupBy(*self.day, *self.modes).agg(*sums, *extra)
+
+    def settle(self, tallies: DataFrame, *extra: Column) -> DataFrame:
+        """One row per day with ``n_rows``, the sum, the means, the modes and any ``extra`` aggregates."""
+        votes = _count_votes(self._partitioned(tallies), self.modes, self.day)
         return votes.groupBy(*self.day).agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum(self.target).alias(self.target),

@@ -20,9 +20,9 @@ def _told_apart(names: Iterable[str]) -> list[str]:
     """Spark ignores case in column names, so a name that repeats an earlier one gets underscores."""
     unique: dict[str, str] = {}
     for name in names:
-        while name.lower() in unique:
+        while name.upper().casefold() in unique:
             name += "_"
-        unique[name.lower()] = name
+        unique[name.upper().casefold()] = name
     return list(unique.values())
 
 

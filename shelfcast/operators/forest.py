@@ -20,9 +20,7 @@ from shelfcast.operators.features import feature_names
 from shelfcast.operators.summaries import numeric_values
 from shelfcast.sources.tables import literal_table
 
-# Every task sends a histogram for every open tree node, so a task should hold many rows.
-MIN_TASKS = 8
-MIN_ROWS_PER_TASK = 100_000
+MIN_TASKS = 3
 MAX_ROWS_PER_TASK = 1_000_000
 
 # On a small table, training time goes into histograms and into sending the trees to the tasks, so it
@@ -84,6 +82,12 @@ def _profile_features(rows: DataFrame, features: Sequence[str]) -> list[Row]:
     )
 
 
+def _task_count(n_rows: int, cores: int) -> int:
+    """Each task sends a histogram for every open tree node, so tasks grow with the root of the rows."""
+    worthwhile = math.ceil(math.sqrt(n_rows / 1000))
+    return max(MIN_TASKS, min(cores, worthwhile), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 def _lay_out(rows: DataFrame, binned: Sequence[str], n_rows: int) -> DataFrame:
     """Partition and sort training rows by their content, given the bin columns from strongest to weakest.
 
@@ -91,8 +95,7 @@ def _lay_out(rows: DataFrame, binned: Sequence[str], n_rows: int) -> DataFrame:
     how the rows were stored. Floats are left out because means vary in their last bits between runs.
     Sorted neighbours also reach the same tree nodes, whose histograms then stay in the CPU cache.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(MIN_TASKS, min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    tasks = _task_count(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
     identity = [named(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
     return rows.repartition(tasks, *identity, *binned).select(*binned, _LABEL).sortWithinPartitions(*binned, _LABEL)
 

@@ -16,8 +16,8 @@ from shelfcast.sources.tables import literal_table
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 STATISTICS = ("mean", "std", "min_value", *QUARTILES, "max_value")
 
-# A KLL sketch of this size misplaces a quartile by less than 0.04% of the ranks in 99 of 100 cases.
-QUARTILE_SKETCH_SIZE = 8_000
+# Approximate quartiles are guaranteed to be off by at most one part in this many of the ranks.
+QUARTILE_ACCURACY = 2_000
 
 _TYPE_FAMILIES = (
     (T.IntegralType, "integer"),
@@ -150,9 +150,9 @@ def describe_numeric(df: DataFrame, keys: Sequence[str] = (), exact: bool = True
         quartiles = exact_quantiles(values, group, QUARTILES, histogram)
         stats = join_groups(merge_summaries(histogram, group), quartiles, group, "left")
     else:
-        sketch = F.kll_sketch_agg_double("value", QUARTILE_SKETCH_SIZE).alias("sketch")
-        filled = F.when(F.col("n") > 0, F.col("sketch"))
-        estimates = {name: F.kll_sketch_get_quantile_double(filled, F.lit(p)) for name, p in QUARTILES.items()}
-        stats = values.groupBy(*group).agg(*summary_aggregates(), sketch).withColumns(estimates)
+        estimates = F.percentile_approx("value", list(QUARTILES.values()), QUARTILE_ACCURACY)
+        stats = values.groupBy(*group).agg(
+            *summary_aggregates(), *[estimates[index].alias(name) for index, name in enumerate(QUARTILES)]
+        )
     stats = _name_columns(stats.withColumn("std", sample_std()), columns, keys, ["n", "n_missing"])
     return stats.select(*keys, "column_name", "n", "n_missing", *STATISTICS)

@@ -1,6 +1,6 @@
 """Named queries over a folder of Parquet tables. Each takes ``(spark, data_dir)``.
 
-Queries that write do so in a fresh scratch folder; ``shelfcast.jobs`` and ``shelfcast.streaming``
-do the same work in folders of the caller's choice. Each ``*_sql`` module states the results of its
-sibling in DuckDB SQL, which the tests compare with.
+Queries that write do so in a fresh scratch folder that lasts until the application ends.
+``shelfcast.jobs`` and ``shelfcast.streaming`` do the same work in folders of the caller's choice.
+Each ``*_sql`` module states the results of its sibling in DuckDB SQL, which the tests compare with.
 """

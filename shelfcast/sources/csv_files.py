@@ -13,7 +13,14 @@ from shelfcast.operators.inference import convert_columns, infer_types
 
 POSITION = "_position"
 
-_WRITTEN_FORM = {**DIALECT, "header": True, "lineSep": "\n"}
+# Spark's default timestamp formats would cut off microseconds.
+_WRITTEN_FORM = {
+    **DIALECT,
+    "header": True,
+    "lineSep": "\n",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 # A file whose fields may span lines is read by one task, so written files are kept to this size.
 RECORDS_PER_FILE = 1_000_000

@@ -1,6 +1,8 @@
 """A Parquet table that takes batches of changes, each exactly once."""
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,10 @@ _PERIOD = "stored_period"
 _UNDATED = "all"
 
 
+def _period_of(path: str) -> str:
+    return unquote(path.rpartition("=")[2])
+
+
 class StoredTable:
     """A table that is updated by rewriting only the periods that a batch touches.
 
@@ -59,13 +65,12 @@ class StoredTable:
         history = History(self._spark, self._folder)
         if str(batch) in history:
             return
-        record = history.latest() if history else {"periods": {}}
+        record = history.latest() if history else {"paths": []}
         if self._has_periods:
             rows = checkpointed(rows)
         touched = self.periods_of(rows)
         merged = combine(self._scan(record, touched) if history else None, rows)
-        kept = {period: paths for period, paths in record["periods"].items() if period not in touched}
-        self._commit(history, batch, merged.schema, kept, self._write(merged))
+        self._commit(history, batch, merged, [path for path in record["paths"] if _period_of(path) not in touched])
 
     def upsert(self, batch: int | str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing stored rows with the same non-null keys. Keys must fix the period."""
@@ -89,33 +94,23 @@ class StoredTable:
         history = History(self._spark, self._folder)
         if str(batch) in history:
             return
-        record = history.latest() if history else {"periods": {}}
-        kept = {period: paths for period, paths in record["periods"].items() if len(paths) < MAX_FOLDERS_PER_PERIOD}
-        if fragmented := record["periods"].keys() - kept.keys():
+        record = history.latest() if history else {"paths": []}
+        folders = Counter(map(_period_of, record["paths"]))
+        if fragmented := {period for period, count in folders.items() if count >= MAX_FOLDERS_PER_PERIOD}:
             rows = rows.unionByName(self._scan(record, fragmented))
-        self._commit(history, batch, rows.schema, kept, self._write(rows))
+        self._commit(history, batch, rows, [path for path in record["paths"] if _period_of(path) not in fragmented])
 
     def _scan(self, record: dict, periods: Collection[str] | None) -> DataFrame:
         schema = StructType.fromJson(record["schema"])
-        paths = [
-            f"{self._folder}/{path}"
-            for period, folders in record["periods"].items()
-            if periods is None or period in periods
-            for path in folders
-        ]
+        paths = [f"{self._folder}/{path}" for path in record["paths"] if periods is None or _period_of(path) in periods]
         if not paths:
             return self._spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _commit(self, history: History, batch: int | str, rows: DataFrame, kept_paths: Sequence[str]) -> None:
+        """Write rows as a new version, and make them and the kept folders the table's content."""
         version = new_version()
         rows.withColumn(_PERIOD, self._period).write.parquet(f"{self._folder}/{version}", partitionBy=_PERIOD)
-        names = storage.matching_names(self._spark, f"{self._folder}/{version}/{_PERIOD}=*")
-        return {name.partition("=")[2]: f"{version}/{name}" for name in names}
-
-    @staticmethod
-    def _commit(
-        history: History, batch: int | str, schema: StructType, kept: dict[str, list[str]], written: dict[str, str]
-    ) -> None:
-        periods = kept | {period: [*kept.get(period, []), path] for period, path in written.items()}
-        history.commit(str(batch), {"schema": schema.jsonValue(), "periods": periods})
+        written = storage.matching_names(self._spark, f"{self._folder}/{version}/{_PERIOD}=*")
+        paths = [*kept_paths, *[f"{version}/{name}" for name in written]]
+        history.commit(str(batch), {"schema": rows.schema.jsonValue(), "paths": paths})

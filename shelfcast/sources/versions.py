@@ -28,7 +28,7 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class History:
-    """The commits of a folder, which are named ``<number>-<label>.json``."""
+    """The commits of a folder, which are named ``<number>-<label>.json`` and list its current ``paths``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -73,12 +73,12 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     history = History(spark, folder)
     version = new_version()
     yield f"{folder}/{version}"
-    history.commit("published", {"path": version})
+    history.commit("published", {"paths": [version]})
 
 
 def published(spark: SparkSession, folder: str) -> str:
     """The path of the folder's current content."""
-    return f"{folder.rstrip('/')}/{History(spark, folder).latest()['path']}"
+    return f"{folder.rstrip('/')}/{History(spark, folder).latest()['paths'][0]}"
 
 
 def superseded(spark: SparkSession, folder: str) -> list[str]:
@@ -86,8 +86,7 @@ def superseded(spark: SparkSession, folder: str) -> list[str]:
 
     They include the files of a write that is still running, and older ones that a reader may have open.
     """
-    record = History(spark, folder).latest()
-    used = {record["path"]} if "path" in record else {path for paths in record["periods"].values() for path in paths}
+    used = set(History(spark, folder).latest()["paths"])
     partly_used = {path.rpartition("/")[0] for path in used}
     paths = []
     for version in (f"versions/{name}" for name in storage.matching_names(spark, f"{folder}/versions/*")):

@@ -8,6 +8,8 @@ from shelfcast.plans import forests, preparation_sql, serving, serving_sql, upda
 from shelfcast.retail import FEATURES
 from tests.support import assert_matches_sql, assert_rows, run_sql
 
+pytestmark = pytest.mark.slow
+
 STORE_SETS = f"""
     SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY sale_date DESC) <= 30 AS is_test,
         count(*) OVER (PARTITION BY store_id) - 30 AS n_train

@@ -5,7 +5,7 @@ import io
 import math
 import random
 import struct
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -77,6 +77,13 @@ def test_a_csv_round_trip_keeps_awkward_text_and_every_bit_of_a_double(spark, fo
     assert list(map(repr, reloaded.orderBy("id").collect())) == list(map(repr, original.orderBy("id").collect()))
 
 
+def test_a_csv_round_trip_keeps_microseconds(spark, folder):
+    moment = datetime(2021, 3, 14, 2, 30, 5, 123456)
+    original = table(spark, "zoned timestamp, zoneless timestamp_ntz", [(moment, moment)])
+    csv_sink(original, f"{folder}/out")
+    assert_rows(csv_reload(spark, f"{folder}/out", original.schema), original)
+
+
 def test_missing_values_are_written_as_empty_fields(spark, folder):
     csv_sink(table(spark, "id int, x double, a string, b string", [(1, math.nan, "", 'say "hi"')]), f"{folder}/out")
     assert [path.read_text() for path in Path(folder).glob("out/*.csv")] == ['id,x,a,b\n1,,,"say ""hi"""\n']

@@ -63,6 +63,13 @@ def test_a_batch_is_applied_once_whatever_its_name(spark, monthly):
     assert_rows(monthly.read(), days(spark, {0: 4}))
 
 
+def test_periods_may_have_characters_that_folder_names_escape(spark, folder):
+    hourly = StoredTable(spark, folder, F.col("t").cast("timestamp_ntz"))
+    for batch in range(2):
+        hourly.add(batch, days(spark, {0: 1}), ["t"])
+    assert_rows(hourly.read(), days(spark, {0: 2}))
+
+
 def test_a_stop_during_a_merge_leaves_the_previous_table(spark, monthly):
     monthly.add(1, days(spark, {0: 1}), ["t"])
     with stop_before_commit(), pytest.raises(InterruptedError):
