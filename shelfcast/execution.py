@@ -14,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
+TASKS_PER_CORE = 3
 
 
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -44,14 +45,12 @@ def spread(df: DataFrame) -> DataFrame:
 def spread_by(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Partition by ``keys`` for work that is heavy per byte, such as fitting models or creating files.
 
-    The partition count is explicit because adaptive execution merges partitions by size alone.
+    The partition count is explicit because adaptive execution merges partitions by size alone. It
+    also differs from the default, or Spark would drop this step after a shuffle on the same keys.
     """
-    keys = list(keys)
-    if not keys:
-        return df
     spark = df.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(tasks, *keys)
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(default + 1, TASKS_PER_CORE * spark.sparkContext.defaultParallelism), *keys)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

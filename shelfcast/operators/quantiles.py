@@ -2,8 +2,9 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer. Here a histogram with
 exact counts shows which value ranges, called cells, hold the wanted ranks. Each further pass reads
-only the values inside those cells and cuts them finer, until every cell is a single value. One such
-pass suffices up to about ten million values per group, and two up to about a hundred billion.
+only the values inside those cells and cuts them finer, until every cell is a single value. For
+evenly spread values, one such pass suffices up to about ten million per group, and two up to about
+a hundred billion. A cell knows its size ``n`` and how many of its group's values lie ``below`` it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,10 +23,13 @@ MAX_LISTED_VALUES = 200_000
 MAX_BROADCAST_CELLS = 200_000
 
 
+def _magnitude(column: str) -> Column:
+    return F.floor(F.log2(F.abs(column)) * BINS_PER_DOUBLING).alias("_magnitude")
+
+
 def value_histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summarise ``value`` per group in logarithmic bins, which need no prior knowledge of its range."""
-    magnitude = F.floor(F.log2(F.abs("value")) * BINS_PER_DOUBLING)
-    bins = values.groupBy(*keys, F.signum("value").alias("_sign"), magnitude.alias("_magnitude"))
+    bins = values.groupBy(*keys, F.signum("value").alias("_sign"), _magnitude("value"))
     return checkpointed(bins.agg(*summary_aggregates()).drop("_sign", "_magnitude"))
 
 
@@ -47,7 +51,9 @@ def _split_cells(values: DataFrame, cells: DataFrame, keys: Sequence[str], n_cel
     if n_cells <= MAX_BROADCAST_CELLS:
         matched = join_groups(values.withColumn("weight", F.lit(1)), F.broadcast(cells), keys)
     else:
-        matched = join_groups(values.groupBy(*keys, "value").agg(F.count("*").alias("weight")), cells, keys)
+        # Counting values first and joining by bin as well splits a dominant group over many tasks.
+        counted = values.groupBy(*keys, "value", _magnitude("value")).agg(F.count("*").alias("weight"))
+        matched = join_groups(counted, cells.select("*", _magnitude("min_value")), [*keys, "_magnitude"])
     value, low, high = F.col("value"), F.col("min_value"), F.col("max_value")
     piece = F.when(F.col("n") <= MAX_LISTED_VALUES, value).otherwise(
         F.floor((value - low) / (high - low) * PIECES_PER_CELL)

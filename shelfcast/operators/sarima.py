@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.execution import spread_by
 from shelfcast.functions.values import finite
 from shelfcast.numerics.arima import COEFFICIENTS, Orders, SeriesBlock
 from shelfcast.operators.series import series_status, zero_fill
@@ -37,9 +38,11 @@ class SarimaSettings:
             raise ValueError(f"Unknown method {self.method!r} or gap rule {self.on_gap!r}")
 
 
-def _pack(daily: DataFrame, target: str, date: str, keys: Sequence[str], on_gap: str) -> DataFrame:
+def _pack(daily: DataFrame, target: str, date: str, keys: Sequence[str], settings: SarimaSettings) -> DataFrame:
     days = daily.select(*keys, date, target)
-    if on_gap == "zero":
+    if keys and settings.method == "likelihood":
+        days = spread_by(days, keys)
+    if settings.on_gap == "zero":
         days = zero_fill(days, target, date, keys)
     points = F.sort_array(F.collect_list(F.struct(date, F.col(target).cast("double").alias("value"))))
     packed = days.groupBy(*keys).agg(
@@ -108,7 +111,7 @@ def sarima_models(
     With ``params`` nothing is fitted. It is either one set of coefficients for all series, or a
     table from ``sarima_fit``; a series that has no coefficients there counts as failed.
     """
-    series = _pack(daily, target, date, keys, settings.on_gap)
+    series = _pack(daily, target, date, keys, settings)
     if params is not None:
         series = _with_coefficients(series, params, keys)
     model, status = F.col("_model"), F.col("status")

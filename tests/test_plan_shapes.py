@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfcast.plans import accuracy, preparation, profiling
+from shelfcast.plans import accuracy, forests, preparation, profiling
 
 
 @pytest.fixture
@@ -51,3 +51,7 @@ def test_all_levels_are_summed_in_one_pass(plan_of):
 
 def test_encoding_few_categories_shuffles_no_rows(plan_of):
     assert "Exchange hashpartitioning" not in plan_of(preparation.weather_one_hot)
+
+
+def test_forests_per_series_keep_their_own_partition_count(plan_of):
+    assert "REPARTITION_BY_NUM" in plan_of(forests.forest_per_store_holdout)
