@@ -9,14 +9,16 @@ from shelfcast.cli import main
 from shelfcast.jobs.forecast import forecast_from_csv, forecast_next_day
 from shelfcast.jobs.ingest import read_export
 from shelfcast.operators.forest import ForestSettings, feature_order
+from shelfcast.plans import updates_sql
 from shelfcast.retail import FEATURES
 from shelfcast.sources.charts import series_json_scan
 from shelfcast.sources.models import ModelUnavailableError, model_load
+from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import load_table, published_table
 from shelfcast.sources.versions import NothingPublishedError, published
 from shelfcast.streaming.inventory import CsvDailyTotals
 from tests.odd_tables import INVENTORY_HEADER
-from tests.support import assert_rows, column, day, stop_before_commit
+from tests.support import assert_matches_sql, assert_rows, column, day, stop_before_commit
 
 SMALL = ForestSettings(trees=3, depth=3)
 SMALL_OPTIONS = ["--trees", "3", "--depth", "3"]
@@ -58,6 +60,10 @@ def test_ingesting_again_doubles_no_rows(spark, folder, capsys):
     rejected = published_table(spark, f"{folder}/out", "outcome=rejected").first()
     assert (Path(rejected.source_file).name, rejected.line_text) == ("days.csv", "not a record")
 
+    for command in ("current", "superseded"):
+        main([command, f"{folder}/out/"])
+    assert sorted(capsys.readouterr().out.split()) == sorted(map(str, Path(folder).glob("out/versions/*")))
+
 
 def test_a_rerun_of_the_forecast_job_leaves_one_complete_set_of_outputs(spark, odd_tables, folder):
     out = f"{folder}/out"
@@ -115,7 +121,8 @@ def test_the_store_backtest_scores_each_model_that_ran(spark, odd_tables, folder
 
 def test_the_nightly_job_keeps_earlier_nights_and_doubles_nothing(spark, odd_tables, folder):
     inventory = load_table(spark, odd_tables, "store_inventory").where("store_id IN (1, 2)")
-    forecast_next_day(inventory.where("store_id = 1 OR sale_date < '2021-03-09'"), folder, SMALL)
+    inventory.where("store_id = 1 OR sale_date < '2021-03-09'").write.parquet(f"{folder}/yesterday")
+    main(["nightly", f"{folder}/yesterday", folder, *SMALL_OPTIONS])
     forecasts = forecast_next_day(inventory, folder, SMALL)
     assert_rows(forecasts.select("store_id", "sale_date"), [(1, day(68)), (2, day(67)), (2, day(68))])
     assert feature_order(model_load(spark, f"{folder}/model")) == list(FEATURES)
@@ -124,3 +131,9 @@ def test_the_nightly_job_keeps_earlier_nights_and_doubles_nothing(spark, odd_tab
 def test_a_stream_can_be_run_from_the_command_line(spark, folder):
     main(["follow", write_feed(folder, range(4)), f"{folder}/out", "--table", "csv-totals"])
     assert column(CsvDailyTotals(spark, f"{folder}/out").read(), "units_sold", "sale_date") == [50, 61, 72, 80]
+
+
+def test_logged_forecasts_can_be_tracked_from_the_command_line(spark, odd_tables, folder):
+    load_table(spark, odd_tables, "store_inventory").write.parquet(f"{folder}/inbox")
+    main(["track", f"{folder}/inbox", f"{folder}/out", "--log", f"{odd_tables}/forecast_log.parquet"])
+    assert_matches_sql(StoredTable(spark, f"{folder}/out/scores").read(), updates_sql.STREAM_FORECAST_KPIS, odd_tables)

@@ -4,6 +4,7 @@ from urllib.parse import parse_qs
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.cli import main
 from shelfcast.jobs.forecast import deploy_forest
 from shelfcast.jobs.score import check_requests, score_batch
 from shelfcast.operators.forest import ForestSettings, forest_predict
@@ -92,7 +93,8 @@ def test_every_delivery_gets_an_answer_or_an_error(deliveries, model_folder, odd
 
 def test_the_stream_gives_the_batch_answers_even_if_a_batch_is_repeated(spark, deliveries, model_folder, folder):
     scorer, (first, second) = RequestScorer(spark, folder, model_folder), scattered(deliveries, 2)
-    scorer.replay([first])
+    scorer.deliver(first, f"{folder}/inbox")
+    main(["score-stream", f"{folder}/inbox", folder, "--model", model_folder])
     # Without its commit, Spark takes the first batch for unfinished and runs it again.
     for marker in Path(folder, "checkpoint", "commits").iterdir():
         marker.unlink()
