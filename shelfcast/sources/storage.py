@@ -36,12 +36,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file that appears under its name whole or not at all."""
     file_system, draft = _locate(spark, f"{folder}/_{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     _, location = _locate(spark, f"{folder}/{name}")
@@ -49,6 +49,11 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise OSError(f"Could not create {folder}/{name}")
 
 
+def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """``create_file`` for UTF-8 text."""
+    create_file(spark, folder, name, text.encode())
+
+
 def create_transient_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder with a new, unique name that is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
