@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -52,6 +53,19 @@ def scattered(df, n):
     return [dealt.where(F.col("_batch") == batch).drop("_batch") for batch in range(n)]
 
 
+@contextmanager
+def settings(spark, values):
+    """Within this context, the session has other settings."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def stop_before_commit(folder_name=""):
     """Within this context, a job stops after writing its files to the named folder but before committing."""
     create_text = storage.create_text
@@ -97,7 +111,8 @@ def run_sql(sql, data_dir):
     """The column types and rows of a DuckDB statement over a folder's tables."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
         types = [(name, _spark_type(str(kind))) for name, kind in zip(result.columns, result.types, strict=True)]
         return types, result.fetchall()
