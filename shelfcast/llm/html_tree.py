@@ -79,7 +79,8 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
         if markup["closed"]:
             tag = markup["tag"].lower()
             yield "end" if markup["end"] else "start", tag, markup["attributes"]
-            if tag in RAW_TEXT and not markup["end"]:
+            is_empty_svg_title = tag == "title" and markup["attributes"].endswith("/")
+            if tag in RAW_TEXT and not markup["end"] and not is_empty_svg_title:
                 end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, at).start()
                 yield "text", tag, _unescaped(html[at:end]) if tag == "textarea" else html[at:end]
                 at = end

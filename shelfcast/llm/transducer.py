@@ -29,7 +29,7 @@ def compile_lexicon(entries: Iterable[tuple[bytes, Sequence[int]]]) -> bytes:
 
     def close_down_to(depth: int) -> None:
         while len(open_states) > depth + 1:
-            arcs = open_states.pop()
+            arcs = sorted(open_states.pop())
             shared = arcs[0][1] if len(arcs) == 1 else commonprefix([ids for _, ids, _ in arcs])
             state = tuple((label, ids[len(shared) :], target) for label, ids, target in arcs)
             open_states[-1].append((previous[len(open_states) - 1], shared, states.setdefault(state, len(states))))
