@@ -23,7 +23,7 @@ LOWER_CASE_STEPS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Latin, Greek, Cyrillic, punctuation, kana, common Han and Hangul: all recent Unicode versions agree on these.
-SETTLED_CHARACTERS = "\x00-ԯḀ-⁯　-ヿ一-鿕가-힣"
+SETTLED_CHARACTERS = "\x00-\u052f\u1e00-\u206f\u3000-\u30ff\u4e00-\u9fd5\uac00-\ud7a3"
 UNSETTLED = re.compile(f"[^{SETTLED_CHARACTERS}]")
 
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")

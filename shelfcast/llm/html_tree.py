@@ -89,7 +89,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
 
 def _unescaped(text: str) -> str:
     """Resolve character references. A number far beyond Unicode is replaced before Python has to parse it."""
-    return unescape(re.sub(r"&#[0-9]{100,};?", "�", text)) if "&" in text else text
+    return unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _style_rules(sheets: Iterable[str]) -> dict[str, dict[str, str]]:
@@ -198,7 +198,7 @@ def visible_tree(html: str) -> Element:
 
     ``html``, ``head`` and ``body`` are always implied: nothing that belongs in a head is displayed anyway.
     """
-    tokens = list(_tokens(re.sub(r"\r\n?", "\n", html.removeprefix("﻿").replace("\0", ""))))
+    tokens = list(_tokens(re.sub(r"\r\n?", "\n", html.removeprefix("\N{BYTE ORDER MARK}").replace("\0", ""))))
     rules = _style_rules(text for kind, tag, text in tokens if (kind, tag) == ("text", "style"))
     builder = _TreeBuilder()
     for kind, tag, text in tokens:

@@ -20,8 +20,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "1234 !?",
-    "nul\x00inside and no\xa0break wide\x1cseparator\x85next",
-    "İstanbul ΟΔΥΣΣΕΥΣ ǅ é 😀 漢字 한글",
+    "nul\x00inside and no\xa0break\u2003wide\x1cseparator\x85next",
+    "İstanbul ΟΔΥΣΣΕΥΣ ǅ e\u0301 😀 漢字 한글",
     "x" * 100_000,
     "again " * 30_000,
 ]

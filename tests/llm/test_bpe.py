@@ -18,7 +18,7 @@ TEXTS = [
     *ODD_TEXTS,
     "It's 2024: they'll say 'RE-ENTRY' isn't  done!!!'s",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext",
-    "½ ² Ⅷ ﬁ Å ǆ ẞ ͅ ​﻿ \U0001e944̴ \U00011f00 Ɤ \U0010ffff العربية हिन्दी",
+    "½ ² Ⅷ ﬁ Å ǆ ẞ \u0345 \u200b\ufeff \U0001e944\u0334 \U00011f00 \ua7cb \U0010ffff العربية हिन्दी",
     "walking talking walked talked " * 3,
 ]
 

@@ -49,7 +49,7 @@ def test_the_whole_text_decides(spark, profiles):
 
 
 def test_odd_rows(spark, profiles):
-    docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "́"]))
+    docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "\u0301"]))
     found = identify_language(docs.union(docs), profiles)
     assert found.columns == docs.columns
     undetermined = found.where("lang_pred = 'und' AND score = 0")
