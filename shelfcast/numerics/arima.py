@@ -54,12 +54,16 @@ class Orders:
 
 
 class Fit(NamedTuple):
-    """Per series: the coefficients, the error variance, the log-likelihood and the one-step errors."""
+    """Per series: the coefficients, the error variance, the log-likelihood and the one-step errors.
+
+    ``converged`` is false where the search for the coefficients was cut short.
+    """
 
     coefficients: np.ndarray
     sigma2: np.ndarray
     log_likelihood: np.ndarray
     errors: np.ndarray
+    converged: np.ndarray | bool = True
 
 
 def _shift(x: np.ndarray, lag: int) -> np.ndarray:
@@ -162,8 +166,10 @@ class SeriesBlock:
         """Minimise the conditional sum of squared errors, starting from zero coefficients."""
         limits = np.where(self.orders.terms, [np.inf, INVERTIBLE_LIMIT, np.inf, INVERTIBLE_LIMIT], 0.0)
         start = np.zeros((len(self._all), len(COEFFICIENTS)))
-        best = minimise(lambda *at: _sum_of_squares(self._errors(*at)), self._gauss_newton_slopes, start, limits)
-        return self.with_coefficients(best)
+        best, converged = minimise(
+            lambda *at: _sum_of_squares(self._errors(*at)), self._gauss_newton_slopes, start, limits
+        )
+        return self.with_coefficients(best)._replace(converged=converged)
 
     def _exact_fit(self, rows: np.ndarray, coefficients: np.ndarray) -> tuple[Fit, np.ndarray]:
         """The exact likelihood under a diffuse start, and a positive loss that falls as it rises.
@@ -201,8 +207,8 @@ class SeriesBlock:
 
         # A moving-average coefficient of ±1 is always a stationary point, so the search starts inside.
         start = self.fit_least_squares().coefficients * [1, 0.97, 1, 0.97]
-        best = minimise(loss, numeric_slopes(loss), start, np.where(self.orders.terms, np.inf, 0.0))
-        return self._exact_fit(self._all, best)[0]
+        best, converged = minimise(loss, numeric_slopes(loss), start, np.where(self.orders.terms, np.inf, 0.0))
+        return self._exact_fit(self._all, best)[0]._replace(converged=converged)
 
     def forecast(self, fit: Fit, horizon: int) -> np.ndarray:
         """The next ``horizon`` values of each series if future errors are 0."""

@@ -50,11 +50,12 @@ def _newton_step(gradient: np.ndarray, hessian: np.ndarray, free: np.ndarray, da
     return -np.einsum("pij,pj->pi", directions, along) * free
 
 
-def minimise(loss: Loss, slopes: Slopes, start: np.ndarray, limits: np.ndarray) -> np.ndarray:
+def minimise(loss: Loss, slopes: Slopes, start: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A local minimum of each problem's non-negative loss, with coordinates within ``±limits``.
 
     A problem leaves the search when Newton steps stall and no nearby point along an axis is better,
-    so its result does not depend on the others.
+    so its result does not depend on the others. The second result tells which problems did so within
+    ``MAX_ITERATIONS``; the others give the best point found.
     """
     points = start.copy()
     values = loss(np.arange(len(points)), points)
@@ -86,4 +87,4 @@ def minimise(loss: Loss, slopes: Slopes, start: np.ndarray, limits: np.ndarray)
         if len(stalled):
             searching[stalled] = move(stalled, points[stalled, None] + probes) > 100 * RELATIVE_TOLERANCE
             damping[stalled] = _FIRST_DAMPING
-    return points
+    return points, ~(searching & (values > 0))

@@ -1,12 +1,12 @@
 """Backtests: models are trained on the past and judged on rows that they have not seen."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from shelfcast.execution import map_concurrently
+from shelfcast.execution import map_concurrently, run_concurrently
 from shelfcast.functions.metrics import mape, rmse
 from shelfcast.operators.features import feature_names, feature_table
 from shelfcast.operators.forest import ForestSettings, forest_fit, forest_predict, predicted_rows
@@ -42,7 +42,6 @@ def backtest(
     daily = checkpointed(daily)
     features = feature_table(daily, target, date, keys)
     split = checkpointed(holdout_split(features, date, keys, n))
-    model = forest_fit(split.where(~F.col("is_test")), feature_names(features, target, date, keys), target, forest)
 
     series = Window.partitionBy(*keys)
     span = F.datediff(F.max(date).over(series), F.min(date).over(series)) + 1
@@ -60,6 +59,9 @@ def backtest(
         F.col("n_days").alias("sarima_n_train"),
         "status",
     )
+    train, inputs = split.where(~F.col("is_test")), feature_names(features, target, date, keys)
+    fits = [partial(forest_fit, train, inputs, target, forest), partial(checkpointed, sarima_days)]
+    model, sarima_days = run_concurrently(daily.sparkSession, fits)
     holdout = forest_predict(model, days.where("is_test"), "forest_forecast")
     return align_series(holdout, [sarima_days], date, keys).select(
         *keys,

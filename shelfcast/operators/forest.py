@@ -7,14 +7,14 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
 from shelfcast.functions.metrics import pearson
-from shelfcast.functions.values import named
+from shelfcast.functions.values import named, present
 from shelfcast.numerics.trees import without_noise
 from shelfcast.operators.features import feature_names
 from shelfcast.operators.summaries import numeric_values
@@ -25,19 +25,16 @@ MAX_ROWS_PER_TASK = 1_000_000
 
 # On a small table, training time goes into histograms and into sending the trees to the tasks, so it
 # pays to grow few nodes per pass and to cache each row's nodes. On a large one, passes and memory
-# per row are what counts.
+# per row are what counts. Both give the same model.
 _SMALL_TABLE_ROWS = 1_000_000
 _SMALL_TABLE_TUNING = {"maxMemoryInMB": 32, "cacheNodeIds": True}
 _LARGE_TABLE_TUNING = {"maxMemoryInMB": 256, "cacheNodeIds": False}
 
-# From fewer rows MLlib could draw an empty sample, whose tree would predict 0.
-MIN_BOOTSTRAP_ROWS = 20
-
 # Bin edges are chosen from this many evenly spaced quantiles of a feature.
 _QUANTILE_STEPS = 4_000
 
 _EXACT_TYPES = (IntegralType, DateType, StringType)
-_LABEL, _VECTOR, _PREDICTION = "_forest_label", "_forest_inputs", "_forest_prediction"
+_LABEL, _VECTOR, _SHIFTED, _PREDICTION = "_forest_label", "_forest_inputs", "_forest_shifted", "_forest_prediction"
 
 
 @dataclass(frozen=True)
@@ -68,7 +65,10 @@ def bin_edges(quantiles: np.ndarray, bins: int) -> list[float]:
 
 
 def _profile_features(rows: DataFrame, features: Sequence[str]) -> list[Row]:
-    """Per feature in order: the row count, its quantiles and the ``strength`` of its tie to the label."""
+    """Per feature in order: the row count, its quantiles and the ``strength`` of its tie to the label.
+
+    ``offset`` is the value nearest to 0 within the labels' range.
+    """
     # One text literal reaches the JVM in one call, where a list would take one call per entry.
     steps = F.split(F.lit(",".join(map(str, np.linspace(0, 1, _QUANTILE_STEPS + 1)))), ",").cast("array<double>")
     strength = F.coalesce(F.round(F.abs(pearson(F.col("value"), F.col(_LABEL))), 6), F.lit(0.0))
@@ -76,16 +76,21 @@ def _profile_features(rows: DataFrame, features: Sequence[str]) -> list[Row]:
         numeric_values(rows, features, [_LABEL])
         .groupBy("column_index")
         .agg(
-            F.count("*").alias("n"), F.percentile_approx("value", steps).alias("quantiles"), strength.alias("strength")
+            F.count("*").alias("n"),
+            F.percentile_approx("value", steps).alias("quantiles"),
+            strength.alias("strength"),
+            F.greatest(F.min(_LABEL), F.least(F.max(_LABEL), F.lit(0.0))).alias("offset"),
         )
         .collect()
     )
 
 
-def _task_count(n_rows: int, cores: int) -> int:
-    """Each task sends a histogram for every open tree node, so tasks grow with the root of the rows."""
-    worthwhile = math.ceil(math.sqrt(n_rows / 1000))
-    return max(MIN_TASKS, min(cores, worthwhile), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def _task_count(n_rows: int) -> int:
+    """Each task sends a histogram for every open tree node, so tasks grow with the root of the rows.
+
+    The cluster's size plays no part, because the partitions decide which bootstrap samples are drawn.
+    """
+    return max(MIN_TASKS, math.ceil(math.sqrt(n_rows / 8000)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 def _lay_out(rows: DataFrame, binned: Sequence[str], n_rows: int) -> DataFrame:
@@ -95,7 +100,7 @@ def _lay_out(rows: DataFrame, binned: Sequence[str], n_rows: int) -> DataFrame:
     how the rows were stored. Floats are left out because means vary in their last bits between runs.
     Sorted neighbours also reach the same tree nodes, whose histograms then stay in the CPU cache.
     """
-    tasks = _task_count(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = _task_count(n_rows)
     identity = [named(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
     return rows.repartition(tasks, *identity, *binned).select(*binned, _LABEL).sortWithinPartitions(*binned, _LABEL)
 
@@ -112,7 +117,10 @@ def forest_fit(
     profiles = _profile_features(rows, features)
     if not profiles:
         return None
-    n_rows = profiles[0].n
+    n_rows, offset = profiles[0].n, profiles[0].offset
+    # A tree whose bootstrap sample is empty predicts 0, which the offset moves into the labels' range.
+    rows = rows.withColumn(_LABEL, F.col(_LABEL) - offset)
+    shifting_back = SQLTransformer(statement=f"SELECT *, {_SHIFTED} + {offset!r}D AS {_PREDICTION} FROM __THIS__")
 
     binned = [f"_forest_bin_{index}" for index in range(len(features))]
     edges = [bin_edges(np.array(profile.quantiles), settings.bins) for profile in profiles]
@@ -121,20 +129,20 @@ def forest_fit(
     regressor = RandomForestRegressor(
         featuresCol=_VECTOR,
         labelCol=_LABEL,
-        predictionCol=_PREDICTION,
+        predictionCol=_SHIFTED,
         numTrees=settings.trees,
         maxDepth=settings.depth,
         maxBins=settings.bins,
         seed=settings.seed,
         featureSubsetStrategy="all",
-        bootstrap=n_rows >= MIN_BOOTSTRAP_ROWS,
+        bootstrap=True,
         **(_SMALL_TABLE_TUNING if n_rows <= _SMALL_TABLE_ROWS else _LARGE_TABLE_TUNING),
     )
 
     by_strength = [binned[profile.column_index] for profile in sorted(profiles, key=lambda profile: -profile.strength)]
     vectors = assembly.transform(_lay_out(binning.transform(rows), by_strength, n_rows))
     # Without their metadata the bins count as ordered numbers and not as categories.
-    return PipelineModel([binning, assembly, regressor.fit(vectors.withMetadata(_VECTOR, {}))])
+    return PipelineModel([binning, assembly, regressor.fit(vectors.withMetadata(_VECTOR, {})), shifting_back])
 
 
 def forest_refit(
@@ -150,10 +158,14 @@ def feature_order(model: PipelineModel) -> list[str]:
 
 
 def forest_predict(model: PipelineModel | None, df: DataFrame, output: str = "prediction") -> DataFrame:
-    """Add the mean over the trees as ``output``, or null without a model. No rows are shuffled."""
+    """Add the mean over the trees as ``output``: null without a model or with a null or NaN feature.
+
+    No rows are shuffled, and those with a missing feature do not pass through the trees.
+    """
     if model is None:
         return df.withColumn(output, F.lit(None).cast("double"))
-    return model.transform(df).select(*map(named, df.columns), F.col(_PREDICTION).alias(output))
+    complete = F.least(F.lit(True), *[present(df.schema[name]).isNotNull() for name in feature_order(model)])
+    return model.transform(df).select(*map(named, df.columns), F.when(complete, F.col(_PREDICTION)).alias(output))
 
 
 def predicted_rows(model: PipelineModel | None, df: DataFrame, output: str = "prediction") -> DataFrame:
@@ -163,7 +175,7 @@ def predicted_rows(model: PipelineModel | None, df: DataFrame, output: str = "pr
 
 def feature_importance(spark: SparkSession, model: PipelineModel | None) -> DataFrame:
     """Each feature's share of the error reduction made by the forest's splits, and its ``place``."""
-    shares = [] if model is None else model.stages[-1].featureImportances.toArray().tolist()
+    shares = [] if model is None else model.stages[-2].featureImportances.toArray().tolist()
     ranked = sorted(range(len(shares)), key=lambda index: -shares[index])
     rows = [(index + 1, feature_order(model)[index], shares[index], place) for place, index in enumerate(ranked, 1)]
     return literal_table(spark, rows, "feature_no bigint, feature string, importance double, place bigint")

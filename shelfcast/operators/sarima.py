@@ -72,7 +72,7 @@ def _blocks(values: pd.Series, size: int) -> Iterator[np.ndarray]:
 
 
 def _model_column(settings: SarimaSettings, horizon: int, is_given: bool) -> Column:
-    """Per packed series, its estimates followed by its forecasts; null if any result is not finite."""
+    """Per packed series, its estimates, 1 or 0 for convergence, and its forecasts; null if any result is not finite."""
     orders, method = settings.orders, settings.method
 
     @F.pandas_udf("array<double>")
@@ -87,7 +87,8 @@ def _model_column(settings: SarimaSettings, horizon: int, is_given: bool) -> Col
                     fit = block.fit_likelihood() if method == "likelihood" else block.fit_least_squares()
                 forecasts = block.forecast(fit, horizon)
             usable = np.isfinite(np.column_stack([fit.coefficients, fit.sigma2, forecasts])).all(axis=1)
-            rows = np.column_stack([fit.coefficients, fit.sigma2, fit.log_likelihood, forecasts])
+            converged = np.broadcast_to(fit.converged, len(positions))
+            rows = np.column_stack([fit.coefficients, fit.sigma2, fit.log_likelihood, converged, forecasts])
             for position, row in zip(positions[usable], rows[usable], strict=True):
                 results[position] = row
         return pd.Series(results, dtype=object)
@@ -108,6 +109,7 @@ def sarima_models(
 ) -> DataFrame:
     """One row per series: ``n_days``, ``last_date``, ``status``, the estimates and a list of ``forecasts``.
 
+    ``converged`` is false for a series whose search ended at the iteration limit, at the best point so far.
     With ``params`` nothing is fitted. It is either one set of coefficients for all series, or a
     table from ``sarima_fit``; a series that has no coefficients there counts as failed.
     """
@@ -121,7 +123,8 @@ def sarima_models(
         "last_date",
         F.when((status == "ok") & model.isNull(), "failed").otherwise(status).alias("status"),
         *[finite(model[index]).alias(name) for index, name in enumerate(ESTIMATES)],
-        F.slice(model, len(ESTIMATES) + 1, horizon).alias("forecasts"),
+        (model[len(ESTIMATES)] == 1).alias("converged"),
+        F.slice(model, len(ESTIMATES) + 2, horizon).alias("forecasts"),
     )
 
 

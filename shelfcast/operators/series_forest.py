@@ -1,22 +1,23 @@
 """Forest work that happens per series: a model for each, and forecasts that feed on themselves."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.execution import spread_by
 from shelfcast.functions.dates import calendar_parts
 from shelfcast.functions.values import list_mean
-from shelfcast.numerics.trees import Trees, grow_forest, predict
+from shelfcast.numerics.trees import grow_forest, predict
 from shelfcast.operators.features import LAGS, LOOKBACK_ROWS, TRAILING_MEAN, TRAILING_ROWS
-from shelfcast.operators.forest import ForestSettings, feature_order
+from shelfcast.operators.forest import ForestSettings, forest_predict
 from shelfcast.operators.series import holdout_split
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import checkpointed
+
+STEPS_PER_CHECKPOINT = 6
 
 
 def forest_per_series(
@@ -46,26 +47,11 @@ def forest_per_series(
     return spread_by(split, keys).groupBy(*keys).applyInPandas(fit_and_predict, schema)
 
 
-def export_trees(spark: SparkSession, model: PipelineModel) -> Trees:
-    """The trees of a model from ``forest_fit``, with thresholds in the features' own units.
-
-    They are read from MLlib's saved form. The number and depth of the trees bound their size.
-    """
-    binning, _, forest = model.stages
-    path = f"{scratch_folder(spark, 'trees')}/forest"
-    forest.save(path)
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    last_left_bin = F.coalesce(F.floor(F.get("split.leftCategoriesOrThreshold", 0)), F.lit(0))
-    columns = ["treeID", "id", "leftChild", "rightChild", "split.featureIndex", last_left_bin, "prediction"]
-    nodes = saved.select(*columns).toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-    _, node_id, left, right, feature, last_bin, value = (column.to_numpy() for column in nodes.columns)
-
-    own = np.arange(len(node_id))
-    root, is_leaf, feature = own - node_id, left < 0, np.maximum(feature, 0)
-    edges = [list(borders) for borders in binning.getSplitsArray()]
-    threshold = np.array([edges[index][bin_no + 1] for index, bin_no in zip(feature, last_bin, strict=True)])
-    children = [np.where(is_leaf, own, root + child) for child in (left, right)]
-    return Trees(own[node_id == 0], feature, threshold, *children, value, forest.getMaxDepth())
+def _history_before(units: Column, step: Column) -> dict[str, Column]:
+    """The history features of a step, from a series' last values followed by its predictions."""
+    position = step + LOOKBACK_ROWS
+    lags = {f"lag_{lag}": F.element_at(units, position - lag) for lag in LAGS}
+    return lags | {TRAILING_MEAN: list_mean(F.slice(units, position - TRAILING_ROWS, TRAILING_ROWS))}
 
 
 def recursive_forecast(
@@ -76,39 +62,22 @@ def recursive_forecast(
     The model may use calendar and history features only. Gives ``step``, the date, the history
     features and ``prediction`` for every series that is long enough; nothing without a model.
     """
-    spark = daily.sparkSession
-    order = [] if model is None else feature_order(model)
-    # A plain tuple can be unpickled on executors that do not have this package.
-    arrays = spark.sparkContext.broadcast(() if model is None else tuple(export_trees(spark, model)))
-
     recent = holdout_split(daily.where(F.lit(model is not None)), date, keys, LOOKBACK_ROWS)
     points = F.sort_array(F.collect_list(F.struct(date, F.col(target).cast("double").alias("value"))))
     ends = recent.where("is_test").groupBy(*keys).agg(F.max(date).alias("_end"), points["value"].alias("_units"))
-    future = F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda step: F.date_add("_end", step))
-    calendar_names = list(calendar_parts(F.col(date)))
-    calendars = F.flatten(F.transform(future, lambda day: F.array(*calendar_parts(day).values())))
+    units = F.col("_units")
+    extended = ends.where(F.size(units) == LOOKBACK_ROWS)
+    for step in range(1, horizon + 1):
+        features = calendar_parts(F.date_add("_end", step)) | _history_before(units, F.lit(step))
+        predicted = forest_predict(model, extended.withColumns(features))
+        extended = predicted.select(*keys, "_end", F.concat(units, F.array("prediction")).alias("_units"))
+        if step % STEPS_PER_CHECKPOINT == 0:
+            extended = checkpointed(extended)
 
-    @F.pandas_udf("array<double>")
-    def extend(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for history, calendar in batches:
-            units = np.vstack(history.tolist())
-            days = np.vstack(calendar.tolist()).reshape(len(units), horizon, -1)
-            for step in range(horizon):
-                inputs = dict(zip(calendar_names, days[:, step].T, strict=True))
-                inputs |= {f"lag_{lag}": units[:, -lag] for lag in LAGS}
-                inputs[TRAILING_MEAN] = units[:, -TRAILING_ROWS:].mean(axis=1)
-                prediction = predict(Trees(*arrays.value), np.column_stack([inputs[name] for name in order]))
-                units = np.column_stack([units, prediction])
-            yield pd.Series(list(units))
-
-    units, step = F.col("_units"), F.col("step")
-    extended = ends.where(F.size(units) == LOOKBACK_ROWS).withColumn("_units", extend(units, calendars))
-    position = step + LOOKBACK_ROWS
     return extended.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
         *keys,
-        step.cast("bigint"),
-        F.date_add("_end", step).alias(date),
-        *[F.element_at(units, position - lag).alias(f"lag_{lag}") for lag in LAGS],
-        list_mean(F.slice(units, position - TRAILING_ROWS, TRAILING_ROWS)).alias(TRAILING_MEAN),
-        F.element_at(units, position).alias("prediction"),
+        F.col("step").cast("bigint"),
+        F.date_add("_end", "step").alias(date),
+        *[value.alias(name) for name, value in _history_before(units, F.col("step")).items()],
+        F.element_at(units, F.col("step") + LOOKBACK_ROWS).alias("prediction"),
     )

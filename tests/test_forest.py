@@ -2,9 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from shelfcast.numerics.trees import grow_forest, predict
+from shelfcast.operators import forest
 from shelfcast.operators.backtest import backtest, backtest_summary, input_ablation, rolling_origin
 from shelfcast.operators.features import calendar_features, feature_table
 from shelfcast.operators.forest import (
@@ -19,7 +21,7 @@ from shelfcast.operators.forest import (
 )
 from shelfcast.operators.sarima import SarimaSettings
 from shelfcast.operators.series import holdout_split
-from shelfcast.operators.series_forest import export_trees, forest_per_series, recursive_forecast
+from shelfcast.operators.series_forest import forest_per_series, recursive_forecast
 from shelfcast.retail import HISTORY_FEATURES
 from shelfcast.sources.models import ModelUnavailableError, model_load, model_save, write_model
 from shelfcast.sources.versions import publishing
@@ -119,10 +121,29 @@ def test_a_single_row_gives_a_forest_without_splits(spark, planted):
     assert_rows(feature_importance(spark, single), [(no, name, 0.0, no) for no, name in enumerate(INPUTS, 1)])
 
 
-def test_exported_trees_predict_what_the_model_does_even_on_bin_edges(spark, planted, model):
-    edges = [(-1, 0.5, edge, 1, 0) for edge in model.stages[0].getSplitsArray()[1][1:-1]]
-    rows = forest_predict(model, planted.union(table(spark, planted.schema.toDDL(), edges))).toPandas()
-    assert predict(export_trees(spark, model), rows[INPUTS].to_numpy()) == pytest.approx(rows.prediction, rel=1e-12)
+@pytest.mark.parametrize(("n_rows", "shift"), [(1, 1000), (2, -1000), (5, 1000), (19, 1000)])
+def test_few_rows_are_bootstrapped_too_and_predictions_stay_within_the_labels(planted, n_rows, shift):
+    train = planted.where(F.col("i") < n_rows).withColumn("y", F.col("y") + shift)
+    few = forest_fit(train, INPUTS, "y", ForestSettings(trees=30))
+    assert few.stages[-2].getBootstrap()
+    labels, fitted = (column(forest_predict(few, train), name, "i") for name in ("y", "prediction"))
+    assert (fitted == labels) == (n_rows == 1)
+    assert forest_predict(few, planted).where(~F.col("prediction").between(min(labels), max(labels))).isEmpty()
+
+
+def test_the_model_depends_on_neither_the_cores_nor_the_tuning(spark, planted, monkeypatch):
+    rows = spark.range(90_000).selectExpr("id", "id % 97 / 97 noise", "id % 89 / 89 signal", "id % 89 + id % 13 y")
+    predictions = []
+    for cores, small_table_rows in [(2, 10**6), (64, 10**6), (64, 0)]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        monkeypatch.setattr(forest, "_SMALL_TABLE_ROWS", small_table_rows)
+        predictions.append(column(forest_predict(forest_fit(rows, INPUTS[:2], "y", SMALL), planted), "prediction", "i"))
+    assert predictions[0] == predictions[1] == predictions[2]
+
+
+def test_a_missing_feature_gives_no_prediction(spark, model):
+    rows = table(spark, "noise double, signal double, constant int", [(0.5, None, 1), (math.nan, 0.5, 2), (0.5, 0.5, 3)])
+    assert column(forest_predict(model, rows), "prediction", "constant") == [None, None, pytest.approx(50, abs=6)]
 
 
 def test_a_deployment_replaces_the_model_only_once_it_is_complete(spark, planted, model, folder):

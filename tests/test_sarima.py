@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from shelfcast.numerics import optimise
 from shelfcast.numerics.arima import COEFFICIENTS, Orders, SeriesBlock
 from shelfcast.operators.sarima import SarimaSettings, sarima_fit, sarima_forecast, sarima_models
 from shelfcast.plans import preparation_sql, seasonal
@@ -209,3 +210,12 @@ def test_item_forecasts_follow_the_equations_with_gaps_as_zero(spark, data_dir):
             assert row.forecasts == pytest.approx(walk(values, coefficients_of(row))[1], abs=1e-6)
         else:
             assert row.forecasts is None
+
+
+@pytest.mark.parametrize("method", ["least_squares", "likelihood"])
+def test_a_search_that_is_cut_short_is_reported(spark, monkeypatch, method):
+    daily = series(spark, {"noisy": np.random.default_rng(0).normal(100, 10, 90), "flat": [5] * 90, "short": [1]})
+    settings = SarimaSettings(method=method)
+    assert column(sarima_fit(daily, "y", "t", ["k"], settings), "converged", "k") == [True, True, None]
+    monkeypatch.setattr(optimise, "MAX_ITERATIONS", 1)
+    assert column(sarima_fit(daily, "y", "t", ["k"], settings), "converged", "k") == [True, False, None]
