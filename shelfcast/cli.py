@@ -3,17 +3,32 @@
 import argparse
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
-
-from shelfcast.jobs.forecast import backtest_stores, forecast_from_csv, forecast_next_day, forecast_total
-from shelfcast.jobs.ingest import ingest_inventory, read_export
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.functions.values import total
+from shelfcast.jobs.forecast import (
+    backtest_stores,
+    forecast_from_csv,
+    forecast_from_exports,
+    forecast_items,
+    forecast_next_day,
+    forecast_total,
+)
+from shelfcast.jobs.ingest import ingest_inventory, load_csv_folder
+from shelfcast.jobs.prepare import prepare_features, prepare_from_exports
 from shelfcast.jobs.profile import Charts, profile_csv_folder
+from shelfcast.jobs.review import review_paths
 from shelfcast.jobs.score import score_batch
-from shelfcast.operators.forest import ForestSettings
+from shelfcast.jobs.validation import compare_inputs, cross_validate_stores, validate_item_forest
+from shelfcast.operators.forest import ForestSettings, feature_importance
 from shelfcast.session import build_session
+from shelfcast.sources.csv_records import CsvOptions
+from shelfcast.sources.models import model_load
+from shelfcast.sources.tables import published_table
 from shelfcast.sources.versions import published, superseded
 from shelfcast.streaming.inventory import ClosedDays, CsvDailyTotals, ForecastScores, ItemLagState
 from shelfcast.streaming.requests import HourlyRequestCounts, RequestScorer
+from shelfcast.streaming.runner import BYTES_PER_BATCH, FolderStream
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -23,17 +38,51 @@ STREAMS = {
     "item-lags": ItemLagState,
     "request-counts": HourlyRequestCounts,
 }
+STUDIES = {"item-holdout": validate_item_forest, "rolling-origin": cross_validate_stores, "inputs": compare_inputs}
 
 
 def _forest(args: argparse.Namespace) -> ForestSettings:
     return ForestSettings(args.trees, args.depth, args.seed, args.bins)
 
 
+def _csv_options(args: argparse.Namespace) -> CsvOptions:
+    return CsvOptions(args.missing, getattr(args, "date_patterns", ()))
+
+
+def _print_counts(report: DataFrame) -> None:
+    accepted, rejected = report.agg(total(report["n_accepted"]), total(report["n_rejected"])).first()
+    print(f"{accepted} records accepted, {rejected} rejected")
+
+
+def _show(table: DataFrame, *order: str) -> None:
+    table.orderBy(*order).show(table.count(), truncate=False)
+
+
+def _run(stream: FolderStream, args: argparse.Namespace) -> None:
+    stream.start(args.input, args.every, args.batch_bytes).awaitTermination()
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Profile a folder of CSV files."""
     charts = Charts(*args.charts, {name: int(rows) for name, rows in args.scatter}) if args.charts else None
-    columns = profile_csv_folder(spark, args.input, args.output, charts, multi_line=not args.split)["columns"]
-    columns.orderBy("column_no").show(columns.count(), truncate=False)
+    report = profile_csv_folder(spark, args.input, args.output, charts, _csv_options(args), not args.split)
+    _print_counts(report["files"])
+    if "columns" in report:
+        _show(report["columns"], "column_no")
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load CSV files of any layout into a typed table, a quarantine and a report per file."""
+    _print_counts(load_csv_folder(spark, args.input, args.output, _csv_options(args), not args.split).report)
+
+
+def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the chain's daily feature table with encoded weather."""
+    if args.format == "export":
+        prepare_from_exports(spark, args.input, args.output, _csv_options(args))
+        _print_counts(published_table(spark, args.output, "report"))
+    else:
+        prepare_features(spark.read.parquet(args.input), args.output)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -46,9 +95,11 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Backtest both models on the chain's daily units and deploy the forest."""
     if args.format == "feed":
         outputs = forecast_from_csv(spark, args.input, args.output, _forest(args))
+    elif args.format == "export":
+        outputs = forecast_from_exports(spark, args.input, args.output, _forest(args), _csv_options(args))
+        _print_counts(published_table(spark, args.output, "report"))
     else:
-        inventory = read_export(spark, args.input) if args.format == "export" else spark.read.parquet(args.input)
-        outputs = forecast_total(inventory, args.output, _forest(args))
+        outputs = forecast_total(spark.read.parquet(args.input), args.output, _forest(args))
     outputs.metrics.show()
 
 
@@ -57,6 +108,27 @@ def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
     backtest_stores(spark.read.parquet(args.input), args.output, _forest(args))
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Judge a pooled forest on unseen rows of a Parquet inventory table."""
+    STUDIES[args.study](spark.read.parquet(args.input), args.output, _forest(args))
+    published_table(spark, args.output, "metrics").show()
+
+
+def _forecast_items(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast 30 days for every item of a Parquet inventory table with its own seasonal ARIMA."""
+    forecast_items(spark.read.parquet(args.input), args.output).groupBy("status", "converged").count().show()
+
+
+def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print which features a deployed forest relies on."""
+    _show(feature_importance(spark, model_load(spark, args.model)), "place")
+
+
+def _review(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load saved figures and print each series' errors against the figure's actual sales."""
+    _show(review_paths(spark, *args.paths), "path", "series_no")
+
+
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refit on a Parquet inventory table and publish each store's next-day forecast."""
     forecast_next_day(spark.read.parquet(args.input), args.output, _forest(args))
@@ -69,17 +141,17 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer requests as their Parquet files arrive."""
-    RequestScorer(spark, args.output, args.model).start(args.input, args.every).awaitTermination()
+    _run(RequestScorer(spark, args.output, args.model), args)
 
 
 def _track(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the scores of logged forecasts current as inventory files arrive."""
-    ForecastScores(spark, args.output, spark.read.parquet(args.log)).start(args.input, args.every).awaitTermination()
+    _run(ForecastScores(spark, args.output, spark.read.parquet(args.log)), args)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored table current as files arrive."""
-    STREAMS[args.table](spark, args.output).start(args.input, args.every).awaitTermination()
+    _run(STREAMS[args.table](spark, args.output), args)
 
 
 def _current(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,13 +166,17 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders, forest, model, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    folders, forest, model, stream, csv, dates, split = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     folders.add_argument("input", help="folder to read")
     folders.add_argument("output", help="folder to write")
     for name, default in vars(ForestSettings()).items():
         forest.add_argument(f"--{name}", type=int, default=default, help="forest setting (default: %(default)s)")
     model.add_argument("--model", required=True, help="folder to which a forest was deployed")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; otherwise stop when done")
+    stream.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH, help="bytes of files per micro-batch")
+    csv.add_argument("--missing", nargs="*", default=CsvOptions().missing, help="the spellings of a missing value")
+    dates.add_argument("--date-patterns", nargs="*", default=CsvOptions().date_patterns, help="such as dd.MM.yyyy")
+    split.add_argument("--split", action="store_true", help="split large files over tasks; no field may span lines")
 
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -110,20 +186,27 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         return command
 
-    profile = add("profile", _profile, folders)
+    profile = add("profile", _profile, folders, csv, split)
     profile.add_argument("--charts", nargs=2, metavar=("OUTCOME", "BY"), help="add the data of charts on two columns")
     profile.add_argument(
         "--scatter", nargs=2, action="append", default=[], metavar=("COLUMN", "ROWS"), help="plot against OUTCOME"
     )
-    profile.add_argument("--split", action="store_true", help="split large files over tasks; no field may span lines")
+    add("load", _load, folders, csv, split)
     add("ingest", _ingest, folders)
-    add("forecast", _forecast, folders, forest).add_argument(
+    add("prepare", _prepare, folders, csv, dates).add_argument(
+        "--format", choices=["export", "parquet"], default="export", help="CSV read by its headings (default) or Parquet"
+    )
+    add("forecast", _forecast, folders, forest, csv, dates).add_argument(
         "--format",
         choices=["feed", "export", "parquet"],
         default="feed",
-        help="inventory CSV feeds (default), a clean CSV export that is read by its headings, or Parquet",
+        help="inventory CSV feeds (default), CSV exports that are read by their headings, or Parquet",
     )
     add("backtest", _backtest, folders, forest)
+    add("validate", _validate, folders, forest).add_argument("--study", required=True, choices=STUDIES)
+    add("forecast-items", _forecast_items, folders)
+    add("explain", _explain, model)
+    add("review", _review).add_argument("paths", nargs="+", help="JSON figure files")
     add("nightly", _nightly, folders, forest)
     add("score", _score, folders, model)
     add("score-stream", _score_stream, folders, model, stream)

@@ -38,6 +38,11 @@ def has_width(record: Column, width: int, strict: bool) -> Column:
     return record.rlike(rf"\A{field}(?:,{field}){{{width - 1}}}+\z")
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether every field of a record is either quoted whole or free of quotes."""
+    return ~record.contains('"') | record.rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")
+
+
 def field_texts(record: Column, names: Iterable[str]) -> Column:
     """A struct of a record's fields as text, unquoted and untrimmed."""
     schema = ", ".join(f"{quoted(name)} string" for name in names)

@@ -4,13 +4,21 @@ Spark's own casts are too forgiving for validation: they read ``12d``, ``nan`` a
 values. Each conversion therefore checks the spelling before it casts.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import finite
 
-# Spellings of a missing value in CSV files.
+# Spellings of a missing value in the regular feeds, and in files from spreadsheets and other programs.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL")
+COMMON_MISSING_TOKENS = (
+    *MISSING_TOKENS,
+    *("n/a", "nan", "-NaN", "-nan", "None", "<NA>"),
+    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
 
 # What may surround a number: spaces in files, any ASCII white space in typed-in requests.
 SPACES = " "
@@ -20,21 +28,22 @@ _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DATE_PARTS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
 
 
 def _spelled(text: Column, pattern: str, padding: str) -> Column:
     return text.rlike(rf"\A{padding}*+{pattern}{padding}*+\z")
 
 
-def is_given(text: Column) -> Column:
+def is_given(text: Column, missing: Sequence[str] = MISSING_TOKENS) -> Column:
     """True for text that is not a spelling of a missing value."""
     # Unlike isin, this generates little code, which keeps wide parsing stages small enough to compile.
-    return ~F.array_contains(F.split(F.lit(",".join(MISSING_TOKENS)), ","), text)
+    return ~F.array_contains(F.split(F.lit("\n".join(missing)), "\n"), text) if missing else text.isNotNull()
 
 
-def null_if_missing(text: Column) -> Column:
+def null_if_missing(text: Column, missing: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null for the spellings of a missing value; any other text is unchanged."""
-    return F.when(is_given(text), text)
+    return F.when(is_given(text, missing), text)
 
 
 def parse_integer(text: Column, padding: str = SPACES) -> Column:
@@ -47,10 +56,24 @@ def parse_decimal(text: Column, padding: str = SPACES) -> Column:
     return F.when(_spelled(text, _DECIMAL, padding), finite(text))
 
 
+def parse_float(text: Column) -> Column:
+    """A decimal number of any size, or ``inf`` or ``infinity`` in any case, with an optional sign."""
+    return F.when(_spelled(text, f"(?:{_DECIMAL}|[+-]?(?i:inf|infinity))", SPACES), text.try_cast("double"))
+
+
+def parse_boolean(text: Column) -> Column:
+    """``true`` or ``false`` in any case."""
+    return F.when(text.rlike(r"\A(?i:true|false)\z"), text.try_cast("boolean"))
+
+
 def parse_date(text: Column, pattern: str | None = None) -> Column:
     """A real ``yyyy-MM-dd`` date, or one in a Spark datetime ``pattern``. A time of day is dropped."""
     if pattern is not None:
-        return F.try_to_date(text, pattern)
+        parts = re.findall(r"y+|M+|d+|.", pattern)
+        if not set(parts) <= {*_DATE_PARTS, *"-/. "}:
+            return F.try_to_date(text, pattern)
+        shape = "".join(_DATE_PARTS.get(part, f"[{part}]") for part in parts)
+        return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, pattern))
     return F.when(text.rlike(rf"\A{_DATE}(?:{_TIME})?\z"), text.try_cast("date"))
 
 
@@ -71,9 +94,3 @@ def parse_as(text: Column, data_type: str, padding: str = SPACES) -> Column:
 def parse_field(text: Column, data_type: str) -> Column:
     """Convert a CSV field, where the spellings of a missing value give null for text as well."""
     return null_if_missing(text) if data_type == "string" else parse_as(text, data_type)
-
-
-def require(text: Column, value: Column, field: str) -> Column:
-    """The ``value`` parsed from ``text``, for input that must be clean: unreadable text fails the job."""
-    complaint = F.concat(F.lit(f"Unreadable {field}: "), text)
-    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))

@@ -20,6 +20,16 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def told_apart(names: Iterable[str]) -> list[str]:
+    """Spark ignores case in column names, so a name that repeats an earlier one gets underscores."""
+    unique: dict[str, str] = {}
+    for name in names:
+        while name.upper().casefold() in unique:
+            name += "_"
+        unique[name.upper().casefold()] = name
+    return list(unique.values())
+
+
 def finite(value: Column) -> Column:
     """The value as a double; null for NaN and infinities. Spark orders NaN above infinity."""
     number = value.try_cast("double")

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.execution import run_concurrently
 from shelfcast.functions.dates import month_label
-from shelfcast.functions.values import round_units
+from shelfcast.functions.values import all_known, round_units, total
 from shelfcast.jobs.delivery import write_chart_series, write_comparison_csv
-from shelfcast.jobs.ingest import write_inventory
+from shelfcast.jobs.ingest import take_in_exports, write_inventory
 from shelfcast.operators.backtest import MODELS, backtest
 from shelfcast.operators.evaluation import model_metrics
 from shelfcast.operators.features import TRAILING_MEAN, feature_table, next_day_features
 from shelfcast.operators.forest import ForestSettings, forest_refit, predicted_rows
-from shelfcast.operators.sales import daily_inputs
-from shelfcast.operators.sarima import SarimaSettings
-from shelfcast.retail import DATE, SERIES_HEADINGS, STORE, UNITS
+from shelfcast.operators.sales import daily_inputs, daily_units
+from shelfcast.operators.sarima import SarimaSettings, forecast_rows, sarima_models
+from shelfcast.retail import DATE, ITEM, SERIES_HEADINGS, STORE, UNITS
+from shelfcast.sources.csv_files import file_records
+from shelfcast.sources.csv_records import CsvOptions
 from shelfcast.sources.models import model_save, write_model
 from shelfcast.sources.scratch import checkpointed
 from shelfcast.sources.stored_table import StoredTable
@@ -78,11 +80,50 @@ def forecast_total(
 
 
 def forecast_from_csv(
-    spark: SparkSession, csv_folder: str, output_folder: str, forest: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    csv_folder: str,
+    output_folder: str,
+    forest: ForestSettings = ForestSettings(),
+    separator: str | None = None,
 ) -> ForecastOutputs:
-    """``forecast_total`` from inventory CSV files. It also publishes their typed rows and quarantine."""
+    """``forecast_total`` from inventory feed files. It also publishes their typed rows and quarantine."""
     with publishing(spark, output_folder) as path:
-        return _write_forecast(write_inventory(spark, csv_folder, f"{path}/inventory").accepted, path, forest)
+        inventory = write_inventory(spark, csv_folder, f"{path}/inventory", separator).accepted
+        return _write_forecast(inventory, path, forest)
+
+
+def forecast_from_records(
+    records: DataFrame, output_folder: str, forest: ForestSettings = ForestSettings(), options: CsvOptions = CsvOptions()
+) -> ForecastOutputs:
+    """``forecast_total`` from the records of sales exports, whose columns are found by their headings.
+
+    It also publishes their ``quarantine``, a ``report`` per file, and the records and units of all ``days``.
+    """
+    with publishing(records.sparkSession, output_folder) as path:
+        sales = take_in_exports(records, path, options)
+        days = sales.where(all_known([DATE])).groupBy(DATE)
+        write_table(days.agg(F.count("*").alias("n_records"), total(F.col(UNITS)).alias("actual_sales")), f"{path}/days")
+        return _write_forecast(sales, path, forest)
+
+
+def forecast_from_exports(
+    spark: SparkSession,
+    path: str,
+    output_folder: str,
+    forest: ForestSettings = ForestSettings(),
+    options: CsvOptions = CsvOptions(),
+) -> ForecastOutputs:
+    """``forecast_from_records`` for a CSV file or folder with one record per line."""
+    return forecast_from_records(file_records(spark, path, multi_line=False), output_folder, forest, options)
+
+
+def forecast_items(inventory: DataFrame, output_folder: str) -> DataFrame:
+    """Fit every item's seasonal ARIMA with missing days as 0; publish the ``models`` and 30 days of ``forecasts``."""
+    fitted = sarima_models(daily_units(inventory, ITEM), UNITS, DATE, ITEM, settings=SarimaSettings(on_gap="zero"))
+    with publishing(inventory.sparkSession, output_folder) as path:
+        models = write_table(fitted, f"{path}/models")
+        write_table(forecast_rows(models, DATE, ITEM), f"{path}/forecasts")
+    return models
 
 
 def backtest_stores(inventory: DataFrame, output_folder: str, forest: ForestSettings = ForestSettings()) -> DataFrame:

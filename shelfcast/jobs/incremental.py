@@ -6,7 +6,7 @@ simply be sent again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_label, month_start
@@ -15,6 +15,7 @@ from shelfcast.operators.daily import Rollup
 from shelfcast.operators.features import LAG_FEATURES, LOOKBACK_ROWS, history_features
 from shelfcast.operators.forecast_log import latest_forecasts, usable_forecasts
 from shelfcast.operators.sales import daily_units
+from shelfcast.operators.series import in_date_order
 from shelfcast.operators.sketches import distinct_sketches, estimate_distinct
 from shelfcast.operators.summaries import (
     merge_summaries,
@@ -28,8 +29,10 @@ from shelfcast.sources.scratch import staged
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import literal_table, publish_table, published_table, schema_of
 
-# An item that sells at least every other day has its whole lookback within this many days.
-RECENT_DAYS = 2 * LOOKBACK_ROWS
+# The buckets of a new table with state per item. Give one with many millions of items more.
+ITEM_BUCKETS = 16
+
+_BUILD = "build"
 
 
 def monthly_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -72,56 +75,76 @@ class DailyTable:
 
 
 class LagFeatureTable:
-    """Every item's daily units with their lags and trailing mean, equal to a rebuild from all batches."""
+    """Every item's daily units with their lags and trailing mean, equal to a rebuild from all batches.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A small table counts each item's rows per month. It tells which months lie within a lookback of a
+    changed day, so a refresh reads only those, however long the history and however late a row.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = ITEM_BUCKETS):
         self._spark = spark
         self._folder = folder
         self._table = monthly_table(spark, f"{folder}/features")
+        self._counts = StoredTable.bucketed(spark, f"{folder}/row_counts", ITEM, buckets)
 
     def build(self, inventory: DataFrame) -> None:
         """Write the table for the rows so far, unless it exists."""
         if not self._table.exists():
-            self._table.append("build", history_features(daily_units(inventory, ITEM), UNITS, DATE, ITEM))
+            self._table.append(_BUILD, history_features(daily_units(inventory, ITEM), UNITS, DATE, ITEM))
+            self._count_last_batch()
 
     def refresh(self, batch: int, inventory: DataFrame) -> DataFrame:
         """Apply new and late rows, and return the feature rows that were ``inserted`` or ``updated``."""
-        change_log = f"{self._folder}/changes/{batch}"
         if self._table.has_batch(batch):
-            return published_table(self._spark, change_log)
-        changes = publish_table(self._changes(staged(daily_units(inventory, ITEM), "added-units")), change_log)
+            return published_table(self._spark, self._change_log(batch))
+        self._count_last_batch()
+        added = staged(daily_units(inventory, ITEM), "added-units")
+        changes = publish_table(self._changes(added), self._change_log(batch))
         self._table.upsert(batch, changes.drop("change_type"), [*ITEM, DATE])
         return changes
 
-    def _context(self, added: DataFrame, first_change: Column) -> DataFrame:
-        """The stored rows that the changed items need: those from the first change on, and a lookback.
-
-        Most items have their lookback in the recent past. Older rows are fetched only for the
-        others, so the work follows the size of a batch and not the length of history.
-        """
-        stored, items = self.read(), added.select(*ITEM).distinct()
-        is_recent = F.col(DATE) >= F.date_sub(first_change, RECENT_DAYS)
-        lookbacks = stored.where(is_recent & (F.col(DATE) < first_change)).groupBy(*ITEM).count()
-        sparse_items = items.join(lookbacks.where(F.col("count") >= LOOKBACK_ROWS), list(ITEM), "left_anti")
-        older = stored.where(~is_recent).join(staged(sparse_items, "sparse-items"), list(ITEM), "left_semi")
-        return stored.where(is_recent).join(items, list(ITEM), "left_semi").unionByName(older)
+    def _change_log(self, batch: int | str) -> str:
+        return f"{self._folder}/changes/{batch}"
+
+    def _count_last_batch(self) -> None:
+        """Bring the row counts up to date. They follow the committed features, so no stop can set them apart."""
+        batch = self._table.last_batch()
+        if self._counts.has_batch(batch):
+            return
+        if batch == _BUILD:
+            rows = self.read()
+        else:
+            rows = published_table(self._spark, self._change_log(batch)).where(F.col("change_type") == "inserted")
+        self._counts.add(batch, rows.groupBy(*ITEM, month_start(F.col(DATE)).alias("month")).count(), [*ITEM, "month"])
+
+    def _context(self, added: DataFrame) -> DataFrame:
+        """The stored rows of each changed item in the months that are less than a lookback from a changed one."""
+        item_month, month = [*ITEM, "month"], month_start(F.col(DATE)).alias("month")
+        changed = added.select(*ITEM, month, F.lit(True).alias("changed")).distinct()
+        counts = self._counts.read(self._counts.periods_of(added)).join(changed, list(ITEM), "left_semi")
+        months = counts.join(changed, item_month, "full").fillna({"count": 0})
+        for side, order in (("after", F.asc("month")), ("before", F.desc("month"))):
+            in_order = Window.partitionBy(*ITEM).orderBy(order)
+            months = months.withColumn("so_far", F.sum("count").over(in_order))
+            at_change = F.max(F.when(F.col("changed"), F.col("so_far"))).over(in_order)
+            months = months.withColumn(side, F.col("so_far") - F.col("count") - at_change < LOOKBACK_ROWS)
+        needed = staged(months.where("after OR before").select(*item_month), "needed-months")
+        stored = self._table.read(self._table.periods_of(needed.withColumnRenamed("month", DATE)))
+        return stored.select("*", month).join(needed, item_month, "left_semi")
 
     def _changes(self, added: DataFrame) -> DataFrame:
         values = [UNITS, *LAG_FEATURES]
-        first_change = F.lit(added.agg(F.min(DATE)).first()[0]).cast("date")
-        stored = self._context(added, first_change)
-        old = stored.select(*ITEM, DATE, UNITS, *[F.col(name).alias(f"old_{name}") for name in values])
+        old = self._context(added).select(*ITEM, DATE, UNITS, *[F.col(name).alias(f"old_{name}") for name in values])
         # A union puts old and new values side by side in the one shuffle that the window needs anyway.
-        days = (
-            old.unionByName(added, allowMissingColumns=True)
-            .repartition(*ITEM)
-            .groupBy(*ITEM, DATE)
-            .agg(F.sum(UNITS).alias(UNITS), *[F.max(f"old_{name}").alias(f"old_{name}") for name in values])
-        )
+        both = old.unionByName(added.withColumn("is_added", F.lit(True)), allowMissingColumns=True)
+        kept = [F.max(name).alias(name) for name in both.columns if name not in added.columns]
+        days = both.repartition(*ITEM).groupBy(*ITEM, DATE).agg(F.sum(UNITS).alias(UNITS), *kept)
+        # Only the rows within a lookback after an added one can change, and only they have their full context.
+        affected = F.max("is_added").over(in_date_order(DATE, ITEM).rowsBetween(-LOOKBACK_ROWS, 0))
+        fresh = history_features(days, UNITS, DATE, ITEM).withColumn("affected", affected)
         differs = F.greatest(*[~F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in values])
         change_type = F.when(F.col(f"old_{UNITS}").isNull(), "inserted").otherwise("updated")
-        changed = history_features(days, UNITS, DATE, ITEM).where((F.col(DATE) >= first_change) & differs)
-        return changed.select(*ITEM, DATE, change_type.alias("change_type"), *values)
+        return fresh.where(F.col("affected") & differs).select(*ITEM, DATE, change_type.alias("change_type"), *values)
 
     def read(self) -> DataFrame:
         """The current feature rows."""

@@ -1,18 +1,24 @@
-"""Load inventory CSV files into a typed table, setting bad lines aside for the sender to repair."""
+"""Load CSV files into typed tables, setting bad records aside for the sender to repair."""
 
+from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.parsing import parse_as, require
-from shelfcast.functions.values import named
-from shelfcast.retail import EXPORT_HEADINGS, INVENTORY_FIELDS, INVENTORY_HEADER_START, MEAN_INPUTS
-from shelfcast.sources.csv_files import csv_text_scan
+from shelfcast.execution import run_concurrently
+from shelfcast.retail import EXPORT_HEADINGS, INVENTORY_FIELDS, INVENTORY_HEADER_START
+from shelfcast.sources.csv_files import file_records
 from shelfcast.sources.csv_lines import parse_lines, read_lines
+from shelfcast.sources.csv_records import CsvOptions, CsvTable, declared_table, inferred_table
+from shelfcast.sources.scratch import staged
 from shelfcast.sources.tables import write_table
 from shelfcast.sources.versions import publishing
 
+# The columns of a loaded table that say where each row came from.
+ORIGIN = {"source_file": "file", "source_record": "position"}
+
 
 class Intake(NamedTuple):
     """Typed rows that passed validation, and the raw text of those that did not."""
@@ -21,6 +27,15 @@ class Intake(NamedTuple):
     rejected: DataFrame
 
 
+class Loaded(NamedTuple):
+    """What the loading job published, read back from its files, and the exact heading behind each column."""
+
+    table: DataFrame
+    quarantine: DataFrame
+    report: DataFrame
+    headings: Mapping[str, str]
+
+
 def parse_inventory(lines: DataFrame) -> DataFrame:
     """Parse and validate the ``line_text`` of inventory files."""
     return parse_lines(lines, INVENTORY_FIELDS, INVENTORY_HEADER_START)
@@ -34,10 +49,10 @@ def sort_out(parsed: DataFrame) -> Intake:
     )
 
 
-def write_inventory(spark: SparkSession, csv_folder: str, path: str) -> Intake:
+def write_inventory(spark: SparkSession, csv_folder: str, path: str, separator: str | None = None) -> Intake:
     """Parse the files once, writing ``outcome=accepted`` and ``outcome=rejected`` below a new path."""
     is_rejected = F.col("reason").isNotNull()
-    parsed = parse_inventory(read_lines(spark.read, csv_folder)).withColumns(
+    parsed = parse_inventory(read_lines(spark.read, csv_folder, separator)).withColumns(
         {
             "source_file": F.when(is_rejected, F.col("source_file")),
             "line_text": F.when(is_rejected, F.col("line_text")),
@@ -47,21 +62,41 @@ def write_inventory(spark: SparkSession, csv_folder: str, path: str) -> Intake:
     return sort_out(write_table(parsed, path, split_by="outcome").drop("outcome"))
 
 
-def ingest_inventory(spark: SparkSession, csv_folder: str, output_folder: str) -> Intake:
-    """Publish the typed rows and the quarantine of a CSV folder together. A rerun replaces both."""
+def ingest_inventory(spark: SparkSession, csv_folder: str, output_folder: str, separator: str | None = None) -> Intake:
+    """Publish the typed rows and the quarantine of a CSV folder together. A rerun replaces both.
+
+    Records end in ``separator``, or by default in LF or CRLF.
+    """
     with publishing(spark, output_folder) as path:
-        return write_inventory(spark, csv_folder, path)
+        return write_inventory(spark, csv_folder, path, separator)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The forecasting columns of a clean CSV export, found by their headings among any others.
+def _write_all(tables: Mapping[str, DataFrame], path: str) -> list[DataFrame]:
+    spark = next(iter(tables.values())).sparkSession
+    return run_concurrently(spark, [partial(write_table, rows, f"{path}/{name}") for name, rows in tables.items()])
 
-    All files must share one header and hold one record per line. An unreadable value fails the job.
-    """
-    text = csv_text_scan(spark, path, multi_line=False)
-    types = INVENTORY_FIELDS | dict.fromkeys(MEAN_INPUTS, "double")
-    values = [
-        require(named(heading), parse_as(named(heading), types[name]), heading).alias(name)
-        for name, heading in EXPORT_HEADINGS.items()
-    ]
-    return text.select(values)
+
+def _accounts(table: CsvTable) -> dict[str, DataFrame]:
+    return {"quarantine": table.rejected(), "report": table.report()}
+
+
+def load_records(records: DataFrame, output_folder: str, options: CsvOptions = CsvOptions()) -> Loaded:
+    """Publish the records of any CSV files as a typed ``table``, a ``quarantine`` and a ``report`` per file."""
+    table = inferred_table(records, options, reserved=list(ORIGIN))
+    rows = table.accepted(*[F.col(source).alias(name) for name, source in ORIGIN.items()])
+    with publishing(records.sparkSession, output_folder) as path:
+        return Loaded(*_write_all({"table": rows} | _accounts(table), path), table.headings)
+
+
+def load_csv_folder(
+    spark: SparkSession, path: str, output_folder: str, options: CsvOptions = CsvOptions(), multi_line: bool = True
+) -> Loaded:
+    """``load_records`` for a file, or for a folder with its subfolders."""
+    return load_records(file_records(spark, path, multi_line), output_folder, options)
+
+
+def take_in_exports(records: DataFrame, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
+    """The sales rows of exports, found by their headings. Writes their ``quarantine`` and ``report`` below a path."""
+    table = declared_table(records, EXPORT_HEADINGS, INVENTORY_FIELDS, options).stored(partial(staged, label="exports"))
+    _write_all(_accounts(table), path)
+    return table.accepted()

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from shelfcast.execution import map_concurrently
 from shelfcast.operators.correlation import correlation_matrix
 from shelfcast.operators.frequencies import discrete_histogram, two_way_counts, value_counts
-from shelfcast.operators.inference import TYPE_LABELS, convert_columns, infer_types
+from shelfcast.operators.inference import TYPE_LABELS
 from shelfcast.operators.preview import scatter_points
 from shelfcast.operators.profile import STATISTICS, column_overview, describe_numeric, select_numeric
-from shelfcast.sources.csv_files import POSITION, csv_text_scan
-from shelfcast.sources.scratch import staged
+from shelfcast.sources.csv_files import file_records
+from shelfcast.sources.csv_records import CsvOptions, inferred_table
 from shelfcast.sources.tables import literal_table, publish_table, write_table
 from shelfcast.sources.versions import publishing
 
+POSITION = "_position"
+
 
 @dataclass(frozen=True)
 class Charts:
@@ -54,23 +56,20 @@ def _column_profile(table: DataFrame) -> DataFrame:
     return joined.select(*profile.columns, "n_missing", "n_distinct", *STATISTICS)
 
 
-def profile_csv_folder(
-    spark: SparkSession,
-    csv_folder: str,
-    report_folder: str,
-    charts: Charts | None = None,
-    columns: Sequence[str] | None = None,
-    multi_line: bool = True,
+def profile_records(
+    records: DataFrame, report_folder: str, charts: Charts | None = None, options: CsvOptions = CsvOptions()
 ) -> dict[str, DataFrame]:
-    """Pool a folder's CSV files, infer their column types, and publish the report's tables together.
+    """Pool the records of CSV files, infer their column types, and publish the report's tables together.
 
-    The report holds ``columns`` and ``correlations``. With ``charts`` it also holds ``value_counts``,
-    ``two_way_counts``, ``histogram`` and ``scatter_points``. The files are parsed once, by ``csv_text_scan``.
+    The report holds ``files``, which accounts for every record, the ``quarantine`` and, if there are any columns,
+    ``columns`` and ``correlations``. With ``charts`` it also holds ``value_counts``, ``two_way_counts``,
+    ``histogram`` and ``scatter_points``.
     """
-    text = staged(csv_text_scan(spark, csv_folder, columns, multi_line), "csv-text")
-    ordered = staged(convert_columns(text, infer_types(text.drop(POSITION))), "csv-typed")
+    spark, pooled = records.sparkSession, inferred_table(records, options, reserved=[POSITION])
+    ordered = pooled.accepted(F.struct("file", "position").alias(POSITION))
     table = ordered.drop(POSITION)
     sections = {"columns": lambda: _column_profile(table), "correlations": lambda: correlation_matrix(table)}
+    sections = (sections if table.columns else {}) | {"files": pooled.report, "quarantine": pooled.rejected}
     if charts is not None:
         sections["value_counts"] = lambda: value_counts(table, [charts.outcome])
         sections["two_way_counts"] = lambda: two_way_counts(table, charts.by, charts.outcome)
@@ -82,6 +81,18 @@ def profile_csv_folder(
     return dict(zip(sections, written, strict=True))
 
 
+def profile_csv_folder(
+    spark: SparkSession,
+    csv_folder: str,
+    report_folder: str,
+    charts: Charts | None = None,
+    options: CsvOptions = CsvOptions(),
+    multi_line: bool = True,
+) -> dict[str, DataFrame]:
+    """``profile_records`` for a file, or for a folder with its subfolders."""
+    return profile_records(file_records(spark, csv_folder, multi_line), report_folder, charts, options)
+
+
 def profile_tables(tables: Mapping[str, DataFrame], report_folder: str) -> DataFrame:
     """Publish one profile of every column of the named tables, whatever their schemas."""
     parts = [column_overview(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()]

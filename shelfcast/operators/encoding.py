@@ -1,11 +1,11 @@
 """One-hot encoding. Categories are sorted by value, so frequencies and row order do not affect it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import named, present
+from shelfcast.functions.values import named, present, told_apart
 from shelfcast.operators.ranking import number_rows
 
 # The most indicator columns that ``one_hot`` makes. ``one_hot_flags`` has no such bound.
@@ -16,25 +16,19 @@ def _distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(present(df.schema[column]).alias("category")).dropna().distinct()
 
 
-def _told_apart(names: Iterable[str]) -> list[str]:
-    """Spark ignores case in column names, so a name that repeats an earlier one gets underscores."""
-    unique: dict[str, str] = {}
-    for name in names:
-        while name.upper().casefold() in unique:
-            name += "_"
-        unique[name.upper().casefold()] = name
-    return list(unique.values())
+def sorted_categories(df: DataFrame, column: str) -> list:
+    """A column's distinct values in order. More than ``MAX_INDICATOR_COLUMNS`` are refused."""
+    found = _distinct_values(df, column).take(MAX_INDICATOR_COLUMNS + 1)
+    if len(found) > MAX_INDICATOR_COLUMNS:
+        raise ValueError(f"{column} has too many categories for one column each; use one_hot_flags")
+    return sorted(value for (value,) in found)
 
 
 def one_hot(df: DataFrame, column: str, categories: Sequence | None = None, drop_first: bool = True) -> DataFrame:
     """Replace a column with a 0/1 column ``<column>_<value>`` per category. Null gives all zeros."""
-    if categories is None:
-        found = _distinct_values(df, column).take(MAX_INDICATOR_COLUMNS + 1)
-        if len(found) > MAX_INDICATOR_COLUMNS:
-            raise ValueError(f"{column} has too many categories for one column each; use one_hot_flags")
-        categories = sorted(value for (value,) in found)
+    categories = sorted_categories(df, column) if categories is None else categories
     encoded = categories[1:] if drop_first else categories
-    names = _told_apart(f"{column}_{value}" for value in encoded)
+    names = told_apart(f"{column}_{value}" for value in encoded)
     indicators = [
         named(column).eqNullSafe(value).cast("bigint").alias(name) for value, name in zip(encoded, names, strict=True)
     ]

@@ -1,15 +1,14 @@
 """Type inference for text columns, decided by every value and not by a sample."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.parsing import parse_as, parse_decimal, parse_integer
+from shelfcast.functions.parsing import parse_boolean, parse_decimal, parse_float, parse_integer
 from shelfcast.functions.values import name_at, named
 
-# The types that text can take, narrowest first, and their names in profile reports.
-TYPE_LABELS = {"bigint": "int64", "double": "float64", "string": "string"}
+# The types that text can take, narrowest first, and their names in reports.
+RANKED_TYPES = ("bigint", "double", "string")
+TYPE_LABELS = {"bigint": "int64", "double": "float64", "boolean": "bool", "string": "string"}
 
 
 def type_rank(text: Column) -> Column:
@@ -21,18 +20,27 @@ def type_rank(text: Column) -> Column:
 
 def narrowest_type(rank: Column) -> Column:
     """Aggregate: the narrowest type that holds values of all these ranks; text if there are none."""
-    return F.coalesce(name_at(list(TYPE_LABELS), F.max(rank)), F.lit("string"))
+    return F.coalesce(name_at(RANKED_TYPES, F.max(rank)), F.lit("string"))
+
 
+def infer_types(text: DataFrame, special_values: bool = False) -> dict[str, str]:
+    """The narrowest type of each column of an all-text table, found in one pass. A plain cast then converts it.
 
-def infer_types(text: DataFrame) -> dict[str, str]:
-    """The narrowest type of each column of an all-text table, found in one pass."""
-    ranks = [narrowest_type(type_rank(named(name))) for name in text.columns]
-    return dict(zip(text.columns, text.agg(*ranks).first(), strict=True))
+    With ``special_values``, infinities count as numbers and a column of true and false is boolean.
+    """
 
+    def type_of(value: Column) -> Column:
+        if not special_values:
+            return narrowest_type(type_rank(value))
+        return (
+            F.when(F.every(parse_integer(value).isNotNull()), "bigint")
+            .when(F.every(value.isNull() | parse_float(value).isNotNull()), "double")
+            .when(F.every(value.isNull() | parse_boolean(value).isNotNull()), "boolean")
+            .otherwise("string")
+        )
 
-def convert_columns(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Parse text columns into the given types. Unreadable values give null."""
-    return text.withColumns({name: parse_as(named(name), data_type) for name, data_type in types.items()})
+    types = [type_of(named(name)) for name in text.columns]
+    return dict(zip(text.columns, text.agg(*types).first(), strict=True)) if types else {}
 
 
 def label_types(df: DataFrame) -> DataFrame:

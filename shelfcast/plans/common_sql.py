@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable
 
-from shelfcast.retail import INVENTORY_FIELDS, MEAN_INPUTS, REQUEST_TYPES
+from shelfcast.retail import EXPORT_HEADINGS, INVENTORY_FIELDS, MEAN_INPUTS, REQUEST_TYPES
 
 STORE = "store_id"
 ITEM = "store_id, product_id"
 MISSING = "('', 'NA', 'N/A', 'NaN', 'null', 'NULL')"
+COMMON_MISSING = """('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', 'None', '<NA>',
+    '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"""
 CSV_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 
 CALENDAR = """isodow(sale_date) - 1 AS dayofweek, dayofyear(sale_date) AS dayofyear,
@@ -131,6 +133,30 @@ FROM (SELECT *, {_LINE_VALUES} FROM (
     FROM inventory_lines WHERE line_text <> '' AND line_text NOT LIKE 'Date,%'))"""
 ACCEPTED_LINES = f"SELECT {', '.join(INVENTORY_FIELDS)} FROM ({PARSED_LINES}) WHERE well_shaped AND bad_fields = ''"
 
+
+def _export_value(text: str, data_type: str) -> str:
+    if data_type != "date":
+        return parsed(text, data_type)
+    other_forms = r"\d\d?/\d\d?/\d{4}|\d{4}-\d\d?-\d\d?|\d{8}"
+    return f"""CASE WHEN regexp_full_match({text}, '{other_forms}')
+        THEN try_strptime({text}, ['%m/%d/%Y', '%Y-%m-%d', '%Y%m%d'])::DATE ELSE {parsed(text, "date")} END"""
+
+
+_EXPORT_TEXTS = ", ".join(f"f[list_position(h, '{heading}')] AS t_{name}" for name, heading in EXPORT_HEADINGS.items())
+_EXPORT_VALUES = ", ".join(
+    f"CASE WHEN t_{name} NOT IN {COMMON_MISSING} THEN {_export_value(f't_{name}', INVENTORY_FIELDS[name])} END AS {name}"
+    for name in EXPORT_HEADINGS
+)
+_EXPORT_READABLE = f"(coalesce(t_{{name}}, '') IN {COMMON_MISSING} OR {{name}} IS NOT NULL)"
+ACCEPTED_EXPORT_RECORDS = f"""
+SELECT {", ".join(EXPORT_HEADINGS)} FROM (SELECT *, {_EXPORT_VALUES} FROM (SELECT {_EXPORT_TEXTS} FROM (
+    SELECT *, first_value(f) OVER w AS h, row_number() OVER w AS record_no
+    FROM (SELECT *, {csv_fields("line_text")} AS f FROM inventory_lines WHERE line_text <> '')
+    WINDOW w AS (PARTITION BY file_name ORDER BY line_no, line_id))
+    WHERE record_no > 1 AND len(f) <= len(h) AND list_has_all(h, {list(EXPORT_HEADINGS.values())})
+        AND regexp_full_match(line_text, '{CSV_FIELD}(,{CSV_FIELD})*')))
+WHERE {each(_EXPORT_READABLE, EXPORT_HEADINGS, " AND ")}"""
+
 WHITE_SPACE = " \t\n\v\f\r"
 
 

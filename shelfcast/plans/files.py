@@ -1,28 +1,36 @@
 """Files in and out: CSV feeds, exports, published comparisons and saved charts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.execution import spread
+from shelfcast.functions.values import named
 from shelfcast.jobs.delivery import write_chart_series, write_comparison_csv
-from shelfcast.jobs.ingest import ingest_inventory, parse_inventory, sort_out
+from shelfcast.jobs.ingest import ingest_inventory, load_records, parse_inventory, sort_out
+from shelfcast.jobs.review import review_charts
 from shelfcast.operators.forecast_log import RUN, run_comparisons
-from shelfcast.operators.inference import label_types
+from shelfcast.operators.inference import TYPE_LABELS, label_types
 from shelfcast.operators.sales import daily_units
 from shelfcast.retail import DATE, MANIFEST_FIELDS, STORE
-from shelfcast.sources.archive import restore_documents, restore_lines
+from shelfcast.sources.archive import RECORD_END, restore_lines
 from shelfcast.sources.charts import figure_points
 from shelfcast.sources.csv_documents import document_types, parse_documents
-from shelfcast.sources.csv_files import csv_reload, csv_scan, csv_sink
+from shelfcast.sources.csv_files import csv_reload, csv_sink
+from shelfcast.sources.csv_records import document_records, inferred_table
+from shelfcast.sources.named_files import write_files
 from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.storage import qualified
 from shelfcast.sources.tables import load_table, publish_table
 from shelfcast.sources.versions import publishing
 
+CELL = "struct<column_name: string, data_type: string, number_value: double, text_value: string>"
+
 
 def inventory_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived inventory files, load them, and give the typed table that was written."""
     folder = scratch_folder(spark, "ingest")
     restore_lines(load_table(spark, data_dir, "inventory_lines"), f"{folder}/files")
-    return ingest_inventory(spark, f"{folder}/files", f"{folder}/inventory").accepted
+    return ingest_inventory(spark, f"{folder}/files", f"{folder}/inventory", RECORD_END).accepted
 
 
 def inventory_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +46,30 @@ def manifest_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_documents(files, "content", MANIFEST_FIELDS, ["file_id"])
 
 
+def _manifest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return document_records(spread(load_table(spark, data_dir, "manifest_files")), "file_id", "content")
+
+
 def manifest_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived passenger lists and read them as unknown files, inferring names and types."""
-    folder = f"{scratch_folder(spark, 'manifests')}/files"
-    restore_documents(load_table(spark, data_dir, "manifest_files"), folder)
-    return csv_scan(spark, folder)
+    """Every record of the passenger lists, read as unknown files: typed if accepted, else with its text and reason."""
+    about = ["file", "position", "reason", "text"]
+    table = inferred_table(_manifest_records(spark, data_dir), reserved=about)
+    return table.records.where(~F.col("is_header")).select(*about, "fields.*")
+
+
+def csv_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the loading job on the passenger lists, and give every cell of the table that it published."""
+    loaded = load_records(_manifest_records(spark, data_dir), scratch_folder(spark, "loaded"))
+    types, cells = dict(loaded.table.dtypes), []
+    for name, heading in loaded.headings.items():
+        number, text = (F.lit(None), named(name)) if types[name] == "string" else (named(name), F.lit(None))
+        cell = F.struct(F.lit(heading), F.lit(TYPE_LABELS[types[name]]), number, text)
+        cells.append(cell.cast(CELL))
+    return loaded.table.select(
+        F.col("source_file").alias("file_id"),
+        F.col("source_record").cast("bigint").alias("record_no"),
+        F.inline(F.array(*cells).cast(f"array<{CELL}>")),
+    )
 
 
 def manifest_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +106,12 @@ def chart_json_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of all saved charts, and one row for each chart that is missing, broken or empty."""
     points = figure_points(spread(load_table(spark, data_dir, "chart_files")), "content", ["chart_id"])
     return points.withColumnsRenamed({"x": DATE, "y": "units"})
+
+
+def saved_chart_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the archived charts to their paths, load each path, and score every series against the actuals."""
+    folder = qualified(spark, scratch_folder(spark, "saved-charts"))
+    path = F.concat(F.lit(f"{folder}/"), F.col("chart_id").cast("string"), F.lit(".json"))
+    charts = spread(load_table(spark, data_dir, "chart_files")).withColumn("path", path)
+    write_files(charts, "path", "content")
+    return review_charts(charts.select("chart_id", "path"), keys=["chart_id"])

@@ -2,13 +2,17 @@
 
 from shelfcast.plans.common_sql import (
     ACCEPTED_LINES,
+    COMMON_MISSING,
+    CSV_FIELD,
     MISSING,
     PARSED_LINES,
     STORE,
     csv_fields,
     daily_units,
     each,
+    mape,
     parsed,
+    rmse,
 )
 from shelfcast.retail import MANIFEST_FIELDS
 
@@ -51,6 +55,35 @@ SELECT file_id, column_no, column_name,
 FROM headers LEFT JOIN (SELECT * FROM cells WHERE record_no > 1) USING (file_id, width, column_no)
 GROUP BY ALL"""
 
+CSV_LOAD_JOB = rf"""
+WITH files AS (
+    SELECT file_id, list_filter({_RECORDS}, lambda r: trim(r, ' ') <> '') AS records FROM manifest_files
+    WHERE len(regexp_extract_all(content, '"')) % 2 = 0),
+accepted_files AS MATERIALIZED (
+    SELECT *, {csv_fields("records[1]")} AS h FROM files
+    WHERE list_bool_and(list_transform(records, lambda r: regexp_full_match(r, '{CSV_FIELD}(,{CSV_FIELD})*')))
+        AND len(list_distinct(h)) = len(h) AND NOT list_contains(h, '')),
+records AS (
+    SELECT *, {csv_fields("record")} AS f
+    FROM (SELECT file_id, h, unnest(records) AS record, generate_subscripts(records, 1) - 1 AS record_no
+        FROM accepted_files)),
+cells AS (
+    SELECT file_id, record_no, column_name, f[list_position(h, column_name)] AS text,
+        CASE WHEN text NOT IN {COMMON_MISSING} THEN text END AS cell
+    FROM records, (SELECT DISTINCT unnest(h) AS column_name FROM accepted_files)
+    WHERE record_no > 0 AND len(f) <= len(h)),
+types AS (
+    SELECT column_name, CASE WHEN count({parsed("cell", "bigint")}) = count(*) THEN 'int64'
+        WHEN bool_and(regexp_full_match(coalesce(cell, '0'), '(?i) *[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?) *'))
+            THEN 'float64'
+        WHEN bool_and(lower(cell) IN ('true', 'false')) THEN 'bool' ELSE 'string' END AS data_type
+    FROM cells GROUP BY ALL)
+SELECT file_id, record_no, column_name, data_type,
+    CASE data_type WHEN 'bool' THEN (lower(cell) = 'true')::DOUBLE WHEN 'string' THEN NULL
+        ELSE try_cast(cell AS DOUBLE) END AS number_value,
+    CASE WHEN data_type = 'string' THEN cell END AS text_value
+FROM cells JOIN types USING (column_name)"""
+
 PASSENGER_CSV_EXPORT = f"""
 SELECT * REPLACE (
     {each("CASE WHEN NOT isnan({name}) THEN {name} END AS {name}", ["age", "fare", "refund"])},
@@ -97,3 +130,18 @@ SELECT chart_id, 0, 0,
     CASE WHEN content IS NULL THEN 'not_found' WHEN json_type(data) = 'ARRAY' THEN 'empty' ELSE 'unreadable' END,
     NULL, NULL, NULL
 FROM charts ANTI JOIN points USING (chart_id)"""
+
+SAVED_CHART_REVIEW = f"""
+WITH loaded AS MATERIALIZED ({CHART_JSON_RELOAD}),
+days AS (
+    SELECT chart_id, series_no, sale_date, arg_min(units, point_no) AS units FROM loaded
+    WHERE sale_date IS NOT NULL AND isfinite(units) GROUP BY ALL),
+actuals AS (
+    SELECT chart_id, sale_date, units AS actual FROM days
+    JOIN (SELECT chart_id, min(series_no) AS series_no FROM loaded WHERE series_name = 'Actual Sales' GROUP BY ALL)
+    USING (chart_id, series_no))
+SELECT chart_id, series_no, status, series_name, count(sale_date) AS n_days, min(sale_date) AS first_date,
+    max(sale_date) AS last_date, count(actual) AS n_pairs, {rmse("actual", "units")} AS rmse,
+    {mape("actual", "units")} AS mape
+FROM (SELECT DISTINCT chart_id, series_no, status, series_name FROM loaded)
+LEFT JOIN days USING (chart_id, series_no) LEFT JOIN actuals USING (chart_id, sale_date) GROUP BY ALL"""

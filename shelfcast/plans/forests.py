@@ -1,48 +1,44 @@
 """Random forests: deployment, holdouts, cross-validation, forecasts, and backtests against the ARIMA."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.jobs.forecast import backtest_stores, backtest_total, deploy_forest, forecast_from_csv, forecast_next_day
-from shelfcast.operators.backtest import backtest_summary, input_ablation, rolling_origin
-from shelfcast.operators.evaluation import error_metrics
+from shelfcast.jobs.forecast import (
+    backtest_stores,
+    backtest_total,
+    deploy_forest,
+    forecast_from_csv,
+    forecast_from_records,
+    forecast_next_day,
+)
+from shelfcast.jobs.validation import OUTCOME, compare_inputs, cross_validate_stores, validate_item_forest
+from shelfcast.operators.backtest import MODELS, backtest_summary
 from shelfcast.operators.features import feature_table
-from shelfcast.operators.forest import feature_importance, forest_fit, forest_refit, predicted_rows
+from shelfcast.operators.forest import feature_importance, forest_fit, predicted_rows
 from shelfcast.operators.sales import daily_inputs, model_features
 from shelfcast.operators.sarima import HORIZON_DAYS
 from shelfcast.operators.series import holdout_split
 from shelfcast.operators.series_forest import forest_per_series, recursive_forecast
-from shelfcast.retail import DATE, FEATURES, HISTORY_FEATURES, ITEM, STORE, UNITS
-from shelfcast.sources.archive import restore_lines
-from shelfcast.sources.models import model_load, write_model
-from shelfcast.sources.scratch import checkpointed, scratch_folder, staged
-from shelfcast.sources.tables import load_table, write_table
-from shelfcast.sources.versions import publishing
-
-# The feature sets that the ablation compares.
-INPUT_VARIANTS = {
-    "all": FEATURES,
-    "no_demand_forecast": tuple(name for name in FEATURES if name != "demand_forecast"),
-    "history_only": HISTORY_FEATURES,
-}
-
-# A holdout row shows its actual units beside yesterday's, which are the forecast to beat.
-_OUTCOME = (UNITS, "lag_1", "prediction")
-
-
-def _write_with_metrics(predictions: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
-    written = write_table(predictions, f"{path}/predictions")
-    write_table(error_metrics(written, UNITS, "prediction", by), f"{path}/metrics")
-    return written
+from shelfcast.retail import DATE, FEATURES, HISTORY_FEATURES, STORE, UNITS
+from shelfcast.sources.archive import RECORD_END, archived_records, restore_lines
+from shelfcast.sources.models import model_load
+from shelfcast.sources.scratch import checkpointed, scratch_folder
+from shelfcast.sources.tables import load_table, published_table
 
 
 def forecast_job_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived inventory files, run the forecasting job on them and give its comparison."""
     folder = scratch_folder(spark, "forecast-job")
     restore_lines(load_table(spark, data_dir, "inventory_lines"), f"{folder}/files")
-    return forecast_from_csv(spark, f"{folder}/files", f"{folder}/outputs").comparison
+    return forecast_from_csv(spark, f"{folder}/files", f"{folder}/outputs", separator=RECORD_END).comparison
+
+
+def forecast_job_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the forecasting job on the archived CSV files, read by their headings, and give all days with forecasts."""
+    folder = scratch_folder(spark, "export-forecast")
+    outputs = forecast_from_records(archived_records(load_table(spark, data_dir, "inventory_lines")), folder)
+    holdout = outputs.comparison.select(DATE, F.lit(True).alias("is_holdout"), *MODELS)
+    return published_table(spark, folder, "days").join(holdout, DATE, "left").fillna({"is_holdout": False})
 
 
 def total_backtest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,42 +63,31 @@ def forest_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which features the chain's forest relies on. Training is repeatable, so this is the deployed forest."""
-    features = checkpointed(model_features(load_table(spark, data_dir, "store_inventory")))
-    return feature_importance(spark, forest_refit(features, UNITS, DATE))
+    """Deploy the chain's forest, and show which features the saved model relies on."""
+    folder = scratch_folder(spark, "model")
+    trained = deploy_forest(checkpointed(model_features(load_table(spark, data_dir, "store_inventory"))), folder)
+    return feature_importance(spark, None if trained is None else model_load(spark, folder))
 
 
 def forest_pooled_item_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's holdout as predicted by one forest, which is published with its errors."""
-    split = holdout_split(model_features(load_table(spark, data_dir, "store_inventory"), ITEM), DATE, ITEM)
-    split = staged(split, "item-sets")
-    model = forest_fit(split.where(~F.col("is_test")), FEATURES, UNITS)
-    with publishing(spark, scratch_folder(spark, "item-forest")) as path:
-        if model is not None:
-            write_model(model, path)
-        return _write_with_metrics(predicted_rows(model, split.where("is_test")).select(*ITEM, DATE, *_OUTCOME), path)
+    return validate_item_forest(load_table(spark, data_dir, "store_inventory"), scratch_folder(spark, "item-forest"))
 
 
 def forest_per_store_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's holdout as predicted by a forest of its own."""
     split = holdout_split(model_features(load_table(spark, data_dir, "store_inventory"), STORE), DATE, STORE)
-    return forest_per_series(split, FEATURES, UNITS, DATE, STORE).select(*STORE, DATE, "n_train", *_OUTCOME)
+    return forest_per_series(split, FEATURES, UNITS, DATE, STORE).select(*STORE, DATE, "n_train", *OUTCOME)
 
 
 def forest_rolling_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled store forest cross-validated over three 30-day periods, published with errors per fold."""
-    features = staged(model_features(load_table(spark, data_dir, "store_inventory"), STORE), "store-features")
-    folds = rolling_origin(features, FEATURES, UNITS, DATE).select("fold", *STORE, DATE, "n_train", *_OUTCOME)
-    with publishing(spark, scratch_folder(spark, "rolling-origin")) as path:
-        return _write_with_metrics(folds, path, ["fold"])
+    return cross_validate_stores(load_table(spark, data_dir, "store_inventory"), scratch_folder(spark, "folds"))
 
 
 def forest_input_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores' holdouts as predicted with and without same-day inputs, published with errors per variant."""
-    split = holdout_split(model_features(load_table(spark, data_dir, "store_inventory"), STORE), DATE, STORE)
-    variants = input_ablation(staged(split, "store-sets"), INPUT_VARIANTS, UNITS)
-    with publishing(spark, scratch_folder(spark, "ablation")) as path:
-        return _write_with_metrics(variants.select("variant", *STORE, DATE, *_OUTCOME), path, ["variant"])
+    return compare_inputs(load_table(spark, data_dir, "store_inventory"), scratch_folder(spark, "ablation"))
 
 
 def forest_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import named
+from shelfcast.jobs.prepare import Prepared, prepare_features, prepare_from_records
 from shelfcast.operators.daily import daily_mean, daily_mode, daily_sum_by_level, daily_table
-from shelfcast.operators.encoding import indicator_table, one_hot, one_hot_flags
-from shelfcast.operators.features import feature_table, history_features, next_day_features
+from shelfcast.operators.encoding import indicator_table, one_hot_flags
+from shelfcast.operators.features import history_features, next_day_features
 from shelfcast.operators.sales import daily_inputs, daily_units, model_features
 from shelfcast.operators.series import forward_fill, holdout_split, series_readiness, zero_fill
 from shelfcast.retail import DATE, FEATURES, ITEM, MEAN_INPUTS, PROMOTION, STORE, UNITS, WEATHER
-from shelfcast.sources.scratch import checkpointed, scratch_folder
+from shelfcast.sources.archive import archived_records
+from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import load_table, publish_table
 
 
@@ -19,17 +21,26 @@ def total_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_table(load_table(spark, data_dir, "store_inventory"), UNITS, MEAN_INPUTS, [WEATHER, PROMOTION], DATE)
 
 
+def _with_weather_flags(prepared: Prepared) -> DataFrame:
+    flags = F.array(*map(named, prepared.indicators)).cast("array<bigint>")
+    return prepared.features.select(DATE, UNITS, *FEATURES, flags.alias("weather_flags"))
+
+
 def total_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's daily model features with the day's weather encoded.
 
     The written table has one named column per weather indicator; the result lists them as ``weather_flags``.
     """
-    daily = checkpointed(total_daily_table(spark, data_dir))
-    encoded = one_hot(daily, WEATHER)
-    indicators = [named(name) for name in encoded.columns if name not in daily.columns]
-    features = feature_table(encoded, UNITS, DATE).select(DATE, UNITS, *FEATURES, *indicators)
-    written = publish_table(features, scratch_folder(spark, "total-features"))
-    return written.select(DATE, UNITS, *FEATURES, F.array(*indicators).cast("array<bigint>").alias("weather_flags"))
+    inventory = load_table(spark, data_dir, "store_inventory")
+    return _with_weather_flags(prepare_features(inventory, scratch_folder(spark, "total-features")))
+
+
+def preparation_job_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain's feature table from the archived CSV files, read as exports by their headings."""
+    records = archived_records(load_table(spark, data_dir, "inventory_lines"))
+    prepared = prepare_from_records(records, scratch_folder(spark, "export-features"))
+    names = F.lit([f"{WEATHER}_{weather}" for weather in prepared.indicators.values()]).cast("array<string>")
+    return _with_weather_flags(prepared).withColumn("weather_names", names)
 
 
 def store_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:

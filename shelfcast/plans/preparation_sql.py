@@ -1,6 +1,7 @@
 """DuckDB statements of the daily series and feature tables."""
 
 from shelfcast.plans.common_sql import (
+    ACCEPTED_EXPORT_RECORDS,
     CALENDAR,
     CHAIN_FEATURES,
     CHAIN_ROWS,
@@ -21,6 +22,12 @@ listed AS (SELECT *, (SELECT list_sort(list_distinct(list(weather)))[2:] FROM da
 SELECT f.*, list_transform(categories, lambda c: (c IS NOT DISTINCT FROM weather)::BIGINT) AS weather_flags
 FROM ({CHAIN_FEATURES}) f JOIN listed USING (sale_date)"""
 
+PREPARATION_JOB_FROM_EXPORT = f"""
+WITH store_inventory AS MATERIALIZED ({ACCEPTED_EXPORT_RECORDS})
+SELECT *, (SELECT list_sort(list_distinct(list('weather_condition_' || weather_condition)))[2:]
+    FROM ({TOTAL_DAILY_TABLE})) AS weather_names
+FROM ({TOTAL_FEATURE_TABLE})"""
+
 STORE_DAILY_TABLE = filled_days(STORE)
 
 STORE_FEATURE_TABLE = features(STORE)

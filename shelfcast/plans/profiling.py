@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.execution import spread
 from shelfcast.functions.values import all_known, finite
 from shelfcast.jobs.incremental import RunningDistinctCounts
-from shelfcast.jobs.profile import SURVIVAL_CHARTS, profile_csv_folder, profile_tables, scatter_charts
+from shelfcast.jobs.profile import SURVIVAL_CHARTS, profile_records, profile_tables, scatter_charts
 from shelfcast.operators.correlation import correlation_matrix
 from shelfcast.operators.frequencies import discrete_histogram, two_way_counts, value_counts
 from shelfcast.operators.preview import head_rows, sample_per_group
 from shelfcast.operators.profile import STATISTICS, describe_numeric, distinct_counts, null_counts, table_info
 from shelfcast.operators.sketches import frequent_values
 from shelfcast.retail import ITEM, MANIFEST_FIELDS, MEASURES, STORE, UNITS, WEATHER
-from shelfcast.sources.archive import restore_documents
+from shelfcast.sources.csv_records import document_records, fixed_layout
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import load_table
 
@@ -109,8 +110,7 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_job_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived passenger lists, run the profiling job on them and give its column profile."""
+    """Run the profiling job on the archived passenger lists and give its column profile."""
+    records = document_records(spread(load_table(spark, data_dir, "manifest_files")), "file_id", "content")
     folder = scratch_folder(spark, "profile-job")
-    restore_documents(load_table(spark, data_dir, "manifest_files"), f"{folder}/files")
-    report = profile_csv_folder(spark, f"{folder}/files", f"{folder}/report", SURVIVAL_CHARTS, list(MANIFEST_FIELDS))
-    return report["columns"]
+    return profile_records(records, folder, SURVIVAL_CHARTS, fixed_layout(list(MANIFEST_FIELDS)))["columns"]

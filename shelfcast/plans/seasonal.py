@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.jobs.forecast import forecast_items
 from shelfcast.operators.sales import daily_units
-from shelfcast.operators.sarima import SarimaSettings, forecast_rows, sarima_fit, sarima_forecast, sarima_models
-from shelfcast.retail import DATE, ITEM, STORE, UNITS
+from shelfcast.operators.sarima import SarimaSettings, sarima_fit, sarima_forecast
+from shelfcast.retail import DATE, STORE, UNITS
 from shelfcast.sources.scratch import checkpointed, scratch_folder
-from shelfcast.sources.tables import load_table, publish_table, write_table
-from shelfcast.sources.versions import publishing
+from shelfcast.sources.tables import load_table, publish_table
 
 # The coefficients with which stores are forecast when none have been fitted.
 STANDARD_COEFFICIENTS = {"ar": 0.2, "ma": -0.7, "sar": 0.1, "sma": -0.8}
@@ -22,7 +22,7 @@ def sarima_fixed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def sarima_store_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's least-squares coefficients, published as a table that ``sarima_forecast`` can reuse."""
     fits = sarima_fit(daily_units(load_table(spark, data_dir, "store_inventory"), STORE), UNITS, DATE, STORE)
-    return publish_table(fits, scratch_folder(spark, "store-coefficients")).drop("log_likelihood")
+    return publish_table(fits, scratch_folder(spark, "store-coefficients")).drop("log_likelihood", "converged")
 
 
 def sarima_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +40,5 @@ def sarima_likelihood_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sarima_item_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every item with missing days as 0, and publish its next 30 days by store, product and date."""
-    daily = daily_units(load_table(spark, data_dir, "store_inventory"), ITEM)
-    fitted = sarima_models(daily, UNITS, DATE, ITEM, settings=SarimaSettings(on_gap="zero"))
-    with publishing(spark, scratch_folder(spark, "item-forecasts")) as path:
-        models = write_table(fitted, f"{path}/models")
-        write_table(forecast_rows(models, DATE, ITEM), f"{path}/forecasts")
-    return models.drop("log_likelihood")
+    models = forecast_items(load_table(spark, data_dir, "store_inventory"), scratch_folder(spark, "item-forecasts"))
+    return models.drop("log_likelihood", "converged")

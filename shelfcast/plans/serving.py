@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from shelfcast.execution import map_concurrently, spread
 from shelfcast.jobs.forecast import deploy_forest
 from shelfcast.jobs.score import check_requests, compare_answers, score_batch, valid_requests
-from shelfcast.operators.sales import model_features
+from shelfcast.operators.audit import TRUE_FEATURES, audit_requests
+from shelfcast.operators.sales import daily_units, model_features
 from shelfcast.operators.scoring import decode_forms, limit_violations, training_range_report, validate_features
 from shelfcast.operators.series import holdout_split
-from shelfcast.retail import DATE, FEATURES, FORM_LIMITS, FORM_NAMES, REQUEST_TYPES
+from shelfcast.retail import DATE, FEATURES, FORM_LIMITS, FORM_NAMES, REQUEST_TYPES, UNITS
 from shelfcast.sources.batches import arrival_batches
 from shelfcast.sources.models import model_load
 from shelfcast.sources.scratch import checkpointed, scratch_folder, staged
@@ -51,6 +52,13 @@ def request_training_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_range_report(requests, model_features(load_table(spark, data_dir, "store_inventory")), FEATURES)
 
 
+def request_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each valid request, whether its calendar values fit together and how far its lags are from the truth."""
+    history = daily_units(load_table(spark, data_dir, "store_inventory"))
+    audited = audit_requests(valid_requests(load_table(spark, data_dir, "score_requests")), history, UNITS, DATE)
+    return audited.select("request_id", DATE, "calendar_agrees", *TRUE_FEATURES, "max_lag_error")
+
+
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy the chain's forest and answer every delivered request with whole units or an error."""
     requests = spread(load_table(spark, data_dir, "score_requests").select("request_id", *FEATURES))

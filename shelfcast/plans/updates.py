@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.incremental import CurrentForecasts, DailyTable, LagFeatureTable, RunningProfile
 from shelfcast.retail import MEASURES, STORE
+from shelfcast.sources.archive import RECORD_END
 from shelfcast.sources.batches import arrival_batches, split_at
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import load_table
@@ -57,7 +58,7 @@ def profile_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_csv_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's daily series after the archived CSV lines have landed as files."""
-    totals = CsvDailyTotals(spark, scratch_folder(spark, "csv-totals"))
+    totals = CsvDailyTotals(spark, scratch_folder(spark, "csv-totals"), RECORD_END)
     return totals.replay(arrival_batches(load_table(spark, data_dir, "inventory_lines"), "line_id"))
 
 

@@ -79,6 +79,7 @@ EXPORT_HEADINGS = {
     DATE: DATE_HEADING,
     UNITS: "Units Sold",
     **{name: FORM_NAMES[name] for name in (*MEAN_INPUTS, PROMOTION)},
+    WEATHER: "Weather Condition",
 }
 
 # Fields of a passenger list in file order.

@@ -1,30 +1,23 @@
-"""Restore feed files that were archived in tables, so that the file jobs can process them again."""
+"""Files that were archived line by line in a table, made ready for the file jobs to process them again."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfcast.execution import spread_by
+from shelfcast.execution import spread
+from shelfcast.sources.csv_records import line_records
 
-# A task numbers its files with three digits, so their names sort correctly for up to a thousand.
-IDS_PER_SUBFOLDER = 50
+# An archived record may hold line breaks of its own, so restored records end in a mark that text does not hold.
+RECORD_END = "\N{RECORD SEPARATOR}\U0010ffff\n"
 
 
-def restore_lines(lines: DataFrame, folder: str) -> None:
+def restore_lines(lines: DataFrame, folder: str, separator: str = RECORD_END) -> None:
     """Add ``line_text`` to a folder as text files, below one subfolder per ``file_name``.
 
     There is no shuffle: a file whose lines lie in several tasks comes back in several parts.
     """
     ordered = lines.sortWithinPartitions("file_name", "line_no").select("file_name", "line_text")
-    ordered.write.mode("append").partitionBy("file_name").text(folder, lineSep="\r\n")
-
-
-def restore_documents(files: DataFrame, folder: str) -> None:
-    """Write each non-empty ``content`` as a file below a new folder. Subfolder and name sort by ``file_id``."""
-    # The text writer ends every row with a line feed, which takes the place of the file's last one.
-    body = F.regexp_replace("content", r"\n\z", "")
-    has_crlf = F.substring_index("content", "\n", 1).endswith("\r")
-    text = F.when(has_crlf & ~F.col("content").endswith("\r\n"), F.concat(body, F.lit("\r"))).otherwise(body)
-    grouped = files.where(F.col("content") != "").withColumn("id_group", F.floor(F.col("file_id") / IDS_PER_SUBFOLDER))
-    ordered = spread_by(grouped, ["id_group"]).sortWithinPartitions("id_group", "file_id")
-    writer = ordered.select("id_group", text.alias("content")).write.option("maxRecordsPerFile", 1)
-    writer.partitionBy("id_group").text(folder)
+    ordered.write.mode("append").partitionBy("file_name").text(folder, lineSep=separator)
+
+
+def archived_records(lines: DataFrame) -> DataFrame:
+    """The lines as the records of headered files, without restoring those."""
+    return line_records(spread(lines), "file_name", ["line_no", "line_id"], "line_text")

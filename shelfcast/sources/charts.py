@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.execution import with_columns_once
 from shelfcast.functions.parsing import parse_date
+from shelfcast.sources.named_files import file_content
 from shelfcast.sources.tables import schema_of
 
 SERIES_FIELDS = {"series_name": "string", "x": "array<date>", "y": "array<double>"}
 
-_FIGURE = "struct<data: array<struct<name: string, x: array<string>, y: array<double>>>>"
+# Declared as strings, names and dates would also accept objects and lists, as their JSON text.
+_FIGURE = "struct<data: array<struct<name: variant, x: array<variant>, y: array<double>>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -36,9 +38,18 @@ def series_json_scan(spark: SparkSession, path: str, keys: Mapping[str, str] | N
 
 
 def _parse_figure(content: Column) -> Column:
-    # from_json ignores text after the first value. Inside an envelope such text is an error.
-    envelope = F.concat(F.lit('{"figures":['), content, F.lit('],"complete":true}'))
-    return F.from_json(envelope, f"figures array<{_FIGURE}>, complete boolean, error string", _STRICT_JSON)
+    """Spark ignores text after a JSON value. Only a single value fits both into an object and into a list."""
+    in_object = F.concat(F.lit('{"figure":'), content, F.lit(',"complete":true}'))
+    parsed = F.from_json(in_object, f"figure {_FIGURE}, complete boolean, error string", _STRICT_JSON)
+    return F.when(F.json_array_length(F.concat(F.lit("["), content, F.lit(",0]"))) == 2, parsed)
+
+
+def _is_text(value: Column) -> Column:
+    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+
+
+def _is_series(series: Column) -> Column:
+    return series.isNotNull() & _is_text(series["name"]) & (series["x"].isNull() | F.forall(series["x"], _is_text))
 
 
 def figure_points(files: DataFrame, content: str, keys: Sequence[str]) -> DataFrame:
@@ -49,8 +60,8 @@ def figure_points(files: DataFrame, content: str, keys: Sequence[str]) -> DataFr
     """
     parsed = with_columns_once(files, {"_file": _parse_figure(F.col(content))})
     file = F.col("_file")
-    data = F.get(file["figures"], 0)["data"]
-    readable = file["complete"] & file["error"].isNull() & (F.size(file["figures"]) == 1) & F.forall(data, F.isnotnull)
+    data = file["figure"]["data"]
+    readable = file["complete"] & file["error"].isNull() & F.forall(data, _is_series)
     has_points = F.exists(data, lambda series: F.greatest(F.size(series["x"]), F.size(series["y"])) > 0)
     status = (
         F.when(F.col(content).isNull(), "not_found")
@@ -69,7 +80,14 @@ def figure_points(files: DataFrame, content: str, keys: Sequence[str]) -> DataFr
         F.coalesce(F.col("_series_index") + 1, F.lit(0)).cast("bigint").alias("series_no"),
         F.coalesce(F.col("_point_index") + 1, F.lit(0)).cast("bigint").alias("point_no"),
         "status",
-        F.col("_series.name").alias("series_name"),
-        parse_date(F.substring("_point.x", 1, len("yyyy-MM-dd"))).alias("x"),
+        F.col("_series.name").cast("string").alias("series_name"),
+        parse_date(F.substring(F.col("_point.x").cast("string"), 1, len("yyyy-MM-dd"))).alias("x"),
         "_point.y",
     )
+
+
+def load_figures(paths: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """``figure_points`` of the file at each row's ``path``. A path without a file is ``not_found``."""
+    files = paths.withColumn("_bytes", file_content(F.col(path)))
+    text = F.coalesce(F.try_validate_utf8(F.col("_bytes").cast("string")), F.lit(""))
+    return figure_points(files.select(*keys, F.when(F.col("_bytes").isNotNull(), text).alias("_text")), "_text", keys)

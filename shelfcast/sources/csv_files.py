@@ -1,17 +1,12 @@
-"""Headered CSV files, read and written with Spark's CSV source."""
-
-from collections.abc import Mapping, Sequence
+"""Headered CSV files in folders."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from shelfcast.functions.csv_text import DIALECT
-from shelfcast.functions.parsing import null_if_missing
-from shelfcast.functions.values import named, present
-from shelfcast.operators.inference import convert_columns, infer_types
-
-POSITION = "_position"
+from shelfcast.functions.values import present
+from shelfcast.sources.csv_records import CsvOptions, CsvTable, document_records, inferred_table, line_records
 
 # Spark's default timestamp formats would cut off microseconds.
 _WRITTEN_FORM = {
@@ -26,39 +21,23 @@ _WRITTEN_FORM = {
 RECORDS_PER_FILE = 1_000_000
 
 
-def csv_text_scan(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, multi_line: bool = True
-) -> DataFrame:
-    """The fields of CSV files as text, with missing values as null.
+def file_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The records of a CSV file, or of all files in a folder and its subfolders, as ``csv_records`` takes them.
 
-    ``columns`` names the fields by position; by default the header does. Records of another width
-    are left out. The extra column ``POSITION`` sorts rows by partition folder, file and record.
-    With ``multi_line=False`` no field may span lines, and large files are split over tasks.
+    Each file is read whole by one task. With ``multi_line=False`` no field may span lines, and files of any
+    size are split over tasks.
     """
-    options = {**DIALECT, "header": True, "multiLine": multi_line}
-    if columns is None:
-        # A recursive lookup gives the header alone, without the names of partition folders.
-        columns = spark.read.options(**options, recursiveFileLookup=True).csv(path).columns
-    declared = StructType([StructField(name, StringType()) for name in columns])
-    # With column pruning the reader would not notice a record of the wrong width.
-    raw = spark.read.options(**options, mode="DROPMALFORMED", columnPruning=False).csv(path, schema=declared)
-    folders = [named(name) for name in raw.columns if name not in declared.names]
-    position = F.struct(
-        *folders, "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("record")
-    )
-    return raw.select(*[null_if_missing(named(name)).alias(name) for name in columns], position.alias(POSITION))
+    source = spark.read.text(path, wholetext=multi_line, recursiveFileLookup=True)
+    if multi_line:
+        return document_records(source.select("_metadata.file_path", "value"), "file_path", "value")
+    lines = source.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    return line_records(numbered, "file_path", ["file_block_start", "line"], "value")
 
 
-def csv_scan(
-    spark: SparkSession, path: str, fields: Mapping[str, str] | None = None, multi_line: bool = True
-) -> DataFrame:
-    """CSV files from any sender as a typed table.
-
-    ``fields`` declares names and types by position, and an unreadable value gives null. Without it,
-    names come from the header and types are inferred from all records, which costs one more pass.
-    """
-    text = csv_text_scan(spark, path, fields and list(fields), multi_line).drop(POSITION)
-    return convert_columns(text, fields or infer_types(text))
+def csv_scan(spark: SparkSession, path: str, options: CsvOptions = CsvOptions(), multi_line: bool = True) -> CsvTable:
+    """CSV files from any sender as one table, with names from their headers and types from all their records."""
+    return inferred_table(file_records(spark, path, multi_line), options)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:

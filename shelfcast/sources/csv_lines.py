@@ -14,14 +14,15 @@ from shelfcast.functions.csv_text import field_texts, has_width
 from shelfcast.functions.parsing import is_given, parse_field
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``source_file`` and ``line_text`` for each LF or CRLF line of the files below a folder."""
-    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-    line = F.col("value")
-    return lines.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
-    )
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, separator: str | None = None) -> DataFrame:
+    """``source_file`` and ``line_text`` for each line of the files below a folder.
+
+    Lines end in ``separator``, or by default in LF or CRLF.
+    """
+    lines, line = reader.text(folder, lineSep=separator or "\n", recursiveFileLookup=True), F.col("value")
+    if separator is None:
+        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.select(F.col("_metadata.file_path").alias("source_file"), line.alias("line_text"))
 
 
 def parse_lines(lines: DataFrame, fields: Mapping[str, str], header_start: str) -> DataFrame:

@@ -9,15 +9,13 @@ from shelfcast.sources.storage import create_transient_folder
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="shelfcast-")
+    context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        if folder is None and context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        parent = folder or f"file:{tempfile.gettempdir()}"
+        context.setCheckpointDir(create_transient_folder(spark, parent, "shelfcast-checkpoints"))
+    return folder or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -1,6 +1,7 @@
 """Small-file access through Hadoop's file system API, so any path that Spark can read works."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -10,20 +11,22 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def _matches(spark: SparkSession, pattern: str):
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files and folders whose path matches a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    return file_system.globStatus(location) or []
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted names of the files and folders whose path matches a glob pattern."""
-    return [status.getPath().getName() for status in _matches(spark, pattern)]
+def name_probe(spark: SparkSession, folder: str) -> Callable[[str], bool]:
+    """A test of whether a name exists in a folder, which never lists the folder."""
+    file_system, location = _locate(spark, folder)
+    return lambda name: file_system.exists(location.suffix(f"/{name}"))
 
 
-def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
-    """The last of ``matching_names``, without fetching all the others from the JVM."""
-    matches = _matches(spark, pattern)
-    return matches[-1].getPath().getName() if matches else None
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as an absolute one that names its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

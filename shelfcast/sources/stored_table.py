@@ -26,17 +26,27 @@ def _period_of(path: str) -> str:
 class StoredTable:
     """A table that is updated by rewriting only the periods that a batch touches.
 
-    ``period`` labels each row with a calendar period, such as its month; without it the table is
-    rewritten whole. A commit names its batch and lists the current folders of every period, so a
-    batch that is sent again is skipped, and a stop before the commit changes nothing for readers.
+    ``period`` labels each row with a calendar period, such as its month, or with one of a fixed number
+    of buckets; without it the table is rewritten whole.
+
+    A commit names its batch and lists the current folders of every period, so a batch that is sent
+    again is skipped, and a stop before the commit changes nothing for readers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: Column | None = None):
+    def __init__(self, spark: SparkSession, folder: str, period: Column | None = None, layout: dict | None = None):
         self._spark = spark
         self._folder = folder
+        self._layout = layout or {}
         self._has_periods = period is not None
         self._period = F.lit(_UNDATED) if period is None else F.coalesce(period.cast("string"), F.lit(_UNDATED))
 
+    @classmethod
+    def bucketed(cls, spark: SparkSession, folder: str, keys: Sequence[str], buckets: int) -> "StoredTable":
+        """A table whose periods are hash buckets of ``keys``. An existing table keeps its number of buckets."""
+        history = History(spark, folder)
+        buckets = history.latest()["buckets"] if history else buckets
+        return cls(spark, folder, F.pmod(F.xxhash64(*keys), F.lit(buckets)), {"buckets": buckets})
+
     def exists(self) -> bool:
         """Whether any batch has been applied."""
         return bool(History(self._spark, self._folder))
@@ -45,8 +55,12 @@ class StoredTable:
         """Whether this batch has been applied."""
         return str(batch) in History(self._spark, self._folder)
 
+    def last_batch(self) -> str:
+        """The batch that was applied last."""
+        return History(self._spark, self._folder).latest()["batch"]
+
     def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that rows fall in. Their number is bounded by the calendar."""
+        """The periods that rows fall in. Their number is bounded by the calendar or the buckets."""
         if not self._has_periods:
             return {_UNDATED}
         return {period for (period,) in rows.select(self._period).distinct().collect()}
@@ -110,7 +124,10 @@ class StoredTable:
     def _commit(self, history: History, batch: int | str, rows: DataFrame, kept_paths: Sequence[str]) -> None:
         """Write rows as a new version, and make them and the kept folders the table's content."""
         version = new_version()
-        rows.withColumn(_PERIOD, self._period).write.parquet(f"{self._folder}/{version}", partitionBy=_PERIOD)
+        labelled = rows.withColumn(_PERIOD, self._period)
+        # Otherwise every task would write a file for every period. A large period is still split over tasks.
+        balanced = labelled.hint("rebalance", _PERIOD) if self._has_periods else labelled
+        balanced.write.parquet(f"{self._folder}/{version}", partitionBy=_PERIOD)
         written = storage.matching_names(self._spark, f"{self._folder}/{version}/{_PERIOD}=*")
         paths = [*kept_paths, *[f"{version}/{name}" for name in written]]
-        history.commit(str(batch), {"schema": rows.schema.jsonValue(), "paths": paths})
+        history.commit({"batch": str(batch), "schema": rows.schema.jsonValue(), "paths": paths, **self._layout})

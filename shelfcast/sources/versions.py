@@ -10,14 +10,12 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
 from shelfcast.sources import storage
 
-_DIGITS = 10
-
 
 class NothingPublishedError(FileNotFoundError):
     """The folder holds no finished result."""
@@ -27,39 +25,61 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer committed to the folder while this one was working."""
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _batch_name(batch: str) -> str:
+    return sha256(batch.encode()).hexdigest()
+
+
 class History:
-    """The commits of a folder, which are named ``<number>-<label>.json`` and list its current ``paths``."""
+    """The commits of a folder, which are numbered from 1 and list its current ``paths``.
+
+    Nothing is listed, so the cost hardly grows with history: the newest commit is found by probing numbers.
+    A commit may name its batch. The next commit first leaves a mark for that batch under ``batches/``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._commits = f"{folder}/commits"
+        self._exists = storage.name_probe(spark, folder)
         self._newest = self._find_newest()
+        path = f"{folder}/commits/{_commit_name(self._newest)}"
+        self._record = json.loads(storage.read_text(spark, path)) if self._newest else {}
+
+    def _has_commit(self, number: int) -> bool:
+        return self._exists(f"commits/{_commit_name(number)}")
 
-    def _find_newest(self) -> str | None:
-        return storage.last_matching_name(self._spark, f"{self._commits}/*.json")
+    def _find_newest(self) -> int:
+        newest, stride = 0, 1
+        while self._has_commit(newest + stride):
+            newest, stride = newest + stride, 2 * stride
+        while stride := stride // 2:
+            newest += stride * self._has_commit(newest + stride)
+        return newest
 
     def __bool__(self) -> bool:
-        return self._newest is not None
+        return self._newest > 0
 
-    def __contains__(self, label: str) -> bool:
-        pattern = f"{self._commits}/{'?' * _DIGITS}-{quote(label, safe='')}.json"
-        return bool(storage.matching_names(self._spark, pattern))
+    def __contains__(self, batch: str) -> bool:
+        return batch == self._record.get("batch") or self._exists(f"batches/{_batch_name(batch)}")
 
     def latest(self) -> dict:
         """The record that was newest when this object was made."""
-        if self._newest is None:
+        if not self:
             raise NothingPublishedError(f"Nothing has been published in {self._folder}")
-        return json.loads(storage.read_text(self._spark, f"{self._commits}/{self._newest}"))
+        return self._record
 
-    def commit(self, label: str, record: dict) -> None:
+    def commit(self, record: dict) -> None:
         """Make ``record`` the newest one, unless another has been added in the meantime."""
-        if self._find_newest() != self._newest:
+        if self._has_commit(self._newest + 1):
             raise ConcurrentWriteError(f"{self._folder} was changed by another writer")
-        number = int(self._newest[:_DIGITS]) + 1 if self._newest else 1
-        name = f"{number:0{_DIGITS}d}-{quote(label, safe='')}.json"
-        storage.create_text(self._spark, self._commits, name, json.dumps(record))
-        self._newest = name
+        batch = self._record.get("batch")
+        if batch is not None and not self._exists(f"batches/{_batch_name(batch)}"):
+            storage.create_text(self._spark, f"{self._folder}/batches", _batch_name(batch), batch)
+        storage.create_text(self._spark, f"{self._folder}/commits", _commit_name(self._newest + 1), json.dumps(record))
+        self._newest, self._record = self._newest + 1, record
 
 
 def new_version() -> str:
@@ -73,7 +93,7 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     history = History(spark, folder)
     version = new_version()
     yield f"{folder}/{version}"
-    history.commit("published", {"paths": [version]})
+    history.commit({"paths": [version]})
 
 
 def published(spark: SparkSession, folder: str) -> str:

@@ -1,15 +1,17 @@
 """Streaming jobs on arriving inventory rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.execution import cached
+from shelfcast.functions.dates import month_label, month_start
 from shelfcast.functions.values import all_known, list_mean, total
-from shelfcast.jobs.incremental import DailyTable, monthly_table
+from shelfcast.jobs.incremental import ITEM_BUCKETS, DailyTable, monthly_table
 from shelfcast.jobs.ingest import parse_inventory, sort_out
 from shelfcast.operators.evaluation import error_metrics
 from shelfcast.operators.features import LAGS, LOOKBACK_ROWS, TRAILING_MEAN, TRAILING_ROWS
-from shelfcast.operators.forecast_log import scored_forecasts, usable_forecasts
+from shelfcast.operators.forecast_log import usable_forecasts
 from shelfcast.operators.sales import daily_units
 from shelfcast.retail import DATE, INVENTORY_FIELDS, ITEM, STORE, UNITS
 from shelfcast.sources.archive import restore_lines
@@ -24,18 +26,22 @@ CUT_OFF_DAYS = 7
 
 
 class CsvDailyTotals(MergingStream):
-    """Keeps the chain's daily series current while inventory CSV files land, and quarantines bad lines."""
+    """Keeps the chain's daily series current while inventory CSV files land, and quarantines bad lines.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Records end in ``separator``, or by default in LF or CRLF.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, separator: str | None = None):
         super().__init__(spark, folder)
+        self._separator = separator
         self.daily = DailyTable(spark, f"{folder}/daily")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", F.col("rejected_on"))
 
-    def source(self, inbox: str) -> DataFrame:
-        return parse_inventory(read_lines(self.spark.readStream, inbox))
+    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return parse_inventory(read_lines(reader, inbox, self._separator))
 
     def deliver(self, rows: DataFrame, inbox: str) -> None:
-        restore_lines(rows, inbox)
+        restore_lines(rows, inbox, self._separator or "\r\n")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -81,23 +87,29 @@ class ItemLagState(MergingStream):
     """Keeps the lags and trailing mean that each item's next day will need.
 
     An item's state is its latest daily sums, as many as the longest lag. A date that has dropped out
-    of them can never return, so this small state is exact for rows that come in any order.
+    of them can never return, so this small state is exact for rows that come in any order. A batch
+    recomputes only its own items, and reads and rewrites only the buckets that hold them.
     """
 
     schema = schema_of({name: INVENTORY_FIELDS[name] for name in (*ITEM, DATE, UNITS)})
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = ITEM_BUCKETS):
         super().__init__(spark, folder)
-        self.items = StoredTable(spark, f"{folder}/items")
+        self.items = StoredTable.bucketed(spark, f"{folder}/items", ITEM, buckets)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.items.merge(batch, daily_units(rows, ITEM), self._combine)
+        self.items.merge(batch, self._states(daily_units(rows, ITEM)), self._combine)
+
+    @classmethod
+    def _combine(cls, stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        if stored is None:
+            return new
+        changed, unchanged = (stored.join(new, list(ITEM), how) for how in ("left_semi", "left_anti"))
+        days = changed.unionByName(new).repartition(*ITEM).select(*ITEM, F.inline("recent"))
+        return cls._states(daily_units(days, ITEM)).unionByName(unchanged)
 
     @staticmethod
-    def _combine(stored: DataFrame | None, days: DataFrame) -> DataFrame:
-        if stored is not None:
-            both = days.unionByName(stored.select(*ITEM, F.inline("recent")))
-            days = daily_units(both.repartition(*ITEM), ITEM)
+    def _states(days: DataFrame) -> DataFrame:
         latest_first = F.sort_array(F.collect_list(F.struct(DATE, UNITS)), asc=False)
         items = days.groupBy(*ITEM).agg(F.slice(latest_first, 1, LOOKBACK_ROWS).alias("recent"))
         units = F.col("recent")[UNITS]
@@ -119,25 +131,34 @@ class ForecastScores(MergingStream):
     A batch updates the daily actuals, and the runs that cover a changed day are scored afresh.
     Taking a day's old error out of a running sum instead would leave rounding noise behind, which
     is large after a day whose actual was 0.
+
+    The log is read once, on the first batch, and stored by month. Scores are stored by the month in
+    which their run starts. So a batch reads and rewrites only the months of the runs that it changes.
     """
 
     schema = schema_of({name: INVENTORY_FIELDS[name] for name in (*STORE, DATE, UNITS)})
 
     def __init__(self, spark: SparkSession, folder: str, log: DataFrame):
         super().__init__(spark, folder)
-        self._forecasts = usable_forecasts(log)
+        self._log = log
+        self.forecasts = monthly_table(spark, f"{folder}/forecasts")
         self.actuals = monthly_table(spark, f"{folder}/actuals")
-        self.scores = StoredTable(spark, f"{folder}/scores")
+        self.scores = StoredTable(spark, f"{folder}/scores", month_label(F.array_min("run_months")))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         day, run = [*STORE, DATE], ["run_id", "model"]
+        logged = usable_forecasts(self._log).select(*run, *day, "forecast").distinct()
+        run_months = F.collect_set(month_start(F.col(DATE))).over(Window.partitionBy(*run))
+        self.forecasts.append("log", logged.withColumn("run_months", run_months))
+
         changed_days = checkpointed(daily_units(rows, STORE))
         self.actuals.add(batch, changed_days, day)
-        changed_runs = self._forecasts.join(changed_days, day, "left_semi").select(*run).distinct()
-        forecasts = checkpointed(self._forecasts.join(changed_runs, run, "left_semi"))
-        actuals = self.actuals.read(self.actuals.periods_of(forecasts))
-        scores = error_metrics(scored_forecasts(forecasts, actuals), UNITS, "forecast", run)
-        self.scores.upsert(batch, scores.select(*run, "n", "rmse", "mape"), run)
+        nearby = self.forecasts.read(self.forecasts.periods_of(changed_days))
+        changed_runs = checkpointed(nearby.join(changed_days, day, "left_semi").select(*run, "run_months").distinct())
+        months = self.forecasts.periods_of(changed_runs.select(F.explode("run_months").alias(DATE)))
+        pairs = self.forecasts.read(months).join(changed_runs, run, "left_semi").join(self.actuals.read(months), day)
+        scores = error_metrics(pairs, UNITS, "forecast", [*run, "run_months"])
+        self.scores.upsert(batch, scores.select(*run, "n", "rmse", "mape", "run_months"), run)
 
     def read(self) -> DataFrame:
-        return self.scores.read()
+        return self.scores.read().drop("run_months")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from shelfcast.functions.dates import hour_start
 from shelfcast.operators.scoring import STATUSES, score_requests, validate_features
@@ -55,8 +55,8 @@ class HourlyRequestCounts(MergingStream):
         self.hours = StoredTable(spark, f"{folder}/hours")
         self.seen = StoredTable(spark, f"{folder}/seen", F.col("hour_start").cast("date"))
 
-    def source(self, inbox: str) -> DataFrame:
-        checked = validate_features(super().source(inbox), REQUEST_TYPES)
+    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        checked = validate_features(super().source(reader, inbox), REQUEST_TYPES)
         return checked.select("request_id", hour_start(F.col("received_at")).alias("hour_start"), "status")
 
     def apply(self, rows: DataFrame, batch: int) -> None:

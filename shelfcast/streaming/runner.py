@@ -4,9 +4,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+# A backlog is worked off in micro-batches of about this many bytes of files.
+BYTES_PER_BATCH = 8 << 30
+
 
 class FolderStream(ABC):
     """A job that follows the files landing in an inbox and keeps its results in ``folder``."""
@@ -17,9 +20,9 @@ class FolderStream(ABC):
         self.spark = spark
         self.folder = folder
 
-    def source(self, inbox: str) -> DataFrame:
+    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         """The arriving rows; by default Parquet files with the job's declared ``schema``."""
-        return self.spark.readStream.schema(self.schema).parquet(inbox)
+        return reader.schema(self.schema).parquet(inbox)
 
     def deliver(self, rows: DataFrame, inbox: str) -> None:
         """Put rows in the inbox in the form that ``source`` reads."""
@@ -33,13 +36,14 @@ class FolderStream(ABC):
     def read(self) -> DataFrame:
         """The result over all rows so far."""
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+    def start(self, inbox: str, interval: str | None = None, batch_bytes: int = BYTES_PER_BATCH) -> StreamingQuery:
         """Start or resume. The job runs every ``interval``; without one it takes what waits and stops.
 
         The checkpoint lies beside the results, because its batch numbers only make sense with them.
         """
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = self.sink(self.source(inbox)).option("checkpointLocation", f"{self.folder}/checkpoint")
+        arriving = self.source(self.spark.readStream.option("maxBytesPerTrigger", batch_bytes), inbox)
+        writer = self.sink(arriving).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()
 
     def replay(self, batches: Iterable[DataFrame]) -> DataFrame:

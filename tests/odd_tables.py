@@ -74,10 +74,14 @@ def inventory_lines(rng):
     odd_weather = ['"Rain, heavy"', '"a ""b"" c"', '""', '""""', '"NA"', " NA", '"open', 'a"b', '"a"b', "#", "\\", " "]
     texts = [INVENTORY_HEADER, None, "", " ", "a;b;c", ",,,,,,,,,", ",,,,,,,,", ",,,,,,,,,,", INVENTORY_HEADER]
     texts.append(f'2021-01-05,1,1,1,1,1,1,1,"{"long, " * 5000}",1')
+    record = "2021-01-06,1,1,1,1,1,1,1,Fog,1"
+    texts += [record.replace("Fog", '"two\nlines"'), f"{record}\n{record}", f"{record}\r"]
     for _ in range(600):
         numbers = [_sometimes(rng, str(rng.randrange(3)), [*ODD_NUMBER_TEXTS, '"5"', '"1,2"'], 0.05) for _ in range(8)]
         sale_date = _sometimes(rng, str(START + timedelta(days=rng.randrange(60))), odd_dates)
         texts.append(",".join([sale_date, *numbers[:7], _sometimes(rng, "Fog", odd_weather, 0.3), numbers[7]]))
+    for start in (200, 400):
+        texts[start] = INVENTORY_HEADER
     return [
         {"line_id": index, "file_name": f"feed {index // 200}.csv", "line_no": index % 200 + 1, "line_text": text}
         for index, text in enumerate(texts)
@@ -117,6 +121,7 @@ def manifest_files(rng):
         for last in ["", ending, ending * 2]:
             lines = [MANIFEST_HEADER, record(), "", "1,2,3", record() + ",extra", *[record() for _ in range(12)]]
             contents.append(ending.join(lines) + last)
+    contents.append(f"{MANIFEST_HEADER}\r\n{record()}\n{record()}\r\n{record()}\n")
     contents += [contents[-1], f"{MANIFEST_HEADER}\n1,1,1,x,1,2.5,12d,7,8,9\n"]
     return [{"file_id": index, "file_name": "list.csv", "content": text} for index, text in enumerate(contents)]
 
@@ -166,6 +171,9 @@ def chart_files(rng):
     figures = [[], [{}], [full, full], [{"y": [rng.random()]}, {"name": "bare", "x": []}, {"x": dates}]]
     contents = [json.dumps({"layout": {}, "data": data}, indent=rng.choice([None, 2])) for data in figures]
     whole = contents[2]
+    actual = {"name": "Actual Sales", "x": [dates[1], dates[0], dates[0], dates[0]], "y": [0, None, 4, 9]}
+    contents += [json.dumps({"data": [actual | {"x": [], "y": []}, full, actual, actual | {"y": [7]}]})]
+    contents += ['{"data":[]}],"z":[1', '{"data":[]},"z":1', '{"data":[]},"complete":true}', '{"data":[]},1]']
     contents += [None, "", " ", "null", "[]", "{}", '{"data": null}', '{"data": {}}', '{"data": "[]"}', "{'data': []}"]
     contents += [whole[:-1], whole[:40], whole + "}", whole + " x", whole + whole, f"[{whole}]", f"\n {whole}\n"]
     return [{"chart_id": index, "file_name": "chart.json", "content": text} for index, text in enumerate(contents)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources import storage
 from shelfcast.sources.scratch import checkpointed
+from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import literal_table
 
 FIRST_DAY = date(2021, 1, 1)
@@ -37,6 +38,12 @@ def series(spark, values_by_key):
     return table(spark, "k string, t date, y double", rows)
 
 
+def sales(spark, rows):
+    """Inventory rows from tuples of store, product, day offset and units."""
+    schema = "store_id bigint, product_id bigint, sale_date date, units_sold bigint"
+    return table(spark, schema, [(store, product, day(offset), units) for store, product, offset, units in rows])
+
+
 def evaluate(spark, expression, values, data_type="string"):
     """The expression's result for each value, given as the column ``v``."""
     rows = table(spark, f"i int, v {data_type}", enumerate(values))
@@ -78,6 +85,22 @@ def stop_before_commit(folder_name=""):
     return patch.object(storage, "create_text", create_or_stop)
 
 
+@contextmanager
+def periods_used(folder):
+    """Yield the sets of the periods that are read from and written to a stored table within this context."""
+    read, written, scan = set(), set(), StoredTable._scan
+    before = set(Path(folder).glob("versions/*/*=*"))
+
+    def recorded_scan(*arguments):
+        rows = scan(*arguments)
+        read.update(Path(path).parent.name.partition("=")[2] for path in rows.inputFiles() if f"{folder}/" in path)
+        return rows
+
+    with patch.object(StoredTable, "_scan", recorded_scan):
+        yield read, written
+    written.update(path.name.partition("=")[2] for path in set(Path(folder).glob("versions/*/*=*")) - before)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
     return exact, [value is None for value in row], [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

@@ -1,16 +1,17 @@
 """The jobs from folder to folder, mostly through the command line. The files are made up for the tests."""
 
+from datetime import timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 
 from shelfcast.cli import main
 from shelfcast.jobs.forecast import forecast_from_csv, forecast_next_day
-from shelfcast.jobs.ingest import read_export
-from shelfcast.operators.forest import ForestSettings, feature_order
+from shelfcast.operators.forest import ForestSettings, feature_order, forest_predict
+from shelfcast.operators.sales import model_features
 from shelfcast.plans import updates_sql
-from shelfcast.retail import FEATURES
+from shelfcast.retail import DATE, FEATURES, ITEM
 from shelfcast.sources.charts import series_json_scan
 from shelfcast.sources.models import ModelUnavailableError, model_load
 from shelfcast.sources.stored_table import StoredTable
@@ -43,6 +44,7 @@ def test_the_profile_job_writes_every_section(spark, tmp_path):
 
     assert column(section("columns"), "data_type", "column_no") == ["int64", "int64", "string", "float64"]
     assert column(section("columns"), "q50", "column_no") == [0, 1, None, 40]
+    assert column(section("files"), "n_accepted", "file") == [2, 1]
     assert_rows(section("value_counts"), [("kept", "0", 2, 1), ("kept", "2", 1, 2)])
     assert_rows(section("two_way_counts"), [(1, 0, 1), (1, 2, 1), (2, 0, 1)])
     assert column(section("histogram"), "n", "bin_centre") == [2, 0, 1]
@@ -98,19 +100,83 @@ def test_the_forecast_job_deploys_nothing_from_too_few_days(spark, folder):
         model_load(spark, f"{folder}/out")
 
 
-def test_an_export_is_read_by_its_headings_and_must_be_clean(spark, tmp_path):
-    header = "Region,Units Sold,Date,Demand Forecast,Price,Discount,Holiday/Promotion,Competitor Pricing"
-    export = tmp_path / "export.csv"
-    export.write_text("\n".join([header, *[f"North,{50 + i % 7},{day(i)},50,9.5,2.5,NA,9" for i in range(3)]]))
-    assert_rows(read_export(spark, str(export)), [(day(i), 50 + i, 9.5, 2.5, 9.0, 50.0, None) for i in range(3)])
+def write_exports(folder, n_days):
+    """Two exports with their own column orders and date forms, and three records that cannot be used."""
+    names = "Date,Units Sold,Price,Discount,Competitor Pricing,Demand Forecast,Weather Condition,Holiday/Promotion"
+    header, forms = ["Region", *names.split(",")], ["%m/%d/%Y", "%Y%m%d", "%Y-%m-%d"]
+    rows = [
+        f"North,{day(i):{forms[i % 3]}},{50 + i % 7},9.5,2,9,50,{['Fog', 'Sun', 'sun'][i % 3]},0".split(",")
+        for i in range(n_days)
+    ]
+    odd = ["North,20210101,7,n/a", "North,20210101,1,200,9.5,2,9,50,Fog,0", "North,2021-02-30,1,1,1,1,1,Fog,1"]
+    Path(folder, "exports").mkdir()
+    Path(folder, "exports", "a.csv").write_text("\n".join([*map(",".join, [header, *rows[::2]]), *odd]))
+    Path(folder, "exports", "b.csv").write_text("\n".join(",".join(row[::-1]) for row in [header, *rows[1::2]]))
+    Path(folder, "exports", "c.csv").write_text("Date,Units Sold\n2021-01-01,5")
+    return f"{folder}/exports"
+
+
+def test_exports_are_forecast_by_their_headings_and_no_record_is_lost(spark, folder, capsys):
+    main(["forecast", write_exports(folder, 90), f"{folder}/out", "--format", "export", *SMALL_OPTIONS])
+    assert "91 records accepted, 3 rejected" in capsys.readouterr().out
+    quarantine = published_table(spark, f"{folder}/out", "quarantine")
+    assert column(quarantine.where("NOT is_header"), "reason", "reason") == ["headings", "too long", "unreadable Date"]
+    days = [(day(0), 2, 57), *[(day(i), 1, 50 + i % 7) for i in range(1, 90)]]
+    assert_rows(published_table(spark, f"{folder}/out", "days"), days)
+    assert column(published_table(spark, f"{folder}/out", "metrics"), "n", "model") == [30, 30]
+    main(["explain", "--model", f"{folder}/out"])
+    assert "rolling_mean_7" in capsys.readouterr().out
+
+
+def test_the_preparation_job_keeps_its_encoded_features(spark, folder, capsys):
+    command = ["prepare", write_exports(folder, 33), f"{folder}/out"]
+    main(command)
+    features = published_table(spark, f"{folder}/out", "features")
+    assert features.columns == [DATE, "units_sold", *FEATURES, "weather_condition_Sun", "weather_condition_sun_"]
+    assert_rows(features.select("lag_30", *features.columns[-2:]), [(57, 0, 0), (51, 1, 0), (52, 0, 1)])
+    main([*command, "--date-patterns", "yyyyMMdd", "--missing", ""])
+    assert "22 records accepted, 15 rejected" in capsys.readouterr().out
 
-    export.write_text("\n".join([header, *[f"North,{50 + i % 7},{day(i)},50,9.5,2.5,0,9" for i in range(90)]]))
-    main(["forecast", str(export), f"{tmp_path}/out", "--format", "export", *SMALL_OPTIONS])
-    assert column(published_table(spark, f"{tmp_path}/out", "metrics"), "n", "model") == [30, 30]
 
-    export.write_text(f"{header}\nNorth,1,2021-02-30,1,1,1,1,1")
-    with pytest.raises(PySparkException, match="Unreadable Date: 2021-02-30"):
-        read_export(spark, str(export)).collect()
+def test_the_loading_job_publishes_a_table_a_quarantine_and_a_report(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("")
+    main(["load", f"{tmp_path}/in", f"{tmp_path}/out"])
+    assert published_table(spark, f"{tmp_path}/out", "table").isEmpty()
+    (tmp_path / "in" / "b.csv").write_text("source_file,ok\nx,True\ny\nz,1,2")
+    main(["load", f"{tmp_path}/in", f"{tmp_path}/out"])
+    assert capsys.readouterr().out.splitlines() == ["0 records accepted, 0 rejected", "2 records accepted, 1 rejected"]
+    assert_rows(published_table(spark, f"{tmp_path}/out", "table").drop("source_file"), [(1, "x", True), (2, "y", None)])
+    assert published_table(spark, f"{tmp_path}/out", "quarantine").first().text == "z,1,2"
+
+
+@pytest.mark.parametrize(("study", "by"), [("item-holdout", None), ("rolling-origin", "fold"), ("inputs", "variant")])
+def test_validation_jobs_publish_the_errors_of_their_predictions(spark, odd_tables, folder, study, by):
+    main(["validate", f"{odd_tables}/store_inventory.parquet", folder, "--study", study, *SMALL_OPTIONS])
+    predictions, metrics = (published_table(spark, folder, name) for name in ("predictions", "metrics"))
+    rows = predictions.toPandas()
+    assert sum(row.n for row in metrics.collect()) == len(rows) > 0
+    for row in metrics.collect():
+        own = rows[rows[by] == row[by]] if by else rows
+        errors = (own.units_sold - own.prediction).abs()
+        by_hand = np.sqrt(np.mean(errors**2)), 100 * np.mean(errors / np.maximum(own.units_sold.abs(), 2.0**-52))
+        assert (row.rmse, row.mape) == pytest.approx(by_hand)
+    if by is None:
+        features = model_features(load_table(spark, odd_tables, "store_inventory"), ITEM)
+        again = forest_predict(model_load(spark, folder), features.join(predictions, [*ITEM, DATE], "left_semi"))
+        assert_rows(again.select(predictions.columns), predictions)
+
+
+def test_item_forecasts_are_published_by_store_product_and_date(spark, odd_tables, folder):
+    main(["forecast-items", f"{odd_tables}/store_inventory.parquet", folder])
+    models = published_table(spark, folder, "models").where("status = 'ok'").collect()
+    assert models and all(model.converged for model in models)
+    expected = [
+        (model.store_id, model.product_id, step, model.last_date + timedelta(step), value)
+        for model in models
+        for step, value in enumerate(model.forecasts, 1)
+    ]
+    assert_rows(published_table(spark, folder, "forecasts"), expected)
 
 
 def test_the_store_backtest_scores_each_model_that_ran(spark, odd_tables, folder):
@@ -136,4 +202,5 @@ def test_a_stream_can_be_run_from_the_command_line(spark, folder):
 def test_logged_forecasts_can_be_tracked_from_the_command_line(spark, odd_tables, folder):
     load_table(spark, odd_tables, "store_inventory").write.parquet(f"{folder}/inbox")
     main(["track", f"{folder}/inbox", f"{folder}/out", "--log", f"{odd_tables}/forecast_log.parquet"])
-    assert_matches_sql(StoredTable(spark, f"{folder}/out/scores").read(), updates_sql.STREAM_FORECAST_KPIS, odd_tables)
+    scores = StoredTable(spark, f"{folder}/out/scores").read().drop("run_months")
+    assert_matches_sql(scores, updates_sql.STREAM_FORECAST_KPIS, odd_tables)

@@ -1,10 +1,13 @@
 """Queries with a full-size forest: their rows are compared with SQL, their predictions with held-out data."""
 
+import shutil
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from shelfcast.plans import forests, preparation_sql, serving, serving_sql, updates_sql
+from shelfcast.plans.common_sql import ACCEPTED_EXPORT_RECORDS
 from shelfcast.retail import FEATURES
 from tests.support import assert_matches_sql, assert_rows, run_sql
 
@@ -53,6 +56,18 @@ def test_the_forecast_job_beats_the_training_mean(spark, small_tables, sql_frame
     assert median_percentage_error(rows.actual_sales, rows.sarima_forecast) < 35
 
 
+def test_the_export_forecast_counts_every_day_and_beats_the_training_mean(spark, small_tables):
+    result = forests.forecast_job_from_export(spark, small_tables)
+    days = f"""SELECT sale_date, count(*) AS n_records, coalesce(sum(units_sold), 0)::BIGINT AS actual_sales
+        FROM ({ACCEPTED_EXPORT_RECORDS}) WHERE sale_date IS NOT NULL GROUP BY ALL"""
+    assert_matches_sql(result.select(result.columns[:3]), days, small_tables)
+    rows = result.orderBy("sale_date").toPandas()
+    assert rows.is_holdout.tolist() == rows.forest_forecast.notna().tolist() == [False] * (len(rows) - 30) + [True] * 30
+    train, test = rows.actual_sales[30:-30], rows[-30:]
+    assert median_error(test.actual_sales, test.forest_forecast) < median_error(test.actual_sales, train.mean())
+    assert median_percentage_error(test.actual_sales, test.sarima_forecast) < 35
+
+
 def test_the_total_backtest_scores_both_models_on_the_same_days(spark, small_tables, sql_frame):
     units = sql_frame(f"{preparation_sql.TOTAL_DAILY_TABLE} ORDER BY sale_date").units_sold.tolist()
     forest, sarima = forests.total_backtest_kpis(spark, small_tables).orderBy("model").collect()
@@ -160,11 +175,13 @@ def test_the_stream_answers_as_the_batch_job_does(spark, small_tables, batch_ans
     assert_rows(serving.score_requests_stream(spark, small_tables).drop("received_at"), batch_answers)
 
 
-def test_exactly_the_valid_form_posts_are_answered(spark, small_tables):
-    assert_rows(
-        serving.form_post_scores(spark, small_tables).selectExpr("post_id", "status", "forecast_units IS NOT NULL"),
-        serving.form_post_decode(spark, small_tables).selectExpr("post_id", "status", "status = 'ok'"),
-    )
+def test_form_posts_are_answered_as_the_same_requests_are(spark, small_tables, folder):
+    posts = serving.form_post_decode(spark, small_tables).withColumnRenamed("post_id", "request_id")
+    posts.write.parquet(f"{folder}/score_requests.parquet")
+    shutil.copy(f"{small_tables}/store_inventory.parquet", folder)
+    answers = serving.form_post_scores(spark, small_tables)
+    assert_rows(answers, serving.score_requests_batch(spark, folder))
+    assert_rows(answers.dropna().select("post_id"), posts.where("status = 'ok'").select("request_id"))
 
 
 def test_both_forests_answer_every_valid_request(spark, small_tables, sql_frame):

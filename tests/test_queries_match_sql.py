@@ -41,8 +41,11 @@ STATEMENTS = {
     files.comparison_csv_publish: files_sql.COMPARISON_CSV_PUBLISH,
     files.chart_json_publish: files_sql.CHART_JSON_PUBLISH,
     files.chart_json_reload: files_sql.CHART_JSON_RELOAD,
+    files.csv_load_job: files_sql.CSV_LOAD_JOB,
+    files.saved_chart_review: files_sql.SAVED_CHART_REVIEW,
     preparation.total_daily_table: preparation_sql.TOTAL_DAILY_TABLE,
     preparation.total_feature_table: preparation_sql.TOTAL_FEATURE_TABLE,
+    preparation.preparation_job_from_export: preparation_sql.PREPARATION_JOB_FROM_EXPORT,
     preparation.store_daily_table: preparation_sql.STORE_DAILY_TABLE,
     preparation.store_feature_table: preparation_sql.STORE_FEATURE_TABLE,
     preparation.daily_units_all_levels: preparation_sql.DAILY_UNITS_ALL_LEVELS,
@@ -66,6 +69,7 @@ STATEMENTS = {
     serving.request_validation: serving_sql.REQUEST_VALIDATION,
     serving.request_form_limits: serving_sql.REQUEST_FORM_LIMITS,
     serving.request_training_range: serving_sql.REQUEST_TRAINING_RANGE,
+    serving.request_history_audit: serving_sql.REQUEST_HISTORY_AUDIT,
     serving.stream_request_errors_hourly: serving_sql.STREAM_REQUEST_ERRORS_HOURLY,
     updates.daily_table_upsert: updates_sql.DAILY_TABLE_UPSERT,
     updates.lag_features_refresh: updates_sql.LAG_FEATURES_REFRESH,

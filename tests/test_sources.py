@@ -13,15 +13,16 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
+from shelfcast.jobs.review import review_paths
 from shelfcast.plans import files
 from shelfcast.retail import MANIFEST_FIELDS
-from shelfcast.sources.archive import restore_documents
 from shelfcast.sources.charts import figure_points, series_json_scan, series_json_sink
 from shelfcast.sources.csv_documents import document_types, parse_documents
-from shelfcast.sources.csv_files import POSITION, csv_reload, csv_scan, csv_sink, csv_text_scan
+from shelfcast.sources.csv_files import csv_reload, csv_scan, csv_sink, file_records
 from shelfcast.sources.csv_lines import parse_lines, read_lines
+from shelfcast.sources.csv_records import CsvOptions, declared_table, document_records, fixed_layout, inferred_table
 from shelfcast.sources.scratch import scratch_folder, shared_folder
-from tests.support import assert_rows, column, day, table
+from tests.support import assert_rows, column, day, run_sql, settings, table
 
 AWKWARD_CHARACTERS = ['"', '"', ",", "\\", " ", "\t", "\n", "\r", "\r\n", "#", "'", "a", "é", "😀", "\x00", "\x1f"]
 TEXT_FIELDS = {"id": "bigint", "a": "string", "b": "string"}
@@ -40,30 +41,76 @@ def csv_text(rows):
 
 def write_files(folder, contents):
     for name, text in contents.items():
+        Path(folder, name).parent.mkdir(exist_ok=True)
         Path(folder, name).write_bytes(text.encode())
 
 
+def counts_by_file(scanned):
+    return {Path(name).name: tuple(counts) for name, *counts in scanned.report().collect()}
+
+
 def test_csv_scan_infers_types_from_every_record(spark, folder):
     header = "id,gap,late.text,who\r\n"
     write_files(folder, {"a.csv": header + '1,5,7,"Doe, ""Sam"""\r\n' * 3000})
     write_files(folder, {"b.csv": header + " 2 ,NA,x,\\\r\n3,4\r\n"})
-    scanned = csv_scan(spark, folder)
+    scanned = csv_scan(spark, folder).accepted()
     assert scanned.dtypes == [("id", "bigint"), ("gap", "double"), ("late.text", "string"), ("who", "string")]
-    assert_rows(scanned.distinct(), [(1, 5.0, "7", 'Doe, "Sam"'), (2, None, "x", "\\")])
+    assert_rows(scanned.distinct(), [(1, 5.0, "7", 'Doe, "Sam"'), (2, None, "x", "\\"), (3, 4.0, None, None)])
+
+
+def test_booleans_infinities_and_missing_tokens(spark, folder):
+    write_files(folder, {"a.csv": "flag,x,n,word\nTrue,-INF,None,true\n   \nfalse, 1e999 ,n/a,yes\n#N/A,2,3,?\n"})
+    expected = [(True, -math.inf, None, "true"), (False, math.inf, None, "yes"), (None, 2.0, 3.0, "?")]
+    assert_rows(csv_scan(spark, folder).accepted(), expected)
+    own_tokens = csv_scan(spark, folder, CsvOptions(missing=["?"])).accepted()
+    assert_rows(own_tokens.select("n", "word"), [("None", "true"), ("n/a", "yes"), ("3", None)])
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
-def test_records_of_the_wrong_width_are_dropped_whichever_columns_are_read(spark, folder, multi_line):
+def test_each_file_is_read_by_its_own_headings(spark, folder, multi_line):
+    write_files(folder, {"a.csv": "x,y\r\n1,100\n2,200\r\n", "b.csv": "y,x\n300,3", "sub/c.csv": "x,y,X\n4,400,z\n"})
+    scanned = csv_scan(spark, folder, multi_line=multi_line)
+    assert scanned.headings == {"x": "x", "y": "y", "X_": "X"}
+    assert_rows(scanned.accepted(), [(1, 100, None), (2, 200, None), (3, 300, None), (4, 400, "z")])
+
+
+def test_every_record_is_accepted_or_reported(spark, folder):
+    contents = {"a.csv": "x,y\n1,2\n3\n4,5,6\n", "b.csv": 'x,lost\n1,2\n3,"open\n', "c.csv": "x,x\n1,2", "d.csv": "x,z"}
+    write_files(folder, contents)
+    scanned = csv_scan(spark, folder)
+    assert_rows(scanned.accepted(), [(1, 2.0, None), (3, None, None)])
+    expected = [("too long", "4,5,6"), ("file quoting", "1,2"), ("file quoting", '3,"open'), ("headings", "1,2")]
+    assert_rows(scanned.rejected().where("NOT is_header").select("reason", "text"), expected)
+    assert counts_by_file(scanned) == dict(zip(contents, [(3, 2, 1, 1), (2, 0, 0, 2), (1, 0, 0, 1), (0, 0, 0, 0)]))
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_fixed_layout_reports_records_of_another_width(spark, folder, multi_line):
     write_files(folder, {"a.csv": "x,y\n1,2021-01-05\n2\n3,2021-01-05,extra\n\n4,soon\n"})
-    scanned = csv_scan(spark, folder, {"n": "bigint", "day": "date"}, multi_line)
-    assert_rows(scanned, [(1, date(2021, 1, 5)), (4, None)])
-    assert_rows(scanned.select("n"), [(1,), (4,)])
-    assert scanned.count() == 2
+    types, records = {"n": "bigint", "day": "date"}, file_records(spark, folder, multi_line)
+    scanned = declared_table(records, dict(zip(types, types)), types, fixed_layout(list(types)))
+    assert_rows(scanned.accepted(), [(1, date(2021, 1, 5))])
+    assert column(scanned.rejected(), "reason", "position") == ["too short", "too long", "unreadable day"]
+
+
+def test_a_file_that_is_split_over_tasks_keeps_its_header_and_its_order(spark, folder):
+    write_files(folder, {"a.csv": "\nx\n" + "\n".join(map(str, range(3000)))})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        scanned = csv_scan(spark, folder, multi_line=False)
+    assert column(scanned.accepted("position"), "x", "position") == list(range(3000))
 
 
 def test_positions_follow_file_and_record_order(spark, folder):
     write_files(folder, {"1.csv": "x\nc\na\n", "2.csv": "x\nz\nb\nlonger file\n"})
-    assert column(csv_text_scan(spark, folder), "x", POSITION) == ["c", "a", "z", "b", "longer file"]
+    placed = csv_scan(spark, folder).accepted("file", "position")
+    assert column(placed, "x", ["file", "position"]) == ["c", "a", "z", "b", "longer file"]
+
+
+def test_only_empty_files_give_an_empty_table(spark, folder):
+    write_files(folder, {"a.csv": "", "b.csv": "\n"})
+    documents = table(spark, "id int, content string", [(1, None), (2, "")])
+    for scanned in (csv_scan(spark, folder), inferred_table(document_records(documents, "id", "content"))):
+        assert (scanned.accepted().columns, scanned.accepted().count(), scanned.rejected().count()) == ([], 0, 0)
 
 
 def test_a_csv_round_trip_keeps_awkward_text_and_every_bit_of_a_double(spark, folder):
@@ -95,6 +142,7 @@ def test_lines_and_documents_agree_with_the_standard_csv_writer(spark):
     assert_rows(parse_lines(lines, TEXT_FIELDS, "id,").where("reason IS NULL").select(*TEXT_FIELDS), rows)
     documents = table(spark, "content string", [(csv_text([TEXT_FIELDS, *rows]),)])
     assert_rows(parse_documents(documents, "content", TEXT_FIELDS, []), rows)
+    assert_rows(inferred_table(document_records(documents.selectExpr("1 id", "*"), "id", "content")).accepted(), rows)
     assert set(column(document_types(documents, "content", []), "n_records", "column_no")) == {1000}
 
 
@@ -112,17 +160,20 @@ def test_an_unclosed_quote_spoils_only_its_own_line(spark, folder):
     assert_rows(parsed.select("line_text", "reason", "bad_fields"), expected)
 
 
-def test_restored_passenger_lists_read_like_the_archive(spark, medium_tables):
+def test_scanning_the_passenger_lists_accounts_for_every_record(spark, medium_tables):
+    expected = []
+    for number, content in run_sql("SELECT file_id, coalesce(content, '') FROM manifest_files", medium_tables)[1]:
+        records = list(filter(None, csv.reader(io.StringIO(content, newline=""))))[1:]
+        expected += [(number, at, "too long" if len(record) > 10 else None) for at, record in enumerate(records, 1)]
     scanned = files.manifest_csv_scan(spark, medium_tables)
-    assert scanned.columns == list(MANIFEST_FIELDS)
-    assert_rows(scanned, files.manifest_csv_read(spark, medium_tables).to(scanned.schema))
+    assert scanned.columns[4:] == list(MANIFEST_FIELDS)
+    assert_rows(scanned.select("file", "position", "reason"), expected)
 
 
-def test_restored_documents_are_read_in_the_order_of_their_ids(spark, folder):
-    ids = [-70, -1, *range(8, 13), 99, 100, 5000]
-    documents = table(spark, "file_id bigint, content string", [(i, f"x\n{i}") for i in reversed(ids)])
-    restore_documents(documents, f"{folder}/files")
-    assert column(csv_text_scan(spark, f"{folder}/files"), "x", POSITION) == list(map(str, ids))
+def test_every_data_line_is_either_ingested_or_quarantined(spark, odd_tables):
+    data_lines = "SELECT count(*) FROM inventory_lines WHERE line_text <> '' AND line_text NOT LIKE 'Date,%'"
+    both = files.inventory_csv_ingest(spark, odd_tables), files.inventory_csv_quarantine(spark, odd_tables)
+    assert [(sum(part.count() for part in both),)] == run_sql(data_lines, odd_tables)[1]
 
 
 def test_chart_series_survive_a_round_trip_in_date_order(spark, folder):
@@ -142,10 +193,22 @@ def test_missing_or_damaged_chart_series_are_reported(spark, folder):
 
 def test_figures_of_another_shape_are_unreadable(spark):
     members = ["5", "null", "[]", '{"y": 3}', '{"y": [1, "two"]}', '{"y": [NaN]}', '{"y": [1]}, {"x": {"a": 1}}']
+    members += ['{"name": {"a": 1}, "y": [1]}', '{"name": 5, "y": [1]}', '{"x": [{"a": 1}]}', '{"x": [["2021-01-05"]]}']
     figures = table(spark, "id int, content string", enumerate(f'{{"data": [{member}]}}' for member in members))
     assert column(figure_points(figures, "content", ["id"]), "status", "id") == ["unreadable"] * len(members)
 
 
+def test_figures_are_loaded_from_their_paths(spark, folder):
+    actuals = '{"name": "Actual Sales", "x": ["2021-01-01", "2021-01-02"], "y": [10, 20]}'
+    forecast = '{"name": "Forest", "x": ["2021-01-03", "2021-01-02", "2021-01-01"], "y": [5, 21, 17]}'
+    write_files(folder, {"a [1] 50%?.json": f'{{"data": [\n{actuals},\n{forecast}]}}', "empty.json": ""})
+    Path(folder, "binary.json").write_bytes(b'{"data": [], "x": "\xff"}')
+    names = ["a [1] 50%?.json", "empty.json", "binary.json", "absent/chart.json"]
+    review = review_paths(spark, *[f"{folder}/{name}" for name in names]).orderBy("path", "series_no").collect()
+    assert [row.status for row in review] == ["ok", "ok", "not_found", "unreadable", "unreadable"]
+    assert review[1][3:] == ("Forest", 3, day(0), day(2), 2, 5.0, 37.5)
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "work"), scratch_folder(spark, "work")
     assert first != second

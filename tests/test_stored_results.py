@@ -6,14 +6,23 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_label
 from shelfcast.jobs.incremental import CurrentForecasts, DailyTable, LagFeatureTable, RunningProfile
+from shelfcast.operators.features import history_features
+from shelfcast.operators.sales import daily_units
 from shelfcast.plans import preparation_sql, updates_sql
-from shelfcast.retail import MEASURES, STORE
-from shelfcast.sources import stored_table
+from shelfcast.retail import DATE, ITEM, MEASURES, STORE, UNITS
+from shelfcast.sources import storage, stored_table
 from shelfcast.sources.batches import arrival_batches, split_at
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import load_table, publish_table, published_table
-from shelfcast.sources.versions import ConcurrentWriteError, NothingPublishedError, published, publishing, superseded
-from tests.support import assert_matches_sql, assert_rows, day, scattered, stop_before_commit, table
+from shelfcast.sources.versions import (
+    ConcurrentWriteError,
+    History,
+    NothingPublishedError,
+    published,
+    publishing,
+    superseded,
+)
+from tests.support import assert_matches_sql, assert_rows, day, periods_used, sales, scattered, stop_before_commit, table
 
 
 def days(spark, values):
@@ -46,6 +55,19 @@ def test_a_second_writer_is_noticed(spark, folder):
         publish_table(spark.range(1), folder)
 
 
+def test_commits_and_batches_are_found_without_listing(spark, folder, monkeypatch):
+    monkeypatch.delattr(storage, "matching_names")
+    for number in range(1, 20):
+        History(spark, folder).commit({"batch": str(number)})
+        assert History(spark, folder).latest() == {"batch": str(number)}
+    assert [number for number in range(25) if str(number) in History(spark, folder)] == list(range(1, 20))
+
+
+def test_a_period_is_not_written_in_a_file_per_task(spark, monthly):
+    monthly.append(1, days(spark, dict.fromkeys(range(59), 1)).repartition(8))
+    assert len(monthly.read().inputFiles()) == 2
+
+
 def test_an_upsert_rewrites_only_the_periods_it_touches(spark, monthly, folder):
     monthly.upsert(1, days(spark, {0: 1, 40: 2, 41: 3}), ["t"])
     before = monthly.read()
@@ -124,6 +146,23 @@ def test_refreshed_lag_features_equal_a_rebuild_despite_stops_and_repeats(spark,
     assert_matches_sql(features.read(), preparation_sql.ITEM_LAG_FEATURES, odd_tables)
 
 
+def test_a_refresh_touches_only_the_months_within_a_lookback_of_its_rows(spark, folder):
+    rows = [(1, 1, offset, offset % 11) for offset in range(365)] + [(1, 2, offset, 5) for offset in (10, 200)]
+    features = LagFeatureTable(spark, folder)
+    features.build(sales(spark, rows))
+    batches = [
+        ([(2, 1, 360, 1)], [12], [12]),
+        ([(1, 2, 340, 1)], [1, 7, 12], [12]),
+        ([(1, 1, 100, 50), (1, 1, 364, 1)], [3, 4, 5, 11, 12], [4, 5, 12]),
+    ]
+    for number, (batch, *months) in enumerate(batches):
+        with periods_used(f"{folder}/features") as used:
+            features.refresh(number, sales(spark, batch))
+        assert list(used) == [{f"2021-{month:02}" for month in some} for some in months]
+        rows += batch
+    assert_rows(features.read(), history_features(daily_units(sales(spark, rows), ITEM), UNITS, DATE, ITEM))
+
+
 def test_an_older_forecast_arriving_later_replaces_nothing(spark, odd_tables, folder):
     oldest, middle, newest = arrival_batches(load_table(spark, odd_tables, "forecast_log"), "issued_at")
     forecasts = CurrentForecasts(spark, folder)

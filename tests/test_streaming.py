@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.plans import files_sql, serving_sql, updates_sql
+from shelfcast.sources.archive import RECORD_END
 from shelfcast.sources.tables import load_table
 from shelfcast.streaming.inventory import ClosedDays, CsvDailyTotals, ForecastScores, ItemLagState
 from shelfcast.streaming.requests import HourlyRequestCounts
-from tests.support import assert_matches_sql, scattered, stop_before_commit
+from tests.support import assert_matches_sql, assert_rows, day, periods_used, sales, scattered, stop_before_commit, table
 
 
 def run_with_a_stop(stream, rows, before_table):
@@ -23,7 +24,7 @@ def run_with_a_stop(stream, rows, before_table):
 
 
 def test_csv_totals_and_their_quarantine(spark, odd_tables, folder):
-    stream = CsvDailyTotals(spark, folder)
+    stream = CsvDailyTotals(spark, folder, RECORD_END)
     totals = run_with_a_stop(stream, load_table(spark, odd_tables, "inventory_lines"), "quarantine")
     assert_matches_sql(totals, updates_sql.STREAM_CSV_DAILY_TOTALS, odd_tables)
     rejected = f"SELECT line_text, reason FROM ({files_sql.INVENTORY_CSV_QUARANTINE})"
@@ -71,3 +72,31 @@ def test_csv_totals_are_empty_before_the_first_file(spark, odd_tables, folder):
     no_lines = load_table(spark, odd_tables, "inventory_lines").limit(0)
     expected = f"{updates_sql.STREAM_CSV_DAILY_TOTALS} LIMIT 0"
     assert_matches_sql(CsvDailyTotals(spark, folder).replay([no_lines]), expected, odd_tables)
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, odd_tables, folder):
+    stream = ItemLagState(spark, folder)
+    stream.deliver(load_table(spark, odd_tables, "store_inventory").repartition(3), f"{folder}/inbox")
+    stream.start(f"{folder}/inbox", batch_bytes=1).awaitTermination()
+    assert stream.items.last_batch() == "2"
+    assert_matches_sql(stream.read(), updates_sql.STREAM_ITEM_LAG_STATE, odd_tables)
+
+
+def test_one_item_touches_one_bucket_of_the_lag_state(spark, folder):
+    ItemLagState(spark, folder, buckets=5).apply(sales(spark, [(1, product, 0, 2) for product in range(100)]), 0)
+    restarted = ItemLagState(spark, folder, buckets=64)
+    with periods_used(f"{folder}/items") as (read, written):
+        restarted.apply(sales(spark, [(1, 7, 0, 3)]), 1)
+    assert len(read) == 1 and read == written
+    assert_rows(restarted.read().groupBy("lag_1").count(), [(2, 99), (5, 1)])
+
+
+def test_one_day_touches_only_the_months_of_its_runs(spark, folder):
+    schema = "run_id bigint, model string, store_id bigint, sale_date date, forecast double, status string"
+    log = table(spark, schema, [(offset // 20, "forest", 1, day(offset), 10.0, "ok") for offset in range(200)])
+    stream = ForecastScores(spark, folder, log)
+    stream.apply(sales(spark, [(1, 1, offset, 10) for offset in range(200)]), 0)
+    with periods_used(f"{folder}/forecasts") as of_log, periods_used(f"{folder}/scores") as of_scores:
+        stream.apply(sales(spark, [(1, 2, 95, 10)]), 1)
+    assert (of_log, of_scores) == (({"2021-03", "2021-04"}, set()), ({"2021-03"}, {"2021-03"}))
+    assert_rows(stream.read().where("rmse > 0"), [(4, "forest", 20, 5**0.5, 2.5)])
