@@ -194,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, folders, csv, split)
     add("ingest", _ingest, folders)
     add("prepare", _prepare, folders, csv, dates).add_argument(
-        "--format", choices=["export", "parquet"], default="export", help="CSV read by its headings (default) or Parquet"
+        "--format", choices=["export", "parquet"], default="export", help="CSV exports (default) or Parquet"
     )
     add("forecast", _forecast, folders, forest, csv, dates).add_argument(
         "--format",

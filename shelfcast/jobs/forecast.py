@@ -93,7 +93,10 @@ def forecast_from_csv(
 
 
 def forecast_from_records(
-    records: DataFrame, output_folder: str, forest: ForestSettings = ForestSettings(), options: CsvOptions = CsvOptions()
+    records: DataFrame,
+    output_folder: str,
+    forest: ForestSettings = ForestSettings(),
+    options: CsvOptions = CsvOptions(),
 ) -> ForecastOutputs:
     """``forecast_total`` from the records of sales exports, whose columns are found by their headings.
 
@@ -101,8 +104,8 @@ def forecast_from_records(
     """
     with publishing(records.sparkSession, output_folder) as path:
         sales = take_in_exports(records, path, options)
-        days = sales.where(all_known([DATE])).groupBy(DATE)
-        write_table(days.agg(F.count("*").alias("n_records"), total(F.col(UNITS)).alias("actual_sales")), f"{path}/days")
+        totals = F.count("*").alias("n_records"), total(F.col(UNITS)).alias("actual_sales")
+        write_table(sales.where(all_known([DATE])).groupBy(DATE).agg(*totals), f"{path}/days")
         return _write_forecast(sales, path, forest)
 
 

@@ -144,8 +144,9 @@ def _export_value(text: str, data_type: str) -> str:
 
 _EXPORT_TEXTS = ", ".join(f"f[list_position(h, '{heading}')] AS t_{name}" for name, heading in EXPORT_HEADINGS.items())
 _EXPORT_VALUES = ", ".join(
-    f"CASE WHEN t_{name} NOT IN {COMMON_MISSING} THEN {_export_value(f't_{name}', INVENTORY_FIELDS[name])} END AS {name}"
-    for name in EXPORT_HEADINGS
+    f"CASE WHEN t_{name} NOT IN {COMMON_MISSING} THEN {_export_value(f't_{name}', data_type)} END AS {name}"
+    for name, data_type in INVENTORY_FIELDS.items()
+    if name in EXPORT_HEADINGS
 )
 _EXPORT_READABLE = f"(coalesce(t_{{name}}, '') IN {COMMON_MISSING} OR {{name}} IS NOT NULL)"
 ACCEPTED_EXPORT_RECORDS = f"""

@@ -55,7 +55,9 @@ SELECT file_id, column_no, column_name,
 FROM headers LEFT JOIN (SELECT * FROM cells WHERE record_no > 1) USING (file_id, width, column_no)
 GROUP BY ALL"""
 
-CSV_LOAD_JOB = rf"""
+_FLOAT = r"(?i) *[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity) *"
+
+CSV_LOAD_JOB = f"""
 WITH files AS (
     SELECT file_id, list_filter({_RECORDS}, lambda r: trim(r, ' ') <> '') AS records FROM manifest_files
     WHERE len(regexp_extract_all(content, '"')) % 2 = 0),
@@ -74,8 +76,7 @@ cells AS (
     WHERE record_no > 0 AND len(f) <= len(h)),
 types AS (
     SELECT column_name, CASE WHEN count({parsed("cell", "bigint")}) = count(*) THEN 'int64'
-        WHEN bool_and(regexp_full_match(coalesce(cell, '0'), '(?i) *[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?) *'))
-            THEN 'float64'
+        WHEN bool_and(regexp_full_match(coalesce(cell, '0'), '{_FLOAT}')) THEN 'float64'
         WHEN bool_and(lower(cell) IN ('true', 'false')) THEN 'bool' ELSE 'string' END AS data_type
     FROM cells GROUP BY ALL)
 SELECT file_id, record_no, column_name, data_type,

@@ -38,7 +38,9 @@ class CsvOptions:
 
 def fixed_layout(columns: Sequence[str]) -> CsvOptions:
     """The options for a regular feed whose records must have exactly these fields."""
-    return CsvOptions(MISSING_TOKENS, (), columns, pad_short_records=False, allow_stray_quotes=True, special_values=False)
+    return CsvOptions(
+        MISSING_TOKENS, (), columns, pad_short_records=False, allow_stray_quotes=True, special_values=False
+    )
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,8 @@ def document_records(documents: DataFrame, file: str, content: str) -> DataFrame
     texts = F.filter(split_records(named(content)), lambda record: F.ltrim(record) != "")
     files = with_columns_once(documents.select(named(file).alias("file"), named(content)), {"texts": texts})
     about = {"headings": _headings(F.get("texts", 0)), "file_is_well_quoted": F.forall("texts", is_well_quoted)}
-    records = with_columns_once(files, about).select("file", *about, F.posexplode_outer("texts").alias("position", "text"))
+    numbered = F.posexplode_outer("texts").alias("position", "text")
+    records = with_columns_once(files, about).select("file", *about, numbered)
     return records.fillna({"position": 0}).withColumn("is_header", F.col("position") == 0)
 
 
@@ -96,8 +99,8 @@ def line_records(lines: DataFrame, file: str, order_by: Sequence[str], text: str
     """
     records = lines.select(named(file).alias("file"), F.struct(*order_by).alias("position"), named(text).alias("text"))
     records = records.where(F.col("text") != "")
-    headers = records.groupBy("file").agg(F.min(F.struct("position", "text")).alias("header"))
-    headers = headers.select("file", F.col("header.position").alias("start"), _headings(F.col("header.text")).alias("headings"))
+    first = F.min(F.struct("position", "text"))
+    headers = records.groupBy("file").agg(first["position"].alias("start"), _headings(first["text"]).alias("headings"))
     # Once stored, the headers have a known size: they are broadcast if few, and else a large file's join is split.
     records = records.join(staged(headers, "csv-headers"), "file")
     return records.withColumns({"is_header": F.col("position") == F.col("start"), "file_is_well_quoted": F.lit(True)})

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 def _locate(path: str, stores: dict[tuple[str, str], tuple[FileSystem, str]]) -> tuple[FileSystem, str]:
     scheme, host = store = urlsplit(path)[:2]
     if store not in stores:
-        stores[store] = (LocalFileSystem(), "") if scheme in ("", "file") else FileSystem.from_uri(f"{scheme}://{host}/")
+        is_local = scheme in ("", "file")
+        stores[store] = (LocalFileSystem(), "") if is_local else FileSystem.from_uri(f"{scheme}://{host}/")
     file_system, root = stores[store]
     return file_system, root.rstrip("/") + path.removeprefix(f"{scheme}:").removeprefix(f"//{host}")
 

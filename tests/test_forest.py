@@ -142,7 +142,8 @@ def test_the_model_depends_on_neither_the_cores_nor_the_tuning(spark, planted, m
 
 
 def test_a_missing_feature_gives_no_prediction(spark, model):
-    rows = table(spark, "noise double, signal double, constant int", [(0.5, None, 1), (math.nan, 0.5, 2), (0.5, 0.5, 3)])
+    values = [(0.5, None, 1), (math.nan, 0.5, 2), (0.5, 0.5, 3)]
+    rows = table(spark, "noise double, signal double, constant int", values)
     assert column(forest_predict(model, rows), "prediction", "constant") == [None, None, pytest.approx(50, abs=6)]
 
 

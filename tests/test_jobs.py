@@ -146,7 +146,8 @@ def test_the_loading_job_publishes_a_table_a_quarantine_and_a_report(spark, tmp_
     (tmp_path / "in" / "b.csv").write_text("source_file,ok\nx,True\ny\nz,1,2")
     main(["load", f"{tmp_path}/in", f"{tmp_path}/out"])
     assert capsys.readouterr().out.splitlines() == ["0 records accepted, 0 rejected", "2 records accepted, 1 rejected"]
-    assert_rows(published_table(spark, f"{tmp_path}/out", "table").drop("source_file"), [(1, "x", True), (2, "y", None)])
+    loaded = published_table(spark, f"{tmp_path}/out", "table")
+    assert_rows(loaded.drop("source_file"), [(1, "x", True), (2, "y", None)])
     assert published_table(spark, f"{tmp_path}/out", "quarantine").first().text == "z,1,2"
 
 

@@ -22,7 +22,16 @@ from shelfcast.sources.versions import (
     publishing,
     superseded,
 )
-from tests.support import assert_matches_sql, assert_rows, day, periods_used, sales, scattered, stop_before_commit, table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    day,
+    periods_used,
+    sales,
+    scattered,
+    stop_before_commit,
+    table,
+)
 
 
 def days(spark, values):

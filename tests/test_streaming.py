@@ -8,7 +8,16 @@ from shelfcast.sources.archive import RECORD_END
 from shelfcast.sources.tables import load_table
 from shelfcast.streaming.inventory import ClosedDays, CsvDailyTotals, ForecastScores, ItemLagState
 from shelfcast.streaming.requests import HourlyRequestCounts
-from tests.support import assert_matches_sql, assert_rows, day, periods_used, sales, scattered, stop_before_commit, table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    day,
+    periods_used,
+    sales,
+    scattered,
+    stop_before_commit,
+    table,
+)
 
 
 def run_with_a_stop(stream, rows, before_table):
