@@ -109,7 +109,10 @@ def _compare(meeting: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "parent": nodes[roots], "links": links}).filter(links > 0)
 
 
-def _links(distinct: DataFrame, threshold: float, window: int, miss_rate: float, seed: int, tile_size: int) -> DataFrame:
+def _links(
+    distinct: DataFrame, threshold: float, window: int, miss_rate: float, seed: int, tile_size: int
+) -> DataFrame:
+    """The results of ``_compare`` over all passes. Runs of equal leading bits are about one window long."""
     largest = distinct.groupBy("label", "dimension").count().agg(F.max("count")).first()[0] or 1
     leading_bits = min(KEY_BITS, max(1, math.ceil(math.log2(largest / window))))
     passes = passes_needed(threshold, leading_bits, miss_rate)

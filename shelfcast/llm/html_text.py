@@ -22,6 +22,7 @@ COLUMN_GAP = 2
 WIDEST_COLUMN = 80
 WIDEST_SPAN = 100
 SPACES = re.compile(r"  +")
+LEADING_NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
 class _Lines:
@@ -68,7 +69,7 @@ class _Lines:
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
-    match = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
+    match = LEADING_NUMBER.match(element.attributes.get(attribute, ""))
     return int(match[1]) if match else default
 
 
@@ -99,7 +100,8 @@ def _placed_cells(group: Element, preformatted: bool) -> Iterator[list[tuple[int
             while covered_until.get(column, 0) > number:
                 column += 1
             end = column + min(max(_number(cell, "colspan", 1), 1), WIDEST_SPAN)
-            covered_until.update(dict.fromkeys(range(column, end), number + min(_number(cell, "rowspan", 1), WIDEST_SPAN)))
+            rows_spanned = min(_number(cell, "rowspan", 1), WIDEST_SPAN)
+            covered_until.update(dict.fromkeys(range(column, end), number + rows_spanned))
             cells.append((column, end, _rendered(cell.children, preformatted).split("\n")))
             column = end
         yield cells
@@ -126,8 +128,8 @@ def _table_lines(table: Element, preformatted: bool) -> Iterator[str]:
 
 
 def _render_children(parent: Element, out: _Lines, preformatted: bool, in_item: bool) -> None:
-    step = -1 if "reversed" in parent.attributes else 1
-    number = _number(parent, "start", 1 if step > 0 else len(_tagged(parent.children, {"li"}))) if parent.tag == "ol" else 0
+    step, number = (-1, len(_tagged(parent.children, {"li"}))) if "reversed" in parent.attributes else (1, 1)
+    number = _number(parent, "start", number)
     for place, node in enumerate(parent.children):
         if isinstance(node, Element):
             marker = "* "

@@ -120,7 +120,11 @@ def _signal_lists(texts: pa.Array) -> pa.Array:
 
 
 def fit_quality(
-    docs: DataFrame, trusted: DataFrame, prior: float | None = None, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    trusted: DataFrame,
+    prior: float | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> QualityModel:
     """Learn from all of ``docs`` as unlabelled text, and from those whose id is in ``trusted`` as positives.
 
@@ -152,7 +156,7 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
-    """Add ``score``, from 0 to 1, replacing a column of that name. It depends on the whole text alone; null is empty."""
+    """Add ``score``, from 0 to 1, replacing a column of that name. Only the whole text counts; null is empty."""
     return docs.withColumn("score", map_texts(text_column, model.score, "double"))
 
 

@@ -151,8 +151,8 @@ def _verified_spans(words: list[bytes], passages: list[bytes], window: int) -> l
 
 
 def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    spans_type = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-    result_type = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": spans_type})
+    ranges = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+    result_type = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": ranges})
     for batch in batches:
         for rows in chunks(batch["text"]):
             results = []

@@ -37,7 +37,8 @@ def test_scores_are_out_of_place_distances(spark, profiles):
         own, distances = plain_profile(text, 30), {}
         for language, sample in sorted(SAMPLES.items()):
             ranked = plain_profile(sample, 100)
-            distances[language] = sum(abs(ranked.index(one) - at) if one in ranked else 100 for at, one in enumerate(own))
+            misplaced = [abs(ranked.index(one) - at) if one in ranked else 100 for at, one in enumerate(own)]
+            distances[language] = sum(misplaced)
         expected.append((number, min(distances, key=distances.get), 1 - min(distances.values()) / (100 * len(own))))
     assert [language for _, language, _ in expected[:3]] == list(SAMPLES)
     assert_rows(identify_language(documents(spark, texts), profiles, document_size=30).drop("text"), expected)

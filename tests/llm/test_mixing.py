@@ -49,7 +49,8 @@ def test_the_query_meets_its_targets(spark, medium_tables):
 
 
 def test_ceilings_cascade_and_reruns_agree_on_any_partitioning(spark, folder):
-    rows = corpus({"B": 4, "a": 600, "z": 25, "é": 120, "\uffff": 30, "😀": 300, None: 10, "": 80}) + [(-1, None, "mute")]
+    rows = corpus({"B": 4, "a": 600, "z": 25, "é": 120, "\uffff": 30, "😀": 300, None: 10, "": 80})
+    rows.append((-1, None, "mute"))
     table(spark, SCHEMA, rows).write.parquet(f"{folder}/documents.parquet")
     report = queries.source_mix(spark, folder).collect()
     assert_mixed(report, rows)

@@ -27,8 +27,8 @@ def recall(found, vectors, query_ids):
     return hits / len(found)
 
 
-def test_the_recall_of_the_query(spark, medium_tables):
-    tables = os.path.join(os.path.dirname(medium_tables), "sf0.1")
+def test_the_recall_of_the_query(spark, sample_tables):
+    tables = os.path.join(sample_tables, "sf0.1")
     vectors = np.array([vector for (vector,) in run_sql("SELECT embedding FROM embeddings ORDER BY vec_id", tables)[1]])
     assert recall(queries.nearest_embeddings(spark, tables).collect(), vectors, range(0, len(vectors), 50)) >= 0.95
 
@@ -46,7 +46,8 @@ def test_several_shards_and_blocks_of_queries(spark):
 def test_ties_go_to_the_smallest_ids_even_in_a_large_group_of_copies(spark):
     others = np.random.default_rng(1).standard_normal((1000, 4)).tolist()
     rows = embeddings(spark, enumerate(others + [[1.0, 2.0, 3.0, 4.0]] * 1000))
-    found = search(build_index(rows, trees=2, leaf_size=4, shard_values=3000), rows.where("vec_id IN (1002, 1900)"), k=3)
+    index = build_index(rows, trees=2, leaf_size=4, shard_values=3000)
+    found = search(index, rows.where("vec_id IN (1002, 1900)"), k=3)
     expected = {1002: [1000, 1001, 1003], 1900: [1000, 1001, 1002]}
     assert_rows(found.drop("score"), [(key, *entry) for key, ids in expected.items() for entry in enumerate(ids, 1)])
 

@@ -97,7 +97,8 @@ def test_redaction_changes_only_the_spans(spark):
     docs = with_clashing_columns(documents(spark, rows))
     redacted = redact_personal_data(docs)
     assert redacted.dtypes == docs.dtypes
-    assert_rows(redacted.select("doc_id", "text", "spans"), [(key, changed.get(text, text), "own") for key, text in rows])
+    expected = [(key, changed.get(text, text), "own") for key, text in rows]
+    assert_rows(redacted.select("doc_id", "text", "spans"), expected)
     assert sum(map(len, column(find_personal_data(docs), "spans", "doc_id"))) == 3 * 6
 
 

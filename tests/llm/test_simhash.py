@@ -19,7 +19,7 @@ def plain_fingerprint(text):
 
 
 def plain_components(fingerprints, distance):
-    links = [(a, b) for a, b in combinations(fingerprints, 2) if (fingerprints[a] ^ fingerprints[b]).bit_count() <= distance]
+    links = [(a, b) for (a, x), (b, y) in combinations(fingerprints.items(), 2) if (x ^ y).bit_count() <= distance]
     return smallest_reachable(fingerprints, links)
 
 

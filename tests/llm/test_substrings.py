@@ -20,7 +20,8 @@ def brute_force(rows, window):
     for number, words in split:
         starts = [] if number is None else range(len(words) - window + 1)
         gone = {at + step for at in starts if first[tuple(words[at : at + window])] < number for step in range(window)}
-        results.append((number, " ".join(word for at, word in enumerate(words) if at not in gone), len(words), len(gone)))
+        kept = " ".join(word for at, word in enumerate(words) if at not in gone)
+        results.append((number, kept, len(words), len(gone)))
     return results
 
 
