@@ -53,8 +53,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component_id``, the smallest reachable node, for a table of two non-null long columns.
 
     Nodes that are the smallest of their component are left out. Links may repeat and may be loops.
-    Every round is written to shared storage. The centre of a large star meets its links only in a
-    pre-aggregated count and in a lookup join, which adaptive execution splits when it is skewed.
+    Every iteration is written to shared storage. The centre of a large star meets its links only
+    in a pre-aggregated count and in a lookup join, which adaptive execution splits when it is skewed.
     """
     while True:
         links = staged(links.mapInArrow(_contract, "node long, parent long"), "links")

@@ -1,10 +1,10 @@
 """Find and redact personal data by bootstrapped contextual extraction (Agichtein and Gravano, 2000).
 
 Identifiers that pass the rules of ``pii_rules`` are the seeds. The words around every identifier-like
-string are its patterns, which makes a graph of patterns and instances over the whole corpus. In each round
-a pattern is scored by the share of its instances that are known to be of one kind, and the trusted patterns
+string are its patterns, which makes a graph of patterns and instances over the whole corpus. Each iteration
+scores a pattern by the share of its instances that are known to be of one kind, and the trusted patterns
 pass that kind on to their other instances. So "call us on" learns from +1 (202) 555-0143 that 555-0178 is
-a phone number too, and that number can make "or text" a trusted pattern in the next round.
+a phone number too, and such numbers can make "or text" a trusted pattern in the next iteration.
 """
 
 import re
@@ -96,12 +96,12 @@ def bootstrap(
     seeds: DataFrame | None = None,
     min_confidence: float = 0.7,
     min_support: int = 4,
-    rounds: int = 4,
+    iterations: int = 4,
 ) -> DataFrame:
     """``instance``, ``kind`` and ``confidence`` of the seeds and of all that trusted patterns lead to.
 
     ``seeds`` may add identifiers of any ``kind`` by their ``instance`` text. An instance takes the kind and
-    confidence of its best pattern. ``rounds`` bounds how many steps from a seed a kind can drift.
+    confidence of its best pattern. ``iterations`` bounds how many steps from a seed a kind can drift.
     """
     certain = mentions.select("instance", "kind")
     if seeds is not None:
@@ -114,7 +114,7 @@ def bootstrap(
         return staged(best.select("instance", "best.kind", "best.confidence"), "instances")
 
     known = strongest(certain)
-    for _ in range(rounds):
+    for _ in range(iterations):
         before, patterns = known.count(), staged(trusted_patterns(graph, known, min_confidence, min_support), "trusted")
         known = strongest(certain.unionByName(graph.join(patterns, "pattern").drop("pattern")))
         if known.count() == before:

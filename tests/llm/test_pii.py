@@ -69,9 +69,9 @@ def test_patterns_and_instances_lead_to_each_other(spark):
     texts += [f"{words} {number}." for number in local for words in ("Please call us on", "Or text")]
     texts += ["Or text 555-0199.", "Order 555-0777 has left.", *["Sold 2001-2002"] * 20]
     docs = documents(spark, texts)
-    first_round = {(number, "phone") for number in local}
-    assert found_by_context(find_personal_data(docs, min_confidence=0.6, rounds=1)) == first_round
-    assert found_by_context(find_personal_data(docs, min_confidence=0.6)) == first_round | {("555-0199", "phone")}
+    one_step = {(number, "phone") for number in local}
+    assert found_by_context(find_personal_data(docs, min_confidence=0.6, iterations=1)) == one_step
+    assert found_by_context(find_personal_data(docs, min_confidence=0.6)) == one_step | {("555-0199", "phone")}
 
 
 def test_copies_and_mixed_kinds_make_no_pattern(spark):
