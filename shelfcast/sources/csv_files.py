@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType, StructType
 from shelfcast.functions.csv_text import DIALECT
 from shelfcast.functions.values import present
 from shelfcast.sources.csv_records import CsvOptions, CsvTable, document_records, inferred_table, line_records
+from shelfcast.sources.scratch import staged
 
 # Spark's default timestamp formats would cut off microseconds.
 _WRITTEN_FORM = {
@@ -31,7 +32,8 @@ def file_records(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     if multi_line:
         return document_records(source.select("_metadata.file_path", "value"), "file_path", "value")
     lines = source.select("_metadata.file_path", "_metadata.file_block_start", "value")
-    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    # The numbers depend on how the scan is split, which can change between passes, so they are stored.
+    numbered = staged(lines.withColumn("line", F.monotonically_increasing_id()), "csv-lines")
     return line_records(numbered, "file_path", ["file_block_start", "line"], "value")
 
 
