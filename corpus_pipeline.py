@@ -4,13 +4,17 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 that the stage before it kept. Null texts count as empty, and an empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.execution import spread
 from shelfcast.llm import bpe, mixing, pii, quality, queries, simhash
 from shelfcast.llm.staging import staged_and_released
-from shelfcast.sources.tables import load_table
+from shelfcast.session import build_session
+from shelfcast.sources.tables import load_table, publish_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged_and_released(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and publish its token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder to write")
+    args = parser.parse_args(argv)
+    publish_table(run(build_session("corpus-pipeline"), args.input), args.output)
+
+
+if __name__ == "__main__":
+    main()
