@@ -3,10 +3,10 @@
 import json
 import re
 import unicodedata
+from collections import defaultdict
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import groupby, pairwise
 
-import regex
 from tokenizers import Tokenizer
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
@@ -35,6 +35,17 @@ def plain_text(spelled: str) -> str:
     return spelled.translate(BYTE_OF_STAND_IN).encode("latin-1", "replace").decode(errors="replace")
 
 
+def _settled_word_pattern() -> re.Pattern:
+    """``LOWER_CASE_WORD`` for the standard regular expression engine, which needs its classes spelled out."""
+    ranges = defaultdict(str)
+    for category, run in groupby(map(chr, range(0x10000)), lambda character: unicodedata.category(character)[0]):
+        members = list(run)
+        ranges[category] += f"{members[0]}-{members[-1]}"
+    letters, numbers, separators = (ranges[category] for category in "LNZ")
+    others = rf"[^{letters}{numbers}{separators}\t-\r\x85]"
+    return re.compile(f"[{letters}]+|'(?:s|t|re|ve|m|ll|d)|{others}+|[{numbers}]")
+
+
 def _steps(definition: dict, part: str, members: str) -> list[dict]:
     return definition[part].get(members, [definition[part]]) if definition.get(part) else []
 
@@ -70,7 +81,7 @@ class BpeModel:
         self._added_ids = {token["content"]: token["id"] for token in added}
         longest_first = "|".join(map(re.escape, sorted(self._added_ids, key=len, reverse=True)))
         self._added = re.compile(f"({longest_first or '(?!)'})")
-        self._word = regex.compile(LOWER_CASE_WORD) if steps == LOWER_CASE_STEPS else None
+        self._word = _settled_word_pattern() if steps == LOWER_CASE_STEPS else None
         text_rules = definition | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         self._text_rules = Tokenizer.from_str(json.dumps(text_rules))
 
