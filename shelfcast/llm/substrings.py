@@ -11,6 +11,7 @@ Every window of ``k`` words is an edge, from the node of its first ``k - 1`` wor
    collision never removes a word.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -25,13 +26,12 @@ from shelfcast.llm.staging import staged_and_released
 from shelfcast.llm.texts import as_lists, chunks, run_starts, whole_text
 
 EDGE_CHUNK_BYTES = 4 << 20
-TEXT_BYTES_PER_BUCKET = 4 << 20
-BUCKETS_PER_PARTITION = 4
+TEXT_BYTES_PER_BUCKET = 12 << 20
 # Any large odd number serves as the base of the polynomial hash of a window's words.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 WALK = ["doc_id", "source_id", "shift"]
-BLOCK_SCHEMA = "bucket long, edge array<long>, doc_id array<long>, position array<int>"
+BLOCK_SCHEMA = "bucket int, edge array<long>, doc_id array<long>, position array<int>"
 REPEAT_SCHEMA = "doc_id long, source_id long, shift int, from_node int"
 RESULT_SCHEMA = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 
@@ -72,8 +72,8 @@ def _edge_blocks(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -
             firsts = np.delete(np.arange(len(edges)), recurring[~run_starts(edges[recurring])])
             bucket = (edges[firsts] % buckets).astype(np.min_scalar_type(buckets))
             order = np.argsort(bucket, kind="stable")
-            own_bucket = ~(xxhash.xxh3_64_intdigest(doc_ids[recurring].tobytes()) >> 1)
-            bucket = np.append(bucket[order], np.full(len(recurring), own_bucket))
+            own_bucket = ~(xxhash.xxh32_intdigest(doc_ids[recurring].tobytes()) >> 1)
+            bucket = np.append(bucket[order], np.full(len(recurring), own_bucket)).astype(np.int32)
             sent, starts = np.append(firsts[order], recurring), np.flatnonzero(run_starts(bucket))
             columns = [bucket[starts], *(as_lists(values[sent], starts) for values in visits)]
             yield pa.record_batch(columns, ["bucket", "edge", "doc_id", "position"])
@@ -96,9 +96,9 @@ def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
     """The repeated edges of every walk. Nodes are numbered by their position in the source document."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(BUCKETS_PER_PARTITION * partitions, text_bytes // TEXT_BYTES_PER_BUCKET)
+    buckets = max(partitions, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
     blocks = texts.mapInArrow(partial(_edge_blocks, window, buckets), BLOCK_SCHEMA)
-    edges = blocks.groupBy("bucket").applyInArrow(_repeats_in_bucket, REPEAT_SCHEMA)
+    edges = blocks.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(_repeats_in_bucket, REPEAT_SCHEMA)
     return staged_and_released(edges, "repeated-edges").withColumn("to_node", F.col("from_node") + 1)
 
 
@@ -186,5 +186,6 @@ def remove_repeated_passages(
     texts = rows.where(F.col("doc_id").isNotNull())
     paths = staged_and_released(_compact(_repeated_edges(texts, window), window), "repeated-paths")
     marked = texts.join(_source_passages(paths, texts), "doc_id", "left")
-    marked = marked.unionByName(rows.where(F.col("doc_id").isNull()), allowMissingColumns=True)
+    # In this order the two joins with the texts get equal plans, and so share one shuffle.
+    marked = rows.where(F.col("doc_id").isNull()).unionByName(marked, allowMissingColumns=True)
     return marked.mapInArrow(partial(_cut, window), RESULT_SCHEMA).withColumnRenamed("doc_id", id_column)
