@@ -170,7 +170,7 @@ def hamming_components(fingerprints: DataFrame, max_distance: int = 4, page_size
     members = fingerprints.join(distinct.withColumnRenamed("id", "node"), "fingerprint", "left")
     members = staged(members.withColumn("node", F.when(F.col("id").isNotNull(), F.col("node"))), "simhash-members")
     torn = members.groupBy("id").agg(F.min("node").alias("parent"), F.max("node").alias("last")).where("parent < last")
-    same_id = members.join(torn, "id").select("node", "parent")
+    same_id = staged(members.join(torn, "id").select("node", "parent"), "simhash-shared-ids")
     components = connected_components(_links(distinct, max_distance, page_size).unionByName(same_id))
     labelled = members.join(components, "node", "left")
     return labelled.select("id", "fingerprint", F.coalesce("component_id", "node").alias("component_id"))
