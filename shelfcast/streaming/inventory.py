@@ -1,6 +1,6 @@
 """Streaming jobs on arriving inventory rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -83,6 +83,10 @@ class ClosedDays(MergingStream):
         return self.totals.read()
 
 
+def _latest(days: Column) -> Column:
+    return F.slice(F.sort_array(days, asc=False), 1, LOOKBACK_ROWS)
+
+
 class ItemLagState(MergingStream):
     """Keeps the lags and trailing mean that each item's next day will need.
 
@@ -98,20 +102,20 @@ class ItemLagState(MergingStream):
         self.items = StoredTable.bucketed(spark, f"{folder}/items", ITEM, buckets)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.items.merge(batch, self._states(daily_units(rows, ITEM)), self._combine)
-
-    @classmethod
-    def _combine(cls, stored: DataFrame | None, new: DataFrame) -> DataFrame:
-        if stored is None:
-            return new
-        changed, unchanged = (stored.join(new, list(ITEM), how) for how in ("left_semi", "left_anti"))
-        days = changed.unionByName(new).repartition(*ITEM).select(*ITEM, F.inline("recent"))
-        return cls._states(daily_units(days, ITEM)).unionByName(unchanged)
+        recent = _latest(F.collect_list(F.struct(DATE, UNITS))).alias("recent")
+        self.items.merge(batch, daily_units(rows, ITEM).groupBy(*ITEM).agg(recent), self._combine)
 
     @staticmethod
-    def _states(days: DataFrame) -> DataFrame:
-        latest_first = F.sort_array(F.collect_list(F.struct(DATE, UNITS)), asc=False)
-        items = days.groupBy(*ITEM).agg(F.slice(latest_first, 1, LOOKBACK_ROWS).alias("recent"))
+    def _combine(stored: DataFrame | None, items: DataFrame) -> DataFrame:
+        if stored is not None:
+            both = items.join(stored.select(*ITEM, F.col("recent").alias("before")), list(ITEM), "full")
+            sums = F.map_zip_with(
+                F.map_from_entries("before"),
+                F.map_from_entries("recent"),
+                lambda _, old, new: F.coalesce(old + new, old, new),
+            )
+            merged = _latest(F.map_entries(sums).cast(f"array<struct<{DATE}: date, {UNITS}: bigint>>"))
+            items = both.withColumn("recent", F.coalesce(merged, "before", "recent"))
         units = F.col("recent")[UNITS]
         return items.select(
             *ITEM,
