@@ -91,17 +91,30 @@ def trusted_patterns(graph: DataFrame, known: DataFrame, min_confidence: float,
     return trusted.select("pattern", "best.kind", confidence.alias("confidence"))
 
 
+def vouched_instances(graph: DataFrame, patterns: DataFrame, min_share: float) -> DataFrame:
+    """``instance`` with the ``kind`` and ``confidence`` of its best pattern.
+
+    At least ``min_share`` of its patterns must be trusted, so that a commonplace string, such as a date, does not
+    count everywhere because of one telling context.
+    """
+    votes = graph.join(patterns, "pattern", "left").groupBy("instance")
+    share = F.count("kind") / F.count("*")
+    scored = votes.agg(F.max(F.struct("confidence", "kind")).alias("best"), share.alias("share"))
+    return scored.where(F.col("share") >= min_share).select("instance", "best.kind", "best.confidence").dropna()
+
+
 def bootstrap(
     mentions: DataFrame,
     seeds: DataFrame | None = None,
     min_confidence: float = 0.7,
     min_support: int = 4,
+    min_share: float = 0.05,
     iterations: int = 4,
 ) -> DataFrame:
     """``instance``, ``kind`` and ``confidence`` of the seeds and of all that trusted patterns lead to.
 
-    ``seeds`` may add identifiers of any ``kind`` by their ``instance`` text. An instance takes the kind and
-    confidence of its best pattern. ``iterations`` bounds how many steps from a seed a kind can drift.
+    ``seeds`` may add identifiers of any ``kind`` by their ``instance`` text. ``iterations`` bounds how many
+    steps from a seed a kind can drift.
     """
     certain = mentions.select("instance", "kind")
     if seeds is not None:
@@ -115,8 +128,8 @@ def bootstrap(
 
     known = strongest(certain)
     for _ in range(iterations):
-        before, patterns = known.count(), staged(trusted_patterns(graph, known, min_confidence, min_support), "trusted")
-        known = strongest(certain.unionByName(graph.join(patterns, "pattern").drop("pattern")))
+        patterns = staged(trusted_patterns(graph, known, min_confidence, min_support), "trusted-patterns")
+        before, known = known.count(), strongest(certain.unionByName(vouched_instances(graph, patterns, min_share)))
         if known.count() == before:
             break
     return known

@@ -13,17 +13,19 @@ IP_ADDRESS = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 CARD_NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Hexadecimal groups with colons, groups of digits, or any token with a digit or an at sign.
+# Hexadecimal groups with colons, groups of digits, disguised addresses, or any token with a digit or an at sign.
 IDENTIFIER = re.compile(
     r"""(?<![\w@.%+/-])(?:
         (?:[0-9A-Fa-f]{0,4}:){3,7}[0-9A-Fa-f]{1,4}\b
       | [+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++){0,8}(?![\w@]|[.%+/-]\w)
+      | \w[\w.%+-]*+[ ]?[\[(]at[\])][ ]?[\w-]++(?:(?:\.|[ ]?[\[(]dot[\])][ ]?)[\w-]++)*+
       | (?=[\w.%+/-]*?[0-9@])\w[\w@.%+/-]*\w
     )""",
     re.VERBOSE,
 )
 IDENTIFIER_LENGTHS = range(6, 81)
-LEAST_IDENTIFIER_DIGITS = 4
+LEAST_IDENTIFIER_DIGITS = 2
+AT_SIGNS = ("@", "[at]", "(at)")
 NOT_DIGITS = re.compile("[^0-9]+")
 
 
@@ -44,7 +46,7 @@ def _is_phone_number(match: str) -> bool:
 
 def may_hold_identifiers(text: str) -> bool:
     """A quick test that passes every text in which the functions below can find anything."""
-    return any(map(text.__contains__, "0123456789@"))
+    return any(map(text.__contains__, [*string.digits, *AT_SIGNS]))
 
 
 def rule_spans(text: str) -> Iterator[tuple[str, int, int]]:
@@ -67,6 +69,6 @@ def rule_spans(text: str) -> Iterator[tuple[str, int, int]]:
 def identifier_spans(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of every string that could be an identifier of some kind."""
     for match in IDENTIFIER.finditer(text):
-        digits = len(NOT_DIGITS.sub("", match[0]))
-        if len(match[0]) in IDENTIFIER_LENGTHS and (digits >= LEAST_IDENTIFIER_DIGITS or "@" in match[0]):
+        has_digits = len(NOT_DIGITS.sub("", match[0])) >= LEAST_IDENTIFIER_DIGITS
+        if len(match[0]) in IDENTIFIER_LENGTHS and (has_digits or any(sign in match[0] for sign in AT_SIGNS)):
             yield match.span()

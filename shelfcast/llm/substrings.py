@@ -5,8 +5,10 @@ Every window of ``k`` words is an edge, from the node of its first ``k - 1`` wor
 
 1. Edges are grouped by hash. An edge that several documents walk is named by its *source coordinates*:
    the document and position where it was seen first. All other edges are dropped.
-2. A join of the repeated edges on their nodes contracts every node that a walk and its source enter and
-   leave together. What is left are the nodes where they branch, and the nonbranching paths between them.
+2. An edge is coloured by the documents that walk it, and the graph is compacted for each document apart,
+   which also splits a path that very many share. A join of the edges on their nodes contracts every node
+   that the document and its source enter and leave together. What is left are the nodes where they branch,
+   and the nonbranching paths between them.
 3. Each path's words are read at its source coordinates and compared with the document's own, so a hash
    collision never removes a word.
 """

@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 import time
 from hashlib import sha256
 
@@ -56,7 +57,7 @@ def test_the_rules_equal_the_plain_patterns_on_random_text():
 
 def test_long_runs_take_linear_time():
     start = time.process_time()
-    for piece in ["a", "1", "1 ", "1.", "a@", "+1(", "a-", "a:", "(", "a!"]:
+    for piece in ["a", "1", "1 ", "1.", "a@", "+1(", "a-", "a:", "(", "a!", "a(at)"]:
         text = piece * 200_000 + " x@example.org"
         assert ("email", len(text) - 13, len(text)) in rule_spans(text)
         assert list(identifier_spans(text))
@@ -80,6 +81,16 @@ def test_copies_and_mixed_kinds_make_no_pattern(spark):
     assert found_by_context(find_personal_data(documents(spark, texts))) == set()
 
 
+def test_disguised_addresses_are_found_but_commonplace_strings_are_not(spark):
+    texts = [f"mail me at user{number}@example.org" for number in range(20)]
+    texts += ["mail me at kim [at] example [dot] org", "mail me at sam_77", "ask sam_77", "mail me at 2021-03-14"]
+    texts += [f"{letter} 2021-03-14" for letter in string.ascii_lowercase]
+    expected = {("kim [at] example [dot] org", "email"), ("sam_77", "email")}
+    found = find_personal_data(documents(spark, texts))
+    assert found_by_context(found) == expected
+    assert found.where("text = 'ask sam_77'").first().spans
+
+
 def test_own_seeds_teach_a_new_kind(spark):
     badges = [f"ZX-90{number:02}" for number in range(10)]
     seeds = table(spark, "instance string, kind string", [(badge, "badge") for badge in badges[:9]])
