@@ -92,16 +92,16 @@ def _rendered(nodes: list, preformatted: bool, in_item: bool = False) -> str:
 
 def _placed_cells(group: Element, preformatted: bool) -> Iterator[list[tuple[int, int, list[str]]]]:
     """For each row of a row group, every cell's first column, the column after its last, and its lines."""
-    covered_until = {}
+    # By first column, the row and the column after each cell that may reach down into later rows.
+    reaches = {}
     for number, row in enumerate(group.children):
         cells, column = [], 0
         for cell in row.children if getattr(row, "tag", None) == "tr" else [row]:
             cell = cell if getattr(cell, "tag", None) in CELLS else Element("td", children=[cell])
-            while covered_until.get(column, 0) > number:
-                column += 1
+            while column in reaches and reaches[column][0] > number:
+                column = reaches[column][1]
             end = column + min(max(_number(cell, "colspan", 1), 1), WIDEST_SPAN)
-            rows_spanned = min(_number(cell, "rowspan", 1), WIDEST_SPAN)
-            covered_until.update(dict.fromkeys(range(column, end), number + rows_spanned))
+            reaches[column] = number + min(_number(cell, "rowspan", 1), WIDEST_SPAN), end
             cells.append((column, end, _rendered(cell.children, preformatted).split("\n")))
             column = end
         yield cells

@@ -2,7 +2,6 @@
 
 import random
 import re
-import string
 import time
 from hashlib import sha256
 
@@ -83,9 +82,11 @@ def test_copies_and_mixed_kinds_make_no_pattern(spark):
 
 def test_disguised_addresses_are_found_but_commonplace_strings_are_not(spark):
     texts = [f"mail me at user{number}@example.org" for number in range(20)]
-    texts += ["mail me at kim [at] example [dot] org", "mail me at sam_77", "ask sam_77", "mail me at 2021-03-14"]
-    texts += [f"{letter} 2021-03-14" for letter in string.ascii_lowercase]
-    expected = {("kim [at] example [dot] org", "email"), ("sam_77", "email")}
+    texts += ["mail me at kim [at] example [dot] org", "mail me at sam_77", "ask sam_77"]
+    # Each date has two trusted patterns: among 40 in all they make the least share, among 41 they do not.
+    for date, other_patterns in (("2021-03-14", 38), ("2021-03-15", 39)):
+        texts += [f"mail me at {date}", *(f"{'o' * length} {date}" for length in range(1, other_patterns + 1))]
+    expected = {("kim [at] example [dot] org", "email"), ("sam_77", "email"), ("2021-03-14", "email")}
     found = find_personal_data(documents(spark, texts))
     assert found_by_context(found) == expected
     assert found.where("text = 'ask sam_77'").first().spans
