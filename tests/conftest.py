@@ -10,6 +10,7 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings["spark.driver.extraJavaOptions"] = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
     # Started in another folder, Spark's workers cannot import the package, just as on a cluster.
     with chdir(tmp_path_factory.mktemp("spark")):
         session = build_session("shelfcast-tests", settings)
