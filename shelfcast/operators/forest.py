@@ -21,6 +21,8 @@ from shelfcast.operators.summaries import numeric_values
 from shelfcast.sources.tables import literal_table
 
 MIN_TASKS = 3
+# Beyond this many tasks, merging their histograms is a large part of the cost, so more are added slowly.
+CHEAP_TASKS = 8
 MAX_ROWS_PER_TASK = 1_000_000
 
 # On a small table, training time goes into histograms and into sending the trees to the tasks, so it
@@ -90,7 +92,8 @@ def _task_count(n_rows: int) -> int:
 
     The cluster's size plays no part, because the partitions decide which bootstrap samples are drawn.
     """
-    return max(MIN_TASKS, math.ceil(math.sqrt(n_rows / 8000)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    worthwhile = max(min(CHEAP_TASKS, math.sqrt(n_rows / 1000)), math.sqrt(n_rows / 10_000))
+    return math.ceil(max(MIN_TASKS, worthwhile, n_rows / MAX_ROWS_PER_TASK))
 
 
 def _lay_out(rows: DataFrame, binned: Sequence[str], n_rows: int) -> DataFrame:
