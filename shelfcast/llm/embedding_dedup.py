@@ -4,14 +4,17 @@ In each pass the vectors of a label are sorted by a string of random-hyperplane
 compared exactly with a window of those before it. Where more vectors than the window holds share their leading
 bits, the window reaches back over all of them, tile by tile, so a large group of near copies loses no link.
 
-Close vectors are therefore sure to meet in any pass in which their leading bits agree. The number of passes
-follows from the chance of that, and keeps the chance of missing a link below ``miss_rate`` at every size.
+Only the keys are sorted. A vector whose key is unlike all those around it sits the pass out, so the passes move
+little but the vectors that have near copies.
+
+Close vectors are sure to meet in any pass in which their leading bits agree and few others differ. The number of
+passes follows from the chance of that, and keeps the chance of missing a link below ``miss_rate`` at every size.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import batched
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +24,31 @@ from pyspark.sql import functions as F
 from shelfcast.execution import spread_by
 from shelfcast.llm.components import connected_components, unite
 from shelfcast.llm.staging import staged_and_released
-from shelfcast.llm.vectors import as_matrix, scaled_matrix, unit_rows, vectors_by_id
+from shelfcast.llm.texts import run_starts
+from shelfcast.llm.vectors import scaled_matrix, unit_rows, vectors_by_id
 from shelfcast.operators.ranking import number_rows
 from shelfcast.sources.scratch import staged
 
-KEY_BITS = 48
+KEY_BITS = 63
+# The chance, in one pass, that the keys of a pair at the threshold differ too much to be compared.
+SCREEN_LOSS = 0.01
 TILE_SIZE = 1024
-# Each pass shuffles the vectors once, so this bounds the disk that the search holds at a time.
+# Each pass shuffles its vectors once, so this bounds the disk that the search holds at a time.
 PASSES_AT_ONCE = 3
 ORDERING = ["pass", "label", "dimension"]
 
 
-def passes_needed(threshold: float, leading_bits: int, miss_rate: float) -> int:
-    """The passes after which a pair at the threshold has agreed on its leading bits, but for ``miss_rate``."""
-    agree = (1 - math.acos(threshold) / math.pi) ** leading_bits
-    return math.ceil(math.log(miss_rate) / math.log1p(-agree)) if agree < 1 else 1
+def passes_needed(threshold: float, leading_bits: int, miss_rate: float, screen_loss: float = 0.0) -> int:
+    """The passes after which a pair at the threshold has met, but for ``miss_rate``."""
+    meet = (1 - math.acos(threshold) / math.pi) ** leading_bits * (1 - screen_loss)
+    return math.ceil(math.log(miss_rate) / math.log1p(-meet)) if meet < 1 else 1
+
+
+def key_tolerance(threshold: float, screen_loss: float = SCREEN_LOSS) -> int:
+    """The differing key bits that a pair at the threshold exceeds with a chance of at most ``screen_loss``."""
+    flip = math.acos(threshold) / math.pi
+    chances = (math.comb(KEY_BITS, bits) * flip**bits * (1 - flip) ** (KEY_BITS - bits) for bits in range(KEY_BITS))
+    return sum(within < 1 - screen_loss for within in accumulate(chances))
 
 
 def _sort_keys(passes: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,15 +63,43 @@ def _sort_keys(passes: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Ite
                 yield names.append_column("pass", pa.repeat(number, len(rows))).append_column("key", keys)
 
 
-def _windows(distinct: DataFrame, passes: int, leading_bits: int, window: int, seed: int) -> DataFrame:
-    """Each vector with its ``places``: per pass its position, its window's first one, and the last of its run."""
+def _screen(reach: int, tolerance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out the sorted keys that have no similar one among the ``reach`` on either side.
+
+    A key stays unless all of those are in its batch and its run ends among them, so no border hides a partner.
+    """
+    for batch in batches:
+        ordering, positions, runs, keys = (batch[name].to_numpy() for name in ("ordering", "position", "run", "key"))
+        stretches = np.cumsum(run_starts(ordering, positions - np.arange(len(batch))))
+        stays, inner = np.ones(len(batch), bool), np.arange(reach, len(batch) - reach)
+        before, after = inner - reach, inner + reach
+        in_long_run = (runs[before] == runs[inner]) | (runs[after] == runs[inner])
+        stays[inner] = in_long_run | (stretches[before] != stretches[after])
+        for gap in range(1, min(reach + 1, len(batch))):
+            similar = np.bitwise_count(keys[gap:] ^ keys[:-gap]) <= tolerance
+            stays[gap:] |= similar
+            stays[:-gap] |= similar
+        yield batch.filter(stays)
+
+
+def _contenders(
+    distinct: DataFrame, passes: int, leading_bits: int, window: int, tolerance: int, seed: int
+) -> DataFrame:
+    """The ``position`` and ``run`` of each node in every pass in which it may find a partner."""
     schema = f"{distinct.select('node', 'label', 'dimension').schema.toDDL()}, pass long, key long"
     keys = distinct.mapInArrow(partial(_sort_keys, passes, seed), schema)
+    placed = number_rows(keys, ["key", "node"], "position", ORDERING).sortWithinPartitions(*ORDERING, "position")
     run = F.shiftright("key", KEY_BITS - leading_bits)
-    placed = number_rows(keys, ["key", "node"], "position", ORDERING).withColumn("run", run)
-    runs = placed.groupBy(*ORDERING, "run").agg(F.min("position").alias("start"), F.max("position").alias("last"))
+    placed = placed.withColumns({"ordering": F.xxhash64(*ORDERING), "run": run})
+    screened = placed.mapInArrow(partial(_screen, 2 * window, tolerance), placed.schema)
+    return staged_and_released(screened.drop("ordering", "key"), "contenders")
+
+
+def _windows(distinct: DataFrame, contenders: DataFrame, window: int) -> DataFrame:
+    """Each contender's vector and ``places``: per pass its position, its window's first, and the last of its run."""
+    runs = contenders.groupBy(*ORDERING, "run").agg(F.min("position").alias("start"), F.max("position").alias("last"))
     first = F.greatest(F.lit(1), F.least("start", F.col("position") - window)).alias("first")
-    places = placed.join(staged(runs, "runs"), [*ORDERING, "run"]).groupBy("node")
+    places = contenders.join(staged(runs, "runs"), [*ORDERING, "run"]).groupBy("node")
     places = places.agg(F.sort_array(F.collect_list(F.struct("pass", "position", first, "last"))).alias("places"))
     return staged_and_released(distinct.join(places, "node"), "windows")
 
@@ -82,19 +123,29 @@ def _meetings(windows: DataFrame, passes: tuple[int, ...], tile_size: int) -> Da
         F.transform(hosted, lambda sitting: seat(own, sitting, F.lit(True), sitting == 0)),
         F.transform(visited, lambda tile: seat(tile, own - tile - 1, F.lit(False), F.lit(True))),
     )
-    so_far = F.slice("places", 1, (F.col("pass") + 1).cast("int"))
-    history = so_far["position"].alias("positions"), so_far["first"].alias("firsts")
+    so_far = F.slice("places", 1, F.array_position("places.pass", F.col("pass")).cast("int"))
+    history = so_far["pass"].alias("passes"), so_far["position"].alias("positions"), so_far["first"].alias("firsts")
     rows = windows.select("*", F.inline("places")).where(F.col("pass").isin(*passes))
     return rows.select(*ORDERING, "node", "copies", "vector", *history, F.inline(seats))
 
 
+def _history(meeting: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Every vector's position and its window's first one, pass by pass. Sitting out is a place before all windows."""
+    passes, positions, firsts = (meeting[name].combine_chunks() for name in ("passes", "positions", "firsts"))
+    cells = passes.flatten().to_numpy(), np.repeat(np.arange(len(meeting)), passes.value_lengths())
+    position = np.zeros((cells[0].max() + 1, len(meeting)), np.int64)
+    first = np.ones_like(position)
+    position[cells], first[cells] = positions.flatten().to_numpy(), firsts.flatten().to_numpy()
+    return list(zip(position, first, strict=True))
+
+
 def _compare(meeting: pa.Table, threshold: float) -> pa.Table:
     """The new links of one meeting's vectors: their count, and the smallest node that they lead to."""
     meeting = meeting.sort_by("node")
     nodes, copies = meeting["node"].to_numpy(), meeting["copies"].to_numpy()
     hosts, guests = np.flatnonzero(meeting["host"]), np.flatnonzero(meeting["guest"])
     units = unit_rows(scaled_matrix(meeting["vector"]))
-    *earlier, (position, first) = zip(as_matrix(meeting["positions"]).T, as_matrix(meeting["firsts"]).T, strict=True)
+    *earlier, (position, first) = _history(meeting)
     a, b = np.nonzero(units[hosts] @ units[guests].T >= threshold)
     a, b = hosts[a], guests[b]
     new = (first[b] <= position[a]) & (position[a] < position[b])
@@ -115,8 +166,9 @@ def _links(
     """The results of ``_compare`` over all passes. Runs of equal leading bits are about one window long."""
     largest = distinct.groupBy("label", "dimension").count().agg(F.max("count")).first()[0] or 1
     leading_bits = min(KEY_BITS, max(1, math.ceil(math.log2(largest / window))))
-    passes = passes_needed(threshold, leading_bits, miss_rate)
-    windows = _windows(distinct, passes, leading_bits, window, seed)
+    passes = passes_needed(threshold, leading_bits, miss_rate, SCREEN_LOSS)
+    contenders = _contenders(distinct, passes, leading_bits, window, key_tolerance(threshold), seed)
+    windows = _windows(distinct, contenders, window)
 
     def compare(meeting: pa.Table) -> pa.Table:
         return _compare(meeting, threshold)

@@ -4,9 +4,16 @@ import numpy as np
 import pytest
 
 from shelfcast.llm import queries, queries_sql
-from shelfcast.llm.embedding_dedup import embedding_groups, passes_needed
+from shelfcast.llm.embedding_dedup import (
+    KEY_BITS,
+    SCREEN_LOSS,
+    _contenders,
+    embedding_groups,
+    key_tolerance,
+    passes_needed,
+)
 from tests.llm.corpora import UNUSABLE_VECTORS, smallest_reachable, with_clashing_columns
-from tests.support import assert_matches_sql, assert_rows, table
+from tests.support import assert_matches_sql, assert_rows, settings, table
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
 
@@ -39,6 +46,23 @@ def test_groups_far_larger_than_window_and_tile_keep_every_link(spark):
     assert_rows(embedding_groups(rows, window=4, tile_size=24), expected)
 
 
+def test_lone_vectors_sit_passes_out_but_no_batch_border_parts_a_pair(spark):
+    lone = np.random.default_rng(1).standard_normal((2000, 64))
+    rows = [(number, 0, 64, vector) for number, vector in enumerate(np.vstack([2 * lone[:100], lone]).tolist())]
+    distinct = table(spark, "node bigint, label int, dimension int, vector array<double>", rows)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        nodes = [row.node for row in _contenders(distinct, 3, 12, 2, key_tolerance(0.98), 0).collect()]
+    assert sum(node < 200 for node in nodes) == 3 * 200
+    assert sum(node >= 200 for node in nodes) < 0.15 * 3 * 1900
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.9, 0.98, 1.0])
+def test_the_screen_loses_no_more_than_the_passes_make_up_for(threshold):
+    flips = np.random.default_rng(2).random((200_000, KEY_BITS)) < math.acos(threshold) / math.pi
+    meets = ~flips[:, :4].any(axis=1) & (flips.sum(axis=1) <= key_tolerance(threshold))
+    assert (1 - meets.mean()) ** passes_needed(threshold, 4, 1e-5, SCREEN_LOSS) <= 1e-5
+
+
 def test_odd_rows(spark):
     rows = [(1, [1.0, 0.0], 7), (1, [1.0, 0.0], 7), (2, [5.0, -0.0], 7), (3, [1.0, 0.0, 0.0], 7), (None, [1.0, 0.0], 7)]
     rows += [(4, [1.0, 0.0], 8), (5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (7, None, 7), (7, [1.0, 0.0], 7)]
