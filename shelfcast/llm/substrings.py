@@ -81,6 +81,16 @@ def _edge_blocks(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -
             yield pa.record_batch(columns, ["bucket", "edge", "doc_id", "position"])
 
 
+def _blocks(texts: DataFrame, window: int, buckets: int) -> DataFrame:
+    """The edge blocks of all texts.
+
+    What a chunk sends where depends on which documents share it. A task that runs again after the loss of an
+    executor may read its rows in another order, so they are sorted, or buckets that are done would miss edges.
+    """
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    return ordered.mapInArrow(partial(_edge_blocks, window, buckets), BLOCK_SCHEMA)
+
+
 def _repeats_in_bucket(blocks: pa.Table) -> pa.Table:
     """Each document's first visit to every edge of a bucket that a document with a smaller id walks too."""
     visits = [blocks[name].combine_chunks().flatten().to_numpy() for name in ("edge", "doc_id", "position")]
@@ -99,8 +109,8 @@ def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
-    blocks = texts.mapInArrow(partial(_edge_blocks, window, buckets), BLOCK_SCHEMA)
-    edges = blocks.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(_repeats_in_bucket, REPEAT_SCHEMA)
+    blocks = _blocks(texts, window, buckets).repartitionById(buckets, "bucket")
+    edges = blocks.groupBy("bucket").applyInArrow(_repeats_in_bucket, REPEAT_SCHEMA)
     return staged_and_released(edges, "repeated-edges").withColumn("to_node", F.col("from_node") + 1)
 
 

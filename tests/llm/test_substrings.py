@@ -7,7 +7,7 @@ import pytest
 from shelfcast.llm import queries, queries_sql, substrings
 from shelfcast.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, table
 
 
 def brute_force(rows, window):
@@ -60,5 +60,15 @@ def test_colliding_hashes_remove_nothing(spark, monkeypatch):
     assert [row.n_removed for row in cut.collect()] == [0] * 20
 
 
+def test_a_task_that_reads_its_rows_in_another_order_sends_the_same_blocks(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "EDGE_CHUNK_BYTES", 1000)
+    rows = [(number // 2, prose(number % 7, 30).encode()) for number in range(40)]
+    first, again = (
+        substrings._blocks(table(spark, "doc_id bigint, text binary", order).coalesce(1), 13, 4).collect()
+        for order in (rows, random.Random(0).sample(rows, len(rows)))
+    )
+    assert first == again
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
