@@ -52,19 +52,23 @@ def _edges(doc_ids: np.ndarray, texts: list[bytes], window: int) -> tuple[np.nda
     return edges[whole].view(np.int64), np.repeat(doc_ids, lengths)[whole], positions[whole]
 
 
+def _without_lone(edges: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Of indices that are ordered by edge, those whose edge stands more than once."""
+    starts = run_starts(edges[rows])
+    return rows[~(starts & np.roll(starts, -1))]
+
+
 def _recurring(edges: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The indices of the edges that occur more than once, ordered by edge, document and position."""
-    order = np.argsort(edges)
-    starts = run_starts(edges[order])
-    rows = order[~(starts & np.roll(starts, -1))]
+    rows = _without_lone(edges, np.argsort(edges))
     return rows[np.lexsort((positions[rows], doc_ids[rows], edges[rows]))]
 
 
 def _edge_blocks(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack each chunk's edges into one row per hash bucket.
 
-    A chunk sends an edge to its bucket only once. Its further visits meet that first one in a bucket of
-    the chunk's own, so a passage that every document holds does not pile up in one task.
+    A chunk sends an edge to its bucket only once. The chunk's other documents meet that first visit in a bucket
+    of its own, each id once, so neither a common passage nor a much repeated row piles up in one task.
     """
     for batch in batches:
         for rows in chunks(batch["text"], EDGE_CHUNK_BYTES):
@@ -74,9 +78,10 @@ def _edge_blocks(window: int, buckets: int, batches: Iterator[pa.RecordBatch]) -
             firsts = np.delete(np.arange(len(edges)), recurring[~run_starts(edges[recurring])])
             bucket = (edges[firsts] % buckets).astype(np.min_scalar_type(buckets))
             order = np.argsort(bucket, kind="stable")
-            own_bucket = ~(xxhash.xxh32_intdigest(doc_ids[recurring].tobytes()) >> 1)
-            bucket = np.append(bucket[order], np.full(len(recurring), own_bucket)).astype(np.int32)
-            sent, starts = np.append(firsts[order], recurring), np.flatnonzero(run_starts(bucket))
+            shared = _without_lone(edges, recurring[run_starts(edges[recurring], doc_ids[recurring])])
+            own_bucket = ~(xxhash.xxh32_intdigest(doc_ids[shared].tobytes()) >> 1)
+            bucket = np.append(bucket[order], np.full(len(shared), own_bucket)).astype(np.int32)
+            sent, starts = np.append(firsts[order], shared), np.flatnonzero(run_starts(bucket))
             columns = [bucket[starts], *(as_lists(values[sent], starts) for values in visits)]
             yield pa.record_batch(columns, ["bucket", "edge", "doc_id", "position"])
 

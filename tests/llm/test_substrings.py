@@ -70,5 +70,10 @@ def test_a_task_that_reads_its_rows_in_another_order_sends_the_same_blocks(spark
     assert first == again
 
 
+def test_a_much_repeated_row_sends_each_edge_once(spark):
+    rows = table(spark, "doc_id bigint, text binary", [(1, prose(0, 30).encode())] * 200).coalesce(1)
+    assert sum(len(block.edge) for block in substrings._blocks(rows, 13, 4).collect()) == 30 - 13 + 1
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
