@@ -115,12 +115,22 @@ def mix_report(sizes: DataFrame, targets: DataFrame, mix: DataFrame) -> DataFram
 
 
 def mixed_documents(
-    docs: DataFrame, mix: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
+    docs: DataFrame,
+    mix: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+    in_order: bool = False,
 ) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as often as the mix takes it, in no particular order."""
+    """The rows of ``docs`` with all their columns, each as often as the mix takes it.
+
+    ``in_order`` range-sorts them into the mix's order, so that every file written from them holds the sources in
+    about the target proportions. That costs one more shuffle of the texts.
+    """
     row = F.struct(*map(named, docs.columns)).alias("row")
     rows = docs.select(F.struct(*_identity(id_column, text_column, source_column)).alias("document"), row)
-    times = mix.groupBy(F.struct(*DOCUMENT).alias("document")).agg(F.count("*").cast("int").alias("times"))
-    copy = F.row_number().over(Window.partitionBy("document").orderBy("times"))
-    taken = rows.join(times, "document").withColumn("copy", copy).where("copy = 1")
-    return taken.select(F.inline(F.array_repeat("row", F.col("times"))))
+    places = mix.groupBy(F.struct(*DOCUMENT).alias("document")).agg(F.collect_list("words_so_far").alias("places"))
+    copy = F.row_number().over(Window.partitionBy("document").orderBy("places"))
+    taken = rows.join(places, "document").withColumn("copy", copy).where("copy = 1")
+    taken = taken.select("row", F.explode("places").alias("place"))
+    return (taken.orderBy("place") if in_order else taken).select("row.*")

@@ -72,6 +72,14 @@ def test_every_beginning_of_the_mix_has_the_target_proportions(spark):
     assert {row.id for row in mixing.fair_queue(sizes, targets, seed=1).collect()} != {row.id for row in mix}
 
 
+def test_documents_and_their_repeats_can_come_in_the_order_of_the_mix(spark):
+    docs = table(spark, SCHEMA, corpus({"a": 20, "b": 150}))
+    _, _, mix = queries.standard_mix(docs)
+    queued = [row.id for row in mix.orderBy("words_so_far").collect()]
+    assert len(set(queued)) < len(queued)
+    assert [row.doc_id for row in mixing.mixed_documents(docs, mix, in_order=True).collect()] == queued
+
+
 def test_odd_rows_come_back_as_often_as_they_are_taken(spark):
     rows = [(number, text, "big") for number in (None, 1) for text in ODD_TEXTS] + [(2, "a b", None)] * 2
     docs = with_clashing_columns(table(spark, SCHEMA, rows))
