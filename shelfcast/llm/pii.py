@@ -75,16 +75,20 @@ def find_mentions(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return staged(texts.mapInArrow(_find_mentions, MENTION_SCHEMA), "mentions")
 
 
-def trusted_patterns(graph: DataFrame, known: DataFrame, min_confidence: float, min_support: int) -> DataFrame:
+def trusted_patterns(
+    graph: DataFrame, known: DataFrame, min_confidence: float, min_support: int, unknown_weight: float = 1.0
+) -> DataFrame:
     """``pattern``, ``kind`` and ``confidence`` where at least ``min_support`` known instances agree.
 
-    Confidence is the instances' summed confidence over one more than the pattern's number of instances. Each
-    instance counts once however often it is mentioned, so copies of a document prove nothing.
+    Confidence is the instances' summed confidence over one more than the pattern's number of instances, in which
+    one of no known kind counts as ``unknown_weight``. Each instance counts once however often it is mentioned, so
+    copies of a document prove nothing.
     """
     votes = graph.join(known, "instance", "left").groupBy("pattern", "kind")
     votes = votes.agg(F.count("*").alias("support"), F.sum("confidence").alias("weight"))
+    counted = F.col("support") * F.when(F.col("kind").isNull(), unknown_weight).otherwise(1.0)
     patterns = votes.groupBy("pattern").agg(
-        F.max(F.struct("weight", "kind", "support")).alias("best"), F.sum("support").alias("instances")
+        F.max(F.struct("weight", "kind", "support")).alias("best"), F.sum(counted).alias("instances")
     )
     confidence = F.round(F.col("best.weight") / (F.col("instances") + 1), 9)
     trusted = patterns.where((F.col("best.support") >= min_support) & (confidence >= min_confidence))
@@ -110,11 +114,13 @@ def bootstrap(
     min_support: int = 4,
     min_share: float = 0.05,
     iterations: int = 4,
+    unknown_weight: float = 1.0,
 ) -> DataFrame:
     """``instance``, ``kind`` and ``confidence`` of the seeds and of all that trusted patterns lead to.
 
     ``seeds`` may add identifiers of any ``kind`` by their ``instance`` text. ``iterations`` bounds how many
-    steps from a seed a kind can drift.
+    steps from a seed a kind can drift. ``unknown_weight`` is how much an instance of no known kind speaks against
+    a pattern. 1 suits the rules, which know most of their kinds; a handful of seeds needs a value near 0.
     """
     certain = mentions.select("instance", "kind")
     if seeds is not None:
@@ -128,7 +134,8 @@ def bootstrap(
 
     known = strongest(certain)
     for _ in range(iterations):
-        patterns = staged(trusted_patterns(graph, known, min_confidence, min_support), "trusted-patterns")
+        patterns = trusted_patterns(graph, known, min_confidence, min_support, unknown_weight)
+        patterns = staged(patterns, "trusted-patterns")
         before, known = known.count(), strongest(certain.unionByName(vouched_instances(graph, patterns, min_share)))
         if known.count() == before:
             break

@@ -99,6 +99,15 @@ def test_own_seeds_teach_a_new_kind(spark):
     assert found_by_context(found) == {(badge, "badge") for badge in badges}
 
 
+def test_a_handful_of_seeds_finds_all_access_tokens_of_a_corpus(spark, medium_tables):
+    rows = run_sql("SELECT doc_id, text FROM documents", medium_tables)[1]
+    tokens = sorted({token for _, text in rows for token in re.findall(r'token = "([0-9a-f]+)"', text)})
+    assert len(tokens) >= 10
+    seeds = table(spark, "instance string, kind string", [(token, "secret") for token in tokens[:4]])
+    found = find_personal_data(documents(spark, rows), seeds=seeds, unknown_weight=0.0)
+    assert found_by_context(found) == {(token, "secret") for token in tokens}
+
+
 def test_redaction_changes_only_the_spans(spark):
     changed = {
         "😀 kim@example.org, 192.0.2.1\n": "😀 [EMAIL], [IP]\n",
