@@ -8,9 +8,16 @@ from pyspark.sql import types as T
 
 from shelfcast.functions.values import finite, name_at, named, present, total
 from shelfcast.operators.joins import join_groups
-from shelfcast.operators.quantiles import exact_quantiles, value_histogram
+from shelfcast.operators.quantiles import counted_quantiles, exact_quantiles, value_histogram
 from shelfcast.operators.sketches import distinct_sketches, estimate_distinct
-from shelfcast.operators.summaries import merge_summaries, numeric_values, sample_std, summary_aggregates
+from shelfcast.operators.summaries import (
+    merge_summaries,
+    numeric_values,
+    sample_std,
+    summarise_counts,
+    summary_aggregates,
+)
+from shelfcast.sources.scratch import staged
 from shelfcast.sources.tables import literal_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -156,3 +163,17 @@ def describe_numeric(df: DataFrame, keys: Sequence[str] = (), exact: bool = True
         )
     stats = _name_columns(stats.withColumn("std", sample_std()), columns, keys, ["n", "n_missing"])
     return stats.select(*keys, "column_name", "n", "n_missing", *STATISTICS)
+
+
+def numeric_profile(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The exact ``describe_numeric`` with ``n_distinct``, from one scan of the table.
+
+    Distinct counts need a count per value anyway, and those counts give all the other statistics.
+    """
+    columns = [name for name in numeric_columns(df) if name not in keys]
+    group = [*keys, "column_index"]
+    counts = numeric_values(df, columns, keys).groupBy(*group, "value").agg(F.count("*").alias("weight"))
+    counts = staged(counts, "value-counts")
+    stats = join_groups(summarise_counts(counts, group), counted_quantiles(counts, group, QUARTILES), group, "left")
+    stats = _name_columns(stats.withColumn("std", sample_std()), columns, keys, ["n", "n_missing", "n_distinct"])
+    return stats.select(*keys, "column_name", "n", "n_missing", "n_distinct", *STATISTICS)

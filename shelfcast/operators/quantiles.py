@@ -27,10 +27,14 @@ def _magnitude(column: str) -> Column:
     return F.floor(F.log2(F.abs(column)) * BINS_PER_DOUBLING).alias("_magnitude")
 
 
+def _binned(values: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    bins = values.groupBy(*keys, F.signum("value").alias("_sign"), _magnitude("value"))
+    return bins.agg(*aggregates).drop("_sign", "_magnitude")
+
+
 def value_histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summarise ``value`` per group in logarithmic bins, which need no prior knowledge of its range."""
-    bins = values.groupBy(*keys, F.signum("value").alias("_sign"), _magnitude("value"))
-    return checkpointed(bins.agg(*summary_aggregates()).drop("_sign", "_magnitude"))
+    return checkpointed(_binned(values, keys, summary_aggregates()))
 
 
 def _position(probability: float) -> Column:
@@ -49,10 +53,10 @@ def _wanted_cells(cells: DataFrame, keys: Sequence[str], probabilities: Sequence
 def _split_cells(values: DataFrame, cells: DataFrame, keys: Sequence[str], n_cells: int) -> DataFrame:
     """Cut small cells into their distinct values and large ones into pieces of equal width."""
     if n_cells <= MAX_BROADCAST_CELLS:
-        matched = join_groups(values.withColumn("weight", F.lit(1)), F.broadcast(cells), keys)
+        matched = join_groups(values, F.broadcast(cells), keys)
     else:
         # Counting values first and joining by bin as well splits a dominant group over many tasks.
-        counted = values.groupBy(*keys, "value", _magnitude("value")).agg(F.count("*").alias("weight"))
+        counted = values.groupBy(*keys, "value", _magnitude("value")).agg(F.sum("weight").alias("weight"))
         matched = join_groups(counted, cells.select("*", _magnitude("min_value")), [*keys, "_magnitude"])
     value, low, high = F.col("value"), F.col("min_value"), F.col("max_value")
     piece = F.when(F.col("n") <= MAX_LISTED_VALUES, value).otherwise(
@@ -83,8 +87,20 @@ def exact_quantiles(
     ``quantiles`` maps output columns to probabilities. ``values`` is read more than once, so it
     should be a plain scan. Passing its ``value_histogram`` saves one of the passes.
     """
-    probabilities = list(quantiles.values())
     histogram = value_histogram(values, keys) if histogram is None else histogram
+    return _narrowed(values.withColumn("weight", F.lit(1)), keys, quantiles, histogram)
+
+
+def counted_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """The ``exact_quantiles`` of a table in which each ``value`` stands for ``weight`` equal ones."""
+    cell = F.sum("weight").alias("n"), F.min("value").alias("min_value"), F.max("value").alias("max_value")
+    return _narrowed(counts, keys, quantiles, _binned(counts.where("value IS NOT NULL"), keys, cell))
+
+
+def _narrowed(
+    values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], histogram: DataFrame
+) -> DataFrame:
+    probabilities = list(quantiles.values())
     group = Window.partitionBy(*keys).orderBy("min_value")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bins = histogram.where(F.col("n") > 0).withColumns(

@@ -37,8 +37,8 @@ def sample_std() -> Column:
     return F.when(F.col("n") > 1, F.sqrt(deviations / (F.col("n") - 1)))
 
 
-def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine the summaries of disjoint parts into one per group."""
+def merge_summaries(summaries: DataFrame, keys: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
+    """Combine the summaries of disjoint parts into one per group, and add up the further columns ``totals``."""
     group = Window.partitionBy(*keys)
     n, mean = F.col("n"), F.col("mean")
     offset = mean - F.try_divide(F.sum(n * mean).over(group), F.sum(n).over(group))
@@ -50,9 +50,20 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("squared_deviations").alias("squared_deviations"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
+        *[F.sum(name).alias(name) for name in totals],
     )
 
 
+def summarise_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The summary and ``n_distinct`` per group of distinct ``value`` rows that each occur ``weight`` times.
+
+    Equally frequent values are summarised together. A group of n values has under sqrt(2n) different weights.
+    """
+    parts = counts.groupBy(*keys, "weight").agg(*summary_aggregates(), F.count("value").alias("n_distinct"))
+    repeated = {name: F.col(name) * F.col("weight") for name in ("n", "n_missing", "squared_deviations")}
+    return merge_summaries(parts.withColumns(repeated), keys, ["n_distinct"])
+
+
 def running_summaries(summaries: DataFrame, period: str, keys: Sequence[str]) -> DataFrame:
     """Combine each period's summary with those of all earlier periods of its group."""
     ordered = Window.partitionBy(*keys).orderBy(period)

@@ -10,7 +10,7 @@ from shelfcast.jobs.profile import SURVIVAL_CHARTS, profile_records, profile_tab
 from shelfcast.operators.correlation import correlation_matrix
 from shelfcast.operators.frequencies import discrete_histogram, two_way_counts, value_counts
 from shelfcast.operators.preview import head_rows, sample_per_group
-from shelfcast.operators.profile import STATISTICS, describe_numeric, distinct_counts, null_counts, table_info
+from shelfcast.operators.profile import describe_numeric, distinct_counts, null_counts, numeric_profile, table_info
 from shelfcast.operators.sketches import frequent_values
 from shelfcast.retail import ITEM, MANIFEST_FIELDS, MEASURES, STORE, UNITS, WEATHER
 from shelfcast.sources.csv_records import document_records, fixed_layout
@@ -61,9 +61,7 @@ def inventory_head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of each store's model inputs, which show thin, constant or outlying data."""
     rows = load_table(spark, data_dir, "store_inventory").where(all_known(STORE))
-    inputs = rows.select(*STORE, *[finite(F.col(name)).alias(name) for name in MEASURES])
-    profiles = describe_numeric(inputs, STORE).join(distinct_counts(inputs, STORE), [*STORE, "column_name"])
-    return profiles.select(*STORE, "column_name", "n", "n_missing", "n_distinct", *STATISTICS)
+    return numeric_profile(rows.select(*STORE, *MEASURES), STORE)
 
 
 def multi_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

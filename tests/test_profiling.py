@@ -18,6 +18,7 @@ from shelfcast.operators.profile import (
     describe_numeric,
     distinct_counts,
     null_counts,
+    numeric_profile,
     select_numeric,
 )
 from shelfcast.operators.sketches import frequent_values
@@ -63,10 +64,26 @@ def test_describe_interpolates_quartiles(mixed):
     assert_rows(describe_numeric(mixed), expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_counts_per_value_give_every_statistic(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(quantiles, "MAX_LISTED_VALUES", 5)
+    monkeypatch.setattr(quantiles, "MAX_BROADCAST_CELLS", broadcast_limit)
+    rng = np.random.default_rng(2)
+    groups = {"uneven": np.repeat(1e6 + rng.random(60), rng.integers(1, 9, 60)), None: np.array([-0.0, 0.0, 0.0, 4.0])}
+    rows = [(key, value) for key in groups for value in [*groups[key], None, math.nan, math.inf]] + [("void", None)]
+    expected = [
+        (key, "x", len(own), 3, len(set(own)), own.mean(), own.std(ddof=1), *np.quantile(own, [0, 0.25, 0.5, 0.75, 1]))
+        for key, own in groups.items()
+    ]
+    found = numeric_profile(table(spark, "k string, x double", rows), ["k"])
+    assert_rows(found, [*expected, ("void", "x", 0, 1, 0, *[None] * 7)])
+
+
 def test_an_empty_table_still_lists_its_columns(spark):
     empty = table(spark, "x double", [])
     assert_rows(describe_numeric(empty), [("x", 0, 0, *[None] * 7)])
     assert_rows(describe_numeric(empty, exact=False), [("x", 0, 0, *[None] * 7)])
+    assert_rows(numeric_profile(empty), [("x", 0, 0, 0, *[None] * 7)])
     assert_rows(column_overview(empty), [(1, "x", 0, 0, 0, None, None, None)])
     assert_rows(correlation_matrix(empty), [("x", "x", 0, None)])
     assert_rows(discrete_histogram(empty, ["x"]), [])
