@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.salting import Salted
 from shelfcast.sources.scratch import staged
 
 BATCHES_PER_CONTRACTION = 50
@@ -45,7 +46,7 @@ def _relink(links: DataFrame, parents: DataFrame) -> DataFrame:
     """Move both ends of every link to their smallest parents, which also halves the length of chains."""
     own = parents.select("node", F.col("component_id").alias("own"))
     above = parents.select(F.col("node").alias("parent"), F.col("component_id").alias("above"))
-    moved = links.join(own, "node").join(above, "parent", "left")
+    moved = Salted(links, ["parent"]).join(above, "left").join(own, "node")
     return moved.select("node", F.explode(F.array("own", F.coalesce("above", "parent"))).alias("parent"))
 
 
@@ -54,7 +55,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes that are the smallest of their component are left out. Links may repeat and may be loops.
     Every iteration is written to shared storage. The centre of a large star meets its links only
-    in a pre-aggregated count and in a lookup join, which adaptive execution splits when it is skewed.
+    in a pre-aggregated count and in a salted join.
     """
     while True:
         links = staged(links.mapInArrow(_contract, "node long, parent long"), "links")

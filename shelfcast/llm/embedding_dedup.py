@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.execution import spread_by
 from shelfcast.llm.components import connected_components, unite
+from shelfcast.llm.salting import Salted
 from shelfcast.llm.staging import staged_and_released
 from shelfcast.llm.texts import run_starts
 from shelfcast.llm.vectors import scaled_matrix, unit_rows, vectors_by_id
@@ -99,7 +100,7 @@ def _windows(distinct: DataFrame, contenders: DataFrame, window: int) -> DataFra
     """Each contender's vector and ``places``: per pass its position, its window's first, and the last of its run."""
     runs = contenders.groupBy(*ORDERING, "run").agg(F.min("position").alias("start"), F.max("position").alias("last"))
     first = F.greatest(F.lit(1), F.least("start", F.col("position") - window)).alias("first")
-    places = contenders.join(staged(runs, "runs"), [*ORDERING, "run"]).groupBy("node")
+    places = Salted(contenders, [*ORDERING, "run"]).join(runs).groupBy("node")
     places = places.agg(F.sort_array(F.collect_list(F.struct("pass", "position", first, "last"))).alias("places"))
     return staged_and_released(distinct.join(places, "node"), "windows")
 
@@ -206,12 +207,14 @@ def embedding_groups(
     distinct = staged_and_released(distinct, "distinct-vectors")
     links = _links(distinct, threshold, window, miss_rate, seed, tile_size)
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = staged(totals.join(connected_components(links.select("node", "parent")), "node", "left"), "linked-nodes")
+    linked = staged(totals.join(connected_components(links.select("node", "parent")), "node", "left"), "linked-nodes")
 
-    twins = comparable.join(distinct.where("copies > 1"), same).select("id", "node", "copies")
-    members = rows.select("id").join(twins, "id", "left").withColumn("node", F.coalesce("node", "id"))
-    return members.join(nodes, "node", "left").select(
+    copied = distinct.where("copies > 1").join(linked, "node", "left").fillna({"links": 0})
+    group = F.struct((F.col("links") + F.col("copies") - 1).alias("links"), F.least("component_id", "node").alias("id"))
+    twins = Salted(comparable, same).join(copied).select("id", group.alias("twins"))
+    members = rows.select("id").join(twins, "id", "left").join(linked.withColumnRenamed("node", "id"), "id", "left")
+    return members.select(
         F.col("id").alias(id_column),
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-        F.coalesce("component_id", "node").alias("component_id"),
+        F.coalesce("twins.links", "links", F.lit(0)).alias("n_links"),
+        F.coalesce("twins.id", "component_id", "id").alias("component_id"),
     )

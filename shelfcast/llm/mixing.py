@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import named
+from shelfcast.llm.salting import Salted
 from shelfcast.llm.texts import WORD, whole_text
 from shelfcast.operators.joins import join_groups
 from shelfcast.operators.ranking import MAX_BROADCAST_SLICES, number_rows
@@ -35,6 +36,15 @@ def _running_size(df: DataFrame, order_by: Sequence[str], output: str, keys: Seq
     return shifted.withColumn(output, F.col(output) + F.col("offset")).drop("range", "offset")
 
 
+def _with_targets(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Put each source's target beside its documents, without gathering a dominant source in one task."""
+    if targets.count() <= MAX_BROADCAST_SOURCES:
+        return join_groups(sizes, F.broadcast(targets), ["source"])
+    # Inside a struct, the null source equals itself.
+    rows, lookup = (df.withColumn("queue", F.struct("source")) for df in (sizes, targets))
+    return Salted(rows, ["queue"]).join(lookup.drop("source")).drop("queue")
+
+
 def _identity(id_column: str, text_column: str, source_column: str) -> list[Column]:
     content = F.xxhash64(named(source_column).cast("string"), whole_text(text_column))
     return [named(id_column).alias("id"), content.alias("content")]
@@ -75,8 +85,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
     ceiling, level, capped_before = max_repeats * F.col("source_size"), 0.0, None
     while True:
         is_capped = level * F.col("weight") > ceiling
-        count, words, capped, capped_words, open_weight = sources.agg(
-            F.count("*"),
+        words, capped, capped_words, open_weight = sources.agg(
             F.sum("source_size"),
             F.count_if(is_capped),
             F.sum(F.when(is_capped, ceiling).otherwise(0)),
@@ -85,8 +94,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
         if capped == capped_before or not open_weight:
             break
         level, capped_before = max(level, (share * words - capped_words) / open_weight), capped
-    targets = sources.select("source", "source_size", F.least(level * F.col("weight"), ceiling).alias("target"))
-    return F.broadcast(targets) if count <= MAX_BROADCAST_SOURCES else targets
+    return sources.select("source", "source_size", F.least(level * F.col("weight"), ceiling).alias("target"))
 
 
 def fair_queue(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
@@ -97,7 +105,7 @@ def fair_queue(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
     only on the rows and the seed: equal finish times are ordered by the documents' shuffle keys.
     """
     budget = round(targets.agg(F.sum("target")).first()[0] or 0)
-    wanted = join_groups(sizes.where("size > 0"), targets.where("target > 0"), ["source"])
+    wanted = _with_targets(sizes.where("size > 0"), targets.where("target > 0"))
     epochs = F.sequence(F.lit(1), F.ceil(F.col("target") / F.col("source_size")).cast("int"))
     queued = wanted.select(*DOCUMENT, "source", "size", "target", F.explode(epochs).alias("epoch"))
     queued = queued.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", *DOCUMENT))
@@ -111,7 +119,7 @@ def fair_queue(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
 def mix_report(sizes: DataFrame, targets: DataFrame, mix: DataFrame) -> DataFrame:
     """Every document of ``sizes`` with its ``source_size``, ``target`` and the words ``taken``, repeats counted."""
     taken = mix.groupBy(*DOCUMENT).agg(F.sum("size").alias("taken"))
-    return join_groups(join_groups(sizes, taken, DOCUMENT, "left"), targets, ["source"]).fillna({"taken": 0})
+    return join_groups(_with_targets(sizes, targets), taken, DOCUMENT, "left").fillna({"taken": 0})
 
 
 def mixed_documents(
@@ -130,7 +138,8 @@ def mixed_documents(
     row = F.struct(*map(named, docs.columns)).alias("row")
     rows = docs.select(F.struct(*_identity(id_column, text_column, source_column)).alias("document"), row)
     places = mix.groupBy(F.struct(*DOCUMENT).alias("document")).agg(F.collect_list("words_so_far").alias("places"))
-    copy = F.row_number().over(Window.partitionBy("document").orderBy("places"))
-    taken = rows.join(places, "document").withColumn("copy", copy).where("copy = 1")
+    # Each task sends one row per document into the window's shuffle, which the join then reuses.
+    copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
+    taken = rows.withColumn("copy", copy).where("copy = 1").join(places, "document")
     taken = taken.select("row", F.explode("places").alias("place"))
     return (taken.orderBy("place") if in_order else taken).select("row.*")

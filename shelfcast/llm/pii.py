@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.values import named
 from shelfcast.llm.pii_rules import identifier_spans, may_hold_identifiers, rule_spans
+from shelfcast.llm.salting import Salted
 from shelfcast.llm.texts import chunks, whole_text
 from shelfcast.sources.scratch import staged
 
@@ -76,7 +77,7 @@ def find_mentions(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def trusted_patterns(
-    graph: DataFrame, known: DataFrame, min_confidence: float, min_support: int, unknown_weight: float = 1.0
+    by_instance: Salted, known: DataFrame, min_confidence: float, min_support: int, unknown_weight: float = 1.0
 ) -> DataFrame:
     """``pattern``, ``kind`` and ``confidence`` where at least ``min_support`` known instances agree.
 
@@ -84,7 +85,7 @@ def trusted_patterns(
     one of no known kind counts as ``unknown_weight``. Each instance counts once however often it is mentioned, so
     copies of a document prove nothing.
     """
-    votes = graph.join(known, "instance", "left").groupBy("pattern", "kind")
+    votes = by_instance.join(known, "left").groupBy("pattern", "kind")
     votes = votes.agg(F.count("*").alias("support"), F.sum("confidence").alias("weight"))
     counted = F.col("support") * F.when(F.col("kind").isNull(), unknown_weight).otherwise(1.0)
     patterns = votes.groupBy("pattern").agg(
@@ -95,13 +96,13 @@ def trusted_patterns(
     return trusted.select("pattern", "best.kind", confidence.alias("confidence"))
 
 
-def vouched_instances(graph: DataFrame, patterns: DataFrame, min_share: float) -> DataFrame:
+def vouched_instances(by_pattern: Salted, patterns: DataFrame, min_share: float) -> DataFrame:
     """``instance`` with the ``kind`` and ``confidence`` of its best pattern.
 
     At least ``min_share`` of its patterns must be trusted, so that a commonplace string, such as a date, does not
     count everywhere because of one telling context.
     """
-    votes = graph.join(patterns, "pattern", "left").groupBy("instance")
+    votes = by_pattern.join(patterns, "left").groupBy("instance")
     share = F.count("kind") / F.count("*")
     scored = votes.agg(F.max(F.struct("confidence", "kind")).alias("best"), share.alias("share"))
     return scored.where(F.col("share") >= min_share).select("instance", "best.kind", "best.confidence").dropna()
@@ -127,6 +128,7 @@ def bootstrap(
         certain = certain.union(seeds.select(F.lower("instance"), "kind"))
     certain = certain.dropna().withColumn("confidence", F.lit(1.0))
     graph = staged(mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct(), "pattern-graph")
+    by_instance, by_pattern = Salted(graph, ["instance"]), Salted(graph, ["pattern"])
 
     def strongest(claims: DataFrame) -> DataFrame:
         best = claims.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("best"))
@@ -134,9 +136,9 @@ def bootstrap(
 
     known = strongest(certain)
     for _ in range(iterations):
-        patterns = trusted_patterns(graph, known, min_confidence, min_support, unknown_weight)
-        patterns = staged(patterns, "trusted-patterns")
-        before, known = known.count(), strongest(certain.unionByName(vouched_instances(graph, patterns, min_share)))
+        patterns = trusted_patterns(by_instance, known, min_confidence, min_support, unknown_weight)
+        vouched = vouched_instances(by_pattern, staged(patterns, "trusted-patterns"), min_share)
+        before, known = known.count(), strongest(certain.unionByName(vouched))
         if known.count() == before:
             break
     return known
@@ -145,7 +147,7 @@ def bootstrap(
 def _rows_with_spans(docs: DataFrame, id_column: str, text_column: str, **settings) -> DataFrame:
     mentions = find_mentions(docs, id_column, text_column)
     by_rule = mentions.where("kind IS NOT NULL").withColumns({"confidence": F.lit(1.0), "by_rule": F.lit(True)})
-    by_context = mentions.where("kind IS NULL").drop("kind").join(bootstrap(mentions, **settings), "instance")
+    by_context = Salted(mentions.where("kind IS NULL").drop("kind"), ["instance"]).join(bootstrap(mentions, **settings))
     found = by_rule.unionByName(by_context.withColumn("by_rule", F.lit(False)))
     span = F.struct("start", "end", "kind", "by_rule", "confidence")
     spans = found.groupBy("document").agg(F.sort_array(F.collect_set(span)).alias("spans"))

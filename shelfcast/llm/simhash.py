@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shelfcast.execution import spread_by
 from shelfcast.functions.values import named
 from shelfcast.llm.components import connected_components, unite
+from shelfcast.llm.salting import Salted
 from shelfcast.llm.texts import map_texts
 from shelfcast.operators.ranking import number_rows
 from shelfcast.sources.scratch import staged
@@ -165,14 +166,15 @@ def hamming_components(fingerprints: DataFrame, max_distance: int = 4, page_size
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be between 0 and {BITS - 1}")
+    fingerprints = fingerprints.select("id", "fingerprint")
     identified = fingerprints.where(F.col("id").isNotNull())
     distinct = staged(identified.groupBy("fingerprint").agg(F.min("id").alias("id")), "simhash-distinct")
-    members = fingerprints.join(distinct.withColumnRenamed("id", "node"), "fingerprint", "left")
+    members = Salted(fingerprints, ["fingerprint"]).join(distinct.withColumnRenamed("id", "node"), "left")
     members = staged(members.withColumn("node", F.when(F.col("id").isNotNull(), F.col("node"))), "simhash-members")
     torn = members.groupBy("id").agg(F.min("node").alias("parent"), F.max("node").alias("last")).where("parent < last")
-    same_id = staged(members.join(torn, "id").select("node", "parent"), "simhash-shared-ids")
+    same_id = staged(Salted(members, ["id"]).join(torn).select("node", "parent"), "simhash-shared-ids")
     components = connected_components(_links(distinct, max_distance, page_size).unionByName(same_id))
-    labelled = members.join(components, "node", "left")
+    labelled = Salted(members, ["node"]).join(components, "left")
     return labelled.select("id", "fingerprint", F.coalesce("component_id", "node").alias("component_id"))
 
 
@@ -207,7 +209,9 @@ def drop_near_duplicates(
     """
     key = named(id_column)
     groups = simhash_groups(docs, shingle_words, max_distance, id_column, text_column)
-    first = docs.select(key.alias("component_id"), F.struct(*map(named, docs.columns)).alias("row"))
-    first = first.join(groups.where(key == F.col("component_id")), "component_id", "left_semi")
+    rows = docs.select(key.cast("long").alias("component_id"), F.struct(*map(named, docs.columns)).alias("row"))
+    # Each task sends one row per id into the window's shuffle, which the join then reuses.
     copy = F.row_number().over(Window.partitionBy("component_id").orderBy(F.col("row")[text_column]))
-    return first.withColumn("copy", copy).where("copy = 1").select("row.*").union(docs.where(key.isNull()))
+    single = rows.withColumn("copy", copy).where("copy = 1")
+    first = single.join(groups.select("component_id").distinct(), "component_id")
+    return first.select("row.*").union(docs.where(key.isNull()))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import named
+from shelfcast.llm.salting import Salted
 from shelfcast.llm.staging import staged_and_released
 from shelfcast.llm.texts import as_lists, chunks, run_starts, whole_text
 
@@ -148,7 +149,7 @@ def _source_passages(paths: DataFrame, texts: DataFrame) -> DataFrame:
     passages = spelled.select("source_id", "text", "offsets", F.inline("ranges")).select(
         "source_id", "source_start", "source_end", F.substring("text", start + 1, end - start - 1).alias("passage")
     )
-    found = paths.join(passages, ["source_id", "source_start", "source_end"])
+    found = Salted(paths, ["source_id", "source_start", "source_end"]).join(passages)
     return found.groupBy("doc_id").agg(F.collect_list("passage").alias("passages"))
 
 
