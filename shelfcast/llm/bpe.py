@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.values import named
 from shelfcast.llm.bpe_model import BpeModel, plain_text
-from shelfcast.llm.texts import chunks, map_texts, whole_text
+from shelfcast.llm.texts import chunks, interleave, map_texts, whole_text
 from shelfcast.llm.transducer import Lexicon, compile_lexicon
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.storage import create_file, read_text
@@ -27,7 +27,6 @@ from shelfcast.sources.storage import create_file, read_text
 LEXICON_WORDS = 200_000
 LONGEST_LEXICON_WORD = 40
 CHUNK_BYTES = 2 << 20
-ID_LISTS = pa.list_(pa.int32())
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> BpeModel:
@@ -46,17 +45,13 @@ def _count_words(model: BpeModel, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch(counts.flatten(), ["word", "count"])
 
 
-def _merge_all(model: BpeModel, words: pa.Array) -> pa.Array:
-    return pa.array([model.merge(word) for word in words.to_pylist()], ID_LISTS)
-
-
 def build_lexicon(
     docs: DataFrame, model: BpeModel, folder: str, size: int = LEXICON_WORDS, text_column: str = "text"
 ) -> str:
     """Compile the ``size`` most frequent repeated words of all texts into a new file in ``folder``; give its path."""
 
     def merge(words: pa.Array) -> pa.Array:
-        return _merge_all(model, words)
+        return model.merge_all(words)
 
     texts = docs.select(whole_text(text_column).alias("text"))
     counts = texts.mapInArrow(partial(_count_words, model), "word string, count long")
@@ -77,9 +72,8 @@ def _encode(model: BpeModel, lexicon: Lexicon, texts: pa.Array) -> pa.ListArray:
     distinct = words.values.dictionary_encode()
     known = lexicon.look_up(distinct.dictionary)
     unseen = known.is_null().to_numpy(zero_copy_only=False)
-    merged = _merge_all(model, distinct.dictionary.filter(unseen))
-    places = np.where(unseen, len(known) + np.cumsum(unseen) - 1, np.arange(len(known)))
-    ids = pa.concat_arrays([known, merged]).take(places[distinct.indices])
+    merged = model.merge_all(distinct.dictionary.filter(unseen))
+    ids = interleave(unseen, merged, known.drop_null()).take(distinct.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
 

@@ -7,8 +7,13 @@ from collections import defaultdict
 from heapq import heapify, heappop, heappush
 from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from shelfcast.llm.texts import as_lists, interleave
+
 # Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_OF_STAND_IN = dict(enumerate(sorted(set(range(256)) - set(PRINTABLE_BYTES)), 256))
@@ -29,6 +34,11 @@ UNSETTLED = re.compile(f"[^{SETTLED_CHARACTERS}]")
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
+ID_LISTS = pa.list_(pa.int32())
+# Words of up to this many bytes merge side by side, this many at a time. Each byte can cost all of them a step.
+LONGEST_SHORT_WORD = 48
+WORDS_AT_ONCE = 4096
+
 
 def plain_text(spelled: str) -> str:
     """The text behind a byte-level spelling. Bytes that are not UTF-8 become U+FFFD."""
@@ -89,6 +99,11 @@ class BpeModel:
         self.tokens = [by_id.get(number) for number in range(max(by_id) + 1)]
         self.decodes_bytes = bool(decoders)
 
+        # The merges by the number of their pair. A last entry, with the worst rank, stands for all other pairs.
+        numbered = sorted((left << 32 | right, *merge) for (left, right), merge in self._merges.items())
+        columns = zip(*numbered, (np.iinfo(np.int64).max, len(model["merges"]), 0), strict=True)
+        self._pairs, self._ranks, self._merged_ids = map(np.array, columns)
+
     def _split(self, text: str) -> list[str]:
         if self._word and not UNSETTLED.search(text):
             # Each character is lower-cased on its own, so a capital sigma never takes its word-final form.
@@ -126,3 +141,38 @@ class BpeModel:
             if merge := merge_of((ids[left], ids[after])):
                 heappush(queue, (merge, left))
         return [number for number in ids if number is not None]
+
+    def merge_all(self, words: pa.Array) -> pa.ListArray:
+        """What ``merge`` gives for each of many words."""
+        is_added = pc.is_in(words, pa.array(list(self._added_ids), words.type)).to_numpy(zero_copy_only=False)
+        alone = is_added | (pc.binary_length(words).to_numpy() > LONGEST_SHORT_WORD)
+        singly = pa.array(map(self.merge, words.filter(alone).to_pylist()), ID_LISTS)
+        short = words.filter(~alone)
+        parts = [self._merge_side_by_side(short[at : at + WORDS_AT_ONCE]) for at in range(0, len(short), WORDS_AT_ONCE)]
+        return interleave(alone, singly, pa.concat_arrays(parts)) if parts else singly
+
+    def _merge_entries(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        entries = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[entries] == pairs, entries, -1)
+
+    def _merge_side_by_side(self, words: pa.Array) -> pa.ListArray:
+        """Lay the words out in one array, parted by -1, and let each merge its own best pair at every step."""
+        lengths = pc.binary_length(words).to_numpy().astype(np.int64)
+        spelled, ends = np.frombuffer("".join(words.to_pylist()).encode(), np.uint8), np.cumsum(lengths)
+        ids = np.take(self._inner_ids, spelled)
+        ids[ends - 1] = np.take(self._final_ids, spelled[ends - 1])
+        ids = np.insert(ids, ends, -1)
+        entries = self._merge_entries(ids, np.roll(ids, -1))
+        while True:
+            starts = np.cumsum(lengths) - lengths
+            best = np.minimum.reduceat(self._ranks[entries] << 32 | np.arange(len(ids)), starts + np.arange(len(words)))
+            merging = best >> 32 < self._ranks[-1]
+            if not merging.any():
+                return as_lists(ids[ids >= 0].astype(np.int32), starts)
+            at = best[merging] & 0xFFFFFFFF
+            ids[at] = self._merged_ids[entries[at]]
+            ids, entries, lengths = np.delete(ids, at + 1), np.delete(entries, at + 1), lengths - merging
+            at -= np.arange(len(at))
+            changed = np.append(at - 1, at)
+            entries[changed] = self._merge_entries(ids[changed], ids[changed + 1])

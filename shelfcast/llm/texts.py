@@ -57,6 +57,12 @@ def map_characters(text: str, convert: Callable[[str], int], dtype: type) -> np.
     return table[codes]
 
 
+def interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Put two arrays together again whose rows were parted by a mask."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def as_lists(values: np.ndarray | pa.Array, starts: np.ndarray) -> pa.ListArray:
     """Cut values into one list for each start position."""
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)

@@ -63,6 +63,15 @@ def test_every_character_that_is_split_here_is_split_as_by_the_library():
         assert [number for word in model.words(text) for number in model.merge(word)] == library.encode(text).ids
 
 
+@pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_words_merge_side_by_side_as_they_do_alone(name):
+    model, rng = BpeModel(Path(tokenizer_path(name)).read_text()), random.Random(2)
+    alphabets = ["a", "ab", "!.", "etaoinshr", "é漢😀\0"]
+    words = ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(1, 60))) for _ in range(10_000)]
+    for some in (["<|endoftext|>", *words], ["a"], ["a" * 100], []):
+        assert model.merge_all(pa.array(some, pa.string())).to_pylist() == list(map(model.merge, some))
+
+
 def test_the_lexicon_knows_exactly_its_words(tmp_path):
     rng = random.Random(1)
     words = sorted({"".join(rng.choices("abé\0", k=rng.randint(1, 6))) for _ in range(3000)})
