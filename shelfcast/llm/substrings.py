@@ -34,6 +34,7 @@ TEXT_BYTES_PER_BUCKET = 12 << 20
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 WALK = ["doc_id", "source_id", "shift"]
+SOURCE_RANGE = ["source_id", "source_start", "source_end"]
 BLOCK_SCHEMA = "bucket int, edge array<long>, doc_id array<long>, position array<int>"
 REPEAT_SCHEMA = "doc_id long, source_id long, shift int, from_node int"
 RESULT_SCHEMA = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
@@ -141,15 +142,17 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _source_passages(paths: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each document, the words that stand at the source coordinates of its paths."""
-    ranges = paths.groupBy("source_id").agg(F.collect_set(F.struct("source_start", "source_end")).alias("ranges"))
-    sources = ranges.join(texts, F.col("source_id") == F.col("doc_id")).drop("doc_id")
-    spelled = sources.mapInArrow(_spell, f"{sources.schema.toNullable().toDDL()}, offsets array<int>")
+    """For each document, the words that stand at the source coordinates of its paths.
+
+    Near copies each ask for other ranges of their source, so the ranges stay rows and are salted like the paths.
+    """
+    ranges = staged_and_released(paths.select(SOURCE_RANGE).distinct(), "source-ranges")
+    sources = ranges.select("source_id").distinct().join(texts, F.col("source_id") == F.col("doc_id")).drop("doc_id")
+    spelled = sources.mapInArrow(_spell, "source_id long, text binary, offsets array<int>")
     start, end = F.get("offsets", F.col("source_start")), F.get("offsets", F.col("source_end"))
-    passages = spelled.select("source_id", "text", "offsets", F.inline("ranges")).select(
-        "source_id", "source_start", "source_end", F.substring("text", start + 1, end - start - 1).alias("passage")
-    )
-    found = Salted(paths, ["source_id", "source_start", "source_end"]).join(passages)
+    passage = F.substring("text", start + 1, end - start - 1).alias("passage")
+    passages = Salted(ranges, ["source_id"]).join(spelled).select(*SOURCE_RANGE, passage)
+    found = Salted(paths, SOURCE_RANGE).join(passages)
     return found.groupBy("doc_id").agg(F.collect_list("passage").alias("passages"))
 
 

@@ -11,6 +11,7 @@ from shelfcast.llm.salting import Salted
 from shelfcast.llm.simhash import drop_near_duplicates
 from shelfcast.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import documents, prose
+from tests.llm.test_substrings import brute_force
 from tests.support import assert_rows, settings, table
 
 SHUFFLED_JOINS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -55,6 +56,12 @@ def test_a_common_passage_goes_from_every_later_document(spark):
     assert_rows(cut.select("doc_id", "n_removed"), [(number, 20 if number else 0) for number in range(30)])
 
 
+def test_near_copies_ask_for_many_ranges_of_one_source(spark):
+    words = prose(0, 60).split()
+    rows = [(at, " ".join([*words[:at], f"own{at}", *words[at + 1 :]])) for at in range(60)]
+    assert_rows(remove_repeated_passages(documents(spark, rows)).drop("removed"), brute_force(rows, 13))
+
+
 def test_many_equal_and_parallel_vectors_keep_all_their_links(spark):
     vectors = [[3.0, 0.0]] + [[1.0, 0.0]] * 20 + [[4.0 + step, 0.0] for step in range(9)] + [[0.0, 1.0]] * 10
     groups = embedding_groups(table(spark, "vec_id bigint, embedding array<float>", list(enumerate(vectors))))
