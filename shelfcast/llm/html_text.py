@@ -23,6 +23,8 @@ WIDEST_COLUMN = 80
 WIDEST_SPAN = 100
 SPACES = re.compile(r"  +")
 LEADING_NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
+# The parts of Roman numerals, greatest first.
+NUMERALS = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
 
 class _Lines:
@@ -73,6 +75,20 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(match[1]) if match else default
 
 
+def _ordinal(number: int, style: str) -> str:
+    """A list item's number in the letters or Roman numerals of a ``type`` attribute, or else in digits."""
+    written = ""
+    if style in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            written = chr(ord("a") + letter) + written
+    elif style in ("i", "I") and 0 < number < 4000:
+        for numeral, value in NUMERALS.items():
+            count, number = divmod(number, value)
+            written += numeral * count
+    return (written.upper() if style.isupper() else written) or str(number)
+
+
 def _width(line: str) -> int:
     """The columns that a line takes in a fixed-width font."""
     if line.isascii():
@@ -101,7 +117,7 @@ def _placed_cells(group: Element, preformatted: bool) -> Iterator[list[tuple[int
             while column in reaches and reaches[column][0] > number:
                 column = reaches[column][1]
             end = column + min(max(_number(cell, "colspan", 1), 1), WIDEST_SPAN)
-            reaches[column] = number + min(_number(cell, "rowspan", 1), WIDEST_SPAN), end
+            reaches[column] = number + min(_number(cell, "rowspan", 1) or WIDEST_SPAN, WIDEST_SPAN), end
             cells.append((column, end, _rendered(cell.children, preformatted).split("\n")))
             column = end
         yield cells
@@ -135,7 +151,8 @@ def _render_children(parent: Element, out: _Lines, preformatted: bool, in_item:
             marker = "* "
             if (parent.tag, node.tag) == ("ol", "li"):
                 number = _number(node, "value", number)
-                marker, number = f"{number}. ", number + step
+                style = node.attributes.get("type", parent.attributes.get("type", "1"))
+                marker, number = f"{_ordinal(number, style)}. ", number + step
             _render_element(node, out, preformatted, in_item, marker)
         elif preformatted:
             out.verbatim(node.removeprefix("\n") if place == 0 and parent.tag in PREFORMATTED else node)

@@ -114,8 +114,8 @@ def _styled(tag: str, attribute_text: str, rules: dict[str, dict[str, str]]) ->
     attributes = {name.lower(): "".join(value) for name, *value in reversed(found)}
     style = {"display": "none"} if "hidden" in attributes or tag == "dialog" and "open" not in attributes else {}
     if rules:
-        classes = (f".{name}" for name in attributes.get("class", "").split())
-        for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
+        classes, own_id = [f".{name}" for name in attributes.get("class", "").split()], f"#{attributes.get('id', '')}"
+        for selector in (tag, *classes, *(tag + name for name in classes), own_id, tag + own_id):
             style.update(rules.get(selector, ()))
     if "style" in attributes:
         style.update(DECLARATION.findall(attributes["style"].lower()))

@@ -23,10 +23,13 @@ LAYOUTS = [
     ("<ul><li>a<li>b<ul><li>c<br>d</ul><li>e</ul>end", "* a\n* b\n  * c\n    d\n* e\n\nend"),
     ("<ol start=9><li>a<li hidden>x<li>b<br>c<li value=3>d</ol>", "9. a\n10. b\n    c\n3. d"),
     ("<ol reversed><li>a<li>b</ol>", "2. a\n1. b"),
+    ("<ol type=a start=26><li>x<li>y<li type=A>z<li value=0>w</ol>", "z. x\naa. y\nAB. z\n0. w"),
+    ("<ol type=I start=3><li>x<li>y<li value=1994>z<li value=4000>w</ol>", "III. x\nIV. y\nMCMXCIV. z\n4000. w"),
     ("<dl><dt>term<dd>meaning<dt>next</dl>", "term\n  meaning\nnext"),
     ("<table><tr><th>name<th>n<tr><td>a<td>100</table>", "name  n\na     100"),
     ("<table><td colspan=2>wide cell<td>c<tr><td>a<td>b<td>d</table>", "wide cell  c\na  b       d"),
     ("<table><td rowspan=2>aa<td>b<tr><td>c</table>", "aa  b\n    c"),
+    ("<table><td rowspan=0>aa<td>b<tr><td>c<tr><td>d<tbody><td>e</table>", "aa  b\n    c\n    d\ne"),
     ("<table><td>a<br>bbb<td>c<tr><td>漢字<td>d</table>", "a     c\nbbb\n漢字  d"),
     ("<table><tfoot><td>sum<tbody><td>1<caption>Cap</caption>stray</table>", "stray\nCap\n1\nsum"),
     ("<table><td>a<td><table><td>b<td>c<tr><td>d</table><td>e</table>", "a  b  c  e\n   d"),
@@ -40,6 +43,7 @@ VISIBILITY = [
     ("<div style=visibility:hidden>a<b style=visibility:visible>b</b>c</div>", "b"),
     ("<style>.x, #y {display:none} @media print {p {display:none}}</style><p class='k x'>a<p id=y>b<p>c", "c"),
     ("<style>.x{display:none}</style><b class=x style=display:block>a</b>b", "a\nb"),
+    ("<style>p.x, b#y {display:none} .x {display:block}</style><p class=x>a</p><i class=x>b</i><b id=y>c</b>", "b"),
     ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     ("<a hidden><div>a</a></div>b", "b"),
     ("<svg><title/><path hidden/><text>a</text></svg>b", "ab"),
