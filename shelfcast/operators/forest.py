@@ -1,4 +1,4 @@
-"""One random forest for a whole table, trained by MLlib across the cluster."""
+"""One random forest for a whole table, trained across the cluster and kept as an MLlib model."""
 
 import math
 import sys
@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
@@ -17,6 +17,7 @@ from shelfcast.functions.metrics import pearson
 from shelfcast.functions.values import named, present
 from shelfcast.numerics.trees import without_noise
 from shelfcast.operators.features import feature_names
+from shelfcast.operators.large_forest import MAX_BINS, MAX_DEPTH, condensed_values, fit_large_forest
 from shelfcast.operators.summaries import numeric_values
 from shelfcast.sources.tables import literal_table
 
@@ -25,6 +26,9 @@ MIN_TASKS = 3
 CHEAP_TASKS = 8
 MAX_ROWS_PER_TASK = 1_000_000
 
+# Beyond this many rows MLlib's own trainer takes minutes to hours, so ``fit_large_forest`` grows the trees.
+MAX_MLLIB_ROWS = 500_000
+
 # On a small table, training time goes into histograms and into sending the trees to the tasks, so it
 # pays to grow few nodes per pass and to cache each row's nodes. On a large one, passes and memory
 # per row are what counts. Both give the same model.
@@ -67,19 +71,16 @@ def bin_edges(quantiles: np.ndarray, bins: int) -> list[float]:
 
 
 def _profile_features(rows: DataFrame, features: Sequence[str]) -> list[Row]:
-    """Per feature in order: the row count, its quantiles and the ``strength`` of its tie to the label.
+    """Per feature in order: the row count and the ``strength`` of its tie to the label.
 
     ``offset`` is the value nearest to 0 within the labels' range.
     """
-    # One text literal reaches the JVM in one call, where a list would take one call per entry.
-    steps = F.split(F.lit(",".join(map(str, np.linspace(0, 1, _QUANTILE_STEPS + 1)))), ",").cast("array<double>")
     strength = F.coalesce(F.round(F.abs(pearson(F.col("value"), F.col(_LABEL))), 6), F.lit(0.0))
     return sorted(
         numeric_values(rows, features, [_LABEL])
         .groupBy("column_index")
         .agg(
             F.count("*").alias("n"),
-            F.percentile_approx("value", steps).alias("quantiles"),
             strength.alias("strength"),
             F.greatest(F.min(_LABEL), F.least(F.max(_LABEL), F.lit(0.0))).alias("offset"),
         )
@@ -87,6 +88,14 @@ def _profile_features(rows: DataFrame, features: Sequence[str]) -> list[Row]:
     )
 
 
+def _even_quantiles(values: DataFrame) -> list[np.ndarray]:
+    """Evenly spaced quantiles of ``value``, in order of ``column_index``."""
+    # One text literal reaches the JVM in one call, where a list would take one call per entry.
+    steps = F.split(F.lit(",".join(map(str, np.linspace(0, 1, _QUANTILE_STEPS + 1)))), ",").cast("array<double>")
+    found = values.groupBy("column_index").agg(F.percentile_approx("value", steps))
+    return [np.array(quantiles) for _, quantiles in sorted(found.collect())]
+
+
 def _task_count(n_rows: int) -> int:
     """Each task sends a histogram for every open tree node, so tasks grow with the root of the rows.
 
@@ -96,6 +105,10 @@ def _task_count(n_rows: int) -> int:
     return math.ceil(max(MIN_TASKS, worthwhile, n_rows / MAX_ROWS_PER_TASK))
 
 
+def _identity(rows: DataFrame) -> list[Column]:
+    return [named(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+
+
 def _lay_out(rows: DataFrame, binned: Sequence[str], n_rows: int) -> DataFrame:
     """Partition and sort training rows by their content, given the bin columns from strongest to weakest.
 
@@ -103,8 +116,7 @@ def _lay_out(rows: DataFrame, binned: Sequence[str], n_rows: int) -> DataFrame:
     how the rows were stored. Floats are left out because means vary in their last bits between runs.
     Sorted neighbours also reach the same tree nodes, whose histograms then stay in the CPU cache.
     """
-    tasks = _task_count(n_rows)
-    identity = [named(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    tasks, identity = _task_count(n_rows), _identity(rows)
     return rows.repartition(tasks, *identity, *binned).select(*binned, _LABEL).sortWithinPartitions(*binned, _LABEL)
 
 
@@ -114,7 +126,7 @@ def forest_fit(
     """Train a forest on all rows, which must be complete; None if there are none.
 
     The model is a pipeline that takes its features by name, so it carries their order with it.
-    ``train`` is read twice and should be a stored or checkpointed table.
+    ``train`` is read several times and should be a stored or checkpointed table.
     """
     rows = train.withColumn(_LABEL, F.col(target).cast("double"))
     profiles = _profile_features(rows, features)
@@ -126,7 +138,9 @@ def forest_fit(
     shifting_back = SQLTransformer(statement=f"SELECT *, {_SHIFTED} + {offset!r}D AS {_PREDICTION} FROM __THIS__")
 
     binned = [f"_forest_bin_{index}" for index in range(len(features))]
-    edges = [bin_edges(np.array(profile.quantiles), settings.bins) for profile in profiles]
+    is_large = n_rows > MAX_MLLIB_ROWS and 0 < settings.depth <= MAX_DEPTH and settings.bins <= MAX_BINS
+    values = condensed_values(rows, features) if is_large else numeric_values(rows, features)
+    edges = [bin_edges(quantiles, settings.bins) for quantiles in _even_quantiles(values)]
     binning = Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=binned, handleInvalid="keep")
     assembly = VectorAssembler(inputCols=binned, outputCol=_VECTOR, handleInvalid="keep")
     regressor = RandomForestRegressor(
@@ -143,9 +157,14 @@ def forest_fit(
     )
 
     by_strength = [binned[profile.column_index] for profile in sorted(profiles, key=lambda profile: -profile.strength)]
-    vectors = assembly.transform(_lay_out(binning.transform(rows), by_strength, n_rows))
-    # Without their metadata the bins count as ordered numbers and not as categories.
-    return PipelineModel([binning, assembly, regressor.fit(vectors.withMetadata(_VECTOR, {})), shifting_back])
+    rows = binning.transform(rows)
+    if is_large:
+        trees = fit_large_forest(regressor, rows, binned, by_strength[0], _identity(rows), _task_count(n_rows))
+    else:
+        vectors = assembly.transform(_lay_out(rows, by_strength, n_rows))
+        # Without their metadata the bins count as ordered numbers and not as categories.
+        trees = regressor.fit(vectors.withMetadata(_VECTOR, {}))
+    return PipelineModel([binning, assembly, trees, shifting_back])
 
 
 def forest_refit(

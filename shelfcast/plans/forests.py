@@ -23,7 +23,7 @@ from shelfcast.retail import DATE, FEATURES, HISTORY_FEATURES, STORE, UNITS
 from shelfcast.sources.archive import RECORD_END, archived_records, restore_lines
 from shelfcast.sources.models import model_load
 from shelfcast.sources.scratch import checkpointed, scratch_folder
-from shelfcast.sources.tables import load_table, published_table
+from shelfcast.sources.tables import load_in_small_tasks, load_table, published_table
 
 
 def forecast_job_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,8 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_pooled_item_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's holdout as predicted by one forest, which is published with its errors."""
-    return validate_item_forest(load_table(spark, data_dir, "store_inventory"), scratch_folder(spark, "item-forest"))
+    inventory = load_in_small_tasks(spark, data_dir, "store_inventory")
+    return validate_item_forest(inventory, scratch_folder(spark, "item-forest"))
 
 
 def forest_per_store_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,16 @@
 """Saved forests. The pipeline holds the feature order, so a model folder is all that scoring needs."""
 
+import json
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.storage import create_text
 from shelfcast.sources.versions import NothingPublishedError, published, publishing
 
 
@@ -29,3 +35,49 @@ def model_load(spark: SparkSession, folder: str) -> PipelineModel:
         return PipelineModel.load(f"{published(spark, folder)}/model")
     except (NothingPublishedError, Py4JJavaError, PySparkException, ValueError) as error:
         raise ModelUnavailableError(f"No usable model in {folder}") from error
+
+
+def forest_from_nodes(
+    nodes: DataFrame, regressor: RandomForestRegressor, n_features: int
+) -> RandomForestRegressionModel:
+    """Trees that were grown with the settings of ``regressor`` as an MLlib model, by way of its saved form.
+
+    Each ``tree`` numbers its nodes from 0, parents first. A ``node`` has its ``draws`` and their ``mean``.
+    Unless ``left`` is null, it splits with a ``gain``: rows whose ``feature`` is at most ``threshold`` go
+    to the node ``left``, and the others to the one after it.
+    """
+    spark = nodes.sparkSession
+    folder = scratch_folder(spark, "forest")
+
+    def metadata(kind: str, settings: dict, **more: int) -> str:
+        header = {"class": f"org.apache.spark.ml.regression.{kind}", "timestamp": 0, "sparkVersion": spark.version}
+        return json.dumps({**header, "uid": regressor.uid, "paramMap": settings, "defaultParamMap": {}, **more})
+
+    settings = {param.name: value for param, value in regressor.extractParamMap().items()}
+    forest = metadata("RandomForestRegressionModel", settings, numFeatures=n_features, numTrees=settings["numTrees"])
+    create_text(spark, f"{folder}/metadata", "part-00000", forest)
+    tree = metadata("DecisionTreeRegressionModel", {name: settings[name] for name in ("maxDepth", "maxBins")})
+    spark.range(settings["numTrees"], numPartitions=1).select(
+        F.col("id").cast("int").alias("treeID"), F.lit(tree).alias("metadata"), F.lit(1.0).alias("weights")
+    ).write.parquet(f"{folder}/treesMetadata")
+
+    left, unknown = F.col("left").cast("int"), F.lit(float("nan"))
+    split = F.struct(
+        F.col("feature").cast("int").alias("featureIndex"),
+        F.array("threshold").alias("leftCategoriesOrThreshold"),
+        F.lit(-1).alias("numCategories"),
+    )
+    # Neither predictions nor importances use a node's own variance, so it is not recorded.
+    node = F.struct(
+        F.col("node").cast("int").alias("id"),
+        F.col("mean").alias("prediction"),
+        unknown.alias("impurity"),
+        F.array("draws", F.col("draws") * F.col("mean"), unknown).alias("impurityStats"),
+        F.col("draws").cast("bigint").alias("rawCount"),
+        "gain",
+        F.coalesce(left, F.lit(-1)).alias("leftChild"),
+        F.coalesce(left + 1, F.lit(-1)).alias("rightChild"),
+        split.alias("split"),
+    )
+    nodes.select(F.col("tree").cast("int").alias("treeID"), node.alias("nodeData")).write.parquet(f"{folder}/data")
+    return RandomForestRegressionModel.load(folder)

@@ -29,6 +29,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The total size of the files and folders whose path matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

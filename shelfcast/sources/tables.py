@@ -1,5 +1,6 @@
 """Parquet tables: the inputs of the named queries, and results that are published whole."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -8,14 +9,37 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.values import named, quoted
+from shelfcast.sources.storage import stored_bytes
 from shelfcast.sources.versions import published, publishing
 
+# Rows take over ten times their Parquet size in a hash table or a sort.
+STORED_BYTES_PER_TASK = 16 * 2**20
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_in_small_tasks(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``load_table``, for roll-ups with nearly as many groups as rows, whose tasks hold all that they read.
+
+    The scan and the shuffles after it get tasks in proportion to the table's size. Only session settings
+    can say so, so a large table is read in a copy of the session, which leaves the caller's as it was.
+    """
+    tasks = math.ceil(stored_bytes(spark, f"{data_dir}/{name}.parquet") / STORED_BYTES_PER_TASK)
+    scans, shuffles = "spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"
+    usual = {key: int(spark.conf.get(key) or spark.sparkContext.defaultParallelism) for key in (scans, shuffles)}
+    if tasks <= min(usual.values()):
+        return load_table(spark, data_dir, name)
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (inherited | {key: max(count, tasks) for key, count in usual.items()}).items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return load_table(session, data_dir, name)
+
+
 def schema_of(fields: Mapping[str, str]) -> str:
     """The DDL schema of an ordered mapping from column name to type."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in fields.items())
