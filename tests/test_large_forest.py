@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.numerics.histograms import Block, tally
 from shelfcast.operators import forest
+from shelfcast.operators.backtest import rolling_origin
 from shelfcast.operators.forest import ForestSettings, feature_importance, forest_fit, forest_predict
 from shelfcast.sources.models import model_load, model_save
 from tests.support import assert_rows, column, table
@@ -79,3 +80,10 @@ def test_trees_without_draws_or_splits_predict_within_the_labels(spark, every_ta
     model = forest_fit(rows, ["x"], "y", ForestSettings(trees=20))
     assert_rows(forest_predict(model, rows), [(1.5, -70, -70.0)])
     assert_rows(feature_importance(spark, model), [(1, "x", 0.0, 1)])
+
+
+def test_large_rolling_folds_each_learn_from_their_own_past(spark):
+    rows = spark.range(660_000).selectExpr("id", "date_from_unix_date(int(id % 10)) t", "id % 10 x", "id % 10 y")
+    folds = rolling_origin(rows, ["x"], "y", "t", folds=2, n=1, settings=ForestSettings(trees=2, depth=4))
+    found = folds.groupBy("fold", "n_train", "prediction").count()
+    assert_rows(found, [(1, 594_000, 8.0, 66_000), (2, 528_000, 7.0, 66_000)])
