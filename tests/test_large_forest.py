@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.numerics.histograms import Block, tally
 from shelfcast.operators import forest
-from shelfcast.operators.backtest import rolling_origin
+from shelfcast.operators.backtest import input_ablation, rolling_origin
 from shelfcast.operators.forest import ForestSettings, feature_importance, forest_fit, forest_predict
 from shelfcast.sources.models import model_load, model_save
 from tests.support import assert_rows, column, table
@@ -87,3 +87,11 @@ def test_large_rolling_folds_each_learn_from_their_own_past(spark):
     folds = rolling_origin(rows, ["x"], "y", "t", folds=2, n=1, settings=ForestSettings(trees=2, depth=4))
     found = folds.groupBy("fold", "n_train", "prediction").count()
     assert_rows(found, [(1, 594_000, 8.0, 66_000), (2, 528_000, 7.0, 66_000)])
+
+
+def test_large_ablation_variants_each_see_only_their_own_features(spark):
+    split = spark.range(600_000).selectExpr("id", "id < 100 is_test", "id % 2 signal", "1 constant", "id % 2 * 10 y")
+    variants = input_ablation(split, {"with": ["constant", "signal"], "without": ["constant"]}, "y", TINY)
+    found = variants.groupBy("variant", "y", F.round("prediction")).count()
+    expected = [("with", 0, 0.0, 50), ("with", 10, 10.0, 50), ("without", 0, 5.0, 50), ("without", 10, 5.0, 50)]
+    assert_rows(found, expected)
