@@ -10,7 +10,7 @@ from shelfcast.operators.evaluation import baseline_metrics, error_metrics, seas
 from shelfcast.operators.forecast_log import best_models, scored_forecasts
 from shelfcast.operators.sales import daily_units, model_features
 from shelfcast.retail import DATE, FEATURES, ITEM, STORE, UNITS
-from shelfcast.sources.tables import load_table
+from shelfcast.sources.tables import load_in_small_tasks, load_table
 
 
 def _store_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def best_model_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_holdout_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the lags and the trailing mean on every item's holdout: the bar for a model."""
-    daily = daily_units(load_table(spark, data_dir, "store_inventory"), ITEM)
+    daily = daily_units(load_in_small_tasks(spark, data_dir, "store_inventory"), ITEM)
     return baseline_metrics(daily, UNITS, DATE, ITEM).withColumnRenamed("model", "baseline")
 
 

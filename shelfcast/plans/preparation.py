@@ -13,7 +13,7 @@ from shelfcast.operators.series import forward_fill, holdout_split, series_readi
 from shelfcast.retail import DATE, FEATURES, ITEM, MEAN_INPUTS, PROMOTION, STORE, UNITS, WEATHER
 from shelfcast.sources.archive import archived_records
 from shelfcast.sources.scratch import scratch_folder
-from shelfcast.sources.tables import load_table, publish_table
+from shelfcast.sources.tables import load_in_small_tasks, load_table, publish_table
 
 
 def total_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,29 +70,33 @@ def product_daily_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's last known own and competitor price per day, with the date that each is from."""
     source_dates = {"price": "price_date", "competitor_pricing": "competitor_date"}
-    prices = daily_mean(load_table(spark, data_dir, "store_inventory"), list(source_dates), DATE, ITEM)
+    prices = daily_mean(load_in_small_tasks(spark, data_dir, "store_inventory"), list(source_dates), DATE, ITEM)
     filled = forward_fill(prices, list(source_dates), DATE, ITEM, source_dates)
     return filled.select(*ITEM, DATE, *[name for pair in source_dates.items() for name in pair])
 
 
 def item_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's daily units with their lags and trailing mean, warm-up rows included."""
-    return history_features(daily_units(load_table(spark, data_dir, "store_inventory"), ITEM), UNITS, DATE, ITEM)
+    inventory = load_in_small_tasks(spark, data_dir, "store_inventory")
+    return history_features(daily_units(inventory, ITEM), UNITS, DATE, ITEM)
 
 
 def item_zero_filled_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's units on every calendar day of its life, with 0 where it reported nothing."""
-    return zero_fill(daily_units(load_table(spark, data_dir, "store_inventory"), ITEM), UNITS, DATE, ITEM)
+    inventory = load_in_small_tasks(spark, data_dir, "store_inventory")
+    return zero_fill(daily_units(inventory, ITEM), UNITS, DATE, ITEM)
 
 
 def item_series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which items have a series that is long and regular enough for the seasonal model."""
-    return series_readiness(daily_units(load_table(spark, data_dir, "store_inventory"), ITEM), UNITS, DATE, ITEM)
+    inventory = load_in_small_tasks(spark, data_dir, "store_inventory")
+    return series_readiness(daily_units(inventory, ITEM), UNITS, DATE, ITEM)
 
 
 def item_train_test_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's model features, published with training rows and holdout rows in separate folders."""
-    split = holdout_split(model_features(load_table(spark, data_dir, "store_inventory"), ITEM), DATE, ITEM)
+    inventory = load_in_small_tasks(spark, data_dir, "store_inventory")
+    split = holdout_split(model_features(inventory, ITEM), DATE, ITEM)
     return publish_table(split, scratch_folder(spark, "item-sets"), split_by="is_test")
 
 

@@ -7,7 +7,7 @@ from shelfcast.operators.sales import daily_units
 from shelfcast.operators.sarima import SarimaSettings, sarima_fit, sarima_forecast
 from shelfcast.retail import DATE, STORE, UNITS
 from shelfcast.sources.scratch import checkpointed, scratch_folder
-from shelfcast.sources.tables import load_table, publish_table
+from shelfcast.sources.tables import load_in_small_tasks, load_table, publish_table
 
 # The coefficients with which stores are forecast when none have been fitted.
 STANDARD_COEFFICIENTS = {"ar": 0.2, "ma": -0.7, "sar": 0.1, "sma": -0.8}
@@ -40,5 +40,6 @@ def sarima_likelihood_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sarima_item_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every item with missing days as 0, and publish its next 30 days by store, product and date."""
-    models = forecast_items(load_table(spark, data_dir, "store_inventory"), scratch_folder(spark, "item-forecasts"))
+    inventory = load_in_small_tasks(spark, data_dir, "store_inventory")
+    models = forecast_items(inventory, scratch_folder(spark, "item-forecasts"))
     return models.drop("log_likelihood", "converged")

@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,9 +35,12 @@ def load_in_small_tasks(spark: SparkSession, data_dir: str, name: str) -> DataFr
     if tasks <= min(usual.values()):
         return load_table(spark, data_dir, name)
     session = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in (inherited | {key: max(count, tasks) for key, count in usual.items()}).items():
-        session.conf.set(key, value)
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A reused session can list cluster settings that came too late to apply, and that none may set.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, count in usual.items():
+        session.conf.set(key, max(count, tasks))
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return load_table(session, data_dir, name)
 
