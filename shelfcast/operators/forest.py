@@ -139,7 +139,7 @@ def forest_fit(
 
     binned = [f"_forest_bin_{index}" for index in range(len(features))]
     is_large = n_rows > MAX_MLLIB_ROWS and 0 < settings.depth <= MAX_DEPTH and settings.bins <= MAX_BINS
-    values = condensed_values(rows, features) if is_large else numeric_values(rows, features)
+    values = condensed_values(rows, features, n_rows) if is_large else numeric_values(rows, features)
     edges = [bin_edges(quantiles, settings.bins) for quantiles in _even_quantiles(values)]
     binning = Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=binned, handleInvalid="keep")
     assembly = VectorAssembler(inputCols=binned, outputCol=_VECTOR, handleInvalid="keep")

@@ -27,9 +27,10 @@ from shelfcast.sources.scratch import checkpointed, staged
 MAX_BINS = 256
 MAX_DEPTH = 12
 
-# At Arrow's usual 10,000 rows a batch, condensing moves a quantile by less than ``percentile_approx`` may.
+# Each sort moves a rank by under one run. At 10,000 rows a batch, that is less than ``percentile_approx`` may.
 _BATCHES_PER_SORT = 50
-_VALUES_PER_RUN = 32
+_LONGEST_RUN = 32
+_RUNS_PER_TASK = 16_000
 
 # Few enough for the arrays of a block to stay in the CPU cache.
 _BLOCK_ROWS = 2**17
@@ -50,21 +51,22 @@ def _records(batches: Batches) -> Iterator[dict]:
     return (record for batch in batches for record in batch.to_pylist())
 
 
-def _condense(batches: Batches) -> Batches:
+def _condense(run: int, batches: Batches) -> Batches:
     for some in batched(batches, _BATCHES_PER_SORT):
         for index, column in enumerate(pa.Table.from_batches(some).columns):
             ordered = np.sort(column.drop_null().to_numpy())
-            kept = np.r_[ordered[:1], ordered[_VALUES_PER_RUN::_VALUES_PER_RUN], ordered[-1:]]
+            kept = np.r_[ordered[:-1:run], ordered[-1:]]
             yield pa.record_batch({"column_index": [index], "values": pa.array([kept], pa.list_(pa.float64()))})
 
 
-def condensed_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def condensed_values(rows: DataFrame, features: Sequence[str], n_rows: int) -> DataFrame:
     """A short list of ``column_index`` and ``value`` with nearly the quantiles of each feature's finite values.
 
     Tasks sort all their values, and give the two extremes and one value for each run of neighbours.
     """
     numbers = rows.select(*[finite(named(name)).alias(f"_{index}") for index, name in enumerate(features)])
-    runs = numbers.mapInArrow(_condense, "column_index bigint, values array<double>")
+    run = min(_LONGEST_RUN, max(1, n_rows // (numbers.rdd.getNumPartitions() * _RUNS_PER_TASK)))
+    runs = numbers.mapInArrow(partial(_condense, run), "column_index bigint, values array<double>")
     return runs.select("column_index", F.explode_outer("values").alias("value"))
 
 
