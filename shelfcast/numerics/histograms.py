@@ -5,7 +5,8 @@ as the real part and the number of draws as the imaginary one, so that one addit
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,14 @@ _DRAWS = np.searchsorted(
     np.cumsum([1 / (math.e * math.factorial(k)) for k in range(12)]), (np.arange(2**16) + 0.5) / 2**16
 ).astype(np.uint8)
 
+# The limits on a group's combinations of bins. A block keeps its rows' codes for each that it uses.
+_GROUP_SIZES = (1, 2**8, 2**10, 2**13)
+
+
+def _take(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The values at valid positions. NumPy's default mode, which reports invalid ones, takes twice as long."""
+    return values.take(positions, axis=0, mode="wrap")
+
 
 class Level(NamedTuple):
     """The best split of each node at one depth of a tree. A node without ``gain`` is a leaf.
@@ -33,57 +42,103 @@ class Level(NamedTuple):
         return 2 * np.arange(len(draws)) + draws.argmin(axis=1)
 
 
+class FeatureGroups:
+    """Features in groups whose bins form one code per row, so that one addition counts a row for a whole group.
+
+    A group is a single feature, or has at most ``size`` combinations of the bins that these rows span.
+    """
+
+    def __init__(self, columns: np.ndarray, size: int):
+        spans = [range(int(values.min()), int(values.max()) + 1) for values in columns]
+        self.groups: list[dict[int, range]] = []
+        for feature, span in sorted(enumerate(spans), key=lambda entry: -len(entry[1])):
+            for group in self.groups:
+                if len(span) * math.prod(map(len, group.values())) <= size:
+                    group[feature] = span
+                    break
+            else:
+                self.groups.append({feature: span})
+        self.codes = np.zeros((len(self.groups), columns.shape[1]), np.uint16)
+        for group, codes in zip(self.groups, self.codes, strict=True):
+            for feature, span in group.items():
+                codes *= len(span)
+                codes += columns[feature] - span.start
+
+    def fill(self, histogram: np.ndarray, rows: np.ndarray, nodes: np.ndarray, drawn: np.ndarray) -> None:
+        """Give an empty histogram the sums of ``drawn``, which like ``nodes`` has an entry for each of ``rows``."""
+        sizes = [math.prod(map(len, group.values())) for group in self.groups]
+        joint = np.empty((len(histogram), max(sizes)), complex)
+        first_cell = nodes.astype(np.min_scalar_type(joint.size)) * max(sizes)
+        for group, codes, size in zip(self.groups, self.codes, sizes, strict=True):
+            sums = joint[:, :size]
+            sums[:] = 0
+            np.add.at(joint.reshape(-1), (first_cell + _take(codes, rows)).astype(np.intp), drawn)
+            for feature, span in group.items():
+                sums = sums.reshape(len(histogram), len(span), -1)
+                histogram[:, feature, span.start : span.stop] = sums.sum(axis=2)
+                sums = sums.sum(axis=1)
+
+
 class Block:
     """Rows of bin numbers with their labels. ``key`` seeds their bootstrap samples."""
 
     def __init__(self, key: Sequence[int], binned: np.ndarray, labels: np.ndarray, bins: int):
-        self.key, self.binned, self.cells = key, binned, labels + 1j
+        self.key, self.columns, self.cells = key, binned.T.copy(), labels + 1j
+        self._groups_by_size = {}
         # Per cut, one bit for each row that goes right.
         last_left = np.arange(bins, dtype=np.uint8)[:, None]
-        self.goes_right = np.concatenate([np.packbits(values > last_left, axis=1) for values in binned.T.copy()])
+        self.goes_right = np.concatenate([np.packbits(values > last_left, axis=1) for values in self.columns])
 
-    def _any_of(self, row_sets: np.ndarray) -> np.ndarray:
-        return np.unpackbits(np.bitwise_or.reduce(row_sets), count=len(self.cells))
+    def _groups(self, rows_per_node: float) -> FeatureGroups:
+        """The largest groups that pay: a node should have no more cells to sum up than it has rows."""
+        size = max(size for size in _GROUP_SIZES if size <= max(rows_per_node, 1))
+        if size not in self._groups_by_size:
+            self._groups_by_size[size] = FeatureGroups(self.columns, size)
+        return self._groups_by_size[size]
 
-    def _members(self, levels: Sequence[Level]) -> tuple[np.ndarray, np.ndarray]:
+    def _any_of(self, row_sets: Iterable[np.ndarray]) -> np.ndarray:
+        return np.unpackbits(reduce(np.bitwise_or, row_sets), count=len(self.cells))
+
+    def _members(self, levels: Sequence[Level]) -> dict[int, np.ndarray]:
         """The sibling pairs below ``levels`` whose smaller node these rows reach, and its rows as bits."""
-        nodes, members = np.zeros(1, int), np.packbits(np.ones((1, len(self.cells)), bool), axis=1)
+        reached = {0: np.packbits(np.ones(len(self.cells), bool))}
         for level in levels:
-            splits = level.gain > 0
-            reached = splits[nodes] & (members.max(axis=1) > 0)
-            nodes, members = nodes[reached], members[reached]
-            pairs, right = (np.cumsum(splits) - 1)[nodes], members & self.goes_right[level.cut[nodes]]
+            pairs = {node: pair for pair, node in enumerate(np.flatnonzero(level.gain > 0).tolist())}
+            children = {}
+            for node in reached.keys() & pairs.keys():
+                right = reached[node] & self.goes_right[level.cut[node]]
+                children[2 * pairs[node]], children[2 * pairs[node] + 1] = reached[node] ^ right, right
             if level is levels[-1]:
-                left_is_smaller = level.smaller_children()[pairs] % 2 == 0
-                right[left_is_smaller] ^= members[left_is_smaller]
-                return pairs, right
-            nodes, members = np.concatenate([2 * pairs, 2 * pairs + 1]), np.concatenate([members ^ right, right])
-        return nodes, members
-
-    def add_to(self, by_feature: np.ndarray, tree: int, levels: Sequence[Level]) -> None:
-        """Add a tree's draws from these rows to cells that are indexed by feature, sibling pair and bin."""
-        pairs, members = self._members(levels)
-        if not members.max(initial=0):
+                children = {node // 2: children[node] for node in level.smaller_children().tolist() if node in children}
+            reached = {node: members for node, members in children.items() if np.count_nonzero(members)}
+        return reached
+
+    def add_to(self, histogram: np.ndarray, tree: int, levels: Sequence[Level]) -> None:
+        """Add a tree's draws from these rows to a histogram that has one node for each sibling pair."""
+        reached = self._members(levels)
+        if not reached:
             return
         random_bits = np.random.PCG64([*self.key, tree]).random_raw(math.ceil(len(self.cells) / 4)).view(np.uint16)
         is_drawn = random_bits[: len(self.cells)] >= int(_DRAWS.searchsorted(np.uint8(1)))
-        rows = np.flatnonzero(is_drawn & self._any_of(members).view(bool))
-        pair = np.zeros(len(self.cells), np.min_scalar_type(pairs.max()))
-        for bit in reversed(range(int(pairs.max()).bit_length())):
-            pair += pair + self._any_of(members[pairs >> bit & 1 == 1])
-        first_cell = pair.take(rows).astype(np.intp) * by_feature.shape[2]
-        drawn = self.cells.take(rows) * _DRAWS.take(random_bits.take(rows))
-        for cells, values in zip(by_feature, self.binned.take(rows, axis=0).T, strict=True):
-            np.add.at(cells.reshape(-1), first_cell + values, drawn)
+        rows = np.flatnonzero(is_drawn & self._any_of(reached.values()).view(bool))
+        # A block reaches few of a level's nodes, so they are numbered anew and only they get cells.
+        nodes = np.zeros(len(self.cells), np.min_scalar_type(len(reached) - 1))
+        for bit in reversed(range((len(reached) - 1).bit_length())):
+            nodes += nodes + self._any_of(members for node, members in enumerate(reached.values()) if node >> bit & 1)
+        drawn = _take(self.cells, rows)
+        drawn *= _take(_DRAWS, _take(random_bits, rows))
+        sums = np.zeros((len(reached), *histogram.shape[1:]), complex)
+        self._groups(len(rows) / len(reached)).fill(sums, rows, _take(nodes, rows), drawn)
+        histogram[list(reached)] += sums
 
 
 def tally(blocks: Sequence[Block], tree: int, levels: Sequence[Level], bins: int) -> np.ndarray:
     """The histogram of a tree's root, or of the smaller of each two siblings below its ``levels``."""
     n_nodes = len(levels[-1].smaller_children()) if levels else 1
-    by_feature = np.zeros((blocks[0].binned.shape[1], n_nodes, bins), complex)
+    histogram = np.zeros((n_nodes, len(blocks[0].columns), bins), complex)
     for block in blocks:
-        block.add_to(by_feature, tree, levels)
-    return by_feature.swapaxes(0, 1)
+        block.add_to(histogram, tree, levels)
+    return histogram
 
 
 def with_siblings(smaller: np.ndarray, parents: np.ndarray, above: Level) -> np.ndarray:
