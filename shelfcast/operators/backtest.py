@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.execution import map_concurrently, run_concurrently
 from shelfcast.functions.metrics import mape, rmse
 from shelfcast.operators.features import feature_names, feature_table
-from shelfcast.operators.forest import ForestSettings, forest_fit, forest_predict, predicted_rows
+from shelfcast.operators.forest import ForestSettings, forest_fit, forest_predict, predicted_rows, training_profile
 from shelfcast.operators.joins import align_series
 from shelfcast.operators.sarima import SarimaSettings, sarima_models
 from shelfcast.operators.series import HOLDOUT_ROWS, forward_fill, holdout_split, zero_fill
@@ -142,11 +142,14 @@ def input_ablation(
 ) -> DataFrame:
     """Predict the rows marked ``is_test`` once per ``variant``, with a forest that has only its features.
 
-    ``split`` is read several times and should be stored.
+    ``split`` is read several times and should be stored. A feature is profiled once for all variants.
     """
+    train = split.where(~F.col("is_test"))
+    features = list(dict.fromkeys(name for inputs in variants.values() for name in inputs))
+    profile = training_profile(train, features, target, settings)
 
     def run_variant(name: str) -> DataFrame:
-        model = forest_fit(split.where(~F.col("is_test")), variants[name], target, settings)
+        model = forest_fit(train, variants[name], target, settings, profile)
         return predicted_rows(model, split.where("is_test")).withColumn("variant", F.lit(name))
 
     return reduce(DataFrame.unionByName, map_concurrently(split.sparkSession, run_variant, variants))

@@ -2,7 +2,7 @@
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,6 +53,16 @@ class ForestSettings:
     bins: int = 32
 
 
+@dataclass(frozen=True)
+class TrainingProfile:
+    """What a forest must know of its training rows in advance. ``strength`` and bin ``edges`` are per feature."""
+
+    n_rows: int
+    offset: float
+    strength: Mapping[str, float]
+    edges: Mapping[str, list[float]]
+
+
 def bin_edges(quantiles: np.ndarray, bins: int) -> list[float]:
     """Borders for at most ``bins`` ranges of a feature, given its evenly spaced quantiles.
 
@@ -120,27 +130,48 @@ def _lay_out(rows: DataFrame, binned: Sequence[str], n_rows: int) -> DataFrame:
     return rows.repartition(tasks, *identity, *binned).select(*binned, _LABEL).sortWithinPartitions(*binned, _LABEL)
 
 
-def forest_fit(
+def _is_large(n_rows: int, settings: ForestSettings) -> bool:
+    return n_rows > MAX_MLLIB_ROWS and 0 < settings.depth <= MAX_DEPTH and settings.bins <= MAX_BINS
+
+
+def training_profile(
     train: DataFrame, features: Sequence[str], target: str, settings: ForestSettings = ForestSettings()
+) -> TrainingProfile | None:
+    """Profile the rows in two passes, for forests on any of these features; None if there are no rows."""
+    rows = train.withColumn(_LABEL, F.col(target).cast("double"))
+    profiles = _profile_features(rows, features)
+    if not profiles:
+        return None
+    n_rows, offset = profiles[0].n, profiles[0].offset
+    values = condensed_values(rows, features, n_rows) if _is_large(n_rows, settings) else numeric_values(rows, features)
+    edges = [bin_edges(quantiles, settings.bins) for quantiles in _even_quantiles(values)]
+    strength = {features[profile.column_index]: profile.strength for profile in profiles}
+    return TrainingProfile(n_rows, offset, strength, dict(zip(features, edges, strict=True)))
+
+
+def forest_fit(
+    train: DataFrame,
+    features: Sequence[str],
+    target: str,
+    settings: ForestSettings = ForestSettings(),
+    profile: TrainingProfile | None = None,
 ) -> PipelineModel | None:
     """Train a forest on all rows, which must be complete; None if there are none.
 
     The model is a pipeline that takes its features by name, so it carries their order with it.
-    ``train`` is read several times and should be a stored or checkpointed table.
+    ``train`` is read several times and should be a stored or checkpointed table. Forests that differ
+    only in their features can share one ``training_profile`` that covers them all.
     """
-    rows = train.withColumn(_LABEL, F.col(target).cast("double"))
-    profiles = _profile_features(rows, features)
-    if not profiles:
+    profile = profile or training_profile(train, features, target, settings)
+    if profile is None or not features:
         return None
-    n_rows, offset = profiles[0].n, profiles[0].offset
+    n_rows, offset = profile.n_rows, profile.offset
     # A tree whose bootstrap sample is empty predicts 0, which the offset moves into the labels' range.
-    rows = rows.withColumn(_LABEL, F.col(_LABEL) - offset)
+    rows = train.withColumn(_LABEL, F.col(target).cast("double") - offset)
     shifting_back = SQLTransformer(statement=f"SELECT *, {_SHIFTED} + {offset!r}D AS {_PREDICTION} FROM __THIS__")
 
     binned = [f"_forest_bin_{index}" for index in range(len(features))]
-    is_large = n_rows > MAX_MLLIB_ROWS and 0 < settings.depth <= MAX_DEPTH and settings.bins <= MAX_BINS
-    values = condensed_values(rows, features, n_rows) if is_large else numeric_values(rows, features)
-    edges = [bin_edges(quantiles, settings.bins) for quantiles in _even_quantiles(values)]
+    edges = [profile.edges[name] for name in features]
     binning = Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=binned, handleInvalid="keep")
     assembly = VectorAssembler(inputCols=binned, outputCol=_VECTOR, handleInvalid="keep")
     regressor = RandomForestRegressor(
@@ -156,9 +187,9 @@ def forest_fit(
         **(_SMALL_TABLE_TUNING if n_rows <= _SMALL_TABLE_ROWS else _LARGE_TABLE_TUNING),
     )
 
-    by_strength = [binned[profile.column_index] for profile in sorted(profiles, key=lambda profile: -profile.strength)]
+    by_strength = sorted(binned, key=lambda name: -profile.strength[features[binned.index(name)]])
     rows = binning.transform(rows)
-    if is_large:
+    if _is_large(n_rows, settings):
         trees = fit_large_forest(regressor, rows, binned, by_strength[0], _identity(rows), _task_count(n_rows))
     else:
         vectors = assembly.transform(_lay_out(rows, by_strength, n_rows))

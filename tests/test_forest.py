@@ -1,4 +1,5 @@
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -221,3 +222,19 @@ def test_each_ablation_variant_sees_only_its_own_features(planted):
     variants = input_ablation(split, {"with": ["signal"], "without": ["constant"]}, "y", SMALL)
     found = variants.groupBy("variant").agg(F.count("*"), F.count_distinct("prediction") > 1)
     assert_rows(found, [("with", 100, True), ("without", 100, False)])
+
+
+@pytest.mark.parametrize("max_mllib_rows", [0, forest.MAX_MLLIB_ROWS])
+def test_ablation_variants_share_one_profile_and_equal_separate_forests(spark, monkeypatch, max_mllib_rows):
+    monkeypatch.setattr(forest, "MAX_MLLIB_ROWS", max_mllib_rows)
+    passes = {name: Mock(wraps=getattr(forest, name)) for name in ("_profile_features", "_even_quantiles")}
+    for name, counted in passes.items():
+        monkeypatch.setattr(forest, name, counted)
+    split = spark.range(400).selectExpr("id", "id < 20 is_test", "id % 97 a", "id % 5 b", "id / 7 c", "9 + a + 4 * c y")
+    variants, settings = {"first": ["a", "b"], "second": ["b", "c", "a"]}, ForestSettings(trees=2, depth=3)
+
+    found = input_ablation(split, variants, "y", settings)
+    assert [counted.call_count for counted in passes.values()] == [1, 1]
+    for name, features in variants.items():
+        alone = forest_predict(forest_fit(split.where("NOT is_test"), features, "y", settings), split.where("is_test"))
+        assert column(found.where(F.col("variant") == name), "prediction", "id") == column(alone, "prediction", "id")
